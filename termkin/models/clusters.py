@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termkin.functions.hashing import hash_bucket
 from termkin.operators.joins import lookup_join
-from termkin.operators.tfidf import TfIdf, unit_vectors
+from termkin.operators.tfidf import unit_vectors, vectorize
 from termkin.operators.windows import top_k, with_totals
 from termkin.plans.inputs import book_titles
 from termkin.sources.scratch import materialize
@@ -23,7 +23,7 @@ def title_clusters(
 ) -> DataFrame:
     """Put every book on a shelf, with its cosine to the shelf's center; publishes the centers."""
     corpus = book_titles(spark, data_dir)
-    vectors = materialize(unit_vectors(TfIdf.fit(corpus).vectors(corpus)).drop("cf"))
+    vectors = materialize(unit_vectors(vectorize(corpus)).drop("cf"))
     centers, members = fit_clusters(vectors, n_clusters)
     Store(spark, output).publish(centers)
     return members.withColumnRenamed("doc_id", "isbn")

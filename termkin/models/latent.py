@@ -32,8 +32,10 @@ def tag_latent_vectors(
     stored = Store(spark, output).publish_all(
         directions=fit_directions(vectors, n_dims), idf=model.idf
     )
-    coordinates = project(vectors, stored["directions"]).selectExpr("doc_id", "posexplode(values)")
-    return coordinates.selectExpr("doc_id AS vendor_id", "pos + 1 AS dim", "col AS coordinate")
+    coordinates = project(vectors, stored["directions"], n_dims)
+    return coordinates.selectExpr("doc_id", "posexplode(values)").selectExpr(
+        "doc_id AS vendor_id", "pos + 1 AS dim", "col AS coordinate"
+    )
 
 
 def fit_directions(
@@ -48,7 +50,8 @@ def fit_directions(
     basis = vectors.select("term").distinct().withColumn("values", random_signs("term", width))
     kept_before = np.inf
     for _ in range(max_passes):
-        image = materialize(multiply(vectors, project(vectors, basis), "doc_id", "term"))
+        coordinates = project(vectors, basis, width)
+        image = materialize(multiply(vectors, coordinates, width, "doc_id", "term"))
         squares, axes = np.linalg.eigh(gram_matrix(image, width))
         squares, axes = squares[::-1], axes[:, ::-1]
         is_real = squares > squares[0] * 1e-12
@@ -61,6 +64,6 @@ def fit_directions(
     return basis.withColumn("values", F.slice("values", 1, n_dims))
 
 
-def project(vectors: DataFrame, directions: DataFrame) -> DataFrame:
+def project(vectors: DataFrame, directions: DataFrame, n_dims: int) -> DataFrame:
     """(doc_id, values): the coordinates of sparse vectors on the directions."""
-    return multiply(vectors, directions, "term", "doc_id")
+    return multiply(vectors, directions, n_dims, "term", "doc_id")

@@ -18,7 +18,8 @@ from termkin.functions.text import on_commas
 from termkin.operators.corpus import PAIR
 from termkin.operators.joins import lookup_join
 from termkin.operators.pairs import score_pairs
-from termkin.operators.tfidf import TfIdf, sum_vectors, unit_vectors
+from termkin.operators.profiles import sum_vectors
+from termkin.operators.tfidf import unit_vectors, vectorize
 from termkin.plans.customers import EVALUATION_START, first_orders, is_before
 from termkin.plans.inputs import read_offers, read_orders, vendor_tags
 from termkin.sources.scratch import materialize
@@ -47,7 +48,7 @@ def order_propensity_model(
 ) -> DataFrame:
     """Train on orders before the cutoff, publish the model, and score all offers untried by then."""
     corpus = vendor_tags(spark, data_dir)
-    tags = materialize(unit_vectors(TfIdf.fit(corpus, on_commas).vectors(corpus)))
+    tags = materialize(unit_vectors(vectorize(corpus, on_commas)))
     tried = materialize(first_orders(read_orders(spark, data_dir)))
     offers = materialize(_offer_terms(read_offers(spark, data_dir)).join(tried, PAIR, "left"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termkin.operators.dense import approximate_neighbors, multiply, random_signs, unit_length
+from termkin.operators.dense import approximate_neighbors, multiply, normalized, random_signs
 from termkin.operators.pairs import score_pairs
 from termkin.operators.tfidf import TfIdf, unit_vectors
 from termkin.plans.inputs import book_titles
@@ -18,7 +18,7 @@ from termkin.sources.store import Store
 
 
 def semantic_title_top10(
-    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10, n_dims: int = 64
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10, n_dims: int = 32
 ) -> DataFrame:
     """Each book's closest books by meaning; `n_shared` is 0 where plain matching finds nothing.
 
@@ -28,7 +28,8 @@ def semantic_title_top10(
     model = TfIdf.fit(corpus)
     vectors = materialize(unit_vectors(model.vectors(corpus)))
     stored = Store(spark, output).publish_all(meanings=fit_meanings(vectors, n_dims), idf=model.idf)
-    lists = materialize(approximate_neighbors(embed(vectors, stored["meanings"]), n_dims, k))
+    books = embed(vectors, stored["meanings"], n_dims)
+    lists = materialize(approximate_neighbors(books, n_dims, k))
     pair = ["query_id", "doc_id"]
     overlaps = score_pairs(lists.select(*pair), vectors, vectors).drop("similarity")
     return lists.join(overlaps, pair, "left").selectExpr(
@@ -36,18 +37,15 @@ def semantic_title_top10(
     )
 
 
-def fit_meanings(vectors: DataFrame, n_dims: int = 64, reflections: int = 1) -> DataFrame:
+def fit_meanings(vectors: DataFrame, n_dims: int, reflections: int = 1) -> DataFrame:
     """(term, values): a dense vector of length 1 for every term of the sparse vectors."""
     meanings = vectors.select("term").distinct().withColumn("values", random_signs("term", n_dims))
     for _ in range(reflections):
-        meanings = _normalized(multiply(vectors, embed(vectors, meanings), "doc_id", "term"))
+        documents = embed(vectors, meanings, n_dims)
+        meanings = normalized(multiply(vectors, documents, n_dims, "doc_id", "term"), n_dims)
     return meanings
 
 
-def embed(vectors: DataFrame, meanings: DataFrame) -> DataFrame:
+def embed(vectors: DataFrame, meanings: DataFrame, n_dims: int) -> DataFrame:
     """(doc_id, values): each document's meaning, of length 1."""
-    return _normalized(multiply(vectors, meanings, "term", "doc_id"))
-
-
-def _normalized(dense: DataFrame) -> DataFrame:
-    return dense.where("exists(values, x -> x != 0)").withColumn("values", unit_length("values"))
+    return normalized(multiply(vectors, meanings, n_dims, "term", "doc_id"), n_dims)

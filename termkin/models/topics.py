@@ -20,8 +20,8 @@ _RESULT = "isbn string, topic_id int, share double, leading_terms string"
 
 # A term that occurs in more than this share of the rows, and often in absolute terms, is taken
 # for a function word. The online optimizer sees about this many documents in each step.
-_FUNCTION_WORD_SHARE, _FUNCTION_WORD_COUNT = 0.03, 30
-_DOCUMENTS_PER_STEP = 50_000
+_FUNCTION_WORD_SHARE, _FUNCTION_WORD_COUNT = 0.015, 30
+_DOCUMENTS_PER_STEP = 5_000
 
 
 def title_topics(
@@ -48,7 +48,7 @@ def theme_vocabulary(corpus: DataFrame, max_terms: int = 20_000) -> list[str]:
 
 
 def fit_topics(
-    corpus: DataFrame, vocabulary: list[str], n_topics: int, steps: int = 12, seed: int = 42
+    corpus: DataFrame, vocabulary: list[str], n_topics: int, steps: int = 20, seed: int = 42
 ) -> PipelineModel:
     """Fit themes over a vocabulary. `PipelineModel.load` restores a saved result."""
     documents = materialize(_documents(corpus, vocabulary))
@@ -58,6 +58,9 @@ def fit_topics(
         seed=seed,
         subsamplingRate=min(1.0, _DOCUMENTS_PER_STEP / documents.count()),
         learningOffset=1.0,
+        # Titles give little evidence each, and sparser priors fix themes before they have formed.
+        docConcentration=[0.3],
+        topicConcentration=1.0,
         optimizeDocConcentration=False,
         topicDistributionCol="shares",
     )

@@ -1,63 +1,77 @@
-"""Tall matrices with few columns: a key and an array `values` of fixed length in every row."""
+"""Tall matrices with few columns: a key and an array `values` of fixed width in every row."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termkin.operators.joins import lookup_join
 from termkin.operators.nearest import ranked_lists
-from termkin.operators.sizing import spread
+from termkin.operators.sizing import as_scan, spread
 from termkin.operators.windows import with_rank
 from termkin.sources.scratch import materialize
 
+_PLANES = 24
+
 
 def random_signs(key: str, width: int) -> Column:
     """An array of 1 and -1 that depends on nothing but the key."""
-    return F.expr(f"transform(sequence(1, {width}), i -> if(xxhash64({key}, i) < 0, -1D, 1D))")
+    signs = (f"getbit(xxhash64({key}, {i // 64}), {i % 64}) * 2D - 1" for i in range(width))
+    return F.expr(f"array({', '.join(signs)})")
 
 
-def unit_length(values: str) -> Column:
-    """The array scaled to length 1; null if it is all zero."""
-    return F.expr(
-        f"""aggregate({values}, 0D, (square, x) -> square + x * x,
-                      square -> if(square > 0, transform({values}, x -> x / sqrt(square)), NULL))"""
-    )
+def normalized(dense: DataFrame, width: int) -> DataFrame:
+    """The rows that are not all zero, scaled to length 1."""
+    square = "aggregate(values, 0D, (total, x) -> total + x * x)"
+    scaled = ", ".join(f"values[{i}] / _length" for i in range(width))
+    measured = dense.selectExpr("*", f"sqrt({square}) AS _length").where("_length > 0")
+    return measured.withColumn("values", F.expr(f"array({scaled})")).drop("_length")
 
 
-def multiply(sparse: DataFrame, dense: DataFrame, on: str, per: str) -> DataFrame:
+def multiply(sparse: DataFrame, dense: DataFrame, width: int, on: str, per: str) -> DataFrame:
     """The matrix product: for each `per`, the dense rows of its `on`, summed by their `weight`."""
-    scaled = array_to_vector(F.expr("transform(values, x -> x * weight)"))
-    return (
-        lookup_join(sparse, dense, [on])
-        .groupBy(per)
-        .agg(vector_to_array(Summarizer.sum(scaled)).alias("values"))
-    )
+    sums = ", ".join(f"sum(values[{i}] * weight)" for i in range(width))
+    return lookup_join(sparse, dense, [on]).groupBy(per).agg(F.expr(f"array({sums}) AS values"))
 
 
 def transformed(dense: DataFrame, matrix: np.ndarray) -> DataFrame:
     """Every row multiplied by a small matrix."""
-    columns = ", ".join(f"array({', '.join(f'{x!r}D' for x in c)})" for c in matrix.T.tolist())
-    dot = "aggregate(zip_with(values, axis, (x, y) -> x * y), 0D, (total, x) -> total + x)"
-    return dense.withColumn("values", F.expr(f"transform(array({columns}), axis -> {dot})"))
+
+    @F.pandas_udf("array<double>")
+    def times_matrix(values: pd.Series) -> pd.Series:
+        return pd.Series(list(np.stack(values) @ matrix))
+
+    return dense.withColumn("values", times_matrix("values"))
 
 
 def gram_matrix(dense: DataFrame, width: int) -> np.ndarray:
     """The dot products of all columns with each other."""
-    rows = dense.selectExpr("values", "posexplode(values) AS (i, x_i)").groupBy("i")
-    products = array_to_vector(F.expr("transform(values, x -> x * x_i)"))
+
+    def partial_sum(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            block = np.stack(batch["values"])
+            total += block.T @ block
+        yield pd.DataFrame({"cell": range(total.size), "part": total.ravel()})
+
+    parts = dense.select("values").mapInPandas(partial_sum, "cell long, part double")
     gram = np.zeros((width, width))
-    for i, row in rows.agg(Summarizer.sum(products)).collect():
-        gram[i] = row.toArray()
+    for cell, value in parts.groupBy("cell").sum("part").collect():
+        gram.flat[cell] = value
     return gram
 
 
 def approximate_neighbors(
-    dense: DataFrame, width: int, k: int = 10, orderings: int = 4, block_size: int = 1024
+    dense: DataFrame,
+    width: int,
+    k: int = 10,
+    orderings: int = 4,
+    block_size: int = 1024,
+    seed: int = 42,
 ) -> DataFrame:
     """Lists of close documents among rows (doc_id, values) of length 1, with exact cosines.
 
@@ -65,20 +79,16 @@ def approximate_neighbors(
     together (Charikar, 2002), and compared within blocks of that order. Several orderings make
     up for each other's cuts. Blocks have a fixed size, so equal vectors overload no task.
     """
-    sides = f"""aggregate(sequence(1, 24), 0L, (code, plane) -> 2 * code + int(
-        aggregate(sequence(1, 4), 0D, (side, part) ->
-            side + values[int(pmod(xxhash64(ordering, plane, part), {width}))]) > 0))"""
-    coded = materialize(
-        dense.selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering").selectExpr(
-            "*", f"{sides} AS code"
-        )
-    )
-    placed = with_rank(coded, [], ["ordering", "code", "doc_id"])
-    blocks = placed.selectExpr("doc_id", "values", "ordering", f"rank DIV {block_size} AS block")
+    planes = np.random.default_rng(seed).normal(size=(width, orderings * _PLANES))
+
+    @F.pandas_udf("array<long>")
+    def codes(values: pd.Series) -> pd.Series:
+        sides = (np.stack(values) @ planes > 0).reshape(-1, orderings, _PLANES)
+        return pd.Series(list(sides @ 2 ** np.arange(_PLANES)))
 
     def closest(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("doc_id")
-        ids, matrix = block["doc_id"].to_numpy(), np.stack(block["values"].to_numpy())
+        ids, matrix = block["doc_id"].to_numpy(), np.stack(block["values"])
         cosines = matrix @ matrix.T
         np.fill_diagonal(cosines, 0.0)
         depth = min(k, len(ids))
@@ -91,13 +101,15 @@ def approximate_neighbors(
             }
         )
 
+    dense = as_scan(dense)
+    coded = dense.select("doc_id", F.posexplode(codes("values")).alias("ordering", "code"))
+    places = with_rank(materialize(coded), [], ["ordering", "code", "doc_id"])
+    blocks = places.selectExpr("doc_id", "ordering", f"rank DIV {block_size} AS block")
     id_type = dense.schema["doc_id"].dataType.simpleString()
     found = (
-        spread(blocks, "ordering", "block")
+        spread(blocks.join(dense, "doc_id"), "ordering", "block")
         .groupBy("ordering", "block")
         .applyInPandas(closest, f"query_id {id_type}, doc_id {id_type}, similarity double")
-        .where("similarity > 0")
-        .groupBy("query_id", "doc_id")
-        .agg(F.max("similarity").alias("similarity"))
     )
-    return ranked_lists(found, k)
+    pairs = spread(found.where("similarity > 0"), "query_id").groupBy("query_id", "doc_id")
+    return ranked_lists(pairs.agg(F.max("similarity").alias("similarity")), k)

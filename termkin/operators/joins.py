@@ -12,8 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termkin.operators.sizing import MAX_HOT_KEYS, fits_broadcast, setting, spread, task_count
-from termkin.sources.scratch import is_stored, materialize
+from termkin.operators.sizing import (
+    MAX_HOT_KEYS,
+    as_scan,
+    fits_broadcast,
+    is_scan,
+    setting,
+    spread,
+    task_count,
+)
+from termkin.sources.scratch import materialize
 
 
 def lookup_join(
@@ -34,7 +42,7 @@ def lookup_join(
     if fact_rows:
         loads = table.select(*keys, F.col(fact_rows).alias("n_left"))
     else:
-        facts = materialize(facts)
+        facts = as_scan(facts)
         loads = _rows_per_key(facts, keys, "n_left")
     return _tiled_join(facts, table, keys, loads.withColumn("n_right", F.lit(1)), how)
 
@@ -58,7 +66,7 @@ def fanout_join(
     if fits_broadcast(right):
         left = spread(left, *spread_by) if spread_by else left
         return left.join(F.broadcast(right), list(keys))
-    left = materialize(left)
+    left = as_scan(left)
     loads = _rows_per_key(left, keys, "n_left").join(
         _rows_per_key(right, keys, "n_right"), list(keys)
     )
@@ -67,7 +75,7 @@ def fanout_join(
 
 def _measured(rows: DataFrame) -> DataFrame:
     """Store rows that may be large: their size is then known, and reading them twice is cheap."""
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if fits_broadcast(rows) else as_scan(rows)
 
 
 def _rows_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -90,6 +98,8 @@ def _tiled_join(
         .withColumn("_right_parts", F.expr("least(tiles, ceil(sqrt(tiles * n_right / n_left)))"))
         .selectExpr(*keys, "ceil(tiles / _right_parts) AS _left_parts", "_right_parts")
     )
+    if hot_keys.isEmpty():
+        return left.repartition(tasks, *keys).join(right, list(keys), how)
     tile = [*keys, "_left_part", "_right_part"]
     left = _deal(left, hot_keys, keys, "_left_part", "_right_part").repartition(tasks, *tile)
     right = _deal(right, hot_keys, keys, "_right_part", "_left_part").repartition(tasks, *tile)
@@ -115,6 +125,6 @@ def _deal(
 
 def _salt(rows: DataFrame) -> Column:
     """A hash that a retried task draws again. In a stored table it also parts equal rows."""
-    if is_stored(rows):
+    if is_scan(rows):
         return F.xxhash64("_metadata.file_name", "_metadata.row_index")
     return F.xxhash64(*rows.columns)

@@ -1,113 +1,204 @@
 """Exact cosines of just those pairs that can reach a given score.
 
-By the Cauchy-Schwarz inequality, a term and all commoner ones add at most `reach * reach` to a
-pair's cosine. A pair that reaches the score therefore passes that test at its rarest shared
-term, and rows that fail it need never meet. Common words carry little weight and come first in
-every document, so nearly all of their rows fail. See Bayardo, Ma and Srikant, "Scaling Up All
-Pairs Similarity Search" (2007), and Anastasiu and Karypis, "L2AP" (2014).
+A pair's cosine is the dot product of its two prefixes at its rarest shared term, and by the
+Cauchy-Schwarz inequality that is at most `reach * reach`. Postings that fail this test need never
+meet. Common words carry little weight and come first in every document, so nearly all of their
+postings fail. See Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search" (2007), and
+Anastasiu and Karypis, "L2AP" (2014).
+
+Short documents carry their prefixes along and are scored where they meet. A pair with a long
+document is summed over the terms at which it meets, and completed by looking up the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termkin.functions.scores import TIE_WIDTH, reaches
-from termkin.operators.joins import fanout_join
+from termkin.operators import cell_scoring
+from termkin.operators.joins import fanout_join, lookup_join
+from termkin.operators.sizing import is_small, setting, spread
 
-# The rows of a term with more occurrences than this are grouped into bands of like reach, which
-# turns most of the test on reach into a join key.
-_BANDED_ABOVE = 64
+# The scoring function travels with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(cell_scoring)
+
+# A frequent term's postings are grouped into bands of like reach, which turns most of the test
+# on reach into an equality that Spark can partition by.
 _BANDS = 16
 
-# A threshold search joins a little more than it must, leaving out less than this share of the
-# threshold. A pair has to show the remainder in the join, which rules out most chance meetings.
+# A threshold search joins long documents a little further than it must, until what is left could
+# add only this share of the floor. A pair has to show the remainder, which chance meetings do not.
 _UNJOINED_SHARE = 0.9
 
+_NO_LIMIT = 2**31
+
 
 def close_pairs(postings: DataFrame, threshold: float) -> DataFrame:
     """All pairs (id1, id2, similarity) whose cosine, to six decimals, reaches the threshold."""
-    matches = close_matches(postings, postings, threshold, F.expr("query_id < doc_id"))
+    matches = close_matches(postings, postings, threshold, "query_id < doc_id")
     return matches.selectExpr("query_id AS id1", "doc_id AS id2", "similarity")
 
 
 def close_matches(
-    queries: DataFrame, docs: DataFrame, threshold: float, allowed: Column | None = None
+    queries: DataFrame, docs: DataFrame, threshold: float, allowed: str = "true"
 ) -> DataFrame:
     """All (query_id, doc_id, similarity) at or above the threshold between two sets of postings.
 
-    Both must be weighted by the same idf table. `allowed` is a condition on the two ids.
+    Both must be weighted by the same idf table. `allowed` is a SQL condition on the two ids.
     """
     floor = threshold - TIE_WIDTH
-    probes = as_probes(queries).withColumn("floor", F.lit(floor))
-    candidates = find_candidates(probes, docs, allowed=allowed, unjoined_share=_UNJOINED_SHARE)
-    return complete_scores(candidates, queries, docs).where(reaches("similarity", threshold))
-
-
-def as_probes(queries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Postings renamed for the query side of a join."""
-    own = ("weight", "position", "rest", "reach", "commoner", "rarer")
-    return queries.selectExpr(
-        *by, "doc_id AS query_id", "term", "cf", *(f"{name} AS q_{name}" for name in own)
+    probes = queries.withColumnRenamed("doc_id", "query_id").selectExpr(
+        "*", f"{floor}D AS floor", f"{_NO_LIMIT}L AS depth"
     )
+    entries = docs.where(f"reach >= {floor * _UNJOINED_SHARE}D")
+    scores = match(probes, entries, queries, docs, allowed=allowed, floor_share=_UNJOINED_SHARE)
+    best = scores.groupBy("query_id", "doc_id").agg(F.max("similarity").alias("similarity"))
+    return best.where(reaches("similarity", threshold))
 
 
-def find_candidates(
+def match(
     probes: DataFrame,
     entries: DataFrame,
+    queries: DataFrame,
+    docs: DataFrame,
     by: Sequence[str] = (),
     also_on: Sequence[str] = (),
-    allowed: Column | None = None,
-    unjoined_share: float = 1.0,
+    allowed: str = "true",
+    floor_share: float = 1.0,
 ) -> DataFrame:
-    """The pairs that may score as much as their query's `floor`, a column of the probes.
+    """Rows (query_id, doc_id, similarity) that include every pair a query wants, at its cosine.
+
+    Probes are postings of `queries`, with query_id for doc_id, and entries are postings of `docs`.
+    A probe wants the best `depth` entries of its term that score at least its `floor`. A pair may
+    come once for each shared term; its cosine is the greatest of those scores, and no score
+    exceeds its pair's cosine. If `queries` is `docs`, no document matches itself.
 
-    A pair meets at its rarest shared terms, until what is left could add less than
-    `unjoined_share` of the floor. It comes with the sum so far, `partial`, and with how many
-    terms each side has left to compare, `q_left` and `d_left`.
+    A `floor_share` below 1 is valid only if `entries` lacks no posting that has the reach needed.
     """
-    bands = f"if(cf > {_BANDED_ABOVE}, {_BANDS}, 1)"
+    if queries is docs:
+        allowed = f"query_id != doc_id AND ({allowed})"
+        probes, entries = probes.where("cf > 1"), entries.where("cf > 1")
+    keys = [*by, "term", *also_on]
+    query_kinds = _kinds(queries)
+    doc_kinds = query_kinds if queries is docs else _kinds(docs)
+    short_probes = probes.where("NOT is_long")
+    sum_in_join = partial(_sum_in_join, keys=keys, by=by, allowed=allowed, floor_share=floor_share)
+
+    sums = []
+    if "long" in query_kinds:
+        sums.append(sum_in_join(probes.where("is_long"), entries))
+    if "short" in query_kinds and "long" in doc_kinds:
+        sums.append(sum_in_join(short_probes, entries.where("is_long")))
+    scores = [_complete(reduce(DataFrame.unionByName, sums), queries, docs, by)] if sums else []
+    if "short" in query_kinds & doc_kinds or not scores:
+        in_cells = _score_in_cells(short_probes, entries.where("NOT is_long"), keys, by)
+        # A short query has few probes, so one task can gather, combine and rank its scores.
+        scores.append(spread(in_cells.where(allowed), *by, "query_id"))
+    return reduce(DataFrame.unionByName, scores)
+
+
+def _kinds(postings: DataFrame) -> set[str]:
+    """Which of "short" and "long" documents there are, so that no idle branch is planned."""
+    kinds = postings.selectExpr("if(is_long, 'long', 'short')").distinct()
+    return {kind for (kind,) in kinds.collect()}
+
+
+def _in_bands(
+    probes: DataFrame, entries: DataFrame, banded_above: int, floor_share: float = 1.0
+) -> tuple[DataFrame, DataFrame]:
+    """Give entries a `band`, and copy probes to each band that may hold the reach they `need`."""
+    bands = f"if(cf > {banded_above}, {_BANDS}, 1)"
 
     def band(reach: str) -> str:
         return f"least(int({reach} * {bands}), {bands} - 1)"
 
     probes = (
-        probes.withColumn("need", F.expr(f"greatest(floor, 0) * {unjoined_share}D / q_reach"))
+        probes.selectExpr("*", f"greatest(floor, 0) * {floor_share}D / reach AS need")
         .where("need <= 1")
-        .withColumn("band", F.expr(f"explode(sequence({band('need')}, {bands} - 1))"))
-        .drop("cf", "q_reach")
+        .selectExpr("*", f"explode(sequence({band('need')}, {bands} - 1)) AS band")
+    )
+    return probes, entries.selectExpr("*", f"{band('reach')} AS band")
+
+
+def _score_in_cells(
+    probes: DataFrame, entries: DataFrame, keys: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Shuffle the postings of short documents by term and score them where they meet."""
+    cell_size = setting(entries, "hotGroupRows")
+    probes, entries = _in_bands(probes, entries, banded_above=cell_size // 4)
+    keys = [*keys, "band"]
+    prefix = ("position", "terms", "weights")
+    rows = probes.selectExpr(*keys, "query_id", "depth", "floor", "need AS reach", *prefix)
+    rows = rows.unionByName(entries.select(*keys, "doc_id", "reach", *prefix), True)
+    rows = rows.withColumn("cell", F.xxhash64(*keys))
+    if not is_small(rows):
+        rows = _divide_cells(rows, cell_size)
+    rows = rows.select(*by, "cell", "query_id", "depth", "floor", "doc_id", "reach", *prefix[1:])
+    schema = rows.selectExpr(*by, "query_id", "doc_id", "floor AS similarity").schema
+    in_order = spread(rows, "cell").sortWithinPartitions("cell", "doc_id")
+    return in_order.mapInArrow(partial(cell_scoring.score_cells, by=list(by)), schema)
+
+
+def _divide_cells(rows: DataFrame, cell_size: int) -> DataFrame:
+    """Cut cells that hold too many weights into tiles; each probe meets each entry in one."""
+    sizes = rows.groupBy("cell").agg(
+        F.expr(f"ceil(sum(if(depth IS NULL, 0, position)) / {cell_size}) AS probe_parts"),
+        F.expr(f"ceil(sum(if(depth IS NULL, position, 0)) / {cell_size}) AS entry_parts"),
+    )
+    large = sizes.where("probe_parts > 1 OR entry_parts > 1")
+    tile = """if(depth IS NULL, xxhash64(cell, copy, pmod(xxhash64(doc_id), entry_parts)),
+                               xxhash64(cell, pmod(xxhash64(query_id), probe_parts), copy))"""
+    return (
+        lookup_join(rows, large, ["cell"], "left")
+        .fillna(1, ["probe_parts", "entry_parts"])
+        .where("probe_parts > 0 AND entry_parts > 0")
+        .selectExpr(
+            "*", "explode(sequence(0L, if(depth IS NULL, probe_parts, entry_parts) - 1)) AS copy"
+        )
+        .withColumn("cell", F.expr(tile))
     )
-    entries = entries.withColumn("band", F.expr(band("reach"))).drop("cf", "n_terms", "signature")
-    hits = fanout_join(probes, entries, [*by, "term", "band", *also_on], [*by, "query_id"])
-    if allowed is not None:
-        hits = hits.where(allowed)
 
-    may_share_commoner = "(q_commoner & commoner) != 0"
-    may_share_rarer = "(q_rarer & rarer) != 0"
+
+def _sum_in_join(
+    probes: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    allowed: str,
+    floor_share: float,
+) -> DataFrame:
+    """The pairs that may reach their floor, with the `partial` sum over their rarer shared terms.
+
+    `q_left` and `d_left` tell how many terms each side has left to compare.
+    """
+    banded_above = round(setting(entries, "hotJoinRows") ** 0.5)
+    probes, entries = _in_bands(probes, entries, banded_above, floor_share)
+    keys = [*keys, "band"]
+    own = ("weight", "position", "rest")
+    probes = probes.selectExpr(*keys, "query_id", "floor", "need", *(f"{c} AS q_{c}" for c in own))
     return (
-        hits.where("reach >= need")
-        .where(f"q_weight * weight >= floor OR {may_share_commoner} OR {may_share_rarer}")
+        fanout_join(probes, entries.select(*keys, "doc_id", "reach", *own), keys, [*by, "query_id"])
+        .where(f"reach >= need AND ({allowed})")
         .groupBy(*by, "query_id", "doc_id")
         .agg(
             F.expr("sum(q_weight * weight) AS partial"),
-            F.expr(f"min(if({may_share_commoner}, q_rest * rest, 0)) AS unseen"),
+            F.expr("min(q_rest * rest) AS unseen"),
             F.expr("min(q_position) - 1 AS q_left"),
             F.expr("min(position) - 1 AS d_left"),
             F.expr("min(floor) AS floor"),
         )
-        .where(f"partial + least(unseen, floor * {unjoined_share}D) >= floor")
-        .selectExpr(
-            *by, "query_id", "doc_id", "partial", "q_left", "if(unseen > 0, d_left, 0) AS d_left"
-        )
+        .where(f"partial + least(unseen, greatest(floor, 0) * {floor_share}D) >= floor")
+        .drop("unseen", "floor")
     )
 
 
-def complete_scores(
-    candidates: DataFrame, queries: DataFrame, docs: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the terms that the join left out, giving (query_id, doc_id, similarity).
+def _complete(sums: DataFrame, queries: DataFrame, docs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the terms that the join left out.
 
     Each pair goes through the side with fewer terms left and looks them up in the other, so a
     very long document costs its partners no more than their own length.
@@ -125,10 +216,10 @@ def complete_scores(
     entries = side(docs, True)
     if queries is not docs:
         entries = entries.unionByName(side(queries, False))
-    positions = "explode_outer(if(least(q_left, d_left) > 0, sequence(1L, least(q_left, d_left)), NULL))"
+    n_left = "least(q_left, d_left)"
     walked = (
-        turn_to(candidates, "d_left <= q_left")
-        .withColumn("position", F.expr(positions))
+        turn_to(sums, "d_left <= q_left")
+        .selectExpr("*", f"explode_outer(if({n_left} > 0, sequence(1L, {n_left}), NULL)) AS position")
         .join(entries, [*by, "is_doc", "owner", "position"], "left")
     )
     others = entries.drop("position").withColumnRenamed("weight", "other_weight")

@@ -11,20 +11,23 @@ Two observations keep the work near the size of the answer:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termkin.functions.scores import TIE_WIDTH, best_first
 from termkin.operators.joins import fanout_join, lookup_join
-from termkin.operators.matching import as_probes, complete_scores, find_candidates
+from termkin.operators.matching import match
 from termkin.operators.postings import restrict
+from termkin.operators.sizing import fits_broadcast, is_small, setting
 from termkin.operators.windows import top_k, with_rank, with_totals
 from termkin.sources.scratch import materialize, write_table
 
 _TIED = ("term", "weight", "signature")
+_STORED = ("postings", "entries", "proven_weights")
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class NeighborIndex:
     """Postings prepared for top-k searches. Build it once to search it many times."""
 
     postings: DataFrame
-    contenders: DataFrame
+    entries: DataFrame
     proven_weights: DataFrame
     k: int
     by: Sequence[str] = ()
@@ -41,35 +44,45 @@ class NeighborIndex:
     def build(cls, postings: DataFrame, k: int = 10, by: Sequence[str] = ()) -> NeighborIndex:
         """Prepare for lists of k; one place is spare because a query may be in the index."""
         depth = k + 1
-        contenders = top_k(postings, [*by, *_TIED], [F.asc("doc_id")], depth).drop("rank")
-        weights = postings.selectExpr(*by, "term", "weight AS proven")
+        is_common = _is_common(postings)
+        untied = top_k(postings.where(is_common), [*by, *_TIED], [F.asc("doc_id")], depth)
+        entries = postings.where(f"NOT {is_common}").unionByName(untied.drop("rank"))
+        weights = postings.where(f"cf >= {depth}").selectExpr(*by, "term", "weight AS proven")
         heaviest = top_k(weights, [*by, "term"], [F.desc("proven")], depth)
-        return cls(postings, contenders, heaviest.where(f"rank = {depth}").drop("rank"), k, by)
+        return cls(postings, entries, heaviest.where(f"rank = {depth}").drop("rank"), k, by)
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, folder: str, k: int = 10, by: Sequence[str] = ()
+    ) -> NeighborIndex:
+        """An index that `write` stored, with the k and `by` that it was built for."""
+        return cls(*(spark.read.parquet(f"{folder}/top{k}/{table}") for table in _STORED), k, by)
 
     def write(self, folder: str) -> NeighborIndex:
         """Store the index in an unused folder and return the stored one."""
-        tables = ("postings", "contenders", "proven_weights")
-        return replace(self, **{t: write_table(getattr(self, t), f"{folder}/{t}") for t in tables})
+        folder = f"{folder}/top{self.k}"
+        return replace(self, **{t: write_table(getattr(self, t), f"{folder}/{t}") for t in _STORED})
 
     def neighbors(self, ids: DataFrame | None = None) -> DataFrame:
         """Lists of other documents for all indexed documents, or for the distinct doc_ids given."""
-        queries = self.postings if ids is None else restrict(self.postings, ids)
-        candidates = self._candidates(queries, F.expr("query_id != doc_id"))
-        scores = complete_scores(candidates, self.postings, self.postings, self.by)
-        return ranked_lists(scores, self.k, self.by)
+        if ids is None:
+            return self.search(self.postings)
+        return self.search(materialize(restrict(self.postings, ids)), skip_own_id=True)
 
     def search(self, queries: DataFrame, skip_own_id: bool = False) -> DataFrame:
-        """Lists for outside queries: postings weighted by the same idf table as the index."""
-        allowed = F.expr("query_id != doc_id") if skip_own_id else None
-        candidates = self._candidates(queries, allowed)
-        scores = complete_scores(candidates, queries, self.postings, self.by)
-        return ranked_lists(scores, self.k, self.by)
+        """Lists for the postings of any queries, weighted by the same idf table as the index."""
+        by, term = self.by, [*self.by, "term"]
+        probes = lookup_join(_as_probes(queries), self.proven_weights, term, "left")
+        probes = with_totals(probes, [*by, "query_id"], "n_terms", floor=_floor())
+        probes = probes.selectExpr("*", f"{self.k + 1}L AS depth")
 
-    def _candidates(self, queries: DataFrame, allowed: Column | None) -> DataFrame:
-        by = self.by
-        probes = lookup_join(as_probes(queries, by), self.proven_weights, [*by, "term"], "left")
-        probes = with_totals(probes, [*by, "query_id"], floor=_floor()).drop("proven")
-        return find_candidates(probes, self.contenders, by, allowed=allowed)
+        entries = self.entries
+        if not is_small(entries) and fits_broadcast(queries):
+            # A small batch of queries need not shuffle all of a large index.
+            entries = entries.join(F.broadcast(queries.select(*term).distinct()), term, "semi")
+        allowed = "query_id != doc_id" if skip_own_id else "true"
+        scores = match(probes, entries, queries, self.postings, by, allowed=allowed)
+        return ranked_lists(_cosines(scores, by), self.k, by)
 
 
 def ranked_lists(scores: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
@@ -85,32 +98,34 @@ def nearest_except(
 
     A query looks as much deeper into a term's list as it has excluded documents with that term.
     """
+    is_common = _is_common(docs)
 
     def shelf(place: str) -> str:
         # Shelves grow eightfold, so a query meets few tied documents beyond those it needs.
-        return f"int(log2(ceil({place} / {k})) / 3)"
+        return f"if({is_common}, int(log2(ceil({place} / {k})) / 3), 0)"
 
-    lost = (
-        lookup_join(excluded, docs.select("doc_id", "term"), ["doc_id"])
-        .groupBy("query_id", "term")
-        .agg(F.count("*").alias("n_lost"))
+    # A long document is taken to hold every term, which spares listing its terms for each query.
+    held = docs.where("NOT is_long OR position = 1").selectExpr(
+        "doc_id", "if(is_long, NULL, term) AS term"
     )
-    probes = as_probes(queries).join(lost, ["query_id", "term"], "left")
-    probes = probes.withColumn("place", F.expr(f"{k} + coalesce(n_lost, 0)"))
-    weights = docs.selectExpr("term", "doc_id", "weight AS proven")
-    heaviest = with_rank(weights, ["term"], ["-proven", "doc_id"], "place").where(f"place >= {k}")
-    probes = lookup_join(probes, heaviest.drop("doc_id"), ["term", "place"], "left")
+    lost = materialize(lookup_join(excluded, held, ["doc_id"]).groupBy("query_id", "term").count())
+    lost_everywhere = lost.where("term IS NULL").selectExpr("query_id", "count AS n_long")
     probes = (
-        with_totals(probes, ["query_id"], floor=_floor(), depth=F.max("place"))
-        .drop("n_lost", "place", "proven")
-        .withColumn("shelf", F.expr(f"explode(sequence(0, {shelf('depth')}))"))
+        lookup_join(_as_probes(queries), lost_everywhere, ["query_id"], "left")
+        .join(lost, ["query_id", "term"], "left")
+        .selectExpr("*", f"{k} + coalesce(count, 0) + coalesce(n_long, 0) AS depth")
     )
-    entries = with_rank(docs, _TIED, ["doc_id"], "place")
-    entries = entries.withColumn("shelf", F.expr(shelf("place")))
-    candidates = find_candidates(
-        probes, entries, also_on=["shelf"], allowed=F.expr("place <= depth")
-    ).join(excluded, ["query_id", "doc_id"], "anti")
-    return ranked_lists(complete_scores(candidates, queries, docs), k)
+    weights = docs.selectExpr("term", "doc_id", "weight AS proven")
+    heaviest = with_rank(weights, ["term"], ["-proven", "doc_id"], "depth").where(f"depth >= {k}")
+    probes = lookup_join(probes, heaviest.drop("doc_id"), ["term", "depth"], "left")
+    probes = with_totals(probes, ["query_id"], floor=_floor(), deepest=F.max("depth"))
+    probes = probes.selectExpr("*", f"explode(sequence(0, {shelf('deepest')})) AS shelf")
+
+    common = with_rank(docs.where(is_common), _TIED, ["doc_id"], "place")
+    entries = docs.where(f"NOT {is_common}").unionByName(common, allowMissingColumns=True)
+    entries = entries.selectExpr("*", f"{shelf('place')} AS shelf")
+    scores = _cosines(match(probes, entries, queries, docs, also_on=["shelf"]))
+    return ranked_lists(scores.join(excluded, ["query_id", "doc_id"], "anti"), k)
 
 
 def nearest_within(
@@ -151,6 +166,19 @@ def nearest_within(
     return lists.unionByName(index.search(query_postings, skip_own_id=True))
 
 
+def _is_common(postings: DataFrame) -> str:
+    """Which terms are frequent enough that thinning out their ties is worth a shuffle."""
+    return f"(cf > {math.isqrt(setting(postings, 'hotJoinRows'))})"
+
+
+def _as_probes(queries: DataFrame) -> DataFrame:
+    return queries.withColumnRenamed("doc_id", "query_id")
+
+
+def _cosines(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return scores.groupBy(*by, "query_id", "doc_id").agg(F.max("similarity").alias("similarity"))
+
+
 def _floor() -> Column:
     """The score below which a document cannot even tie with the query's k-th best."""
-    return F.expr(f"max(q_weight * coalesce(proven, 0) - {TIE_WIDTH})")
+    return F.expr(f"max(weight * coalesce(proven, 0) - {TIE_WIDTH})")

@@ -11,36 +11,38 @@ from termkin.functions.hashing import hash_bucket
 from termkin.functions.vectors import cosine_from
 from termkin.operators.joins import fanout_join, lookup_join
 from termkin.operators.sizing import task_count
+from termkin.operators.windows import Running, with_running
 from termkin.sources.scratch import materialize
 
 _IDS_PER_BLOCK = 2_000
 
 
-def similarity_pairs(postings: DataFrame) -> DataFrame:
-    """Every pair with a non-zero cosine, which is every pair that shares a term.
+def similarity_pairs(vectors: DataFrame, counted_terms: DataFrame | None = None) -> DataFrame:
+    """Every pair with a non-zero cosine, which is every pair of vectors that share a term.
 
-    Most such pairs share just one term. Where the term filters prove it, the product is the
-    cosine and goes straight to the output; only the other pairs are grouped and summed.
+    Most such pairs share just one term. Each row has two 64-bit filters of its document's other
+    terms; where those prove that nothing else is shared, the product is the cosine and goes
+    straight to the output. Only the other pairs are grouped and summed.
+
+    With `counted_terms`, a table of terms, all others add to a vector's length but to no score.
     """
-    products = shared_term_products(postings, "commoner", "rarer")
+    bit = "shiftleft(1L, int(pmod(xxhash64(term), 64)))"
+    summaries = {
+        "commoner": Running("bit_or", bit),
+        "square": Running("sum", "weight * weight", "all"),
+        "rarer": Running("bit_or", f"if(cf > 1, {bit}, 0)", "after"),
+    }
+    rows = with_running(vectors, ["doc_id"], ["-cf", "term"], summaries).where("cf > 1")
+    if counted_terms is not None:
+        rows = lookup_join(rows, counted_terms.select("term"), ["term"])
+    rows = rows.withColumn("weight", F.expr("weight / sqrt(square)")).drop("square", "cf")
+    products = _shared_term_products(materialize(rows), "commoner", "rarer")
     shares_no_other = F.expr("((commoner1 & commoner2) | (rarer1 & rarer2)) = 0")
     single = products.where(shares_no_other).selectExpr("id1", "id2", "product AS similarity")
     several = products.where(~shares_no_other).groupBy("id1", "id2")
     return single.unionByName(several.agg(F.sum("product").alias("similarity")))
 
 
-def shared_term_products(vectors: DataFrame, *carried: str) -> DataFrame:
-    """One row (id1, id2, term, product) per shared term; `carried` columns get suffixes 1 and 2."""
-    first, second = (
-        vectors.selectExpr(
-            "term", f"doc_id AS id{n}", *(f"{name} AS {name}{n}" for name in ("weight", *carried))
-        )
-        for n in (1, 2)
-    )
-    joined = fanout_join(first, second, ["term"], spread_by=["id1"]).where("id1 < id2")
-    return joined.withColumn("product", F.expr("weight1 * weight2"))
-
-
 def term_contributions(pairs: DataFrame, queries: DataFrame, docs: DataFrame) -> DataFrame:
     """For given rows with a query_id and a doc_id, each shared `term` and its `contribution`.
 
@@ -86,7 +88,8 @@ def score_matrix(weights: DataFrame, corpus: DataFrame) -> DataFrame:
     """
     weights = materialize(weights.where("weight != 0").select("doc_id", "term", "weight"))
     lengths = materialize(vector_lengths(weights, corpus))
-    dots = shared_term_products(weights).groupBy("id1", "id2").agg(F.sum("product").alias("dot"))
+    products = _shared_term_products(weights).groupBy("id1", "id2")
+    dots = products.agg(F.sum("product").alias("dot"))
     cells = _pair_up(lengths, lengths).where("id1 < id2")
     dot = F.coalesce("dot", F.lit(0.0))
     return cells.join(dots.hint("shuffle_hash"), ["id1", "id2"], "left").select(
@@ -97,6 +100,18 @@ def score_matrix(weights: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
+def _shared_term_products(vectors: DataFrame, *carried: str) -> DataFrame:
+    """A row (id1, id2, product) per pair and shared term; `carried` columns get a 1 and a 2."""
+    first, second = (
+        vectors.selectExpr(
+            "term", f"doc_id AS id{n}", *(f"{name} AS {name}{n}" for name in ("weight", *carried))
+        )
+        for n in (1, 2)
+    )
+    joined = fanout_join(first, second, ["term"], spread_by=["id1"]).where("id1 < id2")
+    return joined.withColumn("product", F.expr("weight1 * weight2"))
+
+
 def _pair_up(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """The cells of a matrix of documents, built in blocks of columns that tasks share."""
     tasks = task_count(columns)

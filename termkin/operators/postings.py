@@ -1,16 +1,13 @@
 """The inverted index: unit vectors, one row per term, with what a search needs to prune.
 
-All documents list their terms in the same order, from the corpus's commonest to its rarest.
-Each row sums up the rest of its document in a few numbers, so a join on `term` can bound a
-pair's whole cosine without carrying either vector:
-
-    weight     the term's weight in the unit vector, without its sign
-    position   its place in the document's order, from 1, of `n_terms`
-    rest       the Euclidean length of the commoner terms
-    reach      the same with this term included
-    commoner   a 64-bit filter of the commoner terms; disjoint filters prove disjoint sets
-    rarer      the same for the rarer terms
-    signature  a hash of this term, the commoner ones, and their weights
+All documents list their terms in the same order, from the corpus's commonest to its rarest. A
+row's prefix is its own term with all commoner ones of its document. Every row has:
+
+    weight          the term's weight in the unit vector, without its sign
+    position        its place in the document's order, from 1, of `n_terms`
+    reach, rest     the Euclidean length of the prefix, with and without the term itself
+    signature       a hash of the prefix's terms and weights
+    terms, weights  the prefix itself, its terms as 64-bit hashes; null if the document `is_long`
 
 A term has the same idf, and so the same sign, in every document. Products of weights are
 therefore never negative, and the signs can be dropped.
@@ -25,48 +22,83 @@ from pyspark.sql import functions as F
 
 from termkin.functions.text import Tokenizer, on_spaces
 from termkin.operators.joins import lookup_join
-from termkin.operators.tfidf import TfIdf
-from termkin.operators.windows import Running, with_running, with_totals
+from termkin.operators.sizing import spread
+from termkin.operators.tfidf import vectorize
+from termkin.operators.windows import (
+    Running,
+    running_in_groups,
+    running_in_slices,
+    set_hot_groups_apart,
+    window_clause,
+    with_totals,
+)
 from termkin.sources.scratch import materialize
 
-_TERM_BIT = "shiftleft(1L, int(pmod(xxhash64(term), 64)))"
+# Prefixes take space in the square of a document's length, so longer documents go without.
+MAX_PREFIX = 1024
+
+_ORDER = ["-cf", "term"]
 _ENTRY_HASH = "xxhash64(term, weight)"
+_SUMMARIES = {
+    "n_before": Running("sum", "1"),
+    "square_before": Running("sum", "weight * weight"),
+    "peak_before": Running("max", "weight * weight"),
+    "hash_before": Running("bit_xor", _ENTRY_HASH),
+    "n_terms": Running("sum", "1", "all"),
+}
+
 
+def to_postings(
+    vectors: DataFrame,
+    by: Sequence[str] = (),
+    overlap: float = 1.0,
+    max_prefix: int = MAX_PREFIX,
+    normalize: bool = True,
+) -> DataFrame:
+    """Index vectors. For a corpus of long texts, set `max_prefix` to 0.
 
-def to_postings(vectors: DataFrame, by: Sequence[str] = (), overlap: float = 1.0) -> DataFrame:
-    """Index vectors of any length.
+    Without `normalize` the vectors keep their length, and searches rank by dot product. Those
+    that are searched for, unlike queries, must then be no longer than 1.
 
     An `overlap` below 1 makes searches approximate: `reach` then counts only that share of the
-    squared weights besides the largest. Searches read fewer rows and still return exact scores,
-    but may miss a pair that only just qualifies and does so through several terms together.
+    squared weights besides the largest. Searches read fewer rows, but may miss a pair that only
+    just qualifies and does so through several terms together.
     """
-    summaries = {
-        "n_before": Running("sum", "1"),
-        "square_before": Running("sum", "weight * weight"),
-        "peak_before": Running("max", "weight * weight"),
-        "hash_before": Running("bit_xor", _ENTRY_HASH),
-        "commoner": Running("bit_or", _TERM_BIT),
-        "n_terms": Running("sum", "1", "all"),
-        "square": Running("sum", "weight * weight", "all"),
-        "rarer": Running("bit_or", _TERM_BIT, "after"),
-    }
+    keys = [*by, "doc_id"]
+    square = Running("sum", "weight * weight", "all") if normalize else Running("max", "1D", "all")
+    summaries = {**_SUMMARIES, "square": square}
+    ordinary, hot = set_hot_groups_apart(vectors, keys)
+
+    def prefix(value: str) -> str:
+        is_short = f"n_terms <= {max_prefix}" if max_prefix else "false"
+        whole = f"collect_list(if({is_short}, {value}, NULL)) {window_clause(keys, _ORDER, 'all')}"
+        return f"if({is_short}, slice({whole}, 1, n_before + 1), NULL)"
+
+    term_hash = f"xxhash64({', '.join([*by, 'term'])})"
+    unit_weight = "abs(weight) / sqrt(square)"
+    rows = running_in_groups(spread(ordinary, *keys), keys, _ORDER, summaries).selectExpr(
+        "*", f"{prefix(term_hash)} AS terms", f"{prefix(unit_weight)} AS weights"
+    )
+    if hot is not None:
+        sliced = running_in_slices(hot, keys, _ORDER, summaries)
+        rows = rows.unionByName(sliced, allowMissingColumns=True)
     reach_square = (
         f"{overlap}D * (square_before + weight * weight)"
         f" + {1 - overlap}D * greatest(peak_before, weight * weight)"
     )
-    return with_running(vectors, [*by, "doc_id"], ["-cf", "term"], summaries).selectExpr(
-        *by,
-        "doc_id",
+    return rows.selectExpr(
+        *keys,
         "term",
         "cf",
-        "abs(weight) / sqrt(square) AS weight",
+        f"{unit_weight} AS weight",
         "n_before + 1 AS position",
         "n_terms",
-        "sqrt(square_before / square) AS rest",
         f"sqrt(({reach_square}) / square) AS reach",
-        "commoner",
-        "rarer",
+        "sqrt(square_before / square) AS rest",
         f"xxhash64(hash_before ^ {_ENTRY_HASH}, square) AS signature",
+        "terms IS NULL AS is_long",
+        "terms",
+        "weights",
     )
 
 
@@ -75,10 +107,11 @@ def index_corpus(
     tokenizer: Tokenizer = on_spaces,
     by: Sequence[str] = (),
     overlap: float = 1.0,
+    max_prefix: int = MAX_PREFIX,
 ) -> DataFrame:
     """Fit weights on a corpus and store its postings."""
-    vectors = TfIdf.fit(corpus, tokenizer, by).vectors(corpus)
-    return materialize(to_postings(vectors, by, overlap))
+    vectors = vectorize(corpus, tokenizer, by)
+    return materialize(to_postings(vectors, by, overlap, max_prefix))
 
 
 def restrict(postings: DataFrame, ids: DataFrame) -> DataFrame:
@@ -89,14 +122,9 @@ def restrict(postings: DataFrame, ids: DataFrame) -> DataFrame:
 def collapse_copies(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Let the smallest id stand for all documents with the same vector.
 
-    Returns the postings of those originals, and (doc_id, original, n_copies) for every document.
+    Returns the postings of those originals, and (doc_id, original) for every document.
     """
-    copies = materialize(
-        with_totals(
-            postings.where("position = n_terms").select("doc_id", "term", "weight", "signature"),
-            ["term", "weight", "signature"],
-            original=F.min("doc_id"),
-            n_copies=F.count("*"),
-        ).select("doc_id", "original", "n_copies")
-    )
+    vector = ["term", "weight", "signature"]
+    documents = postings.where("position = n_terms").select("doc_id", *vector)
+    copies = materialize(with_totals(documents, vector, original=F.min("doc_id")).drop(*vector))
     return materialize(restrict(postings, copies.where("doc_id = original"))), copies

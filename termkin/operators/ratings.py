@@ -2,42 +2,54 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termkin.operators.joins import fanout_join, lookup_join
+from termkin.operators.pairs import score_pairs
+from termkin.operators.postings import MAX_PREFIX
 from termkin.operators.windows import top_k, with_totals
 from termkin.sources.scratch import materialize
 
 # The commonest terms get one bit each of a long.
 _FLAGGED_TERMS = 63
 
+_READ = ["reader_id", "doc_id"]
+_TASTE = ["reader_id", "term"]
+
 
 def weighted_score_estimates(
-    wanted: DataFrame, scores: DataFrame, vectors: DataFrame
+    wanted: DataFrame, scores: DataFrame, vectors: DataFrame, long_above: int = MAX_PREFIX
 ) -> DataFrame:
     """For each wanted (reader_id, doc_id), its `n_neighbors` and `estimate`.
 
     The neighbors are the reader's rows (reader_id, doc_id, score) that share a term with the
     document; the estimate is their mean score weighted by cosine. Both sums of that mean split
-    by term, so they come from one profile per reader rather than from pairs of books.
+    by term, so they come from one profile per reader rather than from pairs of books. Only a
+    book of more than `long_above` terms is taken pair by pair, to not be copied for each reader.
     """
     vectors = materialize(_flag_common_terms(vectors))
-    asked = materialize(lookup_join(wanted, vectors, ["doc_id"]))
-    known = materialize(lookup_join(scores, vectors, ["doc_id"]))
-    profiles = known.groupBy("reader_id", "term").agg(
-        F.sum("weight").alias("pull"), F.expr("sum(weight * score) AS scored_pull")
-    )
-    estimates = (
-        asked.join(profiles, ["reader_id", "term"])
-        .groupBy("reader_id", "doc_id")
-        .agg(F.expr("sum(weight * scored_pull) / sum(weight * pull) AS estimate"))
-    )
-    key = ["reader_id", "doc_id"]
+    short = vectors.where(f"n_terms <= {long_above}").drop("n_terms")
+    asked = materialize(lookup_join(wanted, short, ["doc_id"]))
+    known = materialize(lookup_join(scores, short, ["doc_id"]))
+    parts = [
+        wanted,
+        _sums_by_term(asked, known),
+        _neighbors_by_common_terms(asked, known),
+        _neighbors_by_rare_terms(asked, known),
+    ]
+    long_books = vectors.where(f"n_terms > {long_above}").select("doc_id").distinct()
+    if not long_books.isEmpty():
+        parts.append(_pairs_with_long_books(wanted, scores, vectors, long_books))
     return (
-        wanted.join(_count_neighbors(asked, known), key, "left")
-        .join(estimates, key, "left")
-        .fillna({"n_neighbors": 0})
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        .groupBy(*_READ)
+        .agg(
+            F.expr("coalesce(sum(n), 0) AS n_neighbors"),
+            F.expr("sum(scored_pull) / sum(pull) AS estimate"),
+        )
     )
 
 
@@ -51,37 +63,83 @@ def _flag_common_terms(vectors: DataFrame) -> DataFrame:
         ["doc_id"],
         flags=F.bit_or("bit"),
         square=F.expr("sum(weight * weight)"),
+        n_terms=F.count("*"),
+    )
+    return flagged.where("cf > 1").selectExpr(
+        "doc_id", "term", "weight / sqrt(square) AS weight", "bit", "flags", "n_terms"
+    )
+
+
+def _sums_by_term(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Each term's part in the sum of cosines, `pull`, and of cosines times scores."""
+    profiles = known.groupBy(*_TASTE).agg(
+        F.sum("weight").alias("total"), F.expr("sum(weight * score) AS scored_total")
+    )
+    return asked.join(profiles, _TASTE).selectExpr(
+        *_READ, "weight * total AS pull", "weight * scored_total AS scored_pull"
     )
-    return flagged.selectExpr("doc_id", "term", "weight / sqrt(square) AS weight", "bit", "flags")
 
 
-def _count_neighbors(asked: DataFrame, known: DataFrame) -> DataFrame:
+def _neighbors_by_common_terms(asked: DataFrame, known: DataFrame) -> DataFrame:
     """Count exactly, without pairing a heavy reader's books through words such as "The".
 
     A neighbor that shares a flagged term is counted at the commonest one it shares. Whether that
     is a given term depends only on the flags of commoner terms, so books with equal flags are
-    counted as one group. Only neighbors that share nothing but rarer terms are listed singly.
+    counted as one group.
     """
-    key = ["reader_id", "term"]
-    asked_common, known_common = (
-        side.where("bit != 0").selectExpr(*key, "doc_id", "flags & (bit - 1) AS commoner")
+    asked, known = (
+        side.where("bit != 0").selectExpr(*_TASTE, "doc_id", "flags & (bit - 1) AS commoner")
         for side in (asked, known)
     )
-    known_groups = known_common.groupBy(*key, F.col("commoner").alias("known_commoner")).count()
+    known_groups = known.groupBy(*_TASTE, F.col("commoner").alias("known_commoner")).count()
     per_group = (
-        fanout_join(asked_common.drop("doc_id").distinct(), known_groups, key)
+        fanout_join(asked.drop("doc_id").distinct(), known_groups, _TASTE)
         .where("(commoner & known_commoner) = 0")
-        .groupBy(*key, "commoner")
+        .groupBy(*_TASTE, "commoner")
         .agg(F.sum("count").alias("n"))
     )
-    by_common = lookup_join(asked_common, per_group, [*key, "commoner"])
+    return lookup_join(asked, per_group, [*_TASTE, "commoner"]).select(*_READ, "n")
+
 
-    known_rare = known.where("bit = 0").selectExpr(*key, "doc_id AS other", "flags AS other_flags")
-    by_rare = (
-        fanout_join(asked.where("bit = 0"), known_rare, key, spread_by=["reader_id", "doc_id"])
+def _neighbors_by_rare_terms(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per neighbor that shares no flagged term."""
+    others = known.where("bit = 0").selectExpr(*_TASTE, "doc_id AS other", "flags AS other_flags")
+    return (
+        fanout_join(asked.where("bit = 0"), others, _TASTE, spread_by=_READ)
         .where("(flags & other_flags) = 0")
-        .selectExpr("reader_id", "doc_id", "other", "1L AS n")
+        .select(*_READ, "other")
         .distinct()
+        .selectExpr(*_READ, "1L AS n")
+    )
+
+
+def _pairs_with_long_books(
+    wanted: DataFrame, scores: DataFrame, vectors: DataFrame, long_books: DataFrame
+) -> DataFrame:
+    """One row per neighbor where either book is long; each pair of books is scored once."""
+    marks = long_books.withColumn("is_long", F.lit(True))
+    wanted = materialize(lookup_join(wanted, marks, ["doc_id"], "left"))
+    scores = materialize(lookup_join(scores, marks, ["doc_id"], "left"))
+    others = scores.selectExpr("reader_id", "doc_id AS other", "score", "is_long AS is_other_long")
+    pairs = (
+        lookup_join(others, wanted.where("is_long"), ["reader_id"])
+        .unionByName(
+            lookup_join(wanted.where("is_long IS NULL"), others.where("is_other_long"), ["reader_id"])
+        )
+        .selectExpr(
+            "reader_id",
+            "doc_id AS book",
+            "score",
+            "if(is_long, other, doc_id) AS query_id",
+            "if(is_long, doc_id, other) AS doc_id",
+        )
+    )
+    key = ["query_id", "doc_id"]
+    cosines = score_pairs(pairs.select(*key).distinct(), vectors, vectors)
+    return lookup_join(pairs, cosines, key).selectExpr(
+        "reader_id",
+        "book AS doc_id",
+        "1L AS n",
+        "similarity AS pull",
+        "similarity * score AS scored_pull",
     )
-    counts = by_common.unionByName(by_rare, allowMissingColumns=True)
-    return counts.groupBy("reader_id", "doc_id").agg(F.sum("n").alias("n_neighbors"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from termkin.sources.scratch import materialize
+
 # Session settings and their defaults.
 SETTINGS = {
     # Inputs up to this size skip the passes that look for hot keys.
-    "spark.termkin.smallInputBytes": 32 * 2**20,
+    "spark.termkin.smallInputBytes": 64 * 2**20,
     # A group with more rows than this is divided among tasks.
-    "spark.termkin.hotGroupRows": 200_000,
+    "spark.termkin.hotGroupRows": 100_000,
     # A join key with more output rows than this is divided among tasks.
     "spark.termkin.hotJoinRows": 250_000,
 }
@@ -28,6 +30,7 @@ def setting(rows: DataFrame, name: str) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether all that the rows are read from is too little for any group to burden a task."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    # A table that the plan reads several times counts once.
     sizes = {sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size())}
     return sum(sizes) <= setting(rows, "smallInputBytes")
 
@@ -38,6 +41,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, with no more than columns and rows left out."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
+def as_scan(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read twice and whose size is known."""
+    return rows if is_scan(rows) else materialize(rows)
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks should share a step whose cost Spark cannot tell from its input size."""
     spark = rows.sparkSession

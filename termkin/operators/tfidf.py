@@ -87,14 +87,14 @@ class TfIdf:
         return cls(materialize(idf_table(corpus, tokenizer, by)), tokenizer, by)
 
     def weights(self, corpus: DataFrame) -> DataFrame:
-        """Every term of every document with tf, is_known, idf and weight; unknown terms weigh 0."""
+        """Every term of every document with tf, cf, idf and weight; unknown terms weigh 0."""
         terms = self._lookup(term_frequencies(corpus, self.tokenizer, self.by), "left")
         return terms.selectExpr(
             *self.by,
             "doc_id",
             "term",
             "tf",
-            "idf IS NOT NULL AS is_known",
+            "coalesce(cf, 0) AS cf",
             "coalesce(idf, 0) AS idf",
             "tf * coalesce(idf, 0) AS weight",
         )
@@ -112,21 +112,19 @@ class TfIdf:
         return lookup_join(terms, self.idf, [*self.by, "term"], how, fact_rows)
 
 
+def vectorize(
+    corpus: DataFrame, tokenizer: Tokenizer = on_spaces, by: Sequence[str] = ()
+) -> DataFrame:
+    """The vectors of a corpus under weights fitted on that corpus."""
+    return TfIdf.fit(corpus, tokenizer, by).vectors(corpus)
+
+
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """The vectors scaled to length 1, so that a dot product is a cosine."""
     squared = with_totals(vectors, ["doc_id"], _square=F.expr("sum(weight * weight)"))
     return squared.withColumn("weight", F.expr("weight / sqrt(_square)")).drop("_square")
 
 
-def sum_vectors(members: DataFrame, vectors: DataFrame, owner: str) -> DataFrame:
-    """One vector per owner, as its doc_id: the sum over its rows (owner, doc_id) in `members`."""
-    return (
-        lookup_join(members.select(owner, "doc_id"), vectors, ["doc_id"])
-        .groupBy(F.col(owner).alias("doc_id"), "term", "cf")
-        .agg(F.sum("weight").alias("weight"))
-    )
-
-
 def to_maps(weights: DataFrame, corpus: DataFrame) -> DataFrame:
     """One row (doc_id, vector) per document, with an empty map for one that has no terms.
 

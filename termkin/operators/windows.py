@@ -8,7 +8,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termkin.operators.sizing import MAX_HOT_KEYS, is_small, setting, spread, task_count
+from termkin.operators.joins import lookup_join
+from termkin.operators.sizing import MAX_HOT_KEYS, as_scan, is_small, setting, spread, task_count
 from termkin.sources.scratch import materialize
 
 # How two partial results of each aggregate combine. Zero is neutral for all of them, given that
@@ -52,9 +53,11 @@ def with_rank(
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add to every row the aggregates of its whole group."""
-    ordinary, hot = _set_hot_groups_apart(rows, keys)
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], sized_by: str | None = None, **aggregates: Column
+) -> DataFrame:
+    """Add to every row the aggregates of its whole group; see `set_hot_groups_apart`."""
+    ordinary, hot = set_hot_groups_apart(rows, keys, sized_by)
     group = Window.partitionBy(*keys)
     result = spread(ordinary, *keys).withColumns(
         {name: aggregate.over(group) for name, aggregate in aggregates.items()}
@@ -62,8 +65,7 @@ def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> D
     if hot is None:
         return result
     totals = hot.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    # One row per hot group, of which there are at most MAX_HOT_KEYS.
-    return result.unionByName(hot.join(F.broadcast(totals), list(keys)))
+    return result.unionByName(lookup_join(hot, totals, keys))
 
 
 def with_running(
@@ -75,22 +77,30 @@ def with_running(
     rows is 0.
     """
     if not keys:
-        return _running_in_slices(rows, keys, order, columns)
-    ordinary, hot = _set_hot_groups_apart(rows, keys)
-    result = _running(spread(ordinary, *keys), keys, order, columns)
+        return running_in_slices(rows, keys, order, columns)
+    ordinary, hot = set_hot_groups_apart(rows, keys)
+    result = running_in_groups(spread(ordinary, *keys), keys, order, columns)
     if hot is None:
         return result
-    return result.unionByName(_running_in_slices(hot, keys, order, columns))
+    return result.unionByName(running_in_slices(hot, keys, order, columns))
 
 
-def _set_hot_groups_apart(
-    rows: DataFrame, keys: Sequence[str]
+def set_hot_groups_apart(
+    rows: DataFrame, keys: Sequence[str], sized_by: str | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups if there are any."""
+    """The rows of ordinary groups, and those of hot groups if there are any. Keys are not null.
+
+    `sized_by` may name a column that tells the size of a row's group, which saves counting.
+    """
     if is_small(rows):
         return rows, None
-    rows = materialize(rows)
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > setting(rows, "hotGroupRows"))
+    limit = setting(rows, "hotGroupRows")
+    if sized_by:
+        is_hot = F.col(sized_by) > limit
+        hot = rows.where(is_hot)
+        return (rows, None) if hot.isEmpty() else (rows.where(~is_hot), hot)
+    rows = as_scan(rows)
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > limit)
     hot_keys = materialize(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count"))
     if hot_keys.isEmpty():
         return rows, None
@@ -98,28 +108,30 @@ def _set_hot_groups_apart(
     return rows.join(hot_keys, list(keys), "anti"), rows.join(hot_keys, list(keys), "semi")
 
 
-def _running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
-) -> DataFrame:
+def window_clause(keys: Sequence[str], order: Sequence[str], span: str) -> str:
+    """The SQL `OVER (...)` for the rows before or after a row of a group, or for all of them."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    forward = f"{partition} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     # A frame that ends at the last row is recomputed for every row; sorting backwards is linear.
-    backward = f"{partition} ORDER BY {' DESC, '.join(order)} DESC"
-    frames = {
-        "before": f"{forward} 1 PRECEDING",
-        "all": f"{forward} UNBOUNDED FOLLOWING",
-        "after": f"{backward} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
-    }
+    direction = " DESC" if span == "after" else ""
+    end = "UNBOUNDED FOLLOWING" if span == "all" else "1 PRECEDING"
+    ordering = ", ".join(key + direction for key in order)
+    return f"OVER ({partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+
+
+def running_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    """Running aggregates by a plain window, for groups known to be of modest size."""
     return rows.selectExpr(
         "*",
         *(
-            f"coalesce({aggregate}({value}) OVER ({frames[span]}), 0) AS {name}"
+            f"coalesce({aggregate}({value}) {window_clause(keys, order, span)}, 0) AS {name}"
             for name, (aggregate, value, span) in columns.items()
         ),
     )
 
 
-def _running_in_slices(
+def running_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
     """Cut groups into ranges, aggregate within each, and add what the other ranges hold."""
@@ -132,12 +144,12 @@ def _running_in_slices(
     )
     across = {f"_across_{name}": c._replace(value=f"_own_{name}") for name, c in columns.items()}
     # At most one row per task and one per hot group.
-    carried = F.broadcast(_running(subtotals, keys, ["_slice"], across))
+    carried = F.broadcast(running_in_groups(subtotals, keys, ["_slice"], across))
 
     def combined(name: str, column: Running) -> str:
         if column.span == "all":
             return f"_across_{name} AS {name}"
         return _COMBINE[column.aggregate].format(name, f"_across_{name}") + f" AS {name}"
 
-    within = _running(sliced, slice_keys, order, columns).join(carried, slice_keys)
+    within = running_in_groups(sliced, slice_keys, order, columns).join(carried, slice_keys)
     return within.selectExpr(*rows.columns, *(combined(*column) for column in columns.items()))

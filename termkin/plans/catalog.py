@@ -73,7 +73,7 @@ def title_tfidf_weights(spark: SparkSession, data_dir: str, output: str | None =
     corpus = book_titles(spark, data_dir)
     with Store(spark, output).new_version() as folder:
         model = TfIdf(write_table(idf_table(corpus), f"{folder}/idf"))
-        weights = model.weights(corpus).drop("is_known").withColumnsRenamed(_AS_BOOKS)
+        weights = model.weights(corpus).drop("cf").withColumnsRenamed(_AS_BOOKS)
         return write_table(weights, f"{folder}/weights")
 
 
@@ -83,4 +83,4 @@ def search_weights_from_stored_idf(
     """Publish the catalog's idf table and weight typed searches by it; unknown terms weigh 0."""
     model = TfIdf(Store(spark, output).publish(idf_table(book_titles(spark, data_dir))))
     weights = model.weights(search_texts(spark, data_dir))
-    return weights.selectExpr("doc_id AS request_id", "term", "is_known", "idf", "weight")
+    return weights.selectExpr("doc_id AS request_id", "term", "cf > 0 AS is_known", "idf", "weight")

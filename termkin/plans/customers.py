@@ -14,7 +14,8 @@ from termkin.operators.joins import fanout_join, lookup_join
 from termkin.operators.nearest import nearest_within
 from termkin.operators.pairs import score_pairs
 from termkin.operators.postings import index_corpus
-from termkin.operators.tfidf import TfIdf, sum_vectors, unit_vectors
+from termkin.operators.profiles import sum_vectors
+from termkin.operators.tfidf import TfIdf, unit_vectors, vectorize
 from termkin.operators.windows import top_k
 from termkin.plans.inputs import ordered_vendor_tags, read_offers, read_orders, vendor_tags
 from termkin.sources.scratch import materialize
@@ -71,7 +72,7 @@ def customer_taste_profiles(
 def vendor_audiences(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each vendor, the reachable customers who have not tried it and whose tastes fit best."""
     corpus = vendor_tags(spark, data_dir)
-    vendors = materialize(unit_vectors(TfIdf.fit(corpus, on_commas).vectors(corpus)))
+    vendors = materialize(unit_vectors(vectorize(corpus, on_commas)))
     history = distinct_keys(read_orders(spark, data_dir), *PAIR)
     tastes = unit_vectors(
         sum_vectors(history.withColumnRenamed("vendor_id", "doc_id"), vendors, "customer_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termkin.functions.text import Tokenizer, on_commas, on_spaces, split_on
 from termkin.operators.corpus import ordered_vendors, to_corpus
-from termkin.operators.recommend import DocId, recommend
+from termkin.operators.recommend import DocId, recommend, recommend_from_pairs
 from termkin.operators.records import LINE_KEY, parse_catalog, skip_headers, split_titles
 from termkin.operators.sampling import sample_to_sizes
 from termkin.plans.inputs import book_titles, long_documents, ordered_vendor_tags
@@ -97,6 +97,29 @@ def recommend_texts(
     return recommend(to_corpus(table, id_column, text_column), query_id, split_on(pattern), k)
 
 
+def recommend_from_table(
+    spark: SparkSession,
+    table_path: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    pattern: str = " ",
+    query_id: str | None = None,
+    k: int = 10,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """The k rows most like one id in any stored table with an id and a text column."""
+    if file_format == "csv":
+        table = read_csv(spark, table_path, multiline=True)
+    else:
+        table = spark.read.load(table_path, file_format)
+    return recommend_texts(table, id_column, text_column, pattern, query_id, k)
+
+
+def look_up_pairs(spark: SparkSession, pairs_path: str, query_id: str, k: int = 10) -> DataFrame:
+    """One id's best k partners, from nothing but a published table of pairs."""
+    return recommend_from_pairs(Store(spark, pairs_path).read(), query_id, k)
+
+
 def document_recommendations(
     spark: SparkSession, data_dir: str, query_id: int | None = None, k: int = 10
 ) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from termkin.operators.corpus import distinct_keys
 from termkin.operators.joins import lookup_join
 from termkin.operators.nearest import nearest_except
-from termkin.operators.postings import index_corpus, to_postings
+from termkin.operators.postings import index_corpus
+from termkin.operators.profiles import profile_postings
 from termkin.operators.ratings import weighted_score_estimates
-from termkin.operators.tfidf import TfIdf, sum_vectors
+from termkin.operators.tfidf import vectorize
 from termkin.plans.inputs import book_titles
 from termkin.sources.scratch import materialize
 from termkin.sources.store import Store
@@ -39,10 +40,10 @@ def reader_book_suggestions(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10, liked_from: int = 8
 ) -> DataFrame:
     """Publish for every reader the unread books closest to the sum of the titles they liked."""
-    books = index_corpus(book_titles(spark, data_dir))
     history = materialize(reading_history(spark, data_dir))
     liked = history.where(F.col("score") >= liked_from)
-    profiles = materialize(to_postings(sum_vectors(liked, books, "reader_id")))
+    titles = index_corpus(book_titles(spark, data_dir))
+    profiles, books = profile_postings(liked, titles, "reader_id")
     read = history.selectExpr("reader_id AS query_id", "doc_id")
     lists = nearest_except(profiles, books, read, k)
     return Store(spark, output).publish(lists.withColumnRenamed("query_id", "reader_id"))
@@ -54,8 +55,8 @@ def rating_estimates_from_titles(spark: SparkSession, data_dir: str) -> DataFram
     history = materialize(reading_history(spark, data_dir))
     unscored = history.where("is_unscored").select("reader_id", "doc_id")
     estimates = weighted_score_estimates(
-        wanted=lookup_join(unscored, distinct_keys(corpus, "doc_id"), ["doc_id"]),
+        wanted=materialize(lookup_join(unscored, distinct_keys(corpus, "doc_id"), ["doc_id"])),
         scores=history.where("score IS NOT NULL").drop("is_unscored"),
-        vectors=TfIdf.fit(corpus).vectors(corpus),
+        vectors=vectorize(corpus),
     )
     return estimates.selectExpr("reader_id", "doc_id AS isbn", "n_neighbors", "estimate")

@@ -20,7 +20,6 @@ from termkin.operators.corpus import (
 )
 from termkin.operators.joins import lookup_join
 from termkin.operators.pairs import similarity_pairs, undefined_pairs, vector_lengths
-from termkin.operators.postings import index_corpus, to_postings
 from termkin.operators.recommend import (
     neighbors_in,
     rank_all,
@@ -38,6 +37,7 @@ from termkin.operators.tfidf import (
     term_counts,
     term_frequencies,
     to_maps,
+    vectorize,
 )
 from termkin.plans.inputs import (
     book_titles,
@@ -131,7 +131,7 @@ def second_catalog_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = split_titles(skip_headers(read_table(spark, data_dir, "catalog_lines")))
     titles = to_corpus(lines.where("is_accepted"), "isbn", "title")
     weights = TfIdf.fit(book_titles(spark, data_dir)).weights(titles)
-    return weights.select("doc_id", "term", "is_known", "idf")
+    return weights.selectExpr("doc_id", "term", "cf > 0 AS is_known", "idf")
 
 
 def example_book_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -163,7 +163,7 @@ def tag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of every tag of every vendor."""
     corpus = vendor_tags(spark, data_dir)
-    return TfIdf.fit(corpus, on_commas).weights(corpus).drop("is_known")
+    return TfIdf.fit(corpus, on_commas).weights(corpus).drop("cf")
 
 
 def title_vector_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +175,8 @@ def title_vector_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_vendor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of ordered-from vendors worth scoring: each once, smaller id first."""
-    postings = index_corpus(ordered_vendor_tags(spark, data_dir), on_commas)
-    return similarity_pairs(postings).drop("similarity")
+    vectors = vectorize(ordered_vendor_tags(spark, data_dir), on_commas)
+    return similarity_pairs(vectors).drop("similarity")
 
 
 def vendor_dot_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def nonzero_vendor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor pairs whose cosine is anything but 0, which includes NaN for an empty vector."""
     corpus = ordered_vendor_tags(spark, data_dir)
     model = TfIdf.fit(corpus, on_commas)
-    scored = similarity_pairs(materialize(to_postings(model.vectors(corpus))))
+    scored = similarity_pairs(model.vectors(corpus))
     return scored.unionByName(undefined_pairs(model.vectors(corpus), corpus))
 
 
@@ -221,14 +221,14 @@ def example_vendor_top10_from_pairs(spark: SparkSession, data_dir: str, k: int =
 
 def _vendor_pairs_and_example(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str | None]:
     corpus = ordered_vendor_tags(spark, data_dir)
-    return similarity_pairs(index_corpus(corpus, on_commas)), smallest_id(corpus).first().query_id
+    return similarity_pairs(vectorize(corpus, on_commas)), smallest_id(corpus).first().query_id
 
 
 def _linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = ordered_vendor_tags(spark, data_dir)
     model = TfIdf.fit(corpus, on_commas)
     maps = materialize(to_maps(model.weights(corpus), corpus))
-    pairs = similarity_pairs(materialize(to_postings(model.vectors(corpus)))).drop("similarity")
+    pairs = similarity_pairs(model.vectors(corpus)).drop("similarity")
     for n in (1, 2):
         side = maps.selectExpr(f"doc_id AS id{n}", f"vector AS vector{n}")
         pairs = lookup_join(pairs, side, [f"id{n}"])

@@ -14,7 +14,7 @@ from termkin.operators.matching import close_pairs
 from termkin.operators.pairs import similarity_pairs
 from termkin.operators.postings import collapse_copies, index_corpus, restrict
 from termkin.operators.recommend import smallest_id
-from termkin.operators.tfidf import TfIdf, term_counts, unit_vectors, with_idf
+from termkin.operators.tfidf import term_counts, unit_vectors, vectorize, with_idf
 from termkin.operators.windows import Running, top_k, with_running, with_totals
 from termkin.plans.inputs import book_titles
 from termkin.sources.scratch import materialize
@@ -29,7 +29,7 @@ def title_similarity_pairs(
 
     Their number grows with the square of the catalog; `term_pair_load` tells it beforehand.
     """
-    return Store(spark, output).publish(similarity_pairs(index_corpus(book_titles(spark, data_dir))))
+    return Store(spark, output).publish(similarity_pairs(vectorize(book_titles(spark, data_dir))))
 
 
 def close_title_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
@@ -51,10 +51,10 @@ def pairs_without_common_terms(
     spark: SparkSession, data_dir: str, max_books: int = 100
 ) -> DataFrame:
     """A graph of linear size: each pair's cosine counting only terms of up to `max_books` books."""
-    postings = index_corpus(book_titles(spark, data_dir))
-    rare_terms = postings.groupBy("term").count().where(F.col("count") <= max_books)
-    rare = materialize(lookup_join(postings, rare_terms.select("term"), ["term"]))
-    return similarity_pairs(rare).withColumnRenamed("similarity", "partial_similarity")
+    vectors = materialize(vectorize(book_titles(spark, data_dir)))
+    rare_terms = vectors.groupBy("term").count().where(F.col("count") <= max_books)
+    pairs = similarity_pairs(vectors, rare_terms)
+    return pairs.withColumnRenamed("similarity", "partial_similarity")
 
 
 def term_pair_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def unmatched_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many neighbors each book has, which sizes the graph without building it."""
     corpus = book_titles(spark, data_dir)
-    counts = neighbor_counts(TfIdf.fit(corpus).vectors(corpus))
+    counts = neighbor_counts(vectorize(corpus))
     everyone = distinct_keys(corpus, "doc_id").join(counts, "doc_id", "left")
     return everyone.selectExpr("doc_id AS isbn", "coalesce(n_neighbors, 0) AS n_neighbors")
 
@@ -131,7 +131,7 @@ def edition_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8) -
 def book_walk_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The books that a walk from the example book visits most, though they share no term with it."""
     corpus = book_titles(spark, data_dir)
-    vectors = materialize(unit_vectors(TfIdf.fit(corpus).vectors(corpus)))
+    vectors = materialize(unit_vectors(vectorize(corpus)))
     query = materialize(smallest_id(corpus))
     start = query.selectExpr("query_id AS doc_id")
     query_terms = materialize(restrict(vectors, start).select("term", "cf"))

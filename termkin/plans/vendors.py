@@ -12,7 +12,7 @@ from termkin.operators.nearest import NeighborIndex
 from termkin.operators.pairs import score_matrix, similarity_pairs, term_contributions
 from termkin.operators.postings import index_corpus
 from termkin.operators.recommend import recommend_from_pairs
-from termkin.operators.tfidf import TfIdf, to_maps
+from termkin.operators.tfidf import TfIdf, to_maps, vectorize
 from termkin.operators.windows import with_totals
 from termkin.plans.inputs import ordered_vendor_tags, read_orders, vendor_tags
 from termkin.sources.store import Store
@@ -39,8 +39,8 @@ def tag_similarity_pairs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish every pair of ordered-from vendors with a non-zero cosine."""
-    postings = index_corpus(ordered_vendor_tags(spark, data_dir), on_commas)
-    return Store(spark, output).publish(similarity_pairs(postings))
+    vectors = vectorize(ordered_vendor_tags(spark, data_dir), on_commas)
+    return Store(spark, output).publish(similarity_pairs(vectors))
 
 
 def tag_all_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def recommend_from_stored_pairs(
 ) -> DataFrame:
     """Publish the vendor pairs and look up one vendor there, by default the last ordered from."""
     corpus = ordered_vendor_tags(spark, data_dir)
-    pairs = Store(spark, output).publish(similarity_pairs(index_corpus(corpus, on_commas)))
+    pairs = Store(spark, output).publish(similarity_pairs(vectorize(corpus, on_commas)))
     if query_id is None:
         latest = (
             read_orders(spark, data_dir)

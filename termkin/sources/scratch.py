@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,7 +19,6 @@ from termkin.sources.folders import locate
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
-_stored_tables: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,19 +41,12 @@ def scratch_path(spark: SparkSession) -> str:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet to a path that must be unused, and return them as stored."""
     rows.write.parquet(path)
-    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    _stored_tables.add(table)
-    return table
-
-
-def is_stored(rows: DataFrame) -> bool:
-    """Whether the rows are a table just as `write_table` returned it."""
-    return rows in _stored_tables
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table without lineage."""
-    return rows if is_stored(rows) else write_table(rows, scratch_path(rows.sparkSession))
+    return write_table(rows, scratch_path(rows.sparkSession))
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -92,3 +92,15 @@ def rows_of(table: DataFrame) -> list[tuple]:
         for row in table.collect()
     )
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that is read without Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+
+
+def corpus_of(spark: SparkSession, rows: Iterable[tuple[str, str]]) -> DataFrame:
+    """A corpus with string ids."""
+    return table_of(spark, rows, "doc_id string, text string")
