@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termkin.operators.joins import lookup_join
+
 PAIR = ["customer_id", "vendor_id"]
 
 
@@ -55,5 +57,6 @@ def offered_vendors(offers: DataFrame) -> DataFrame:
 
 def ordered_vendors(offers: DataFrame, orders: DataFrame) -> DataFrame:
     """The tag corpus, with string ids, of the offers that their customer ordered from."""
-    taken = collapse_offers(offers).join(distinct_keys(orders, *PAIR), PAIR, "semi")
+    tagged = complete_rows(offers.select(*PAIR, "vendor_tag_name"))
+    taken = lookup_join(tagged, distinct_keys(orders, *PAIR), PAIR)
     return with_string_ids(offered_vendors(taken))

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termkin.operators.joins import fanout_join, lookup_join
+from termkin.operators.joins import lookup_join, repeated_join
 from termkin.operators.windows import with_totals
 from termkin.sources.scratch import materialize
 
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 5
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -63,10 +63,11 @@ def page_rank(
     n_isolated = n_nodes - moves.select("node").distinct().count()
     from_jumps = 1 / n_nodes
     scores = nodes.withColumn("score", F.lit(from_jumps))
-    for step in range(1, steps + 1):
-        from_jumps = (1 - damping + damping * n_isolated * from_jumps) / n_nodes
-        arrivals = _follow(scores, moves).unionByName(nodes.withColumn("score", F.lit(from_jumps)))
-        scores = _cut_lineage(_sum_scores(arrivals), step)
+    with repeated_join(moves, "node") as along_moves:
+        for step in range(1, steps + 1):
+            from_jumps = (1 - damping + damping * n_isolated * from_jumps) / n_nodes
+            jumps = nodes.withColumn("score", F.lit(from_jumps))
+            scores = _cut_lineage(_arrivals(along_moves(scores), jumps), step, steps)
     return scores
 
 
@@ -78,10 +79,12 @@ def propagate_labels(nodes: DataFrame, lists: DataFrame, steps: int = 10) -> Dat
         .distinct()
     )
     labels = nodes.selectExpr("node", "node AS label")
-    for step in range(1, steps + 1):
-        votes = fanout_join(labels, links, ["node"]).groupBy("target", "label").count()
-        winners = votes.groupBy("target").agg(F.expr("min(struct(-count, label)).label AS label"))
-        labels = _cut_lineage(winners.withColumnRenamed("target", "node"), step)
+    with repeated_join(links, "node") as along_links:
+        for step in range(1, steps + 1):
+            votes = along_links(labels).groupBy("target", "label").count()
+            commonest = F.expr("min(struct(-count, label)).label AS label")
+            winners = votes.groupBy(F.col("target").alias("node")).agg(commonest)
+            labels = _cut_lineage(winners, step, steps)
     return labels
 
 
@@ -120,20 +123,20 @@ def walk_with_restarts(
     )
     scores = start.selectExpr("doc_id AS node", "1D AS score")
     returns = scores.withColumn("score", F.lit(restart))
-    for step in range(1, steps + 1):
-        at_relays = _sum_scores(_follow(scores, outward))
-        scores = _cut_lineage(_sum_scores(_follow(at_relays, inward).unionByName(returns)), step)
+    with repeated_join(outward, "node") as to_relays, repeated_join(inward, "node") as from_relays:
+        for step in range(1, steps + 1):
+            at_relays = _arrivals(to_relays(scores))
+            scores = _cut_lineage(_arrivals(from_relays(at_relays), returns), step, steps)
     return scores.withColumnRenamed("node", "doc_id")
 
 
-def _follow(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = fanout_join(scores, moves, ["node"])
-    return moved.selectExpr("target AS node", "score * chance AS score")
+def _arrivals(moves: DataFrame, jumps: DataFrame | None = None) -> DataFrame:
+    """Each node's score after moves (score, chance, target) and jumps (node, score)."""
+    moved = moves.selectExpr("target AS node", "score * chance AS score")
+    if jumps is not None:
+        moved = moved.unionByName(jumps)
+    return moved.groupBy("node").agg(F.sum("score").alias("score"))
 
 
-def _sum_scores(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("node").agg(F.sum("score").alias("score"))
-
-
-def _cut_lineage(state: DataFrame, step: int) -> DataFrame:
-    return materialize(state) if step % _STEPS_PER_WRITE == 0 else state
+def _cut_lineage(state: DataFrame, step: int, last_step: int) -> DataFrame:
+    return materialize(state) if step % _STEPS_PER_WRITE == 0 or step == last_step else state

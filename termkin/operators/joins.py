@@ -7,7 +7,8 @@ joins broadcast the right side if its size allows, and otherwise divide each hot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from termkin.operators.sizing import (
 )
 from termkin.sources.scratch import materialize
 
+_LEFT, _RIGHT = "_left_part", "_right_part"
+
 
 def lookup_join(
     facts: DataFrame,
@@ -48,10 +51,11 @@ def lookup_join(
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of an aggregate that has one row per `by`, or one row in all."""
+    """Add the columns of an aggregate with one row per `by`, or one row in all, computed now."""
     if by:
-        return lookup_join(rows, totals, by)
-    return rows.withColumns({name: totals.select(name).scalar() for name in totals.columns})
+        return lookup_join(rows, materialize(totals), by)
+    values = totals.first()
+    return rows.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in totals.schema})
 
 
 def fanout_join(
@@ -73,6 +77,34 @@ def fanout_join(
     return _tiled_join(left, right, keys, loads, "inner")
 
 
+@contextmanager
+def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins fixed facts to a table with one row per key, step after step.
+
+    Large facts are divided, shuffled and sorted once and kept that way, so a step shuffles only
+    the table. What a lost executor held is rebuilt from the stored facts. Results have to be
+    materialized before the block ends.
+    """
+    facts = as_scan(facts)
+    if fits_broadcast(facts):
+        yield lambda table: table.join(F.broadcast(facts), key)
+        return
+    tasks, tile = task_count(facts), [key, _LEFT, _RIGHT]
+    loads = _rows_per_key(facts, [key], "n_left").withColumn("n_right", F.lit(1))
+    hot_keys = _plan_tiles(loads, [key], tasks)
+    dealt = _deal(facts, hot_keys, [key], _LEFT, _RIGHT)
+    placed = dealt.repartition(tasks, *tile).sortWithinPartitions(*tile).persist()
+
+    def join(table: DataFrame) -> DataFrame:
+        copies = _deal(table, hot_keys, [key], _RIGHT, _LEFT)
+        return placed.join(copies, tile).drop(_LEFT, _RIGHT)
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def _measured(rows: DataFrame) -> DataFrame:
     """Store rows that may be large: their size is then known, and reading them twice is cheap."""
     return rows if fits_broadcast(rows) else as_scan(rows)
@@ -87,23 +119,28 @@ def _tiled_join(
 ) -> DataFrame:
     """Join with each hot key's rows dealt into parts; every two parts meet in one tile."""
     tasks = max(task_count(left), task_count(right))
-    tile_rows = setting(left, "hotJoinRows")
-    hot_keys = materialize(
-        loads.withColumn("load", F.expr("double(n_left) * n_right"))
-        .where(F.col("load") > tile_rows)
+    hot_keys = _plan_tiles(loads, keys, tasks)
+    if hot_keys.isEmpty():
+        return left.repartition(tasks, *keys).join(right, list(keys), how)
+    tile = [*keys, _LEFT, _RIGHT]
+    left = _deal(left, hot_keys, keys, _LEFT, _RIGHT).repartition(tasks, *tile)
+    right = _deal(right, hot_keys, keys, _RIGHT, _LEFT).repartition(tasks, *tile)
+    return left.join(right, tile, how).drop(_LEFT, _RIGHT)
+
+
+def _plan_tiles(loads: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """The hot keys, given each key's `n_left` and `n_right`, with the parts to cut each side in."""
+    tile_rows = setting(loads, "hotJoinRows")
+    return materialize(
+        loads.selectExpr("*", "double(n_left) * n_right AS load")
+        .where(f"load > {tile_rows}")
         .orderBy(F.desc("load"))
         .limit(MAX_HOT_KEYS)
-        .withColumn("tiles", F.expr(f"least(ceil(load / {tile_rows}), {4 * tasks})"))
+        .selectExpr("*", f"least(ceil(load / {tile_rows}), {4 * tasks}) AS tiles")
         # Tiles that are near square replicate the fewest rows.
-        .withColumn("_right_parts", F.expr("least(tiles, ceil(sqrt(tiles * n_right / n_left)))"))
-        .selectExpr(*keys, "ceil(tiles / _right_parts) AS _left_parts", "_right_parts")
+        .selectExpr("*", f"least(tiles, ceil(sqrt(tiles * n_right / n_left))) AS {_RIGHT}s")
+        .selectExpr(*keys, f"ceil(tiles / {_RIGHT}s) AS {_LEFT}s", f"{_RIGHT}s")
     )
-    if hot_keys.isEmpty():
-        return left.repartition(tasks, *keys).join(right, list(keys), how)
-    tile = [*keys, "_left_part", "_right_part"]
-    left = _deal(left, hot_keys, keys, "_left_part", "_right_part").repartition(tasks, *tile)
-    right = _deal(right, hot_keys, keys, "_right_part", "_left_part").repartition(tasks, *tile)
-    return left.join(right, tile, how).drop("_left_part", "_right_part")
 
 
 def _deal(

@@ -16,13 +16,13 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from termkin.functions.scores import TIE_WIDTH, reaches
 from termkin.operators import cell_scoring
 from termkin.operators.joins import fanout_join, lookup_join
-from termkin.operators.sizing import is_small, setting, spread
+from termkin.operators.sizing import setting, spread
 
 # The scoring function travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(cell_scoring)
@@ -84,28 +84,35 @@ def match(
         allowed = f"query_id != doc_id AND ({allowed})"
         probes, entries = probes.where("cf > 1"), entries.where("cf > 1")
     keys = [*by, "term", *also_on]
-    query_kinds = _kinds(queries)
-    doc_kinds = query_kinds if queries is docs else _kinds(docs)
-    short_probes = probes.where("NOT is_long")
+    asked = _describe(queries, by)
+    held = asked if queries is docs else _describe(docs, by)
+    short_probes, short_entries = probes.where("NOT is_long"), entries.where("NOT is_long")
     sum_in_join = partial(_sum_in_join, keys=keys, by=by, allowed=allowed, floor_share=floor_share)
 
     sums = []
-    if "long" in query_kinds:
+    if asked.has_long:
         sums.append(sum_in_join(probes.where("is_long"), entries))
-    if "short" in query_kinds and "long" in doc_kinds:
+    if asked.has_short and held.has_long:
         sums.append(sum_in_join(short_probes, entries.where("is_long")))
     scores = [_complete(reduce(DataFrame.unionByName, sums), queries, docs, by)] if sums else []
-    if "short" in query_kinds & doc_kinds or not scores:
-        in_cells = _score_in_cells(short_probes, entries.where("NOT is_long"), keys, by)
+    if (asked.has_short and held.has_short) or not scores:
+        largest_cell = max(asked.largest_cell, held.largest_cell)
+        in_cells = _score_in_cells(short_probes, short_entries, keys, by, largest_cell)
         # A short query has few probes, so one task can gather, combine and rank its scores.
         scores.append(spread(in_cells.where(allowed), *by, "query_id"))
     return reduce(DataFrame.unionByName, scores)
 
 
-def _kinds(postings: DataFrame) -> set[str]:
-    """Which of "short" and "long" documents there are, so that no idle branch is planned."""
-    kinds = postings.selectExpr("if(is_long, 'long', 'short')").distinct()
-    return {kind for (kind,) in kinds.collect()}
+def _describe(postings: DataFrame, by: Sequence[str]) -> Row:
+    """What kinds of document there are and how hot a term gets, so no idle step is planned."""
+    terms = postings.groupBy(*by, "term").agg(
+        F.expr("sum(if(is_long, 0, position)) AS cell"), F.expr("any(is_long) AS has_long")
+    )
+    return terms.selectExpr(
+        "count_if(has_long) > 0 AS has_long",
+        "count_if(cell > 0) > 0 AS has_short",
+        "coalesce(max(cell), 0) AS largest_cell",
+    ).first()
 
 
 def _in_bands(
@@ -126,7 +133,7 @@ def _in_bands(
 
 
 def _score_in_cells(
-    probes: DataFrame, entries: DataFrame, keys: Sequence[str], by: Sequence[str]
+    probes: DataFrame, entries: DataFrame, keys: Sequence[str], by: Sequence[str], largest_cell: int
 ) -> DataFrame:
     """Shuffle the postings of short documents by term and score them where they meet."""
     cell_size = setting(entries, "hotGroupRows")
@@ -136,7 +143,7 @@ def _score_in_cells(
     rows = probes.selectExpr(*keys, "query_id", "depth", "floor", "need AS reach", *prefix)
     rows = rows.unionByName(entries.select(*keys, "doc_id", "reach", *prefix), True)
     rows = rows.withColumn("cell", F.xxhash64(*keys))
-    if not is_small(rows):
+    if largest_cell > cell_size:
         rows = _divide_cells(rows, cell_size)
     rows = rows.select(*by, "cell", "query_id", "depth", "floor", "doc_id", "reach", *prefix[1:])
     schema = rows.selectExpr(*by, "query_id", "doc_id", "floor AS similarity").schema

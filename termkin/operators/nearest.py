@@ -15,7 +15,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termkin.functions.scores import TIE_WIDTH, best_first
@@ -72,10 +72,8 @@ class NeighborIndex:
     def search(self, queries: DataFrame, skip_own_id: bool = False) -> DataFrame:
         """Lists for the postings of any queries, weighted by the same idf table as the index."""
         by, term = self.by, [*self.by, "term"]
-        probes = lookup_join(_as_probes(queries), self.proven_weights, term, "left")
-        probes = with_totals(probes, [*by, "query_id"], "n_terms", floor=_floor())
-        probes = probes.selectExpr("*", f"{self.k + 1}L AS depth")
-
+        proven = lookup_join(_query_terms(queries, by), self.proven_weights, term, "left")
+        probes = _probes(queries, proven.selectExpr("*", f"{self.k + 1}L AS depth"), by)
         entries = self.entries
         if not is_small(entries) and fits_broadcast(queries):
             # A small batch of queries need not shuffle all of a large index.
@@ -110,16 +108,16 @@ def nearest_except(
     )
     lost = materialize(lookup_join(excluded, held, ["doc_id"]).groupBy("query_id", "term").count())
     lost_everywhere = lost.where("term IS NULL").selectExpr("query_id", "count AS n_long")
-    probes = (
-        lookup_join(_as_probes(queries), lost_everywhere, ["query_id"], "left")
+    depths = (
+        lookup_join(_query_terms(queries), lost_everywhere, ["query_id"], "left")
         .join(lost, ["query_id", "term"], "left")
         .selectExpr("*", f"{k} + coalesce(count, 0) + coalesce(n_long, 0) AS depth")
     )
-    weights = docs.selectExpr("term", "doc_id", "weight AS proven")
+    weights = docs.where(f"cf >= {k}").selectExpr("term", "doc_id", "weight AS proven")
     heaviest = with_rank(weights, ["term"], ["-proven", "doc_id"], "depth").where(f"depth >= {k}")
-    probes = lookup_join(probes, heaviest.drop("doc_id"), ["term", "depth"], "left")
-    probes = with_totals(probes, ["query_id"], floor=_floor(), deepest=F.max("depth"))
-    probes = probes.selectExpr("*", f"explode(sequence(0, {shelf('deepest')})) AS shelf")
+    proven = lookup_join(depths, heaviest.drop("doc_id"), ["term", "depth"], "left")
+    shelves = f"explode(sequence(0, {shelf('depth')})) AS shelf"
+    probes = _probes(queries, proven).selectExpr("*", shelves)
 
     common = with_rank(docs.where(is_common), _TIED, ["doc_id"], "place")
     entries = docs.where(f"NOT {is_common}").unionByName(common, allowMissingColumns=True)
@@ -171,14 +169,24 @@ def _is_common(postings: DataFrame) -> str:
     return f"(cf > {math.isqrt(setting(postings, 'hotJoinRows'))})"
 
 
-def _as_probes(queries: DataFrame) -> DataFrame:
-    return queries.withColumnRenamed("doc_id", "query_id")
+def _query_terms(queries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return queries.selectExpr(*by, "doc_id AS query_id", "term", "weight")
 
 
-def _cosines(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return scores.groupBy(*by, "query_id", "doc_id").agg(F.max("similarity").alias("similarity"))
+def _probes(queries: DataFrame, proven: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The queries' postings with the `floor` below which nothing can even tie with the k-th best.
+
+    `proven` has for each query term the `depth` to look to, and the weight found at that depth.
+    """
+    keys = [*by, "query_id"]
+    bounds = proven.groupBy(*keys).agg(
+        F.expr(f"max(weight * coalesce(proven, 0)) - {TIE_WIDTH} AS floor"),
+        F.expr("max(depth) AS depth"),
+        F.expr("count(*) AS n_probes"),
+    )
+    probes = queries.withColumnRenamed("doc_id", "query_id")
+    return lookup_join(probes, materialize(bounds), keys, fact_rows="n_probes")
 
 
-def _floor() -> Column:
-    """The score below which a document cannot even tie with the query's k-th best."""
-    return F.expr(f"max(weight * coalesce(proven, 0) - {TIE_WIDTH})")
+def _cosines(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return scores.groupBy(*by, "query_id", "doc_id").agg(F.max("similarity").alias("similarity"))

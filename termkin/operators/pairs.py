@@ -114,7 +114,7 @@ def _shared_term_products(vectors: DataFrame, *carried: str) -> DataFrame:
 
 def _pair_up(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """The cells of a matrix of documents, built in blocks of columns that tasks share."""
-    tasks = task_count(columns)
+    tasks = max(task_count(columns), rows.sparkSession.sparkContext.defaultParallelism)
     blocks = max(4 * tasks, math.ceil(columns.count() / _IDS_PER_BLOCK))
     first = rows.selectExpr(
         "doc_id AS id1", "length AS length1", f"explode(sequence(0L, {blocks - 1})) AS block"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termkin.functions.scores import best_first, millionths
 from termkin.functions.text import Tokenizer, on_spaces
 from termkin.operators.joins import attach_totals, lookup_join
-from termkin.operators.tfidf import term_counts, tokens, with_idf
+from termkin.operators.tfidf import inverse_frequency, term_counts, tokens
 from termkin.operators.windows import top_k, with_rank
 from termkin.sources.scratch import materialize
 
@@ -35,34 +35,34 @@ def similarities_to(
     It takes two passes and forms no other pair. The first counts the vocabulary and, with it,
     the query's terms. The second sums each document's dot product and length together.
     """
-    if query_id is None and by:
-        corpus = lookup_join(corpus, materialize(smallest_id(corpus, by)), by)
-    else:
-        if query_id is None:
-            query_id = smallest_id(corpus).first().query_id
-        id_type = corpus.schema["doc_id"].dataType
-        corpus = corpus.withColumn("query_id", F.lit(query_id).try_cast(id_type))
-
-    vocabulary = (
+    id_type = corpus.schema["doc_id"].dataType
+    query = F.min("doc_id") if query_id is None else F.lit(query_id).try_cast(id_type)
+    totals = corpus.groupBy(*by).agg(query.alias("query_id"), F.count("*").alias("n_docs"))
+    corpus = attach_totals(corpus, totals, by)
+
+    vocabulary = materialize(
         tokens(corpus, tokenizer)
-        .groupBy(*by, "term")
+        .groupBy(*by, "n_docs", "term")
         .agg(F.count("*").alias("cf"), F.expr("count_if(doc_id = query_id) AS query_n"))
+        # Most terms occur once. Their idf follows from N alone, so they need no row.
+        .where("cf > 1 OR query_n > 0")
+        .select(*by, "term", "cf", "query_n", inverse_frequency().alias("idf"))
     )
-    vocabulary = materialize(with_idf(vocabulary, corpus, by).drop("n_docs"))
-    counts = term_counts(corpus, tokenizer, [*by, "query_id"])
+    context = [*by, "query_id", "n_docs"]
+    counts = term_counts(corpus, tokenizer, context)
     sums = (
-        lookup_join(counts, vocabulary, [*by, "term"], fact_rows="cf")
-        .groupBy(*by, "query_id", "doc_id")
+        lookup_join(counts, vocabulary, [*by, "term"], "left", fact_rows="cf")
+        .groupBy(*context, "doc_id")
         .agg(
             F.expr("sum(idf * idf * n * query_n) AS dot"),
-            F.expr("sum(idf * idf * n * n) AS square"),
+            F.expr("sum(pow(n * coalesce(idf, log10(n_docs)), 2)) AS square"),
         )
         .where("dot > 0 AND doc_id != query_id")
     )
     query_square = (
         vocabulary.where("query_n > 0")
         .groupBy(*by)
-        .agg(F.expr("sum(idf * idf * query_n * query_n) AS query_square"))
+        .agg(F.expr("sum(pow(query_n * idf, 2)) AS query_square"))
     )
     return attach_totals(sums, query_square, by).selectExpr(
         *by, "query_id", "doc_id", "dot / sqrt(square * query_square) AS similarity"

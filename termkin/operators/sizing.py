@@ -20,6 +20,8 @@ SETTINGS = {
 # the heaviest ones, so no other key holds more than 1 / MAX_HOT_KEYS of the work.
 MAX_HOT_KEYS = 50_000
 
+_LEAST_BYTES_PER_TASK = 2**16
+
 
 def setting(rows: DataFrame, name: str) -> int:
     """The value of `spark.termkin.<name>` in the session of the rows."""
@@ -27,12 +29,15 @@ def setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(key, str(SETTINGS[key])))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that the rows are read from is too little for any group to burden a task."""
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are read from; a table read several times counts once."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    # A table that the plan reads several times counts once.
-    sizes = {sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size())}
-    return sum(sizes) <= setting(rows, "smallInputBytes")
+    return sum({sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size())})
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from too little data for any group of them to burden a task."""
+    return source_bytes(rows) <= setting(rows, "smallInputBytes")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -59,7 +64,7 @@ def task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if is_small(rows):
-        return cores
+        return min(cores, 1 + source_bytes(rows) // _LEAST_BYTES_PER_TASK)
     return max(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from termkin.functions.text import Tokenizer, on_spaces
 from termkin.operators.joins import attach_totals, lookup_join
+from termkin.operators.sizing import is_small, spread
 from termkin.operators.windows import with_totals
 from termkin.sources.scratch import materialize
 
@@ -36,6 +37,9 @@ def term_counts(
     corpus: DataFrame, tokenizer: Tokenizer = on_spaces, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each term's count `n` in each document."""
+    if is_small(corpus):
+        # A few files would occupy few cores. Whole documents also stay together for later steps.
+        corpus = spread(corpus, *by, "doc_id")
     return tokens(corpus, tokenizer).groupBy(*by, "doc_id", "term").agg(F.count("*").alias("n"))
 
 

@@ -53,11 +53,9 @@ def with_rank(
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def with_totals(
-    rows: DataFrame, keys: Sequence[str], sized_by: str | None = None, **aggregates: Column
-) -> DataFrame:
-    """Add to every row the aggregates of its whole group; see `set_hot_groups_apart`."""
-    ordinary, hot = set_hot_groups_apart(rows, keys, sized_by)
+def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add to every row the aggregates of its whole group."""
+    ordinary, hot = set_hot_groups_apart(rows, keys)
     group = Window.partitionBy(*keys)
     result = spread(ordinary, *keys).withColumns(
         {name: aggregate.over(group) for name, aggregate in aggregates.items()}
@@ -86,19 +84,12 @@ def with_running(
 
 
 def set_hot_groups_apart(
-    rows: DataFrame, keys: Sequence[str], sized_by: str | None = None
+    rows: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of hot groups if there are any. Keys are not null.
-
-    `sized_by` may name a column that tells the size of a row's group, which saves counting.
-    """
+    """The rows of ordinary groups, and those of hot groups if there are any. Keys are not null."""
     if is_small(rows):
         return rows, None
     limit = setting(rows, "hotGroupRows")
-    if sized_by:
-        is_hot = F.col(sized_by) > limit
-        hot = rows.where(is_hot)
-        return (rows, None) if hot.isEmpty() else (rows.where(~is_hot), hot)
     rows = as_scan(rows)
     sizes = rows.groupBy(*keys).count().where(F.col("count") > limit)
     hot_keys = materialize(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count"))

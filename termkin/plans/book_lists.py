@@ -35,7 +35,7 @@ def every_book_top10(
 
 
 def approx_every_book_top10(
-    spark: SparkSession, data_dir: str, k: int = 10, overlap: float = 0.0
+    spark: SparkSession, data_dir: str, k: int = 10, overlap: float = 0.3
 ) -> DataFrame:
     """Nearly the best matches of every book, with exact scores, from a smaller join.
 

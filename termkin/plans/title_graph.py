@@ -38,7 +38,7 @@ def close_title_pairs(spark: SparkSession, data_dir: str, threshold: float = 0.8
 
 
 def approx_related_title_pairs(
-    spark: SparkSession, data_dir: str, threshold: float = 0.5, overlap: float = 0.8
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, overlap: float = 0.85
 ) -> DataFrame:
     """Most pairs of related titles, with exact scores. A lower `overlap` is faster and finds fewer.
 

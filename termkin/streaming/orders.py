@@ -58,7 +58,8 @@ def order_suggestion_job(orders: DataFrame, offers: DataFrame, k: int = 10) -> S
     def suggest(batch: DataFrame) -> DataFrame:
         batch = batch.withColumn("query_id", F.col("vendor_id"))
         asked = batch.select(*_ADDRESS, "query_id").distinct()
-        lists = nearest_within(asked, on_offer, postings, _ADDRESS, k)
+        reachable = lookup_join(on_offer, batch.select(*_ADDRESS).distinct(), _ADDRESS)
+        lists = nearest_within(asked, reachable, postings, _ADDRESS, k)
         answers = lookup_join(batch, lists, [*_ADDRESS, "query_id"])
         return answers.select(*_PLACED_ORDER, "rank", "doc_id", "similarity")
 

@@ -9,8 +9,8 @@ from tests.definitions import random_text
 
 # Deliberately damaged or awkward text, invented for the tests.
 ODD_TITLES = [
-    *("", "   ", " w1", "w1  w2", "w1 w2  ", "w1\tw2", "w1 w2", "W1, w2!", 'a "w3"'),
-    *("café w5", "café w5", "CAFÉ", "\U0001f98a w7", "ﬁ w7", "w8\nw9 w1"),
+    *("", "   ", " w1", "w1  w2", "w1 w2  ", "w1\tw2", "w1\u00a0w2", "W1, w2!", 'a "w3"'),
+    *("caf\u00e9 w5", "cafe\u0301 w5", "CAF\u00c9", "\U0001f98a w7", "\ufb01 w7", "w8\nw9 w1"),
 ]
 ODD_TAGS = ["", ",,,", "w1,,w2", "w1, w2,", "w3,w3", "W1", 'say "w1",w2', " w4 ", "w1,\nw2"]
 ODD_CATALOG_LINES = [
@@ -21,7 +21,7 @@ ODD_CATALOG_LINES = [
     '013,w1 "w2",Cy,2001,P,u',
     '014,"w1"x,Cy,2001,P,u',
     '015,"",Cy, 12,P,u',
-    '016,w1\\ w3,"""",١٢,,',
+    '016,w1\\ w3,"""",\u0661\u0662,,',
 ]
 ODD_ORDER_LINES = [
     *("", "1,c1,2", "1,c1,2,1,2.5,,2024-01-01 10:00:00,extra", '1,"c1,2,1,2.5,,'),

@@ -44,8 +44,8 @@ def test_tokenizer_agrees_with_java_on_all_short_texts(spark, pattern):
 
 
 def test_folded_words_ignore_case_punctuation_and_composition(spark):
-    texts = ["Café, No.1!", "café  no 1", "cafe", "--"]
-    words = ["café", "no", "1"]
+    texts = ["Caf\u00e9, No.1!", "cafe\u0301  no 1", "cafe", "--"]
+    words = ["caf\u00e9", "no", "1"]
     assert evaluate(spark, folded_words, texts) == [words, words, ["cafe"], []]
 
 
@@ -84,6 +84,6 @@ def test_a_very_long_csv_field_does_not_exhaust_the_stack(spark):
 
 
 def test_draws_follow_the_digest_of_seed_and_key(spark):
-    keys = ["0011", "café"]
+    keys = ["0011", "caf\u00e9"]
     expected = [int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) / 2**32 for key in keys]
     assert evaluate(spark, lambda key: uniform_draw(key, 42), keys) == expected

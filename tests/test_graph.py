@@ -24,7 +24,7 @@ def test_components_of_a_long_chain_a_star_and_a_clique(spark):
     )
 
 
-def test_page_rank_keeps_all_probability_with_isolated_nodes(spark):
+def test_page_rank_keeps_all_probability_with_isolated_nodes(spark, either_route):
     nodes = spark.range(5).toDF("node")
     entries = [(0, 1, 0.5), (1, 0, 0.5), (1, 2, 0.1), (2, 1, 0.1)]
     lists = table_of(spark, entries, "query_id long, doc_id long, similarity double")

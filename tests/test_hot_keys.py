@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from termkin.operators.joins import fanout_join, lookup_join
+from termkin.operators.joins import fanout_join, lookup_join, repeated_join
 from termkin.operators.windows import (
     Running,
     running_in_groups,
@@ -41,6 +41,17 @@ def test_fanout_join_equals_a_plain_join(spark, either_route):
     assert rows_of(fanout_join(left, right, ["key"], ["n"])) == rows_of(left.join(right, "key"))
 
 
+def test_a_repeated_join_equals_a_plain_join_and_shuffles_its_facts_once(spark, as_if_huge):
+    facts = skewed(spark, 900)
+    with repeated_join(facts, "key") as join:
+        for step in range(2):
+            table = spark.range(50).selectExpr("id AS key", f"id + {step} AS value")
+            joined = join(table)
+            assert rows_of(joined) == rows_of(facts.join(table, "key"))
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" not in plan.split("InMemoryTableScan")[0]
+
+
 def test_a_key_that_is_hot_on_both_sides_is_shared_among_tasks(spark, as_if_huge):
     left, right = skewed(spark, 900), skewed(spark, 900, "m")
     assert largest_share(left.join(right, "key")) > 0.9
@@ -72,10 +83,9 @@ def test_spans(spark):
 
 
 def test_totals_equal_a_plain_window(spark, either_route):
-    rows = skewed(spark, 300).selectExpr("*", "count(*) OVER (PARTITION BY key) AS size")
+    rows = skewed(spark, 300)
     expected = rows_of(rows.selectExpr("*", "sum(n) OVER (PARTITION BY key)"))
     assert rows_of(with_totals(rows, ["key"], total=F.sum("n"))) == expected
-    assert rows_of(with_totals(rows, ["key"], "size", total=F.sum("n"))) == expected
 
 
 def test_a_global_rank_is_not_computed_in_one_task(spark):
