@@ -7,7 +7,7 @@ from termkin.operators.nearest import NeighborIndex
 from termkin.operators.pairs import similarity_pairs
 from termkin.operators.postings import index_corpus, to_postings
 from termkin.operators.recommend import recommend, recommend_from_pairs
-from termkin.operators.tfidf import TfIdf
+from termkin.operators.tfidf import TfIdf, vectorize
 from termkin.session import build_session
 from termkin.sources.store import Store
 
@@ -28,4 +28,5 @@ __all__ = [
     "split_on",
     "to_corpus",
     "to_postings",
+    "vectorize",
 ]

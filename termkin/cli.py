@@ -19,6 +19,7 @@ from termkin.plans import (
     book_lists,
     catalog,
     customers,
+    diagnostics,
     documents,
     ingest,
     jobs,
@@ -35,7 +36,7 @@ from termkin.streaming import books, orders
 
 _JOB_MODULES = (
     *(jobs, ingest, updates, catalog, book_lists, title_graph, readers, documents),
-    *(offers, vendors, customers, books, orders),
+    *(offers, vendors, customers, diagnostics, books, orders),
     *(category, clusters, hybrid, latent, propensity, rating, semantic, topics, stages),
 )
 

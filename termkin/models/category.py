@@ -75,7 +75,9 @@ def predict_categories(vendors: DataFrame, categories: DataFrame, evidence: Data
         F.size(_tags()).alias("n_tags"),
         F.explode(F.array_append(_tags(), _EVERY_VENDOR)).alias("tag"),
     )
-    priors = categories.withColumnRenamed("log_prior", "gain").withColumn("tag", F.lit(_EVERY_VENDOR))
+    priors = categories.selectExpr(
+        f"'{_EVERY_VENDOR}' AS tag", "category", "log_prior AS gain", "per_tag"
+    )
     weights = priors.unionByName(evidence.withColumn("per_tag", F.lit(0.0)))
     return (
         lookup_join(features, weights, ["tag"])

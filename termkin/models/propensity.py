@@ -46,7 +46,7 @@ def order_propensity_model(
     cutoff: str = EVALUATION_START,
     horizon_days: int = 92,
 ) -> DataFrame:
-    """Train on orders before the cutoff, publish the model, and score all offers untried by then."""
+    """Train on orders before the cutoff, publish the model, and score the untried offers."""
     corpus = vendor_tags(spark, data_dir)
     tags = materialize(unit_vectors(vectorize(corpus, on_commas)))
     tried = materialize(first_orders(read_orders(spark, data_dir)))
@@ -62,13 +62,11 @@ def order_propensity_model(
 
 
 def describe_offers(offers: DataFrame, tried: DataFrame, tags: DataFrame, day: str) -> DataFrame:
-    """The FEATURES, as known at the start of a day, of offers that active customers had not tried."""
+    """The FEATURES of active customers' untried offers, as known at the start of a day."""
     history = tried.where(is_before(day)).selectExpr("customer_id", "vendor_id AS doc_id")
-    customers = (
-        history.groupBy("customer_id")
-        .agg(F.count("*").alias("customer_vendors"))
-        .join(offers.groupBy("customer_id").agg(F.count("*").alias("customer_offers")), "customer_id")
-    )
+    choices = offers.groupBy("customer_id").agg(F.count("*").alias("customer_offers"))
+    customers = history.groupBy("customer_id").agg(F.count("*").alias("customer_vendors"))
+    customers = customers.join(choices, "customer_id")
     vendors = offers.groupBy("vendor_id").agg(
         F.count("*").alias("vendor_offers"), F.count_if(is_before(day)).alias("vendor_customers")
     )
@@ -89,7 +87,8 @@ def fit_propensity(examples: DataFrame) -> DataFrame:
     examples = materialize(examples.select("label", *FEATURES))
     n_rows, n_positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < n_positive < n_rows:
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        vectors = assembler.transform(examples)
         model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(vectors)
         values = [model.intercept, *model.coefficients]
     else:

@@ -1,7 +1,7 @@
-"""Iterative algorithms on graphs of similar documents.
+"""Algorithms on graphs of similar documents.
 
-Every step is a join and a grouped sum, so a node with very many links is combined within tasks
-before the shuffle. Lineage is cut by writing to the shared folder.
+Every step of an iteration is a join and a grouped sum, so a node with very many links is
+combined within tasks before the shuffle. Lineage is cut by writing to the shared folder.
 """
 
 from __future__ import annotations
@@ -16,6 +16,27 @@ from termkin.sources.scratch import materialize
 _STEPS_PER_WRITE = 5
 
 
+def exposure(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per node: its `list_size`, the `n_lists` it is on, `n_mutual` of them, its `best_rank`."""
+    # Every list entry is seen from both of its ends, so one grouping finds the mutual ones.
+    ends = lists.selectExpr(
+        """stack(2, query_id, doc_id, true, bigint(NULL), doc_id, query_id, false, rank)
+           AS (node, other, lists_other, rank)"""
+    )
+    return (
+        ends.groupBy("node", "other")
+        .agg(F.bool_or("lists_other").alias("lists_other"), F.min("rank").alias("rank"))
+        .unionByName(nodes, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.expr("count_if(lists_other) AS list_size"),
+            F.expr("count(rank) AS n_lists"),
+            F.expr("count_if(lists_other AND rank IS NOT NULL) AS n_mutual"),
+            F.expr("min(rank) AS best_rank"),
+        )
+    )
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """(node, root) for every linked id but the smallest of its component, which is the root.
 

@@ -224,9 +224,10 @@ def _complete(sums: DataFrame, queries: DataFrame, docs: DataFrame, by: Sequence
     if queries is not docs:
         entries = entries.unionByName(side(queries, False))
     n_left = "least(q_left, d_left)"
+    positions = f"explode_outer(if({n_left} > 0, sequence(1L, {n_left}), NULL)) AS position"
     walked = (
         turn_to(sums, "d_left <= q_left")
-        .selectExpr("*", f"explode_outer(if({n_left} > 0, sequence(1L, {n_left}), NULL)) AS position")
+        .selectExpr("*", positions)
         .join(entries, [*by, "is_doc", "owner", "position"], "left")
     )
     others = entries.drop("position").withColumnRenamed("weight", "other_weight")

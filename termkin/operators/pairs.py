@@ -11,33 +11,49 @@ from termkin.functions.hashing import hash_bucket
 from termkin.functions.vectors import cosine_from
 from termkin.operators.joins import fanout_join, lookup_join
 from termkin.operators.sizing import task_count
-from termkin.operators.windows import Running, with_running
+from termkin.operators.windows import with_totals
 from termkin.sources.scratch import materialize
 
+_FILTER_WORDS = 3
 _IDS_PER_BLOCK = 2_000
 
 
 def similarity_pairs(vectors: DataFrame, counted_terms: DataFrame | None = None) -> DataFrame:
     """Every pair with a non-zero cosine, which is every pair of vectors that share a term.
 
-    Most such pairs share just one term. Each row has two 64-bit filters of its document's other
-    terms; where those prove that nothing else is shared, the product is the cosine and goes
-    straight to the output. Only the other pairs are grouped and summed.
+    Most such pairs share just one term. Each document has a small Bloom filter of its terms; where
+    two filters prove that nothing else is shared, the product is the cosine and goes straight to
+    the output. Only the other pairs are grouped and summed.
 
     With `counted_terms`, a table of terms, all others add to a vector's length but to no score.
     """
-    bit = "shiftleft(1L, int(pmod(xxhash64(term), 64)))"
-    summaries = {
-        "commoner": Running("bit_or", bit),
-        "square": Running("sum", "weight * weight", "all"),
-        "rarer": Running("bit_or", f"if(cf > 1, {bit}, 0)", "after"),
-    }
-    rows = with_running(vectors, ["doc_id"], ["-cf", "term"], summaries).where("cf > 1")
+    words = [f"filter{word}_" for word in range(_FILTER_WORDS)]
+    bit = f"int(pmod(xxhash64(term), {64 * _FILTER_WORDS}))"
+    rows = with_totals(
+        vectors,
+        ["doc_id"],
+        square=F.expr("sum(weight * weight)"),
+        n_recurring=F.expr("count_if(cf > 1)"),
+        **{
+            word: F.expr(f"bit_or(if(cf > 1 AND {bit} DIV 64 = {n}, shiftleft(1L, {bit} % 64), 0))")
+            for n, word in enumerate(words)
+        },
+    ).where("cf > 1")
     if counted_terms is not None:
         rows = lookup_join(rows, counted_terms.select("term"), ["term"])
-    rows = rows.withColumn("weight", F.expr("weight / sqrt(square)")).drop("square", "cf")
-    products = _shared_term_products(materialize(rows), "commoner", "rarer")
-    shares_no_other = F.expr("((commoner1 & commoner2) | (rarer1 & rarer2)) = 0")
+    n_bits = " + ".join(f"bit_count({word})" for word in words)
+    rows = rows.selectExpr(
+        "doc_id",
+        "term",
+        "weight / sqrt(square) AS weight",
+        f"{n_bits} = n_recurring AS has_bit_per_term",
+        *words,
+    )
+    # With each term's rows side by side, the join reads memory in order.
+    rows = materialize(rows.sortWithinPartitions("term"))
+    products = _shared_term_products(rows, "has_bit_per_term", *words)
+    n_shared = " + ".join(f"bit_count({word}1 & {word}2)" for word in words)
+    shares_no_other = F.expr(f"{n_shared} = 1 AND (has_bit_per_term1 OR has_bit_per_term2)")
     single = products.where(shares_no_other).selectExpr("id1", "id2", "product AS similarity")
     several = products.where(~shares_no_other).groupBy("id1", "id2")
     return single.unionByName(several.agg(F.sum("product").alias("similarity")))
@@ -55,7 +71,7 @@ def term_contributions(pairs: DataFrame, queries: DataFrame, docs: DataFrame) ->
 
 
 def score_pairs(pairs: DataFrame, queries: DataFrame, docs: DataFrame) -> DataFrame:
-    """Given distinct pairs of unit vectors with `similarity` and `n_shared`, if they share terms."""
+    """Add `similarity` and `n_shared` to distinct pairs, keeping those that share a term."""
     return (
         term_contributions(pairs, queries, docs)
         .groupBy(*pairs.columns)

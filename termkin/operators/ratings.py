@@ -121,18 +121,15 @@ def _pairs_with_long_books(
     wanted = materialize(lookup_join(wanted, marks, ["doc_id"], "left"))
     scores = materialize(lookup_join(scores, marks, ["doc_id"], "left"))
     others = scores.selectExpr("reader_id", "doc_id AS other", "score", "is_long AS is_other_long")
-    pairs = (
-        lookup_join(others, wanted.where("is_long"), ["reader_id"])
-        .unionByName(
-            lookup_join(wanted.where("is_long IS NULL"), others.where("is_other_long"), ["reader_id"])
-        )
-        .selectExpr(
-            "reader_id",
-            "doc_id AS book",
-            "score",
-            "if(is_long, other, doc_id) AS query_id",
-            "if(is_long, doc_id, other) AS doc_id",
-        )
+    of_long = lookup_join(others, wanted.where("is_long"), ["reader_id"])
+    long_others = others.where("is_other_long")
+    of_short = lookup_join(wanted.where("is_long IS NULL"), long_others, ["reader_id"])
+    pairs = of_long.unionByName(of_short).selectExpr(
+        "reader_id",
+        "doc_id AS book",
+        "score",
+        "if(is_long, other, doc_id) AS query_id",
+        "if(is_long, doc_id, other) AS doc_id",
     )
     key = ["query_id", "doc_id"]
     cosines = score_pairs(pairs.select(*key).distinct(), vectors, vectors)

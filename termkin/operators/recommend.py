@@ -77,7 +77,8 @@ def recommend(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The k documents most like one document, by default the one with the smallest id."""
-    return best_of(similarities_to(corpus, query_id, tokenizer, by), k, by)
+    neighbors = similarities_to(corpus, query_id, tokenizer, by)
+    return top_k(neighbors, by, best_first(), k).select(*by, *_LIST)
 
 
 def neighbors_in(pairs: DataFrame, query_id: DocId | None) -> DataFrame:
@@ -92,13 +93,12 @@ def neighbors_in(pairs: DataFrame, query_id: DocId | None) -> DataFrame:
 
 
 def recommend_from_pairs(pairs: DataFrame, query_id: DocId | None, k: int = 10) -> DataFrame:
-    """The best k partners of an id in a table of pairs; none for an unknown id."""
-    return best_of(neighbors_in(pairs, query_id).where("NOT isnan(similarity)"), k)
-
+    """The best k partners of an id in a table of pairs; none for an unknown id.
 
-def best_of(neighbors: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
-    """The best k of one document's neighbors, as a ranked list."""
-    return top_k(neighbors, by, best_first(), k).select(*by, *_LIST)
+    If the table includes `undefined_pairs`, those fill up the end of the list.
+    """
+    order = [F.isnan("similarity"), *best_first()]
+    return top_k(neighbors_in(pairs, query_id), [], order, k).select(*_LIST)
 
 
 def rank_all(neighbors: DataFrame) -> DataFrame:

@@ -47,11 +47,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def is_scan(rows: DataFrame) -> bool:
-    """Whether the rows come straight from files, with no more than columns and rows left out."""
+    """Whether the rows come straight from Parquet files, through projections and filters."""
     plan = rows._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter"):
         plan = plan.child()
-    return plan.nodeName() == "LogicalRelation"
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
 
 def as_scan(rows: DataFrame) -> DataFrame:

@@ -14,20 +14,15 @@ from termkin.sources.scratch import materialize
 
 # How two partial results of each aggregate combine. Zero is neutral for all of them, given that
 # `max` is used on values that are not negative.
-_COMBINE = {
-    "sum": "{} + {}",
-    "max": "greatest({}, {})",
-    "bit_or": "{} | {}",
-    "bit_xor": "{} ^ {}",
-}
+_COMBINE = {"sum": "{} + {}", "max": "greatest({}, {})", "bit_xor": "{} ^ {}"}
 
 
 class Running(NamedTuple):
-    """An aggregate of a SQL expression over the rows before or after a row, or over all."""
+    """An aggregate of a SQL expression over the rows before a row, or over all."""
 
-    aggregate: Literal["sum", "max", "bit_or", "bit_xor"]
+    aggregate: Literal["sum", "max", "bit_xor"]
     value: str
-    span: Literal["before", "after", "all"] = "before"
+    span: Literal["before", "all"] = "before"
 
 
 def top_k(
@@ -100,12 +95,10 @@ def set_hot_groups_apart(
 
 
 def window_clause(keys: Sequence[str], order: Sequence[str], span: str) -> str:
-    """The SQL `OVER (...)` for the rows before or after a row of a group, or for all of them."""
+    """The SQL `OVER (...)` for the rows before a row of a group, or for all of them."""
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    # A frame that ends at the last row is recomputed for every row; sorting backwards is linear.
-    direction = " DESC" if span == "after" else ""
     end = "UNBOUNDED FOLLOWING" if span == "all" else "1 PRECEDING"
-    ordering = ", ".join(key + direction for key in order)
+    ordering = ", ".join(order)
     return f"OVER ({partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
 

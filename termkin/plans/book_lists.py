@@ -71,9 +71,9 @@ def title_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def case_blind_title_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The titles closest to each typed search, whatever its case, punctuation or accent encoding."""
-    lists = match_texts(book_titles(spark, data_dir), search_texts(spark, data_dir), k, folded_words)
-    return lists.withColumnRenamed("query_id", "request_id")
+    """The titles closest to each search, whatever its case, punctuation or accent encoding."""
+    titles, searches = book_titles(spark, data_dir), search_texts(spark, data_dir)
+    return match_texts(titles, searches, k, folded_words).withColumnRenamed("query_id", "request_id")
 
 
 def new_book_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

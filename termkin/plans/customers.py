@@ -112,7 +112,7 @@ def suggestion_hit_rate(
     cutoff: str = EVALUATION_START,
     depths: Sequence[int] = (1, 5, 10),
 ) -> DataFrame:
-    """How often the first k suggestions from earlier orders name a vendor tried after the cutoff."""
+    """How often the first k suggestions from before the cutoff name a vendor tried after it."""
     corpus = vendor_tags(spark, data_dir)
     tried = materialize(_at_corpus_vendors(first_orders(read_orders(spark, data_dir)), corpus))
     history = tried.where(is_before(cutoff)).select(*PAIR)

@@ -92,6 +92,19 @@ def profiles(members: str) -> str:
         FROM ({members}) JOIN corpus_unit USING (doc_id) GROUP BY part, owner, term)"""
 
 
+def select_exposure(id_name: str) -> str:
+    """A SELECT of how each document of `corpus` appears in `lists`."""
+    return f"""
+    SELECT v.doc_id AS {id_name},
+           (SELECT count(*) FROM lists WHERE query_id = v.doc_id) AS list_size,
+           count(listing.rank) AS n_lists, count(back.rank) AS n_mutual,
+           min(listing.rank) AS best_rank
+    FROM (SELECT DISTINCT doc_id FROM corpus) v
+    LEFT JOIN lists listing ON listing.doc_id = v.doc_id
+    LEFT JOIN lists back ON back.query_id = v.doc_id AND back.doc_id = listing.query_id
+    GROUP BY v.doc_id"""
+
+
 def texts(table: str, doc_id: str, text: str, name: str = "corpus", part: str = "0") -> str:
     """A corpus of a table's rows that have an id and a text."""
     return f"""
@@ -147,7 +160,8 @@ SPLIT_LINES = f"""
 LAST_CHANGES = """
     last_changes AS (
         FROM book_changes
-        QUALIFY row_number() OVER (PARTITION BY isbn ORDER BY changed_at DESC, change_id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY isbn ORDER BY changed_at DESC, change_id DESC) = 1)"""
 
 EXAMPLE_SCORES = cosines(
     "q.doc_id != d.doc_id",

@@ -19,12 +19,13 @@ from termkin.operators.corpus import (
     with_string_ids,
 )
 from termkin.operators.joins import lookup_join
+from termkin.operators.nearest import NeighborIndex
 from termkin.operators.pairs import similarity_pairs, undefined_pairs, vector_lengths
+from termkin.operators.postings import to_postings
 from termkin.operators.recommend import (
     neighbors_in,
     rank_all,
     recommend,
-    recommend_from_pairs,
     similarities_to,
     smallest_id,
 )
@@ -174,9 +175,8 @@ def title_vector_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_vendor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of ordered-from vendors worth scoring: each once, smaller id first."""
-    vectors = vectorize(ordered_vendor_tags(spark, data_dir), on_commas)
-    return similarity_pairs(vectors).drop("similarity")
+    """Ordered-from vendors of which either lists the other: each pair once, smaller id first."""
+    return _links(vectorize(ordered_vendor_tags(spark, data_dir), on_commas))
 
 
 def vendor_dot_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,9 +199,14 @@ def nonzero_vendor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.unionByName(undefined_pairs(model.vectors(corpus), corpus))
 
 
-def example_vendor_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The other end of every vendor pair that holds the example vendor."""
-    return neighbors_in(*_vendor_pairs_and_example(spark, data_dir))
+def linked_vendor_neighbors(
+    spark: SparkSession, data_dir: str, query_id: str | None = None
+) -> DataFrame:
+    """The other end of every linked pair that holds a vendor, by default the first that has one."""
+    pairs = materialize(vendor_cosines(spark, data_dir))
+    if query_id is None:
+        query_id = pairs.agg(F.min("id1")).first()[0]
+    return neighbors_in(pairs, query_id)
 
 
 def example_vendor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,21 +219,22 @@ def example_vendor_top10(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return recommend(ordered_vendor_tags(spark, data_dir), tokenizer=on_commas, k=k)
 
 
-def example_vendor_top10_from_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The same list by way of the table of pairs."""
-    return recommend_from_pairs(*_vendor_pairs_and_example(spark, data_dir), k)
+def example_offer_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The example list among all vendors on offer, before orders narrow the corpus down."""
+    return recommend(vendor_tags(spark, data_dir), tokenizer=on_commas, k=k)
 
 
-def _vendor_pairs_and_example(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str | None]:
-    corpus = ordered_vendor_tags(spark, data_dir)
-    return similarity_pairs(vectorize(corpus, on_commas)), smallest_id(corpus).first().query_id
+def _links(vectors: DataFrame) -> DataFrame:
+    lists = NeighborIndex.build(materialize(to_postings(vectors))).neighbors()
+    ends = ("least(query_id, doc_id) AS id1", "greatest(query_id, doc_id) AS id2")
+    return lists.selectExpr(*ends).distinct()
 
 
 def _linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = ordered_vendor_tags(spark, data_dir)
     model = TfIdf.fit(corpus, on_commas)
     maps = materialize(to_maps(model.weights(corpus), corpus))
-    pairs = similarity_pairs(model.vectors(corpus)).drop("similarity")
+    pairs = _links(model.vectors(corpus))
     for n in (1, 2):
         side = maps.selectExpr(f"doc_id AS id{n}", f"vector AS vector{n}")
         pairs = lookup_join(pairs, side, [f"id{n}"])

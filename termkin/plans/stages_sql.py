@@ -72,13 +72,19 @@ TITLE_VECTOR_LENGTHS = sql.statement(
        GROUP BY doc_id""",
 )
 
-LINKED_VENDOR_PAIRS = f"SELECT id1, id2 FROM ({vendors_sql.TAG_SIMILARITY_PAIRS})"
+LINKED_VENDOR_PAIRS = f"""
+    SELECT DISTINCT least(query_id, doc_id) AS id1, greatest(query_id, doc_id) AS id2
+    FROM ({vendors_sql.EVERY_RESTAURANT_TOP10})"""
 
-VENDOR_DOT_PRODUCTS = (
-    f"SELECT id1, id2, dot_product FROM ({vendors_sql.TAG_ALL_PAIR_SCORES}) WHERE dot_product > 0"
-)
+_LINKED_SCORES = f"({vendors_sql.TAG_ALL_PAIR_SCORES}) NATURAL JOIN ({LINKED_VENDOR_PAIRS})"
+
+VENDOR_DOT_PRODUCTS = f"SELECT id1, id2, dot_product FROM {_LINKED_SCORES}"
+
+VENDOR_COSINES = f"SELECT id1, id2, similarity FROM {_LINKED_SCORES}"
 
-VENDOR_COSINES = vendors_sql.TAG_SIMILARITY_PAIRS
+LINKED_VENDOR_NEIGHBORS = f"""
+    SELECT id1 AS query_id, id2 AS doc_id, similarity FROM {_LINKED_SCORES}
+    QUALIFY id1 = min(id1) OVER ()"""
 
 NONZERO_VENDOR_PAIRS = (
     f"SELECT id1, id2, similarity FROM ({vendors_sql.TAG_ALL_PAIR_SCORES}) WHERE similarity != 0"
@@ -88,8 +94,8 @@ EXAMPLE_VENDOR_RANKING = sql.statement(
     sql.WEIGHTED_ORDERED_VENDORS, sql.EXAMPLE_SCORES, sql.ranking(k=None), sql.SELECT_LISTS
 )
 
-EXAMPLE_VENDOR_NEIGHBORS = f"SELECT query_id, doc_id, similarity FROM ({EXAMPLE_VENDOR_RANKING})"
-
 EXAMPLE_VENDOR_TOP10 = f"{EXAMPLE_VENDOR_RANKING} WHERE rank <= 10"
 
-EXAMPLE_VENDOR_TOP10_FROM_PAIRS = EXAMPLE_VENDOR_TOP10
+EXAMPLE_OFFER_TOP10 = sql.statement(
+    sql.WEIGHTED_VENDORS, sql.EXAMPLE_SCORES, sql.ranking(), sql.SELECT_LISTS
+)

@@ -129,7 +129,7 @@ def edition_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8) -
 
 
 def book_walk_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The books that a walk from the example book visits most, though they share no term with it."""
+    """The books that a walk from the example book visits most without sharing a term with it."""
     corpus = book_titles(spark, data_dir)
     vectors = materialize(unit_vectors(vectorize(corpus)))
     query = materialize(smallest_id(corpus))

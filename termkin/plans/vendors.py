@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termkin.functions.text import on_commas
 from termkin.functions.vectors import array_sum, magnitude
-from termkin.operators.graph import page_rank, propagate_labels
+from termkin.operators.graph import exposure, page_rank, propagate_labels
 from termkin.operators.nearest import NeighborIndex
 from termkin.operators.pairs import score_matrix, similarity_pairs, term_contributions
 from termkin.operators.postings import index_corpus
@@ -90,23 +90,8 @@ def recommendation_reasons(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def restaurant_exposure(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """How often each vendor is on others' lists, which shows hubs and the never recommended."""
     corpus = vendor_tags(spark, data_dir)
-    # Every list entry is seen from both of its ends, so one grouping finds the mutual ones.
-    ends = _lists(corpus, k).selectExpr(
-        """stack(2, query_id, doc_id, true, bigint(NULL), doc_id, query_id, false, rank)
-           AS (vendor_id, other, lists_other, rank)"""
-    )
-    return (
-        ends.groupBy("vendor_id", "other")
-        .agg(F.bool_or("lists_other").alias("lists_other"), F.min("rank").alias("rank"))
-        .unionByName(corpus.selectExpr("doc_id AS vendor_id"), allowMissingColumns=True)
-        .groupBy("vendor_id")
-        .agg(
-            F.expr("count_if(lists_other) AS list_size"),
-            F.expr("count(rank) AS n_lists"),
-            F.expr("count_if(lists_other AND rank IS NOT NULL) AS n_mutual"),
-            F.expr("min(rank) AS best_rank"),
-        )
-    )
+    counts = exposure(corpus.selectExpr("doc_id AS node"), _lists(corpus, k))
+    return counts.withColumnRenamed("node", "vendor_id")
 
 
 def restaurant_centrality(

@@ -46,16 +46,7 @@ RECOMMENDATION_REASONS = sql.statement(
        JOIN corpus_unit d ON d.doc_id = lists.doc_id AND d.term = q.term""",
 )
 
-RESTAURANT_EXPOSURE = sql.statement(
-    *_VENDOR_LISTS,
-    """SELECT v.doc_id AS vendor_id,
-              (SELECT count(*) FROM lists WHERE query_id = v.doc_id) AS list_size,
-              count(listing.rank) AS n_lists, count(back.rank) AS n_mutual,
-              min(listing.rank) AS best_rank
-       FROM corpus v LEFT JOIN lists listing ON listing.doc_id = v.doc_id
-       LEFT JOIN lists back ON back.query_id = v.doc_id AND back.doc_id = listing.query_id
-       GROUP BY v.doc_id""",
-)
+RESTAURANT_EXPOSURE = sql.statement(*_VENDOR_LISTS, sql.select_exposure("vendor_id"))
 
 RESTAURANT_CENTRALITY = sql.statement(
     *_VENDOR_LISTS,

@@ -5,7 +5,8 @@ from termkin.plans import sql_parts as sql
 STREAM_ORDERED_VENDOR_CORPUS = """
     SELECT id::VARCHAR AS doc_id, min(vendor_tag_name) AS text,
            count(DISTINCT c.customer_id) AS n_customers
-    FROM candidates c SEMI JOIN delivery_orders o ON o.customer_id = c.customer_id AND vendor_id = id
+    FROM candidates c
+    SEMI JOIN delivery_orders o ON o.customer_id = c.customer_id AND vendor_id = id
     WHERE vendor_tag_name IS NOT NULL GROUP BY id"""
 
 STREAM_ORDER_SUGGESTIONS = sql.statement(

@@ -52,7 +52,7 @@ def test_each_probe_gets_its_best_entries(postings, batch_rows, work_at_once):
         expected += wanted[: probe["depth"] or 0]
 
     rows = [
-        {**p, "query_id": n, "doc_id": n, "terms": [*p["vector"]], "weights": [*p["vector"].values()]}
+        dict(p, query_id=n, doc_id=n, terms=[*p["vector"]], weights=[*p["vector"].values()])
         for n, p in postings
     ]
     batches = pa.Table.from_pylist(rows, SCHEMA).to_batches(batch_rows)

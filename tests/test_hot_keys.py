@@ -33,7 +33,8 @@ def test_lookup_join_equals_a_plain_join(spark, either_route, how):
     facts = skewed(spark, 300).union(spark.range(50).selectExpr("NULL", "id"))
     facts = facts.union(spark.range(50).selectExpr("999", "id"))
     table = spark.range(60).selectExpr("id % 50 AS key", "id AS value")
-    assert rows_of(lookup_join(facts, table, ["key"], how)) == rows_of(facts.join(table, "key", how))
+    expected = rows_of(facts.join(table, "key", how))
+    assert rows_of(lookup_join(facts, table, ["key"], how)) == expected
 
 
 def test_fanout_join_equals_a_plain_join(spark, either_route):
@@ -68,8 +69,8 @@ def test_running_aggregates_equal_plain_windows(spark, either_route):
     rows = skewed(spark, 300)
     columns = {
         f"{aggregate}_{span}": Running(aggregate, "n", span)
-        for aggregate in ("sum", "max", "bit_or", "bit_xor")
-        for span in ("before", "after", "all")
+        for aggregate in ("sum", "max", "bit_xor")
+        for span in ("before", "all")
     }
     for keys in (["key"], []):
         expected = running_in_groups(rows, keys, ["-n"], columns)
@@ -77,9 +78,9 @@ def test_running_aggregates_equal_plain_windows(spark, either_route):
 
 
 def test_spans(spark):
-    columns = {span: Running("sum", "id", span) for span in ("before", "after", "all")}
+    columns = {span: Running("sum", "id", span) for span in ("before", "all")}
     rows = with_running(spark.range(1, 4), [], ["id"], columns)
-    assert rows_of(rows) == [(1, 0, 5, 6), (2, 1, 3, 6), (3, 3, 0, 6)]
+    assert rows_of(rows) == [(1, 0, 6), (2, 1, 6), (3, 3, 6)]
 
 
 def test_totals_equal_a_plain_window(spark, either_route):

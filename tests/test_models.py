@@ -56,8 +56,8 @@ def themed_dir(spark, tmp_path_factory):
     """Made-up titles on three themes without a word in common; an isbn starts with its theme."""
     chance = random.Random(5)
     books = [
-        {"isbn": f"{theme}{n}", "title": " ".join(f"{theme}{w}" for w in chance.sample(range(40), 4))}
-        for theme in "xyz"
+        {"isbn": f"{t}{n}", "title": " ".join(f"{t}{w}" for w in chance.sample(range(40), 4))}
+        for t in "xyz"
         for n in range(150)
     ]
     books += [{"isbn": "blank", "title": "  "}, {"isbn": None, "title": "x1"}]
@@ -194,14 +194,15 @@ def test_clusters_are_settled_and_tighter_than_dealing_books_out(spark, odd_dir,
 
     dealt = {doc_id: n % 20 for n, doc_id in enumerate(sorted(vectors))}
     dealt_centers = centers_of(vectors, dealt)
-    assert own.mean() >= 1.3 * np.mean([dot(v, dealt_centers[dealt[d]]) for d, v in vectors.items()])
+    baseline = np.mean([dot(v, dealt_centers[dealt[d]]) for d, v in vectors.items()])
+    assert own.mean() >= 1.3 * baseline
 
     assigned = assign_clusters(unit_vectors(vectorize(corpus)), Store(spark, str(tmp_path)).read())
     assert np.allclose(sorted(row.similarity for row in assigned.collect()), sorted(best))
 
 
 @pytest.mark.parametrize("source", ["odd rows", "sf0.01"])
-def test_latent_coordinates_keep_nearly_all_that_any_directions_can(spark, odd_dir, tmp_path, source):
+def test_latent_coordinates_keep_nearly_the_most_possible(spark, odd_dir, tmp_path, source):
     folder = odd_dir if source == "odd rows" else data_dir(source)
     found = tag_latent_vectors(spark, folder, str(tmp_path)).toPandas()
     coordinates = found.pivot(index="vendor_id", columns="dim", values="coordinate")

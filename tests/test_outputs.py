@@ -1,4 +1,4 @@
-"""Outputs stay whole through stops and reruns, and intermediate tables stay in the shared folder."""
+"""Outputs stay whole through stops and reruns; intermediate tables stay in the shared folder."""
 
 from __future__ import annotations
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 from unittest.mock import patch
 
 import pytest
@@ -13,11 +15,12 @@ from termkin.cli import all_jobs
 
 def plans_of(spark, name: str, folder: str) -> str:
     """The physical plans of all that a job writes, and of its result."""
-    plans = []
+    plans = StringIO()
     write = DataFrameWriter.parquet
 
     def record(rows):
-        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        with redirect_stdout(plans):
+            rows.explain("formatted")
 
     def record_and_write(writer, *arguments):
         record(writer._df)
@@ -25,7 +28,7 @@ def plans_of(spark, name: str, folder: str) -> str:
 
     with patch.object(DataFrameWriter, "parquet", record_and_write):
         record(all_jobs()[name](spark, folder))
-    return "\n".join(plans)
+    return plans.getvalue()
 
 
 @pytest.mark.parametrize(

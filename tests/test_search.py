@@ -159,7 +159,8 @@ def test_profiles_that_hold_long_and_popular_documents(spark, index, max_prefix)
     chance = random.Random(1)
     longest = sorted(VECTORS, key=lambda doc_id: -len(VECTORS[doc_id]))[:2]
     liked = {
-        f"r{n:02d}": {*chance.sample(sorted(VECTORS), n % 4), *longest[: n % 7]} for n in range(1, 60)
+        f"r{n:02d}": {*chance.sample(sorted(VECTORS), n % 4), *longest[: n % 7]}
+        for n in range(1, 60)
     }
     profiles = {}
     for reader, books in liked.items():

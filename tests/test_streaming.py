@@ -21,7 +21,8 @@ from tests.support import assert_same_table, corpus_of, rows_of, run_sql, table_
 
 
 def stream(module, definitions, name: str, *marks):
-    return pytest.param(getattr(module, name), getattr(definitions, name.upper()), id=name, marks=marks)
+    job, definition = getattr(module, name), getattr(definitions, name.upper())
+    return pytest.param(job, definition, id=name, marks=marks)
 
 
 @pytest.mark.parametrize("batch_is_written", [False, True])

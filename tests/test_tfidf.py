@@ -87,11 +87,14 @@ def test_negative_weights_match_and_zero_weights_do_not(spark):
 
 
 def test_a_zero_vector_has_an_undefined_cosine_with_every_other(spark):
-    corpus = corpus_of(spark, [("z1", "x"), ("z2", "x a"), ("z3", "x b"), ("z4", "x")])
+    corpus = corpus_of(spark, [("z1", "x"), ("z2", "x a"), ("z3", "x a b"), ("z4", "x")])
     undefined = undefined_pairs(weights_of(corpus), corpus).where("isnan(similarity)")
     expected = [("z1", "z2"), ("z1", "z3"), ("z1", "z4"), ("z2", "z4"), ("z3", "z4")]
     assert rows_of(undefined.select("id1", "id2")) == expected
 
+    listed = recommend_from_pairs(similarity_pairs(vectorize(corpus)).union(undefined), "z2")
+    assert rows_of(listed.select("rank", "doc_id")) == [(1, "z3"), (2, "z1"), (3, "z4")]
+
 
 def test_repeated_rows_count_in_the_weights_but_pair_once(spark):
     corpus = corpus_of(spark, [("d1", "a b"), ("d1", "a b"), ("d2", "a c"), ("d3", "e")])
