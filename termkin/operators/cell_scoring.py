@@ -6,10 +6,11 @@ only to be discarded. Here they are one multiplication, and only each probe's be
 
 Input rows are sorted by `cell`, then `doc_id`, and have these columns:
 
-    query_id, depth, floor    of a probe: it wants its best `depth` scores of at least `floor`
-    doc_id                    of an entry
-    reach                     an entry's reach, or the least that a probe needs
-    terms, weights            the posting's prefix
+    terms, weights          the posting's prefix
+    reach                   an entry's reach, or the least that a probe needs
+    doc_id                  of an entry
+    query_id, depth, floor  of a probe, which wants its best `depth` scores of at least `floor`
+    gain                    of a probe: no entry scores more than its own reach times this
 """
 
 from __future__ import annotations
@@ -19,10 +20,15 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from termkin.functions.scores import TIE_WIDTH
+
 # How much is worked on at once: small cells are taken together, and large ones in runs of probes.
 _BYTES_PER_PASS = 2**20
 _PRODUCTS_PER_RUN = 2**17
 
+# A probe first tries this many entries for each one it wants, and then as many times more again.
+_WIDENING = 8
+
 
 def score_cells(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Batches of (by, query_id, doc_id, similarity), the dot product of two prefixes."""
@@ -48,57 +54,102 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _best_matches(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Row numbers of probes and entries with their scores; ties go to the earlier entry."""
-    floor, depth = rows["floor"].to_numpy(), rows["depth"].to_numpy()
-    for probe, entry, score in _dot_products(rows):
-        wanted = np.flatnonzero((score >= floor[probe]) & (score > 0))
-        probe, entry, score = probe[wanted], entry[wanted], score[wanted]
-        starts = np.flatnonzero(np.diff(probe, prepend=-1))
-        counts = np.diff(starts, append=len(probe))
-        group = np.repeat(np.arange(len(starts)), counts)
-        millionths = np.floor(score * 1e6 + 0.5).astype(np.int64)
-        order = np.argsort((group * 2**20 - millionths) * rows.num_rows + entry)
-        best = order[_ranges(starts, np.minimum(counts, depth[probe[starts]]).astype(np.int64))]
-        yield probe[best], entry[best], score[best]
-
-
-def _dot_products(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The scores of every probe with the entries of its cell that have the reach it needs."""
-    # With entries in order of cell and falling reach, each probe's partners are one slice.
-    cell = np.unique(rows["cell"].to_numpy(), return_inverse=True)[1] * 2**32
-    level = cell + ((2 - rows["reach"].to_numpy()) * 2**30).astype(np.int64)
-    is_entry = rows["depth"].is_null().to_numpy()
-    probes, entries = np.flatnonzero(~is_entry), np.flatnonzero(is_entry)
-    entries = entries[np.argsort(level[entries])]
-    first = np.searchsorted(level[entries], cell[probes])
-    n_partners = np.searchsorted(level[entries], level[probes], side="right") - first
-
-    terms = rows["terms"].chunk(0)
-    length = terms.value_lengths().to_numpy()
-    start = np.cumsum(length) - length
-    term = terms.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
-    weight = rows["weights"].chunk(0).flatten().to_numpy()
-
-    # The entries' weights, ordered by term and then entry: an inverted index within the task.
-    held = _ranges(start[entries], length[entries])
-    holder = np.repeat(np.arange(len(entries)), length[entries])
-    key = term[held] * len(entries) + holder
-    order = np.argsort(key)
-    key, holder, held_weight = key[order], holder[order], weight[held[order]]
-
-    run = np.cumsum(n_partners * length[probes]) // _PRODUCTS_PER_RUN
-    for part in np.split(np.arange(len(probes)), np.flatnonzero(np.diff(run)) + 1):
-        row, low, size = probes[part], first[part], n_partners[part]
-        asked = _ranges(start[row], length[row])
-        asker = np.repeat(np.arange(len(row)), length[row])
-        low_key = term[asked] * len(entries) + low[asker]
-        first_hit = np.searchsorted(key, low_key)
-        n_hits = np.searchsorted(key, low_key + size[asker]) - first_hit
-        hits = _ranges(first_hit, n_hits)
-        slot = np.repeat((np.cumsum(size) - size - low)[asker], n_hits) + holder[hits]
-        products = np.repeat(weight[asked], n_hits) * held_weight[hits]
-        scores = np.bincount(slot, products, minlength=size.sum())
-        yield np.repeat(row, size), entries[_ranges(low, size)], scores
+    """Row numbers of probes and entries with their scores; ties go to the earlier entry.
+
+    A probe with many partners first meets those of greatest reach. Their scores raise its floor,
+    which often rules out all the others.
+    """
+    cells = _Cells(rows)
+    floor, need, gain, depth = (np.array(rows[c]) for c in ("floor", "reach", "gain", "depth"))
+    probes, breadth = np.flatnonzero(~cells.is_entry), _WIDENING
+    while len(probes):
+        n_partners = cells.count_partners(probes, need[probes])
+        n_tried = np.minimum(n_partners, breadth * depth[probes]).astype(np.int64)
+        is_open = np.zeros(rows.num_rows, bool)
+        is_open[probes] = n_tried < n_partners
+        for probe, entry, score in cells.dot_products(probes, n_tried):
+            wanted = np.flatnonzero((score >= floor[probe]) & (score > 0))
+            order, rank = _ranking(probe[wanted], entry[wanted], score[wanted])
+            probe, entry, score = (column[wanted[order]] for column in (probe, entry, score))
+            final = (rank <= depth[probe]) & ~is_open[probe]
+            yield probe[final], entry[final], score[final]
+            last = rank == depth[probe]
+            raised = score[last] - TIE_WIDTH
+            np.maximum.at(floor, probe[last], raised)
+            np.maximum.at(need, probe[last], raised / gain[probe[last]])
+        probes, breadth = np.flatnonzero(is_open), breadth * _WIDENING
+
+
+def _ranking(
+    probe: np.ndarray, entry: np.ndarray, score: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts each probe's run of scores best first, and the ranks in that order."""
+    is_first = np.diff(probe, prepend=-1) != 0
+    run = np.cumsum(is_first) - 1
+    millionths = np.floor(score * 1e6 + 0.5).astype(np.int64)
+    key = (run * (millionths.max(initial=0) + 1) - millionths) * (entry.max(initial=0) + 1) + entry
+    return np.argsort(key), np.arange(1, len(run) + 1) - np.flatnonzero(is_first)[run]
+
+
+class _Cells:
+    """The entries of some cells as an inverted index.
+
+    Entries are numbered by cell and falling reach, so each probe's partners are one range.
+    """
+
+    def __init__(self, rows: pa.Table):
+        self.is_entry = rows["depth"].is_null().to_numpy()
+        self.cell = np.unique(rows["cell"].to_numpy(), return_inverse=True)[1]
+        level = self._level(self.cell, rows["reach"].to_numpy())
+        entries = np.flatnonzero(self.is_entry)
+        self.entries = entries[np.argsort(level[entries])]
+        self.levels = level[self.entries]
+        self.first_entry = np.searchsorted(self.cell[self.entries], self.cell)
+
+        terms = rows["terms"].chunk(0)
+        self.length = terms.value_lengths().to_numpy()
+        self.start = np.cumsum(self.length) - self.length
+        term = terms.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+        self.term_key = term * len(entries)
+        self.weight = rows["weights"].chunk(0).flatten().to_numpy()
+
+        held, holder = self._elements(self.entries)
+        keys = self.term_key[held] + holder
+        order = np.argsort(keys)
+        self.keys, self.holder = keys[order], holder[order]
+        self.held_weight = self.weight[held[order]]
+
+    def count_partners(self, probes: np.ndarray, need: np.ndarray) -> np.ndarray:
+        """How many entries of each probe's cell have the reach it needs."""
+        last = np.searchsorted(self.levels, self._level(self.cell[probes], need), side="right")
+        return last - self.first_entry[probes]
+
+    def dot_products(
+        self, probes: np.ndarray, n_partners: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(probe, entry, score) for each probe and the first entries of its cell."""
+        run = np.cumsum(n_partners * self.length[probes]) // _PRODUCTS_PER_RUN
+        cuts = np.flatnonzero(np.diff(run)) + 1
+        for probe, size in zip(np.split(probes, cuts), np.split(n_partners, cuts), strict=True):
+            low = self.first_entry[probe]
+            asked, asker = self._elements(probe)
+            low_key = self.term_key[asked] + low[asker]
+            first_hit = np.searchsorted(self.keys, low_key)
+            n_hits = np.searchsorted(self.keys, low_key + size[asker]) - first_hit
+            hits = _ranges(first_hit, n_hits)
+            slot = np.repeat((np.cumsum(size) - size - low)[asker], n_hits) + self.holder[hits]
+            products = np.repeat(self.weight[asked], n_hits) * self.held_weight[hits]
+            scores = np.bincount(slot, products, minlength=size.sum())
+            yield np.repeat(probe, size), self.entries[_ranges(low, size)], scores
+
+    def _elements(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the weights of some rows lie, and to which of those rows each belongs."""
+        length = self.length[rows]
+        return _ranges(self.start[rows], length), np.repeat(np.arange(len(rows)), length)
+
+    @staticmethod
+    def _level(cell: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        return cell * 2**32 + ((2 - reach) * 2**30).astype(np.int64)
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

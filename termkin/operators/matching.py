@@ -139,13 +139,13 @@ def _score_in_cells(
     cell_size = setting(entries, "hotGroupRows")
     probes, entries = _in_bands(probes, entries, banded_above=cell_size // 4)
     keys = [*keys, "band"]
-    prefix = ("position", "terms", "weights")
-    rows = probes.selectExpr(*keys, "query_id", "depth", "floor", "need AS reach", *prefix)
-    rows = rows.unionByName(entries.select(*keys, "doc_id", "reach", *prefix), True)
-    rows = rows.withColumn("cell", F.xxhash64(*keys))
+    both = (*by, f"xxhash64({', '.join(keys)}) AS cell", "position", "terms", "weights")
+    rows = probes.selectExpr(
+        *both, "query_id", "depth", "floor", "need AS reach", "reach / overlap AS gain"
+    ).unionByName(entries.selectExpr(*both, "doc_id", "reach"), allowMissingColumns=True)
     if largest_cell > cell_size:
-        rows = _divide_cells(rows, cell_size)
-    rows = rows.select(*by, "cell", "query_id", "depth", "floor", "doc_id", "reach", *prefix[1:])
+        rows = _divide_cells(rows, cell_size).select(rows.columns)
+    rows = rows.drop("position")
     schema = rows.selectExpr(*by, "query_id", "doc_id", "floor AS similarity").schema
     in_order = spread(rows, "cell").sortWithinPartitions("cell", "doc_id")
     return in_order.mapInArrow(partial(cell_scoring.score_cells, by=list(by)), schema)

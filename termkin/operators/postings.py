@@ -6,6 +6,7 @@ row's prefix is its own term with all commoner ones of its document. Every row h
     weight          the term's weight in the unit vector, without its sign
     position        its place in the document's order, from 1, of `n_terms`
     reach, rest     the Euclidean length of the prefix, with and without the term itself
+    overlap         1, unless reach is understated to make searches approximate
     signature       a hash of the prefix's terms and weights
     terms, weights  the prefix itself, its terms as 64-bit hashes; null if the document `is_long`
 
@@ -64,6 +65,8 @@ def to_postings(
     squared weights besides the largest. Searches read fewer rows, but may miss a pair that only
     just qualifies and does so through several terms together.
     """
+    if not 0 < overlap <= 1:
+        raise ValueError("overlap must be above 0 and at most 1")
     keys = [*by, "doc_id"]
     square = Running("sum", "weight * weight", "all") if normalize else Running("max", "1D", "all")
     summaries = {**_SUMMARIES, "square": square}
@@ -95,6 +98,7 @@ def to_postings(
         "n_terms",
         f"sqrt(({reach_square}) / square) AS reach",
         "sqrt(square_before / square) AS rest",
+        f"{overlap}D AS overlap",
         f"xxhash64(hash_before ^ {_ENTRY_HASH}, square) AS signature",
         "terms IS NULL AS is_long",
         "terms",

@@ -90,8 +90,8 @@ def set_hot_groups_apart(
     hot_keys = materialize(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count"))
     if hot_keys.isEmpty():
         return rows, None
-    hot_keys = F.broadcast(hot_keys)
-    return rows.join(hot_keys, list(keys), "anti"), rows.join(hot_keys, list(keys), "semi")
+    ordinary, hot = (rows.join(F.broadcast(hot_keys), list(keys), how) for how in ("anti", "semi"))
+    return ordinary.select(rows.columns), hot.select(rows.columns)
 
 
 def window_clause(keys: Sequence[str], order: Sequence[str], span: str) -> str:

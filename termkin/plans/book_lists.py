@@ -39,7 +39,7 @@ def approx_every_book_top10(
 ) -> DataFrame:
     """Nearly the best matches of every book, with exact scores, from a smaller join.
 
-    `overlap` runs from 0, the fastest, to 1, which is exact.
+    A lower `overlap` is faster and finds fewer; 1 is exact.
     """
     postings = index_corpus(book_titles(spark, data_dir), overlap=overlap)
     return NeighborIndex.build(postings, k).neighbors()
@@ -73,7 +73,8 @@ def title_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def case_blind_title_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The titles closest to each search, whatever its case, punctuation or accent encoding."""
     titles, searches = book_titles(spark, data_dir), search_texts(spark, data_dir)
-    return match_texts(titles, searches, k, folded_words).withColumnRenamed("query_id", "request_id")
+    lists = match_texts(titles, searches, k, folded_words)
+    return lists.withColumnRenamed("query_id", "request_id")
 
 
 def new_book_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from termkin.operators.sizing import is_small, task_count
+from termkin.session import session_settings
 from termkin.sources.folders import list_names
 from termkin.sources.scratch import materialize, scratch_path, scratch_scope
 from termkin.sources.store import Store
@@ -101,4 +102,10 @@ def backfill(
     n_files = sum(name.endswith(".parquet") for name in list_names(spark, folder))
     reader = spark.readStream.schema(rows.schema)
     stream = reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(folder)
-    return job_for(stream).run(output)
+    job = job_for(stream)
+    # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
+    partitions = max(task_count(rows), spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        query = job.start(output)
+    query.awaitTermination()
+    return job.read(output)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from termkin import build_session
+from termkin.session import session_settings
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_HUGE, session_settings, write_tables
+from tests.support import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ SCHEMA = pa.schema(
         "query_id": pa.int64(),
         "depth": pa.int64(),
         "floor": pa.float64(),
+        "gain": pa.float64(),
         "doc_id": pa.int64(),
         "reach": pa.float64(),
         "terms": pa.list_(pa.int64()),
@@ -36,9 +38,16 @@ POSTINGS = st.fixed_dictionaries(
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(POSTINGS, max_size=30), st.integers(1, 12), st.sampled_from([1, 7, 2**20]))
+@given(
+    st.lists(POSTINGS, min_size=25) | st.lists(POSTINGS),
+    st.integers(1, 12),
+    st.sampled_from([1, 7, 2**20]),
+)
 def test_each_probe_gets_its_best_entries(postings, batch_rows, work_at_once):
     postings = list(enumerate(sorted(postings, key=lambda posting: posting["cell"])))
+    for _, posting in postings:
+        length = math.hypot(*posting["vector"].values())
+        posting["reach" if posting["depth"] is None else "gain"] = length
     expected = []
     for query_id, probe in postings:
         scores = sorted(
@@ -56,7 +65,8 @@ def test_each_probe_gets_its_best_entries(postings, batch_rows, work_at_once):
         for n, p in postings
     ]
     batches = pa.Table.from_pylist(rows, SCHEMA).to_batches(batch_rows)
-    with patch.multiple(cell_scoring, _BYTES_PER_PASS=work_at_once, _PRODUCTS_PER_RUN=work_at_once):
+    limits = {"_BYTES_PER_PASS": work_at_once, "_PRODUCTS_PER_RUN": work_at_once, "_WIDENING": 2}
+    with patch.multiple(cell_scoring, **limits):
         results = list(cell_scoring.score_cells(batches, by=[]))
     found = [tuple(row.values()) for batch in results for row in batch.to_pylist()]
     assert sorted(found) == sorted(expected)

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from termkin.plans.jobs import read_title_corpus, recommend_books, recommend_vendors
+from termkin.session import session_settings
 from termkin.sources.files import read_csv, read_lines, write_csv
 from termkin.sources.store import Store
-from tests.support import rows_of, session_settings, table_of
+from tests.support import rows_of, table_of
 
 # A made-up catalog with quoted, empty and short lines.
 CATALOG = '''\

@@ -13,8 +13,9 @@ from termkin.operators.windows import (
     with_running,
     with_totals,
 )
+from termkin.session import session_settings
 from termkin.sources.scratch import materialize
-from tests.support import rows_of, session_settings
+from tests.support import rows_of
 
 
 def skewed(spark, n_rows: int, name: str = "n"):
@@ -84,7 +85,7 @@ def test_spans(spark):
 
 
 def test_totals_equal_a_plain_window(spark, either_route):
-    rows = skewed(spark, 300)
+    rows = skewed(spark, 300).select("n", "key")
     expected = rows_of(rows.selectExpr("*", "sum(n) OVER (PARTITION BY key)"))
     assert rows_of(with_totals(rows, ["key"], total=F.sum("n"))) == expected
 

@@ -21,19 +21,12 @@ from termkin.operators.dense import approximate_neighbors
 from termkin.operators.tfidf import unit_vectors, vectorize
 from termkin.plans import stages_sql
 from termkin.plans.inputs import book_titles, vendor_tags
+from termkin.session import session_settings
 from termkin.sources.store import Store
 from termkin.sources.tables import read_table
 from tests.definitions import defined_vectors, dot
 from tests.odd_tables import odd_tables
-from tests.support import (
-    AS_IF_HUGE,
-    data_dir,
-    rows_of,
-    run_sql,
-    session_settings,
-    table_of,
-    write_tables,
-)
+from tests.support import AS_IF_HUGE, data_dir, rows_of, run_sql, table_of, write_tables
 
 MODEL_JOBS = [
     hybrid_reader_top10,

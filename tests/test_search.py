@@ -16,9 +16,10 @@ from termkin.operators.postings import collapse_copies, to_postings
 from termkin.operators.profiles import profile_postings
 from termkin.operators.ratings import weighted_score_estimates
 from termkin.operators.tfidf import TfIdf, vectorize
+from termkin.session import session_settings
 from termkin.sources.scratch import materialize
 from tests.definitions import defined_lists, defined_pairs, defined_vectors, dot, random_text
-from tests.support import corpus_of, rows_of, session_settings, table_of
+from tests.support import corpus_of, rows_of, table_of
 
 
 def _titles() -> list[tuple[str, str]]:
