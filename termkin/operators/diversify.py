@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termkin.operators.copies import collapse_equal_vectors
 from termkin.operators.joins import fanout_join, lookup_join
 from termkin.operators.matching import close_pairs
 from termkin.operators.nearest import NeighborIndex, nearest_except, ranked_lists
-from termkin.operators.postings import collapse_copies, restrict
+from termkin.operators.postings import restrict
 from termkin.sources.scratch import materialize
 
 # Places on a shortlist are the bits of one long, of which bit 0 stands for the query.
@@ -25,7 +26,7 @@ def diverse_neighbors(
     documents that nothing picked so far rules out, so the result is exact after at most k more.
     """
     # Of documents with one vector only the smallest id can be picked, and all get the same list.
-    originals, copies = collapse_copies(postings)
+    originals, copies = collapse_equal_vectors(postings)
     asked = materialize(copies.join(ids, "doc_id", "semi"))
     too_close = materialize(
         close_pairs(originals, threshold).selectExpr(

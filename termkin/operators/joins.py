@@ -2,7 +2,7 @@
 
 Adaptive execution splits a partition that is large in bytes, and only between two plain
 shuffles. It misses a join against an aggregate, and a small partition with a huge output. These
-joins broadcast the right side if its size allows, and otherwise divide each hot key into tiles.
+joins broadcast a side only if its size allows, and otherwise divide each hot key into tiles.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from termkin.operators.sizing import (
     as_scan,
     fits_broadcast,
     is_scan,
+    rows_per_key,
     setting,
     spread,
     task_count,
@@ -46,7 +47,9 @@ def lookup_join(
         loads = table.select(*keys, F.col(fact_rows).alias("n_left"))
     else:
         facts = as_scan(facts)
-        loads = _rows_per_key(facts, keys, "n_left")
+        if how == "inner" and fits_broadcast(facts):
+            return F.broadcast(facts).join(table, list(keys))
+        loads = rows_per_key(facts, keys, "n_left")
     return _tiled_join(facts, table, keys, loads.withColumn("n_right", F.lit(1)), how)
 
 
@@ -71,9 +74,8 @@ def fanout_join(
         left = spread(left, *spread_by) if spread_by else left
         return left.join(F.broadcast(right), list(keys))
     left = as_scan(left)
-    loads = _rows_per_key(left, keys, "n_left").join(
-        _rows_per_key(right, keys, "n_right"), list(keys)
-    )
+    n_left, n_right = rows_per_key(left, keys, "n_left"), rows_per_key(right, keys, "n_right")
+    loads = n_left.join(n_right, list(keys), "full").fillna(1, ["n_left", "n_right"])
     return _tiled_join(left, right, keys, loads, "inner")
 
 
@@ -90,7 +92,7 @@ def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         yield lambda table: table.join(F.broadcast(facts), key)
         return
     tasks, tile = task_count(facts), [key, _LEFT, _RIGHT]
-    loads = _rows_per_key(facts, [key], "n_left").withColumn("n_right", F.lit(1))
+    loads = rows_per_key(facts, [key], "n_left").withColumn("n_right", F.lit(1))
     hot_keys = _plan_tiles(loads, [key], tasks)
     dealt = _deal(facts, hot_keys, [key], _LEFT, _RIGHT)
     placed = dealt.repartition(tasks, *tile).sortWithinPartitions(*tile).persist()
@@ -110,21 +112,18 @@ def _measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else as_scan(rows)
 
 
-def _rows_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias(name))
-
-
 def _tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], loads: DataFrame, how: str
 ) -> DataFrame:
     """Join with each hot key's rows dealt into parts; every two parts meet in one tile."""
     tasks = max(task_count(left), task_count(right))
     hot_keys = _plan_tiles(loads, keys, tasks)
-    if hot_keys.isEmpty():
-        return left.repartition(tasks, *keys).join(right, list(keys), how)
-    tile = [*keys, _LEFT, _RIGHT]
-    left = _deal(left, hot_keys, keys, _LEFT, _RIGHT).repartition(tasks, *tile)
-    right = _deal(right, hot_keys, keys, _RIGHT, _LEFT).repartition(tasks, *tile)
+    tile = list(keys)
+    if not hot_keys.isEmpty():
+        tile += [_LEFT, _RIGHT]
+        left = _deal(left, hot_keys, keys, _LEFT, _RIGHT)
+        right = _deal(right, hot_keys, keys, _RIGHT, _LEFT)
+    left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
     return left.join(right, tile, how).drop(_LEFT, _RIGHT)
 
 

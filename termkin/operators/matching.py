@@ -19,10 +19,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from termkin.functions.hashing import hash_bucket
 from termkin.functions.scores import TIE_WIDTH, reaches
 from termkin.operators import cell_scoring
 from termkin.operators.joins import fanout_join, lookup_join
-from termkin.operators.sizing import setting, spread
+from termkin.operators.sizing import counting_stride, setting, spread
+from termkin.sources.scratch import materialize
 
 # The scoring function travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(cell_scoring)
@@ -35,6 +37,9 @@ _BANDS = 16
 # add only this share of the floor. A pair has to show the remainder, which chance meetings do not.
 _UNJOINED_SHARE = 0.9
 
+# Cells are measured in weights; this many of them cost a task about as much as one row.
+_WEIGHTS_PER_ROW = 4
+
 _NO_LIMIT = 2**31
 
 
@@ -105,13 +110,16 @@ def match(
 
 def _describe(postings: DataFrame, by: Sequence[str]) -> Row:
     """What kinds of document there are and how hot a term gets, so no idle step is planned."""
-    terms = postings.groupBy(*by, "term").agg(
+    stride = counting_stride(postings)
+    # Only every so many postings count towards their term; the others share the null group.
+    drawn = F.when(hash_bucket(stride, "doc_id", "term") == 0, F.xxhash64(*by, "term"))
+    terms = postings.groupBy(drawn.alias("drawn")).agg(
         F.expr("sum(if(is_long, 0, position)) AS cell"), F.expr("any(is_long) AS has_long")
     )
     return terms.selectExpr(
         "count_if(has_long) > 0 AS has_long",
         "count_if(cell > 0) > 0 AS has_short",
-        "coalesce(max(cell), 0) AS largest_cell",
+        f"coalesce(max(cell) FILTER (WHERE drawn IS NOT NULL), 0) * {stride} AS largest_cell",
     ).first()
 
 
@@ -136,8 +144,8 @@ def _score_in_cells(
     probes: DataFrame, entries: DataFrame, keys: Sequence[str], by: Sequence[str], largest_cell: int
 ) -> DataFrame:
     """Shuffle the postings of short documents by term and score them where they meet."""
-    cell_size = setting(entries, "hotGroupRows")
-    probes, entries = _in_bands(probes, entries, banded_above=cell_size // 4)
+    cell_size = _WEIGHTS_PER_ROW * setting(entries, "hotGroupRows")
+    probes, entries = _in_bands(probes, entries, banded_above=cell_size // _WEIGHTS_PER_ROW)
     keys = [*keys, "band"]
     both = (*by, f"xxhash64({', '.join(keys)}) AS cell", "position", "terms", "weights")
     rows = probes.selectExpr(
@@ -223,17 +231,20 @@ def _complete(sums: DataFrame, queries: DataFrame, docs: DataFrame, by: Sequence
     entries = side(docs, True)
     if queries is not docs:
         entries = entries.unionByName(side(queries, False))
-    n_left = "least(q_left, d_left)"
-    positions = f"explode_outer(if({n_left} > 0, sequence(1L, {n_left}), NULL)) AS position"
-    walked = (
-        turn_to(sums, "d_left <= q_left")
-        .selectExpr("*", positions)
-        .join(entries, [*by, "is_doc", "owner", "position"], "left")
+    pair = [*by, "query_id", "doc_id"]
+    # Stored, these tables are broadcast when few pairs are left, and the postings stay in place.
+    sums = materialize(sums)
+    steps = turn_to(sums.where("least(q_left, d_left) > 0"), "d_left <= q_left").selectExpr(
+        "*", "explode(sequence(1L, least(q_left, d_left))) AS position"
+    )
+    walked = materialize(steps).join(entries, [*by, "is_doc", "owner", "position"])
+    lookups = turn_to(walked, "d_left > q_left").selectExpr(
+        *pair, "is_doc", "owner", "term", "weight AS walked_weight"
     )
-    others = entries.drop("position").withColumnRenamed("weight", "other_weight")
+    products = materialize(lookups).join(entries, [*by, "is_doc", "owner", "term"])
     return (
-        turn_to(walked, "d_left > q_left")
-        .join(others, [*by, "is_doc", "owner", "term"], "left")
-        .groupBy(*by, "query_id", "doc_id")
-        .agg(F.expr("min(partial) + coalesce(sum(weight * other_weight), 0) AS similarity"))
+        sums.select(*pair, "partial")
+        .union(products.selectExpr(*pair, "walked_weight * weight"))
+        .groupBy(*pair)
+        .agg(F.sum("partial").alias("similarity"))
     )

@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termkin.functions.text import Tokenizer, on_spaces
 from termkin.operators.joins import lookup_join
@@ -31,7 +30,6 @@ from termkin.operators.windows import (
     running_in_slices,
     set_hot_groups_apart,
     window_clause,
-    with_totals,
 )
 from termkin.sources.scratch import materialize
 
@@ -121,14 +119,3 @@ def index_corpus(
 def restrict(postings: DataFrame, ids: DataFrame) -> DataFrame:
     """The postings of the documents in `ids`, which holds each doc_id once."""
     return lookup_join(postings, ids.select("doc_id"), ["doc_id"])
-
-
-def collapse_copies(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Let the smallest id stand for all documents with the same vector.
-
-    Returns the postings of those originals, and (doc_id, original) for every document.
-    """
-    vector = ["term", "weight", "signature"]
-    documents = postings.where("position = n_terms").select("doc_id", *vector)
-    copies = materialize(with_totals(documents, vector, original=F.min("doc_id")).drop(*vector))
-    return materialize(restrict(postings, copies.where("doc_id = original"))), copies

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termkin.sources.scratch import materialize
 
@@ -21,6 +24,7 @@ SETTINGS = {
 MAX_HOT_KEYS = 50_000
 
 _LEAST_BYTES_PER_TASK = 2**16
+_DRAWS_PER_HOT_GROUP = 2_000
 
 
 def setting(rows: DataFrame, name: str) -> int:
@@ -47,9 +51,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def is_scan(rows: DataFrame) -> bool:
-    """Whether the rows come straight from Parquet files, through projections and filters."""
+    """Whether the rows come straight from Parquet files, with no join or grouping between."""
     plan = rows._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter"):
+    while plan.nodeName() in ("Project", "Filter", "Generate"):
         plan = plan.child()
     return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
 
@@ -59,15 +63,31 @@ def as_scan(rows: DataFrame) -> DataFrame:
     return rows if is_scan(rows) else materialize(rows)
 
 
+def counting_stride(rows: DataFrame) -> int:
+    """Counting one row in this many is enough to find the hot groups."""
+    return max(1, setting(rows, "hotGroupRows") // _DRAWS_PER_HOT_GROUP)
+
+
+def rows_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """About how many rows frequent keys have. It decides where rows go, never which are used."""
+    stride = counting_stride(rows)
+    drawn = rows.select(*keys).sample(1 / stride, seed=0)
+    return drawn.groupBy(*keys).agg((F.count("*") * stride).alias(name))
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks should share a step whose cost Spark cannot tell from its input size."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if is_small(rows):
-        return min(cores, 1 + source_bytes(rows) // _LEAST_BYTES_PER_TASK)
+        return cores
     return max(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by the keys into a number of tasks that adaptive execution leaves as it is."""
-    return rows.repartition(task_count(rows), *keys)
+    size = source_bytes(rows)
+    if size > setting(rows, "smallInputBytes"):
+        return rows.repartition(task_count(rows), *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, 1 + size // _LEAST_BYTES_PER_TASK), *keys)

@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termkin.operators.joins import lookup_join
-from termkin.operators.sizing import MAX_HOT_KEYS, as_scan, is_small, setting, spread, task_count
+from termkin.operators.sizing import (
+    MAX_HOT_KEYS,
+    as_scan,
+    is_small,
+    rows_per_key,
+    setting,
+    spread,
+    task_count,
+)
 from termkin.sources.scratch import materialize
 
 # How two partial results of each aggregate combine. Zero is neutral for all of them, given that
@@ -86,7 +94,7 @@ def set_hot_groups_apart(
         return rows, None
     limit = setting(rows, "hotGroupRows")
     rows = as_scan(rows)
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    sizes = rows_per_key(rows, keys, "count").where(F.col("count") > limit)
     hot_keys = materialize(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).drop("count"))
     if hot_keys.isEmpty():
         return rows, None

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termkin.functions.scores import significant_digits
+from termkin.operators.copies import collapse_equal_vectors
 from termkin.operators.corpus import distinct_keys
 from termkin.operators.estimates import neighbor_counts, similarity_quantiles
 from termkin.operators.graph import connected_components, walk_with_restarts
 from termkin.operators.joins import attach_totals, lookup_join
 from termkin.operators.matching import close_pairs
 from termkin.operators.pairs import similarity_pairs
-from termkin.operators.postings import collapse_copies, index_corpus, restrict
+from termkin.operators.postings import index_corpus, restrict
 from termkin.operators.recommend import smallest_id
 from termkin.operators.tfidf import term_counts, unit_vectors, vectorize, with_idf
 from termkin.operators.windows import Running, top_k, with_running, with_totals
@@ -117,7 +118,7 @@ def approx_similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def edition_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Group books linked by chains of nearly equal titles, under each group's smallest isbn."""
     corpus = book_titles(spark, data_dir)
-    originals, copies = collapse_copies(index_corpus(corpus))
+    originals, copies = collapse_equal_vectors(index_corpus(corpus))
     roots = connected_components(close_pairs(originals, threshold))
     linked = lookup_join(copies, roots.withColumnRenamed("node", "original"), ["original"], "left")
     groups = (

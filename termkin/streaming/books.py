@@ -18,11 +18,12 @@ from termkin.operators.changes import (
     last_changes,
     sum_tallies,
 )
+from termkin.operators.copies import collapse_equal_vectors
 from termkin.operators.corpus import complete_rows, distinct_keys, to_corpus
 from termkin.operators.joins import lookup_join
 from termkin.operators.matching import close_matches
 from termkin.operators.nearest import NeighborIndex
-from termkin.operators.postings import collapse_copies, index_corpus, to_postings
+from termkin.operators.postings import index_corpus, to_postings
 from termkin.operators.records import skip_headers, split_titles
 from termkin.operators.tfidf import TfIdf
 from termkin.plans.inputs import book_titles
@@ -67,7 +68,7 @@ def known_title_alert_job(
     Books with the same vector are searched as one and counted by their number.
     """
     model = TfIdf.fit(catalog)
-    originals, copies = collapse_copies(materialize(to_postings(model.vectors(catalog))))
+    originals, copies = collapse_equal_vectors(materialize(to_postings(model.vectors(catalog))))
     groups = materialize(
         copies.groupBy(F.col("original").alias("doc_id")).agg(
             F.count("*").alias("n_copies"),

@@ -104,8 +104,7 @@ def backfill(
     stream = reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(folder)
     job = job_for(stream)
     # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
-    partitions = max(task_count(rows), spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(rows))}):
         query = job.start(output)
     query.awaitTermination()
     return job.read(output)

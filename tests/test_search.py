@@ -8,11 +8,12 @@ from collections import Counter
 
 import pytest
 
+from termkin.operators.copies import collapse_equal_vectors
 from termkin.operators.diversify import diverse_neighbors
 from termkin.operators.matching import close_pairs
 from termkin.operators.nearest import NeighborIndex, nearest_except, nearest_within
 from termkin.operators.pairs import similarity_pairs
-from termkin.operators.postings import collapse_copies, to_postings
+from termkin.operators.postings import to_postings
 from termkin.operators.profiles import profile_postings
 from termkin.operators.ratings import weighted_score_estimates
 from termkin.operators.tfidf import TfIdf, vectorize
@@ -142,7 +143,7 @@ def test_diverse_lists_look_past_their_first_shortlist(spark, index):
 
 
 def test_copies_collapse_onto_their_smallest_id(index, either_route):
-    originals, copies = collapse_copies(index())
+    originals, copies = collapse_equal_vectors(index())
     group = sorted(doc_id for doc_id, text in TITLES if text == "w0 w3 w11" and doc_id != "d050")
     original_of = dict(copies.select("doc_id", "original").collect())
     assert {original_of[doc_id] for doc_id in group} == {group[0]}
