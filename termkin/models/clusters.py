@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termkin.functions.hashing import hash_bucket
 from termkin.operators.joins import lookup_join
-from termkin.operators.tfidf import unit_vectors, vectorize
+from termkin.operators.tfidf import TfIdf, unit_vectors
 from termkin.operators.windows import top_k, with_totals
 from termkin.plans.inputs import book_titles
 from termkin.sources.scratch import materialize
@@ -21,11 +21,15 @@ from termkin.sources.store import Store
 def title_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, n_clusters: int = 20
 ) -> DataFrame:
-    """Put every book on a shelf, with its cosine to the shelf's center; publishes the centers."""
+    """Put every book on a shelf, with its cosine to the shelf's center.
+
+    Publishes the `centers` with the `idf` table that new titles must be weighted by.
+    """
     corpus = book_titles(spark, data_dir)
-    vectors = materialize(unit_vectors(vectorize(corpus)).drop("cf"))
+    model = TfIdf.fit(corpus)
+    vectors = materialize(unit_vectors(model.vectors(corpus)).drop("cf"))
     centers, members = fit_clusters(vectors, n_clusters)
-    Store(spark, output).publish(centers)
+    Store(spark, output).publish_all(centers=centers, idf=model.idf)
     return members.withColumnRenamed("doc_id", "isbn")
 
 

@@ -47,20 +47,24 @@ def order_propensity_model(
     horizon_days: int = 92,
 ) -> DataFrame:
     """Train on orders before the cutoff, publish the model, and score the untried offers."""
-    corpus = vendor_tags(spark, data_dir)
-    tags = materialize(unit_vectors(vectorize(corpus, on_commas)))
-    tried = materialize(first_orders(read_orders(spark, data_dir)))
-    offers = materialize(_offer_terms(read_offers(spark, data_dir)).join(tried, PAIR, "left"))
-
+    inputs = _inputs(spark, data_dir)
     rehearsal = (date.fromisoformat(cutoff) - timedelta(days=horizon_days)).isoformat()
-    examples = describe_offers(offers, tried, tags, rehearsal)
+    examples = describe_offers(*inputs, rehearsal)
     coefficients = fit_propensity(examples.withColumn("label", is_before(cutoff).cast("double")))
     coefficients = Store(spark, output).publish(coefficients)
 
-    scored = score_propensity(describe_offers(offers, tried, tags, cutoff), coefficients)
+    scored = score_propensity(describe_offers(*inputs, cutoff), coefficients)
     return scored.selectExpr(*PAIR, "first_order IS NOT NULL AS ordered_later", "score")
 
 
+def order_propensity_scores(
+    spark: SparkSession, data_dir: str, model_path: str, day: str
+) -> DataFrame:
+    """Score the offers untried by a day, written YYYY-MM-DD, with a published model."""
+    described = describe_offers(*_inputs(spark, data_dir), day)
+    return score_propensity(described, Store(spark, model_path).read()).select(*PAIR, "score")
+
+
 def describe_offers(offers: DataFrame, tried: DataFrame, tags: DataFrame, day: str) -> DataFrame:
     """The FEATURES of active customers' untried offers, as known at the start of a day."""
     history = tried.where(is_before(day)).selectExpr("customer_id", "vendor_id AS doc_id")
@@ -106,6 +110,14 @@ def score_propensity(described: DataFrame, coefficients: DataFrame) -> DataFrame
     return described.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The offers, first orders and tag vectors that `describe_offers` takes."""
+    tried = materialize(first_orders(read_orders(spark, data_dir)))
+    offers = materialize(_offer_terms(read_offers(spark, data_dir)).join(tried, PAIR, "left"))
+    tags = materialize(unit_vectors(vectorize(vendor_tags(spark, data_dir), on_commas)))
+    return offers, tried, tags
+
+
 def _offer_terms(offers: DataFrame) -> DataFrame:
     """The best terms on which each customer is offered each vendor, over locations and branches."""
     distance = "hypot(latitude - vendor_latitude, longitude - vendor_longitude)"

@@ -8,17 +8,18 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from termkin.models.category import predict_categories, vendor_category_model
 from termkin.models.clusters import assign_clusters, title_clusters
 from termkin.models.hybrid import hybrid_reader_top10, split_reads, suggest_books
 from termkin.models.latent import tag_latent_vectors
-from termkin.models.propensity import order_propensity_model
+from termkin.models.propensity import order_propensity_model, order_propensity_scores
 from termkin.models.rating import predict_ratings, reader_rating_model
 from termkin.models.semantic import semantic_title_top10
-from termkin.models.topics import title_topics
+from termkin.models.topics import title_topics, topic_shares
 from termkin.operators.dense import approximate_neighbors
-from termkin.operators.tfidf import unit_vectors, vectorize
+from termkin.operators.tfidf import TfIdf, unit_vectors
 from termkin.plans import stages_sql
 from termkin.plans.inputs import book_titles, vendor_tags
 from termkin.session import session_settings
@@ -26,7 +27,7 @@ from termkin.sources.store import Store
 from termkin.sources.tables import read_table
 from tests.definitions import defined_vectors, dot
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_HUGE, data_dir, rows_of, run_sql, table_of, write_tables
+from tests.support import AS_IF_HUGE, corpus_of, data_dir, rows_of, run_sql, table_of, write_tables
 
 MODEL_JOBS = [
     hybrid_reader_top10,
@@ -127,7 +128,9 @@ def test_later_orders_change_no_propensity(spark, tmp_path, odd_dir):
         for order in tables["delivery_orders"]
         if order.get("created_at", datetime.min) < datetime(2024, 10, 1)
     ]
-    scores = rows_of(order_propensity_model(spark, odd_dir).drop("ordered_later"))
+    model_path = str(tmp_path / "model")
+    scores = rows_of(order_propensity_model(spark, odd_dir, model_path).drop("ordered_later"))
+    assert rows_of(order_propensity_scores(spark, odd_dir, model_path, "2024-10-01")) == scores
     without_later = order_propensity_model(spark, write_tables(tmp_path, **tables))
     assert rows_of(without_later.drop("ordered_later")) == scores
     assert all(0 <= score <= 1 for *_, score in scores)
@@ -190,7 +193,8 @@ def test_clusters_are_settled_and_tighter_than_dealing_books_out(spark, odd_dir,
     baseline = np.mean([dot(v, dealt_centers[dealt[d]]) for d, v in vectors.items()])
     assert own.mean() >= 1.3 * baseline
 
-    assigned = assign_clusters(unit_vectors(vectorize(corpus)), Store(spark, str(tmp_path)).read())
+    model = stored(spark, tmp_path, "centers", "idf")
+    assigned = assign_clusters(unit_vectors(TfIdf(model["idf"]).vectors(corpus)), model["centers"])
     assert np.allclose(sorted(row.similarity for row in assigned.collect()), sorted(best))
 
 
@@ -226,6 +230,10 @@ def test_topics_recover_planted_themes(spark, themed_dir, tmp_path):
     assert by_theme.agg(lambda topics: topics.mode()[0]).nunique() == 3
     assert (main.isbn.str[0] == main.leading_terms.str[0]).mean() >= 0.9
 
+    model = PipelineModel.load(Store(spark, str(tmp_path)).current())
+    new_title = topic_shares(corpus_of(spark, [("new", "y1 y2 y3 unheard")]), model).toPandas()
+    assert new_title.sort_values("share").leading_terms.iloc[-1].startswith("y")
+
 
 def test_semantic_lists_stay_on_theme_even_without_a_shared_term(spark, themed_dir):
     lists = semantic_title_top10(spark, themed_dir, k=60).toPandas()
