@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termkin.operators.joins import lookup_join, repeated_join
 from termkin.operators.windows import with_totals
-from termkin.sources.scratch import materialize
+from termkin.sources.scratch import advance, materialize
 
 _STEPS_PER_WRITE = 5
 
@@ -45,20 +45,25 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     links = materialize(pairs.selectExpr("id2 AS node", "id1 AS root"))
     while not _are_stars(links):
-        ends = links.selectExpr("stack(2, node, root, root, node) AS (center, node)")
-        larger_relinked = (
-            with_totals(ends, ["center"], root=F.expr("min(least(center, node))"))
-            .where("node > center")
-            .select("node", "root")
-        )
-        links = materialize(
-            with_totals(larger_relinked, ["node"], smallest=F.min("root"))
-            .selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
-            .distinct()
-        )
+        links = advance(links, _contract)
     return links
 
 
+def _contract(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbors, and then its smaller ones, to the smallest around it."""
+    ends = links.selectExpr("stack(2, node, root, root, node) AS (center, node)")
+    larger_relinked = (
+        with_totals(ends, ["center"], root=F.expr("min(least(center, node))"))
+        .where("node > center")
+        .select("node", "root")
+    )
+    return (
+        with_totals(larger_relinked, ["node"], smallest=F.min("root"))
+        .selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+        .distinct()
+    )
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has a root and any other link besides."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")

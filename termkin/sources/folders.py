@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and all its parents, as Spark understands it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -7,30 +7,36 @@ real size. Each application works in a folder of its own, which is removed when
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termkin.session import session_settings
 from termkin.sources.folders import locate
 
+# Nothing can need a stored table's shuffle files again, so Spark may free them at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. Only a one-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="termkin-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -40,13 +46,39 @@ def scratch_path(spark: SparkSession) -> str:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet to a path that must be unused, and return them as stored."""
-    rows.write.parquet(path)
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table without lineage."""
-    return write_table(rows, scratch_path(rows.sparkSession))
+    path = scratch_path(rows.sparkSession)
+    table = write_table(rows, path)
+    _materialized[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free a table that `materialize` returned and that nothing will read again; ignore others."""
+    if table in _materialized:
+        _remove(table.sparkSession, _materialized.pop(table))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a job returns, and free all that it materialized on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        table = write_table(job(), path)
+    _materialized[table] = path
+    return table
+
+
+def advance(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the next state of an iteration and free the last, so that passes do not pile up."""
+    following = materialize_result(state.sparkSession, lambda: step(state))
+    release(state)
+    return following
 
 
 @contextmanager
@@ -58,8 +90,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scoped_folder.reset(token)
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, location = locate(spark, own_path)
+    file_system.delete(location, True)
 
 
 def _application_folder(spark: SparkSession) -> str:
