@@ -128,7 +128,7 @@ def _copies(segments: DataFrame, length: int, keep_first: bool) -> tuple[DataFra
     variants = materialize(
         segments.groupBy(*_IDENTITY).agg(F.min(place).alias("first"), F.count("*").alias("n"))
     )
-    copies = segments.join(variants.where("n > 1"), _IDENTITY)
+    copies = segments.join(variants.where("n > 1 AND n_suffixes > 0"), _IDENTITY)
     if keep_first:
         copies = copies.where(place != F.col("first"))
     end = f"bigint(start) + n_suffixes + {length - 1} AS end"
@@ -153,7 +153,7 @@ def _deal_into_cells(
     n_cells = math.ceil((load or 1) / suffixes_per_cell)
     cell = f"(pmod(xxhash64(anchor), {n_cells}) + pmod(digest, n_slices)) % {n_cells}"
     request = f"struct({cell} AS cell, n_slices > 1 AS is_sliced, anchor, start, n_suffixes)"
-    wanted = variants.join(contested, "anchor").groupBy("doc_id")
+    wanted = variants.where("n_suffixes > 0").join(contested, "anchor").groupBy("doc_id")
     wanted = wanted.agg(F.expr(f"collect_list({request}) AS segments"))
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

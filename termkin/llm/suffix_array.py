@@ -26,10 +26,15 @@ _MOST_SUFFIXES = 256
 
 
 def cut_segments(docs: pa.RecordBatch, length: int) -> np.ndarray:
-    """Segments that hold, once each, all suffixes of `length` bytes or more of (doc_id, text)."""
+    """Segments that hold, once each, all suffixes of `length` bytes or more of (doc_id, text).
+
+    Suffixes of one segment can match each other only if its anchor recurs within it. Such an
+    anchor also gets an empty segment, so that it never looks unique.
+    """
     texts = Ragged.from_binary(docs["text"])
     width = max((size for size in (16, 32) if 2 * size <= length), default=SHORTEST_MATCH)
-    anchors = _sliding_minimum(rolling_hashes(texts.values, width), length - width + 1)
+    hashes = rolling_hashes(texts.values, width)
+    anchors = _sliding_minimum(hashes, length - width + 1)
     text_starts = texts.offsets[:-1]
     too_short = np.maximum(texts.offsets[1:] - length + 1, text_starts)
     bounds = np.concatenate([np.flatnonzero(starts_run(anchors)), texts.offsets, too_short])
@@ -41,7 +46,7 @@ def cut_segments(docs: pa.RecordBatch, length: int) -> np.ndarray:
     n_suffixes = np.minimum(np.repeat(bounds[1:], n_cuts) - start, _MOST_SUFFIXES)
     row, data = np.repeat(row, n_cuts), memoryview(texts.values)
     covered = map(slice, start.tolist(), (start + n_suffixes + length - 1).tolist())
-    return to_records(
+    segments = to_records(
         SEGMENT,
         anchor=anchors[start],
         digest=hash_each(data[span] for span in covered),
@@ -49,6 +54,9 @@ def cut_segments(docs: pa.RecordBatch, length: int) -> np.ndarray:
         start=start - text_starts[row],
         n_suffixes=n_suffixes,
     )
+    echoes = _recurring_nearby(hashes, anchors[start])
+    empty = to_records(SEGMENT, anchor=echoes, digest=0, doc_id=0, start=0, n_suffixes=0)
+    return np.concatenate([segments, empty])
 
 
 class SuffixArray:
@@ -137,6 +145,14 @@ def _match_with_previous_smaller(numbers: np.ndarray, common: np.ndarray) -> np.
     return match
 
 
+def _recurring_nearby(hashes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """The anchors that occur twice within the length of a segment."""
+    places = np.flatnonzero(hashes <= anchors.max(initial=0))
+    places = places[np.argsort(hashes[places], kind="stable")]
+    is_echo = ~starts_run(hashes[places]) & (np.diff(places, prepend=0) < _MOST_SUFFIXES)
+    return np.intersect1d(hashes[places[is_echo]], anchors) if is_echo.any() else anchors[:0]
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     span = 1
     while span < width:
