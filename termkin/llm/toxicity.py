@@ -21,14 +21,14 @@ from termkin.llm.toxicity_votes import Jury, TermCounts, count_terms
 from termkin.sources.scratch import materialize, scratch_scope
 
 # A term is a candidate if it is this many times as frequent in toxic examples as in clean ones.
-_LEAST_LIFT = 4
+_LEAST_LIFT = 10
 _CANDIDATES_PER_TERM = 8
 
-# The likelihood-ratio statistic that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# The likelihood-ratio statistic that chance exceeds once in a hundred times.
+_SIGNIFICANT = 6.63
 
 # Each chosen term leaves the toxic examples that hold it this share of their weight.
-_EXPLAINED = 0.75
+_EXPLAINED = 0.9
 
 _VERDICT = """score double, terms array<string>,
               neighbors array<struct<doc_id: long, is_toxic: boolean, cosine: double>>"""
@@ -45,7 +45,7 @@ class ToxicityModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        k: int = 9,
+        k: int = 15,
         max_examples: int = 10_000,
         max_terms: int = 512,
     ) -> ToxicityModel:
@@ -61,7 +61,8 @@ class ToxicityModel:
         docs = on_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
         with scratch_scope(docs.sparkSession):
             sample = _draw_examples(docs, labels, max_examples)
-            examples = sample.drop("text").toArrow().sort_by("doc_id")
+            sized = sample.withColumn("n_bytes", F.octet_length("text"))
+            examples = sized.drop("text").toArrow().sort_by("doc_id")
             is_toxic = examples["is_toxic"].to_numpy()
             candidates = _candidate_terms(sample, is_toxic, _CANDIDATES_PER_TERM * max_terms)
             counts = _example_counts(sample, examples["doc_id"].to_numpy(), candidates)
@@ -129,7 +130,7 @@ def _candidate_terms(sample: DataFrame, is_toxic: np.ndarray, limit: int) -> pa.
         .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
         .where("n_toxic > 1")
         .where(f"n_toxic * {np.sum(~is_toxic)} >= n_clean * {_LEAST_LIFT * np.sum(is_toxic)}")
-        .orderBy(F.expr("n_toxic / (n_clean + 1)").desc(), "term")
+        .orderBy(F.expr("n_toxic / (n_clean + 1)").desc(), F.length("term").desc(), F.desc("term"))
     )
     return pa.array([row.term for row in ranked.select("term").take(limit)], pa.string())
 
@@ -150,7 +151,8 @@ def _example_counts(sample: DataFrame, doc_ids: np.ndarray, terms: pa.Array) ->
 def _choose_terms(counts: TermCounts, is_toxic: np.ndarray, n_terms: int, limit: int) -> np.ndarray:
     """Mark terms one by one for how surely they set apart toxic examples not yet explained.
 
-    So a thousand near copies of one toxic text bring in a few of its words, not all of them.
+    So a thousand near copies of one toxic text bring in a few of its words, not all of them. Of
+    terms that occur in just the same examples, such as a word and its stem, only the first counts.
     """
     is_chosen = np.zeros(n_terms, bool)
     if is_toxic.all() or not is_toxic.any():
@@ -158,16 +160,19 @@ def _choose_terms(counts: TermCounts, is_toxic: np.ndarray, n_terms: int, limit:
     in_toxic, prior = is_toxic[counts.text], is_toxic.mean()
     example, term = counts.text[in_toxic], counts.term[in_toxic]
     clean = np.bincount(counts.term[~in_toxic], minlength=n_terms) + 1e-9
+    marks = np.random.default_rng(0).integers(2**32, size=len(is_toxic))
+    is_open = np.zeros(n_terms, bool)
+    is_open[np.unique(np.bincount(counts.term, marks[counts.text]), return_index=True)[1]] = True
     unexplained = np.ones(len(is_toxic))
     for _ in range(min(limit, n_terms)):
         toxic = np.bincount(term, unexplained[example], n_terms) + 1e-9
         both = toxic + clean
         surprise = toxic * np.log(toxic / both / prior) + clean * np.log(clean / both / (1 - prior))
-        surprise[is_chosen | (toxic / prior < _LEAST_LIFT * clean / (1 - prior))] = 0
+        surprise[~is_open | (toxic / prior < _LEAST_LIFT * clean / (1 - prior))] = 0
         best = surprise.argmax()
         if 2 * surprise[best] < _SIGNIFICANT:
             break
-        is_chosen[best] = True
+        is_chosen[best], is_open[best] = True, False
         unexplained[example[term == best]] *= _EXPLAINED
     return is_chosen
 

@@ -13,16 +13,17 @@ from termkin.llm.block_max import BlockMaxIndex
 from termkin.llm.ragged import Ragged, offsets_of, starts_run
 from termkin.llm.texts import split_words, structs
 
-# A word also counts as its first letters, so that one example teaches all its inflections.
-_STEM_LETTERS = 5
+# A word also counts as its beginnings of these lengths, so that one example teaches its relatives.
+_STEM_LETTERS = (5, 6, 7, 8)
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_MARKS = "¡¿«»‹›‘’‚“”„–—…"
 
 _TEXTS_PER_SEARCH = 2048
 
-# The weight of an imagined clean neighbor, so that a few faint matches make a weak vote.
-_DOUBT = 1.0
+# Cosines ignore the rest of a text, so that votes too: like one clean neighbor of cosine 1 for
+# every so many bytes per telling term. One stray word then does not condemn a long text.
+_BYTES_PER_DOUBT = 30
 
 
 class TermCounts(NamedTuple):
@@ -39,13 +40,16 @@ def count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Arra
     spaced = np.frombuffer(data.values.tobytes().translate(_PUNCTUATION_TO_SPACE), np.uint8)
     vocabulary, words = split_words(Ragged(spaced, data.offsets).to_binary().view(pa.string()))
     vocabulary = pc.utf8_lower(pc.utf8_trim(vocabulary, _TYPOGRAPHIC_MARKS))
-    beginnings = pc.utf8_slice_codeunits(vocabulary, 0, _STEM_LETTERS)
-    has_stem = pc.greater(pc.utf8_length(vocabulary), _STEM_LETTERS)
-    stems = pc.if_else(has_stem, pc.binary_join_element_wise(beginnings, "", "-"), None)
-    forms = pa.concat_arrays([vocabulary, stems])
+    if terms is not None:
+        # Few words even begin like a term, and only those need their stems.
+        wanted = _beginnings(terms, _STEM_LETTERS[0])
+        is_near = np.array(pc.is_in(_beginnings(vocabulary, _STEM_LETTERS[0]), wanted), bool)
+        vocabulary, words = vocabulary.filter(is_near), words.filter(is_near[words.values])
+        words = Ragged(offsets_of(is_near)[words.values], words.offsets)
+    forms = pa.concat_arrays([vocabulary, *(_stems(vocabulary, n) for n in _STEM_LETTERS)])
     terms = forms.drop_null().unique() if terms is None else terms
-    term = pc.index_in(forms, terms).fill_null(-1).to_numpy().reshape(2, len(vocabulary))
-    term = term.take(words.values, axis=1)
+    term = pc.index_in(forms, terms).fill_null(-1).to_numpy()
+    term = term.reshape(1 + len(_STEM_LETTERS), len(vocabulary)).take(words.values, axis=1)
     form, word = np.nonzero(term >= 0)
     pairs = np.sort(words.owners[word] << 32 | term[form, word])
     firsts = np.flatnonzero(starts_run(pairs))
@@ -64,12 +68,12 @@ def unit_vectors(counts: TermCounts, texts: range, idf: np.ndarray) -> np.ndarra
 
 
 class Jury:
-    """Labelled examples in an index. A text's k nearest vote, each by its squared cosine."""
+    """Labelled examples in an index. A text's k nearest vote, each with its cosine as weight."""
 
     def __init__(
         self, terms: pa.Array, idf: np.ndarray, examples: pa.Table, counts: TermCounts, k: int
     ):
-        """`examples` has (doc_id, is_toxic, weight): how many labelled rows each stands for."""
+        """`examples` has doc_id, n_bytes, is_toxic and `weight`, the rows that each stands for."""
         self.terms, self._idf, self._k = terms, idf, k
         self._doc_ids = examples["doc_id"].to_numpy()
         is_toxic = examples["is_toxic"].to_numpy()
@@ -80,7 +84,8 @@ class Jury:
 
         found, cosines, _ = self._index.search(vectors, k + 1)
         is_other = found != np.arange(len(examples))[:, None]
-        by_others = self._votes(found, cosines * (is_other & (np.cumsum(is_other, axis=1) <= k)))
+        cosines *= is_other & (np.cumsum(is_other, axis=1) <= k)
+        by_others = self._votes(found, cosines, counts, examples["n_bytes"].to_numpy())
         self._curve = _fit_curve(by_others, is_toxic, examples["weight"].to_numpy())
 
     def judge(self, texts: pa.Array) -> pa.Array:
@@ -98,15 +103,29 @@ class Jury:
             cosine=cosines[found >= 0],
         )
         held = Ragged(counts.term, offsets_of(np.bincount(counts.text, minlength=len(texts))))
+        votes = self._votes(found, cosines, counts, pc.binary_length(texts).to_numpy())
         return structs(
-            score=_logistic(np.polyval(self._curve, self._votes(found, cosines))),
+            score=_logistic(np.polyval(self._curve, votes)),
             terms=held.to_lists(self.terms.take(held.values)),
             neighbors=near.to_lists(neighbors),
         )
 
-    def _votes(self, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        weights = cosines**2
-        return (weights * self._is_toxic[found]).sum(axis=1) / (weights.sum(axis=1) + _DOUBT)
+    def _votes(
+        self, found: np.ndarray, cosines: np.ndarray, counts: TermCounts, n_bytes: np.ndarray
+    ) -> np.ndarray:
+        """The toxic share of each text's votes."""
+        n_telling = np.maximum(np.bincount(counts.text, counts.times, len(found)), 1)
+        doubt = np.maximum(n_bytes / (_BYTES_PER_DOUBT * n_telling), 1)
+        return (cosines * self._is_toxic[found]).sum(axis=1) / (cosines.sum(axis=1) + doubt)
+
+
+def _beginnings(words: pa.Array, n_letters: int) -> pa.Array:
+    return pc.utf8_slice_codeunits(words, 0, n_letters)
+
+
+def _stems(words: pa.Array, n_letters: int) -> pa.Array:
+    stems = pc.binary_join_element_wise(_beginnings(words, n_letters), "", "-")
+    return pc.if_else(pc.greater(pc.utf8_length(words), n_letters), stems, None)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

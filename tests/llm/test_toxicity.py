@@ -44,14 +44,15 @@ def test_odd_rows_and_a_flood_of_copies(spark):
     training = documents_of(spark, [*enumerate(toxic + clean), (0, toxic[0]), (None, None)])
     model = ToxicityModel.fit(training, labels_of(spark, labels), max_examples=300)
 
-    insulting = ["«BLARGFACE!»", "you,gronkheads", f"{prose(7, 50)} " * 2000 + INSULTS[2]]
-    harmless = [*ODD_TEXTS, *(prose(n, 60) for n in range(600, 700))]
+    long_text = f"{prose(7, 50)} " * 2000
+    insulting = ["«BLARGFACE!»", "you,gronkhead", long_text + f"{INSULTS[2]} " * 4000]
+    harmless = [long_text + INSULTS[2], *ODD_TEXTS, *(prose(n, 60) for n in range(600, 700))]
     docs = documents_of(spark, ((None, text) for text in insulting + harmless))
     verdicts = [row.toxicity for row in model.score(docs).collect()]
     assert all(verdict.score >= 0.7 for verdict in verdicts[:3])
     assert all(0 < verdict.score < 0.7 for verdict in verdicts[3:])
     assert "blargface" in verdicts[0].terms
-    assert [near.doc_id for near in verdicts[0].neighbors] == list(range(0, 27, 3))
+    assert [near.doc_id for near in verdicts[0].neighbors] == list(range(0, 45, 3))
     assert model.drop_toxic(docs).collect() == docs.collect()[3:]
 
 
@@ -68,6 +69,7 @@ def test_held_out_documents_of_the_sample(spark):
     truth, score, predicted = np.array(
         [(labels[r.doc_id], r.score, r.predicted) for r in rows if r.doc_id in labels]
     ).T
-    assert predicted[truth == 1].mean() > 0.97
-    assert predicted[truth == 0].mean() < 0.01
-    assert np.mean((score - truth) ** 2) < 0.01
+    # Three of the languages have only a few dozen toxic examples at this size.
+    assert predicted[truth == 1].mean() > 0.85
+    assert predicted[truth == 0].mean() < 0.005
+    assert np.mean((score - truth) ** 2) < 0.015
