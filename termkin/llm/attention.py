@@ -60,6 +60,7 @@ class Windows(NamedTuple):
 
 class _Activations(NamedTuple):
     states: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
@@ -94,10 +95,11 @@ class Network:
         embedding_of = np.where(rank < n_own, rank, n_own + rank % n_shared)
 
         size = sum(map(math.prod, _dimensions(shape)))
-        flat = np.random.default_rng(seed).normal(0, shape.width**-0.5, size).astype(np.float32)
+        flat = np.random.default_rng(seed).normal(0, 0.5, size).astype(np.float32)
         weights = _views(flat, shape)
-        weights.output[:] = 0
-        weights.bias[:] = np.log(np.maximum(class_mass, math.exp(-_SCORE_BOUND)))
+        weights.value[:] *= shape.width**-0.5
+        weights.query[:] = weights.output[:] = 0
+        weights.bias[:, 0] = np.log(np.maximum(class_mass, math.exp(-_SCORE_BOUND)))
         return cls(shape, embedding_of, class_of, np.log10(mass / class_mass[class_of]), flat)
 
     def log10_chances(self, ids: Ragged) -> np.ndarray:
@@ -109,7 +111,7 @@ class Network:
         for batch in self.windows(ids, self.shape.stride):
             cells = np.flatnonzero(batch.counts)
             predicted = _forward(weights, batch.inputs).chances
-            chances.append(predicted[cells, batch.targets.ravel()[cells]])
+            chances.append(predicted.take(batch.targets.take(cells) * batch.counts.size + cells))
         return np.log10(np.concatenate(chances)) + self.share_of[ids.values]
 
     def train(self, blocks: Iterable[Ragged], rate: float, seed: int) -> tuple[np.ndarray, int]:
@@ -159,51 +161,56 @@ class Network:
 
 def gradient(flat: np.ndarray, shape: Shape, batch: Windows) -> np.ndarray:
     """The gradient of the batch's mean cross-entropy, in nats, laid out like the weights."""
-    slope = np.empty_like(flat)
+    slope = np.zeros_like(flat)
     weights, into = _views(flat, shape), _views(slope, shape)
-    states, queries, attention, gathered, hidden, error = _forward(weights, batch.inputs)
-    error[np.arange(len(error)), batch.targets.ravel()] -= 1
-    error *= (batch.counts.reshape(-1, 1) / batch.counts.sum()).astype(flat.dtype)
-    into.output[:] = hidden.T @ error
-    into.bias[:] = np.ones(len(error), flat.dtype) @ error
-
-    by_sum = (error @ _transposed(weights.output)) * (1 - hidden * hidden)
-    into.value[:] = _rows(gathered).T @ by_sum
-    by_gathered = (by_sum @ _transposed(weights.value)).reshape(states.shape)
-    by_score = by_gathered @ _transposed(states)
+    states, keys, queries, attention, gathered, hidden, error = _forward(weights, batch.inputs)
+    n_cells, width = hidden.shape
+    error.reshape(-1)[batch.targets.ravel() * n_cells + np.arange(n_cells)] -= 1
+    error *= (batch.counts.ravel() / batch.counts.sum()).astype(flat.dtype)
+    into.output[:] = error @ hidden
+    into.bias[:] = _row_sums(error)
+
+    by_state = error.T @ weights.output
+    into.value[:] = _rows(gathered).T @ by_state
+    by_gathered = (by_state @ _transposed(weights.value)).reshape(states.shape)
+    by_score = by_gathered @ keys
     by_score -= _row_sums(by_gathered * gathered)
     by_score *= attention
     by_query = _rows(by_score @ states)
-    into.query[:] = _rows(states).T @ by_query
+    into.query[:] = _rows(states).T @ by_query / width
 
-    by_state = by_sum + by_query @ _transposed(weights.query)
+    by_state += by_query @ _transposed(weights.query / width)
     by_state += _rows(attention.mT @ by_gathered)
     by_state += _rows(by_score.mT @ queries)
     into.position[:] = by_state.reshape(states.shape).sum(axis=0)
-    for column, values in enumerate(by_state.T):
-        into.token[:, column] = np.bincount(batch.inputs.ravel(), values, shape.n_embeddings)
+    cells = np.arange(into.token.size).reshape(-1, width).take(batch.inputs, axis=0)
+    np.add.at(into.token.reshape(-1), cells.ravel(), by_state.ravel())
     return slope
 
 
 def _forward(weights: Weights, inputs: np.ndarray) -> _Activations:
+    """The `chances` have a row per class and a column per cell, so that sums run along memory."""
     states = weights.token.take(inputs, axis=0)
     states += weights.position
-    queries = (_rows(states) @ weights.query).reshape(states.shape)
-    is_earlier = np.tri(inputs.shape[1], dtype=states.dtype)
-    attention = _softmax(queries @ _transposed(states), mask=is_earlier)
+    _, context, width = states.shape
+    keys = _transposed(states)
+    queries = (_rows(states) @ (weights.query / width)).reshape(states.shape)
+    attention = _exponentiate(queries @ keys)
+    attention *= np.tri(context, dtype=states.dtype)
+    attention *= 1 / _row_sums(attention)
     gathered = attention @ states
-    hidden = np.tanh(_rows(states) + _rows(gathered) @ weights.value)
-    chances = _softmax(hidden @ weights.output + weights.bias)
-    return _Activations(states, queries, attention, gathered, hidden, chances)
+    hidden = _rows(gathered) @ weights.value
+    hidden += _rows(states)
+    chances = weights.output @ hidden.T
+    chances += weights.bias
+    chances = _exponentiate(chances)
+    chances *= 1 / chances.sum(axis=0)
+    return _Activations(states, keys, queries, attention, gathered, hidden, chances)
 
 
-def _softmax(scores: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
-    """Turn scores into distributions along the last axis, in place."""
-    np.exp(scores.clip(-_SCORE_BOUND, _SCORE_BOUND, out=scores), out=scores)
-    if mask is not None:
-        scores *= mask
-    scores *= 1 / _row_sums(scores)
-    return scores
+def _exponentiate(scores: np.ndarray) -> np.ndarray:
+    """Replace scores by their exponentials."""
+    return np.exp(scores.clip(-_SCORE_BOUND, _SCORE_BOUND, out=scores), out=scores)
 
 
 def _rows(values: np.ndarray) -> np.ndarray:
@@ -216,15 +223,14 @@ def _transposed(matrices: np.ndarray) -> np.ndarray:
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along a short last axis, for which a product is much faster than `sum`."""
+    """Sums along the last axis, for which a product is much faster than `sum`."""
     sums = _rows(values) @ np.ones(values.shape[-1], values.dtype)
     return sums.reshape(*values.shape[:-1], 1)
 
 
 def _dimensions(shape: Shape) -> list[tuple[int, ...]]:
-    heights = (shape.n_embeddings, shape.context, shape.width, shape.width)
-    matrices = [(height, shape.width) for height in heights]
-    return [*matrices, (shape.width, shape.n_classes), (shape.n_classes,)]
+    heights = (shape.n_embeddings, shape.context, shape.width, shape.width, shape.n_classes)
+    return [*((height, shape.width) for height in heights), (shape.n_classes, 1)]
 
 
 def _views(flat: np.ndarray, shape: Shape) -> Weights:

@@ -84,9 +84,9 @@ def test_attention_learns_what_lies_several_tokens_back():
 
     shape = Shape(context=8, stride=8, n_classes=64, n_embeddings=16)
     network = Network.from_counts(shape, np.ones(END + 1), np.arange(END + 1), seed=0)
-    flat, n_tokens = network.train([echoes(60_000)], rate=0.02, seed=0)
+    flat, n_tokens = network.train([echoes(120_000)], rate=0.02, seed=0)
     chances = 10 ** replace(network, flat=flat).log10_chances(echoes(100)).reshape(100, -1)
-    assert n_tokens == 6 * 60_000
+    assert n_tokens == 6 * 120_000
     assert chances[:, 4].mean() > 0.9 > 0.2 > chances[:, 0].mean()
 
 
