@@ -6,6 +6,9 @@ every pass is a pair of joins.
 
 from __future__ import annotations
 
+import warnings
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from termkin.operators.joins import lookup_join
 from termkin.operators.tfidf import TfIdf, unit_vectors
 from termkin.operators.windows import top_k, with_totals
 from termkin.plans.inputs import book_titles
-from termkin.sources.scratch import materialize
+from termkin.sources.scratch import advance, materialize, materialize_result, release
 from termkin.sources.store import Store
 
 
@@ -39,7 +42,7 @@ def fit_clusters(
     """The centers and the members (doc_id, cluster_id, similarity) whose sums they are.
 
     Clusters grow from the terms that carry the most weight. Passes end once no more than the
-    share `tolerance` of the documents is closer to another center.
+    share `tolerance` of the documents is closer to another center, or with a warning.
     """
     masses = vectors.groupBy("term").agg(F.expr("floor(sum(weight * weight) * 1e6) AS mass"))
     seeds = top_k(masses, [], [F.desc("mass"), F.asc("term")], n_clusters)
@@ -49,13 +52,17 @@ def fit_clusters(
 
     # A document that shares no term with any center starts on an arbitrary shelf.
     anywhere = hash_bucket(n_clusters, "doc_id").cast("int").alias("closest")
-    members = _compare(vectors, centers, vectors.select("doc_id").distinct().select("*", anywhere))
+    members = vectors.select("doc_id").distinct().select("*", anywhere)
+    members = advance(members, partial(_compare, vectors, centers))
     for _ in range(max_passes):
+        release(centers)
         centers = _centers(vectors, members.selectExpr("doc_id", "closest AS cluster_id"))
-        members = _compare(vectors, centers, members)
+        members = advance(members, partial(_compare, vectors, centers))
         moving = members.selectExpr("coalesce(avg(int(closest != cluster_id)), 0)").first()[0]
         if moving <= tolerance:
             break
+    else:
+        warnings.warn(f"the clusters have not settled in {max_passes} passes", stacklevel=2)
     return centers, members.drop("closest")
 
 
@@ -74,19 +81,22 @@ def _similarities(vectors: DataFrame, centers: DataFrame) -> DataFrame:
 
 
 def _centers(vectors: DataFrame, members: DataFrame) -> DataFrame:
-    sums = (
-        lookup_join(vectors, members.select("doc_id", "cluster_id"), ["doc_id"])
-        .groupBy("cluster_id", "term")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    scaled = with_totals(sums, ["cluster_id"], square=F.expr("sum(weight * weight)"))
-    return materialize(scaled.selectExpr("cluster_id", "term", "weight / sqrt(square) AS weight"))
+    def unit_sums() -> DataFrame:
+        sums = (
+            lookup_join(vectors, members.select("doc_id", "cluster_id"), ["doc_id"])
+            .groupBy("cluster_id", "term")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        scaled = with_totals(sums, ["cluster_id"], square=F.expr("sum(weight * weight)"))
+        return scaled.selectExpr("cluster_id", "term", "weight / sqrt(square) AS weight")
+
+    return materialize_result(vectors.sparkSession, unit_sums)
 
 
 def _compare(vectors: DataFrame, centers: DataFrame, members: DataFrame) -> DataFrame:
     """Move members to their `closest` cluster, and find the closest among the given centers."""
     own = members.selectExpr("doc_id", "closest AS own")
-    return materialize(
+    return (
         own.join(_similarities(vectors, centers), "doc_id", "left")
         .groupBy("doc_id", "own")
         .agg(

@@ -7,6 +7,8 @@ Randomness" (2011).
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from termkin.functions.text import on_commas
 from termkin.operators.dense import gram_matrix, multiply, random_signs, transformed
 from termkin.operators.tfidf import TfIdf, unit_vectors
 from termkin.plans.inputs import vendor_tags
-from termkin.sources.scratch import materialize
+from termkin.sources.scratch import advance, materialize
 from termkin.sources.store import Store
 
 
@@ -44,14 +46,18 @@ def fit_directions(
     """Orthonormal directions as rows (term, values); those beyond the data's rank are all zero.
 
     Three times as many directions as wanted are carried along, which makes the leading ones
-    settle within a few passes. They end when what those keep grows by less than `tolerance`.
+    settle within a few passes. They end when what those keep grows by less than `tolerance`,
+    or with a warning after `max_passes`.
     """
     width = 3 * n_dims
-    basis = vectors.select("term").distinct().withColumn("values", random_signs("term", width))
-    kept_before = np.inf
+    image = vectors.select("term").distinct().withColumn("values", random_signs("term", width))
+    basis, kept_before = image, np.inf
+
+    def next_image(_: DataFrame) -> DataFrame:
+        return multiply(vectors, project(vectors, basis, width), width, "doc_id", "term")
+
     for _ in range(max_passes):
-        coordinates = project(vectors, basis, width)
-        image = materialize(multiply(vectors, coordinates, width, "doc_id", "term"))
+        image = advance(image, next_image)
         squares, axes = np.linalg.eigh(gram_matrix(image, width))
         squares, axes = squares[::-1], axes[:, ::-1]
         is_real = squares > squares[0] * 1e-12
@@ -61,6 +67,8 @@ def fit_directions(
         if abs(kept - kept_before) <= tolerance * kept:
             break
         kept_before = kept
+    else:
+        warnings.warn(f"the directions have not settled in {max_passes} passes", stacklevel=2)
     return basis.withColumn("values", F.slice("values", 1, n_dims))
 
 

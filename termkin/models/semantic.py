@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termkin.operators.dense import approximate_neighbors, multiply, normalized, random_signs
+from termkin.operators.dense import multiply, nearest_neighbors, normalized, random_signs
 from termkin.operators.pairs import score_pairs
 from termkin.operators.tfidf import TfIdf, unit_vectors
 from termkin.plans.inputs import book_titles
@@ -29,7 +29,7 @@ def semantic_title_top10(
     vectors = materialize(unit_vectors(model.vectors(corpus)))
     stored = Store(spark, output).publish_all(meanings=fit_meanings(vectors, n_dims), idf=model.idf)
     books = embed(vectors, stored["meanings"], n_dims)
-    lists = materialize(approximate_neighbors(books, n_dims, k))
+    lists = materialize(nearest_neighbors(books, n_dims, k))
     pair = ["query_id", "doc_id"]
     overlaps = score_pairs(lists.select(*pair), vectors, vectors).drop("similarity")
     return lists.join(overlaps, pair, "left").selectExpr(

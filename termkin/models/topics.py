@@ -1,94 +1,115 @@
-"""Themes of the catalog, by latent Dirichlet allocation."""
+"""Themes of the catalog, by a mixture model in which each title has one main theme.
+
+Every pass counts each term's uses per theme, and then gives each title the themes in which the
+other titles use its terms most. Leaving a title's own uses out keeps rare terms from holding it
+where it started. This is collapsed variational inference (Asuncion et al., "On Smoothing and
+Inference for Topic Models", 2009). The themes are a table with a row for every term, and only one
+total per theme leaves the cluster.
+"""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termkin.operators.sizing import spread
-from termkin.operators.tfidf import idf_table, tokens
+from termkin.functions.hashing import hash_bucket
+from termkin.functions.scores import best_first
+from termkin.operators.dense import multiply
+from termkin.operators.joins import lookup_join
+from termkin.operators.tfidf import term_counts
+from termkin.operators.windows import top_k
 from termkin.plans.inputs import book_titles
-from termkin.sources.scratch import materialize
+from termkin.sources.scratch import advance, materialize
 from termkin.sources.store import Store
 
-_RESULT = "isbn string, topic_id int, share double, leading_terms string"
-
-# A term that occurs in more than this share of the rows, and often in absolute terms, is taken
-# for a function word. The online optimizer sees about this many documents in each step.
-_FUNCTION_WORD_SHARE, _FUNCTION_WORD_COUNT = 0.015, 30
-_DOCUMENTS_PER_STEP = 5_000
+# Every theme is credited with this many uses of each term, plus this share of the term's real uses.
+# That limits how much any one term can say about a title.
+_PRIOR_USES, _PRIOR_SHARE = 8, 0.5
 
 
 def title_topics(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_topics: int = 12
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    n_topics: int = 16,
+    passes: int = 12,
 ) -> DataFrame:
-    """Every book's share in every theme, with the theme's leading terms; publishes the model."""
+    """Every book's share in every theme, with the theme's leading terms; publishes the themes."""
     corpus = book_titles(spark, data_dir)
-    vocabulary = theme_vocabulary(corpus)
-    if not vocabulary:
-        return spark.createDataFrame([], _RESULT)
-    model = fit_topics(corpus, vocabulary, n_topics)
-    with Store(spark, output).new_version() as folder:
-        model.save(folder)
-    return topic_shares(corpus, model).withColumnRenamed("doc_id", "isbn")
-
-
-def theme_vocabulary(corpus: DataFrame, max_terms: int = 20_000) -> list[str]:
-    """The commonest terms that recur and are no function words; this bounds the model's size."""
-    terms = idf_table(corpus).where(
-        f"""cf > 1 AND term != ''
-            AND cf <= greatest({_FUNCTION_WORD_COUNT}, n_docs * {_FUNCTION_WORD_SHARE})"""
-    )
-    return [row.term for row in terms.orderBy(F.desc("cf"), "term").limit(max_terms).collect()]
-
-
-def fit_topics(
-    corpus: DataFrame, vocabulary: list[str], n_topics: int, steps: int = 20, seed: int = 42
-) -> PipelineModel:
-    """Fit themes over a vocabulary. `PipelineModel.load` restores a saved result."""
-    documents = materialize(_documents(corpus, vocabulary))
-    themes = LDA(
-        k=n_topics,
-        maxIter=steps,
-        seed=seed,
-        subsamplingRate=min(1.0, _DOCUMENTS_PER_STEP / documents.count()),
-        learningOffset=1.0,
-        # Titles give little evidence each, and sparser priors fix themes before they have formed.
-        docConcentration=[0.3],
-        topicConcentration=1.0,
-        optimizeDocConcentration=False,
-        topicDistributionCol="shares",
-    )
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    return Pipeline(stages=[counts, themes]).fit(documents)
+    themes = Store(spark, output).publish(fit_topics(corpus, n_topics, passes))
+    return topic_shares(corpus, themes, n_topics).withColumnRenamed("doc_id", "isbn")
 
 
-def topic_shares(corpus: DataFrame, model: PipelineModel, n_leading: int = 8) -> DataFrame:
+def fit_topics(corpus: DataFrame, n_topics: int, passes: int = 12) -> DataFrame:
+    """(term, values): for every term of the corpus, how many documents use it in each theme."""
+    uses = materialize(_uses(corpus))
+    anywhere = hash_bucket(n_topics, "doc_id")
+    start = F.array(*((anywhere == i).cast("double") for i in range(n_topics)))
+    shares = materialize(uses.select("doc_id").distinct().withColumn("values", start))
+    for _ in range(passes):
+        shares = advance(shares, partial(_reassign, uses, n_topics=n_topics))
+    return multiply(uses, shares, n_topics, "doc_id", "term")
+
+
+def topic_shares(
+    corpus: DataFrame, themes: DataFrame, n_topics: int, n_leading: int = 8
+) -> DataFrame:
     """(doc_id, topic_id, share, leading_terms); a document without known terms has even shares."""
-    counts, themes = model.stages
-    vocabulary = counts.vocabulary
-    described = sorted(themes.describeTopics(n_leading).collect())
-    labels = F.lit([" ".join(vocabulary[i] for i in row.termIndices) for row in described])
-    shares = model.transform(_documents(corpus, vocabulary)).select(
-        "doc_id", "terms", F.posexplode(vector_to_array("shares")).alias("topic_id", "share")
+    sizes = _theme_sizes(themes, n_topics)
+    shares = _shares(_uses(corpus).withColumn("own", F.lit([0.0] * n_topics)), themes, sizes)
+    values = F.coalesce("values", F.lit([1 / n_topics] * n_topics))
+    labels = F.lit(_leading_terms(themes, sizes, n_leading))
+    return (
+        corpus.select("doc_id")
+        .distinct()
+        .join(shares, "doc_id", "left")
+        .select("doc_id", F.posexplode(values).alias("topic_id", "share"))
+        .withColumn("leading_terms", labels[F.col("topic_id")])
     )
-    return shares.select(
-        "doc_id",
-        "topic_id",
-        F.expr(f"if(size(terms) > 0, share, 1D / {len(described)}) AS share"),
-        labels[F.col("topic_id")].alias("leading_terms"),
+
+
+def _uses(corpus: DataFrame) -> DataFrame:
+    return term_counts(corpus).selectExpr("doc_id", "term", "1D AS weight")
+
+
+def _reassign(uses: DataFrame, shares: DataFrame, n_topics: int) -> DataFrame:
+    themes = materialize(multiply(uses, shares, n_topics, "doc_id", "term"))
+    with_own = lookup_join(uses, shares.withColumnRenamed("values", "own"), ["doc_id"])
+    return _shares(with_own, themes, _theme_sizes(themes, n_topics))
+
+
+def _theme_sizes(themes: DataFrame, n_topics: int) -> list[float]:
+    """Each theme's share of all uses."""
+    totals = themes.selectExpr(*(f"coalesce(sum(values[{i}]), 0) + 1" for i in range(n_topics)))
+    totals = totals.first()
+    return [total / sum(totals) for total in totals]
+
+
+def _shares(uses: DataFrame, themes: DataFrame, sizes: list[float]) -> DataFrame:
+    """(doc_id, values) from uses whose `own` part in the themes' counts is left out."""
+    topics = range(len(sizes))
+    prior = f"{_PRIOR_USES} + {_PRIOR_SHARE}D * ({' + '.join(f'values[{i}]' for i in topics)})"
+    logs = (f"sum(ln((values[{i}] - own[{i}]) / {sizes[i]}D + prior))" for i in topics)
+    return (
+        lookup_join(uses, themes.selectExpr("*", f"{prior} AS prior"), ["term"])
+        .groupBy("doc_id")
+        .agg(F.expr(f"array({', '.join(logs)}) AS logs"))
+        .selectExpr("doc_id", "transform(logs, x -> exp(x - array_max(logs))) AS odds")
+        .selectExpr("*", "aggregate(odds, 0D, (total, x) -> total + x) AS total")
+        .selectExpr("doc_id", f"array({', '.join(f'odds[{i}] / total' for i in topics)}) AS values")
     )
 
 
-def _documents(corpus: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each document's distinct `terms` of the vocabulary, whose size bounds the array."""
-    known = corpus.sparkSession.createDataFrame(pd.DataFrame({"term": vocabulary}), "term string")
-    terms = tokens(corpus).join(F.broadcast(known), "term")
-    everyone = terms.unionByName(corpus.select("doc_id"), allowMissingColumns=True).distinct()
-    grouped = spread(everyone, "doc_id").groupBy("doc_id")
-    return grouped.agg(F.sort_array(F.collect_list("term")).alias("terms"))
+def _leading_terms(themes: DataFrame, sizes: list[float], n_leading: int) -> list[str]:
+    """Per theme, the terms that it uses most beyond its share."""
+    expected = F.col("total") * F.lit(sizes)[F.col("topic_id")]
+    excess = (
+        themes.selectExpr("*", "aggregate(values, 0D, (total, x) -> total + x) AS total")
+        .selectExpr("term", "total", "posexplode(values) AS (topic_id, uses)")
+        .withColumn("excess", F.col("uses") * F.log((F.col("uses") + 1) / (expected + 1)))
+    )
+    leaders = top_k(excess, ["topic_id"], best_first("excess", "term"), n_leading)
+    rows = sorted(leaders.select("topic_id", "rank", "term").collect())
+    return [" ".join(row.term for row in rows if row.topic_id == i) for i in range(len(sizes))]

@@ -9,13 +9,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termkin.operators.joins import lookup_join
+from termkin.functions.scores import TIE_WIDTH
+from termkin.operators.joins import fanout_join, lookup_join
 from termkin.operators.nearest import ranked_lists
-from termkin.operators.sizing import as_scan, spread
+from termkin.operators.sizing import task_count
 from termkin.operators.windows import with_rank
 from termkin.sources.scratch import materialize
 
 _PLANES = 24
+_QUERIES_PER_PRODUCT = 128
 
 
 def random_signs(key: str, width: int) -> Column:
@@ -65,51 +67,81 @@ def gram_matrix(dense: DataFrame, width: int) -> np.ndarray:
     return gram
 
 
-def approximate_neighbors(
-    dense: DataFrame,
-    width: int,
-    k: int = 10,
-    orderings: int = 4,
-    block_size: int = 1024,
-    seed: int = 42,
+def nearest_neighbors(
+    dense: DataFrame, width: int, k: int = 10, block_size: int = 4096, seed: int = 42
 ) -> DataFrame:
-    """Lists of close documents among rows (doc_id, values) of length 1, with exact cosines.
+    """The exact lists of closest documents among rows (doc_id, values) of length 1.
 
     Documents are sorted by the sides of random hyperplanes they lie on, which brings like ones
-    together (Charikar, 2002), and compared within blocks of that order. Several orderings make
-    up for each other's cuts. Blocks have a fixed size, so equal vectors overload no task.
+    together (Charikar, 2002), and cut into blocks. A document's own block proves a score that k
+    others reach. It then visits just the blocks whose cone comes that close to it. The less the
+    vectors cluster, the more blocks it visits; `block_size` and `seed` change no list.
     """
-    planes = np.random.default_rng(seed).normal(size=(width, orderings * _PLANES))
-
-    @F.pandas_udf("array<long>")
-    def codes(values: pd.Series) -> pd.Series:
-        sides = (np.stack(values) @ planes > 0).reshape(-1, orderings, _PLANES)
-        return pd.Series(list(sides @ 2 ** np.arange(_PLANES)))
-
-    def closest(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("doc_id")
-        ids, matrix = block["doc_id"].to_numpy(), np.stack(block["values"])
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, 0.0)
-        depth = min(k, len(ids))
-        best = np.argpartition(-cosines, depth - 1, axis=1)[:, :depth]
-        return pd.DataFrame(
-            {
-                "query_id": ids.repeat(depth),
-                "doc_id": ids[best.ravel()],
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    dense = as_scan(dense)
-    coded = dense.select("doc_id", F.posexplode(codes("values")).alias("ordering", "code"))
-    places = with_rank(materialize(coded), [], ["ordering", "code", "doc_id"])
-    blocks = places.selectExpr("doc_id", "ordering", f"rank DIV {block_size} AS block")
-    id_type = dense.schema["doc_id"].dataType.simpleString()
-    found = (
-        spread(blocks.join(dense, "doc_id"), "ordering", "block")
-        .groupBy("ordering", "block")
-        .applyInPandas(closest, f"query_id {id_type}, doc_id {id_type}, similarity double")
+    members = _in_blocks(dense, width, block_size, seed)
+    queries = members.selectExpr("doc_id AS query_id", "values", "block AS home")
+    at_home = queries.selectExpr("*", "home AS block", "0D AS floor")
+    own = _best_in_blocks(at_home, members.withColumn("home", F.col("block")), k)
+    own = materialize(ranked_lists(own, k))
+
+    floors = own.where(f"rank = {k}").selectExpr("query_id", f"similarity - {TIE_WIDTH} AS floor")
+    sums = ", ".join(f"sum(values[{i}])" for i in range(width))
+    axes = normalized(members.groupBy("block").agg(F.expr(f"array({sums}) AS values")), width)
+    cosine = " + ".join(f"values[{i}] * axis[{i}]" for i in range(width))
+    # Without an axis this angle is 0, so a block whose vectors cancel out is always visited.
+    angle = f"acos(greatest(least({cosine}, 1), -1))"
+    cones = materialize(
+        lookup_join(members, axes.withColumnRenamed("values", "axis"), ["block"], "left")
+        .groupBy("block", "axis")
+        .agg(F.expr(f"max({angle}) + 1e-6 AS opening"))
     )
-    pairs = spread(found.where("similarity > 0"), "query_id").groupBy("query_id", "doc_id")
-    return ranked_lists(pairs.agg(F.max("similarity").alias("similarity")), k)
+    every_block = f"explode(sequence(0L, {max(cones.count() - 1, 0)})) AS block"
+    asked = queries.join(floors, "query_id", "left").fillna({"floor": 0.0})
+    visits = materialize(
+        lookup_join(asked.selectExpr("*", every_block), cones, ["block"])
+        .where(f"block != home AND cos(greatest({angle} - opening, 0)) >= floor")
+        .select(at_home.columns)
+    )
+    visited = fanout_join(members, visits.select("block", "home").distinct(), ["block"])
+    return ranked_lists(own.drop("rank").unionByName(_best_in_blocks(visits, visited, k)), k)
+
+
+def _in_blocks(dense: DataFrame, width: int, block_size: int, seed: int) -> DataFrame:
+    """Add a `block` of fixed size, so that even equal vectors overload no task."""
+    planes = np.random.default_rng(seed).normal(size=(width, _PLANES))
+
+    @F.pandas_udf("long")
+    def sides(values: pd.Series) -> pd.Series:
+        return pd.Series((np.stack(values) @ planes > 0) @ 2 ** np.arange(_PLANES))
+
+    coded = materialize(dense.withColumn("code", sides("values")))
+    places = with_rank(coded, [], ["code", "doc_id"])
+    return materialize(places.selectExpr("doc_id", "values", f"rank DIV {block_size} AS block"))
+
+
+def _best_in_blocks(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Each visitor's best k in a block, of those that reach its floor; a task per (block, home)."""
+
+    def search(queries: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+        docs, found = docs.sort_values("doc_id"), []
+        ids, matrix = docs["doc_id"].to_numpy(), np.stack(docs["values"]).T
+        for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+            run = queries[start : start + _QUERIES_PER_PRODUCT]
+            cosines, floor = np.stack(run["values"]) @ matrix, run["floor"].to_numpy()
+            if len(ids) > k and not floor.all():
+                floor = np.maximum(floor, np.partition(cosines, -k - 1)[:, -k - 1] - TIE_WIDTH)
+            row, column = np.nonzero(cosines > floor.clip(0)[:, None])
+            order = np.lexsort((column, -np.floor(cosines[row, column] * 1e6 + 0.5), row))
+            best = order[np.arange(len(row)) - np.searchsorted(row, row) <= k]
+            row, column = row[best], column[best]
+            pair = {"query_id": run["query_id"].to_numpy()[row], "doc_id": ids[column]}
+            found.append(pd.DataFrame({**pair, "similarity": cosines[row, column]}))
+        return pd.concat(found)
+
+    id_type, tasks = members.schema["doc_id"].dataType.simpleString(), task_count(visits)
+    # The sides have a common source, and Spark tells their columns apart only once renamed.
+    queries, docs = (
+        side.toDF(*side.columns).repartition(tasks, "block", "home").groupBy("block", "home")
+        for side in (visits, members)
+    )
+    schema = f"query_id {id_type}, doc_id {id_type}, similarity double"
+    return queries.cogroup(docs).applyInPandas(search, schema).where("query_id != doc_id")

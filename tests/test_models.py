@@ -7,22 +7,23 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from termkin.models.category import predict_categories, vendor_category_model
-from termkin.models.clusters import assign_clusters, title_clusters
+from termkin.models.clusters import assign_clusters, fit_clusters, title_clusters
 from termkin.models.hybrid import hybrid_reader_top10, split_reads, suggest_books
-from termkin.models.latent import tag_latent_vectors
+from termkin.models.latent import fit_directions, tag_latent_vectors
 from termkin.models.propensity import order_propensity_model, order_propensity_scores
 from termkin.models.rating import predict_ratings, reader_rating_model
-from termkin.models.semantic import semantic_title_top10
+from termkin.models.semantic import embed, fit_meanings, semantic_title_top10
 from termkin.models.topics import title_topics, topic_shares
-from termkin.operators.dense import approximate_neighbors
-from termkin.operators.tfidf import TfIdf, unit_vectors
+from termkin.operators.dense import nearest_neighbors
+from termkin.operators.tfidf import TfIdf, unit_vectors, vectorize
 from termkin.plans import stages_sql
 from termkin.plans.inputs import book_titles, vendor_tags
 from termkin.session import session_settings
+from termkin.sources.scratch import materialize
 from termkin.sources.store import Store
 from termkin.sources.tables import read_table
 from tests.definitions import defined_vectors, dot
@@ -165,6 +166,21 @@ def test_hybrid_lists_are_short_only_when_books_run_out(spark, tmp_path):
     assert rows_of(suggest_books(reads, **model)) == lists
 
 
+def test_the_faintest_term_of_a_wide_taste_counts(spark, tmp_path):
+    titles = {"read": " ".join(f"t{n}" for n in range(20)) + " faint", "a": "x", "z": "faint y"}
+    books = [{"isbn": isbn, "title": title} for isbn, title in titles.items()]
+    ratings = [{"reader_id": 1, "isbn": "read"}, {"reader_id": 2, "isbn": "a"}]
+    lists = hybrid_reader_top10(spark, write_tables(tmp_path, books=books, book_ratings=ratings))
+    assert rows_of(lists.where("reader_id = 1")) == [(1, 1, "z"), (1, 2, "a")]
+
+
+@pytest.mark.parametrize("fit", [fit_clusters, fit_directions])
+def test_a_model_that_has_not_settled_says_so(spark, odd_dir, fit):
+    vectors = materialize(unit_vectors(vectorize(book_titles(spark, odd_dir))))
+    with pytest.warns(UserWarning, match="not settled"):
+        fit(vectors, 2, tolerance=-1, max_passes=1)
+
+
 def centers_of(vectors: dict, cluster_of: dict) -> dict:
     sums = defaultdict(Counter)
     for doc_id, vector in vectors.items():
@@ -230,11 +246,33 @@ def test_topics_recover_planted_themes(spark, themed_dir, tmp_path):
     assert by_theme.agg(lambda topics: topics.mode()[0]).nunique() == 3
     assert (main.isbn.str[0] == main.leading_terms.str[0]).mean() >= 0.9
 
-    model = PipelineModel.load(Store(spark, str(tmp_path)).current())
-    new_title = topic_shares(corpus_of(spark, [("new", "y1 y2 y3 unheard")]), model).toPandas()
+    themes = Store(spark, str(tmp_path)).read()
+    new_title = topic_shares(corpus_of(spark, [("new", "y1 y2 y3 unheard")]), themes, 3).toPandas()
     assert new_title.sort_values("share").leading_terms.iloc[-1].startswith("y")
 
 
+def test_a_theme_of_the_rarest_terms_of_a_large_vocabulary_is_found(spark, tmp_path):
+    chance, books = random.Random(5), []
+    for theme, n_terms, n_uses in (("x", 21_000, 6), ("y", 9_000, 5)):
+        uses = chance.sample(range(n_terms), n_terms * n_uses, counts=[n_uses] * n_terms)
+        books += [
+            {"isbn": f"{theme}{n}", "title": " ".join(f"{theme}{w}" for w in uses[n : n + 20])}
+            for n in range(0, len(uses), 20)
+        ]
+    folder, output = write_tables(tmp_path / "in", books=books), str(tmp_path / "out")
+    main = title_topics(spark, folder, output, n_topics=2, passes=8).where("share > 0.5").toPandas()
+    assert (main.isbn.str[0] == main.leading_terms.str[0]).mean() >= 0.99
+    assert Store(spark, output).read().count() == 30_000
+
+
+def test_topics_follow_the_subjects_that_cataloguers_gave(spark):
+    folder = data_dir("sf0.1")
+    main = title_topics(spark, folder).toPandas().sort_values("share").groupby("isbn").last()
+    filed = pd.read_parquet(f"{folder}/book_subjects.parquet").join(main, "isbn", how="inner")
+    counts = pd.crosstab(filed.topic_id.values, filed.subject.values)
+    assert counts.max(axis=1).sum() >= 3 * counts.sum().max()
+
+
 def test_semantic_lists_stay_on_theme_even_without_a_shared_term(spark, themed_dir):
     lists = semantic_title_top10(spark, themed_dir, k=60).toPandas()
     unshared = lists[lists.n_shared == 0]
@@ -242,14 +280,21 @@ def test_semantic_lists_stay_on_theme_even_without_a_shared_term(spark, themed_d
     assert (unshared.query_id.str[0] == unshared.doc_id.str[0]).mean() >= 0.9
 
 
-def test_dense_neighbors_are_nearly_those_of_a_full_comparison(spark):
-    chance = np.random.default_rng(0)
-    points = chance.normal(size=(40, 16)).repeat(30, axis=0) + chance.normal(0, 0.3, (1200, 16))
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+@pytest.mark.parametrize("source", ["clusters", "titles"])
+def test_dense_neighbors_are_those_of_a_full_comparison(spark, source):
+    if source == "titles":
+        vectors = materialize(unit_vectors(vectorize(book_titles(spark, data_dir("sf0.01")))))
+        dense, width = materialize(embed(vectors, fit_meanings(vectors, 32), 32)), 32
+    else:
+        chance = np.random.default_rng(0)
+        points = chance.normal(size=(8, 3)).repeat(300, axis=0) + chance.normal(0, 0.2, (2400, 3))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        schema = "doc_id long, values array<double>"
+        dense, width = table_of(spark, enumerate(points.tolist()), schema), 3
+    ids, points = map(np.array, zip(*sorted(dense.collect()), strict=True))
     cosines = points @ points.T - 2 * np.eye(len(points))
-    truth = {(q, d) for q, row in enumerate(np.argsort(-cosines)[:, :5].tolist()) for d in row}
+    best = np.argsort(-np.floor(cosines * 1e6 + 0.5), kind="stable")[:, :10]
 
-    dense = table_of(spark, enumerate(points.tolist()), "doc_id long, values array<double>")
-    found = approximate_neighbors(dense, 16, k=5, block_size=128).collect()
-    assert len(truth & {(row.query_id, row.doc_id) for row in found}) >= 0.9 * len(truth)
-    assert all(row.similarity == pytest.approx(cosines[row.query_id, row.doc_id]) for row in found)
+    found = sorted(nearest_neighbors(dense, width, block_size=256).collect())
+    assert [row.doc_id for row in found] == ids[best].ravel().tolist()
+    assert np.allclose([row.similarity for row in found], np.take_along_axis(cosines, best, 1).flat)
