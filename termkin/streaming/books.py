@@ -30,7 +30,7 @@ from termkin.plans.inputs import book_titles
 from termkin.sources.scratch import materialize, scratch_path
 from termkin.sources.store import Store
 from termkin.sources.tables import read_table
-from termkin.streaming.runner import StreamJob, backfill
+from termkin.streaming.runner import StreamJob, catch_up
 
 
 def catalog_upsert_job(changes: DataFrame) -> StreamJob:
@@ -107,14 +107,14 @@ def stream_catalog_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the change log into a table of each changed book's current entry."""
-    entries = backfill(read_table(spark, data_dir, "book_changes"), catalog_upsert_job, output)
+    entries = catch_up(read_table(spark, data_dir, "book_changes"), catalog_upsert_job, output)
     return entries.select("isbn", "change_id", "is_deleted", *ENTRY)
 
 
 def stream_catalog_idf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the catalog files into term counts, and return the idf table they amount to."""
     lines = read_table(spark, data_dir, "catalog_lines")
-    return idf_of_tallies(backfill(lines, term_tally_job, output))
+    return idf_of_tallies(catch_up(lines, term_tally_job, output))
 
 
 def stream_request_answers(
@@ -126,7 +126,7 @@ def stream_request_answers(
     with Store(spark, f"{output}/index").new_version() as folder:
         index = index.write(folder)
     requests = read_table(spark, data_dir, "book_requests").select("request_id", "isbn")
-    return backfill(requests, lambda stream: request_answer_job(stream, index), output)
+    return catch_up(requests, lambda stream: request_answer_job(stream, index), output)
 
 
 def stream_known_title_alerts(
@@ -135,7 +135,7 @@ def stream_known_title_alerts(
     """Stream the change log and warn of titles that the catalog already has under another isbn."""
     catalog = book_titles(spark, data_dir)
     changes = read_table(spark, data_dir, "book_changes")
-    return backfill(
+    return catch_up(
         changes.select("change_id", "isbn", "is_deleted", "title"),
         lambda stream: known_title_alert_job(stream, catalog, threshold),
         output,

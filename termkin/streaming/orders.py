@@ -24,7 +24,7 @@ from termkin.operators.postings import index_corpus
 from termkin.operators.windows import top_k
 from termkin.plans.inputs import read_offers, read_orders
 from termkin.sources.scratch import materialize
-from termkin.streaming.runner import StreamJob, backfill
+from termkin.streaming.runner import StreamJob, catch_up
 
 _ADDRESS = ["customer_id", "location_number"]
 _PLACED_ORDER = ["order_id", *_ADDRESS, "vendor_id"]
@@ -105,7 +105,7 @@ def stream_ordered_vendor_corpus(
 ) -> DataFrame:
     """Stream the orders into the corpus of ordered-from vendors, with their customer counts."""
     orders, offers = read_orders(spark, data_dir).select(*PAIR), read_offers(spark, data_dir)
-    return backfill(orders, lambda stream: vendor_corpus_job(stream, offers), output)
+    return catch_up(orders, lambda stream: vendor_corpus_job(stream, offers), output)
 
 
 def stream_order_suggestions(
@@ -114,7 +114,7 @@ def stream_order_suggestions(
     """Stream the orders and suggest, for each, similar vendors that deliver to its location."""
     orders = read_orders(spark, data_dir).select(*_PLACED_ORDER)
     offers = read_offers(spark, data_dir)
-    return backfill(orders, lambda stream: order_suggestion_job(stream, offers, k), output)
+    return catch_up(orders, lambda stream: order_suggestion_job(stream, offers, k), output)
 
 
 def stream_daily_tag_demand(
@@ -123,7 +123,7 @@ def stream_daily_tag_demand(
     """Stream the orders into daily counts per tag, to show which tags are trending."""
     orders = read_orders(spark, data_dir).select(*_DATED_ORDER)
     offers = read_offers(spark, data_dir)
-    return backfill(orders, lambda stream: tag_demand_job(stream, offers), output)
+    return catch_up(orders, lambda stream: tag_demand_job(stream, offers), output)
 
 
 def stream_recent_vendors(
@@ -131,4 +131,4 @@ def stream_recent_vendors(
 ) -> DataFrame:
     """Stream the orders into each customer's recent vendors, where live suggestions start."""
     orders = read_orders(spark, data_dir).select(*_VISIT)
-    return backfill(orders, lambda stream: recent_vendor_job(stream, k), output)
+    return catch_up(orders, lambda stream: recent_vendor_job(stream, k), output)

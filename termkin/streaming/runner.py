@@ -7,21 +7,24 @@ either finds itself complete or starts afresh in a new folder.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from termkin.operators.joins import lookup_join
 from termkin.operators.sizing import is_small, task_count
 from termkin.session import session_settings
-from termkin.sources.folders import list_names
+from termkin.sources.folders import create_marker, list_names
 from termkin.sources.scratch import materialize, scratch_path, scratch_scope
 from termkin.sources.store import Store
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A file of this name marks a version that holds the whole table rather than one batch's rows.
+_SNAPSHOT = "_SNAPSHOT"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -69,42 +72,65 @@ class StreamJob:
             if number in store.versions():
                 return
             rows = self.contribute(batch)
-            if self.merge:
-                if number > 0 and number % self.compact_every == 0:
-                    rows = rows.unionByName(self._stored_rows(store))
-                rows = self.merge(rows)
+            is_snapshot = self.merge and number - _last_snapshot(store) >= self.compact_every
+            if is_snapshot:
+                rows = rows.unionByName(self._stored_rows(store))
             with store.new_version(number) as folder:
-                rows.write.parquet(folder)
+                (self.merge(rows) if self.merge else rows).write.parquet(folder)
+                if is_snapshot:
+                    create_marker(store.spark, f"{folder}/{_SNAPSHOT}")
 
     def _stored_rows(self, store: Store) -> DataFrame:
-        newest = max(store.versions(), default=0)
-        return store.read_all(since=newest - newest % self.compact_every if self.merge else 0)
+        return store.read_all(since=_last_snapshot(store) if self.merge else 0)
 
 
-def backfill(
+def catch_up(
     rows: DataFrame,
     job_for: Callable[[DataFrame], StreamJob],
     output: str | None = None,
     batches: int = 3,
 ) -> DataFrame:
-    """Feed stored rows through a streaming job in several batches, and return its table.
+    """Feed a streaming job the files of a stored table that it has not seen; return its table.
 
-    The rows are dealt once into files under `output`, in no particular order. Calling again with
-    the same output resumes where the last call stopped.
+    `rows` are columns of a Parquet table that grows by files with new names. Their rows are dealt
+    into an inbox under `output`, in no particular order, and streamed in several batches.
+    Calling again with the same output resumes where the last call stopped.
     """
     spark = rows.sparkSession
     output = output or scratch_path(spark)
     inbox = Store(spark, f"{output}/inbox")
-    if not inbox.versions():
-        files_per_batch = 1 if is_small(rows) else task_count(rows)
-        inbox.publish(rows.repartition(batches * files_per_batch))
-    folder = inbox.current()
-    n_files = sum(name.endswith(".parquet") for name in list_names(spark, folder))
-    reader = spark.readStream.schema(rows.schema)
-    stream = reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(folder)
-    job = job_for(stream)
+    files_per_batch = 1 if is_small(rows) else task_count(rows)
+    _deliver_new_files(rows, inbox, batches * files_per_batch)
+    deliveries = ",".join(folder.rsplit("/", 1)[1] for folder in inbox.versions().values())
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    job = job_for(reader.parquet(f"{inbox.path}/{{{deliveries}}}/rows"))
     # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(rows))}):
         query = job.start(output)
     query.awaitTermination()
     return job.read(output)
+
+
+def _deliver_new_files(rows: DataFrame, inbox: Store, n_parts: int) -> None:
+    """Publish the `rows` of the source files that the inbox lacks, together with those `files`."""
+    source = ("_metadata.file_name AS source_file", "_metadata.file_size AS source_bytes")
+    rows = rows.selectExpr("*", *source)
+    files = rows.select("source_file", "source_bytes").distinct()
+    if inbox.versions():
+        seen = inbox.read_all("files")
+        files = materialize(files.subtract(seen))
+        rewritten = files.join(seen, "source_file", "semi").first()
+        if rewritten:
+            raise ValueError(f"{rewritten.source_file} has changed since it was streamed")
+        if files.isEmpty():
+            return
+        rows = lookup_join(rows, files, files.columns)
+    inbox.publish_all(rows=rows.drop(*files.columns).repartition(n_parts), files=files)
+
+
+def _last_snapshot(store: Store) -> int:
+    """The number of the newest version that holds the whole table, or 0."""
+    for number, folder in sorted(store.versions().items(), reverse=True):
+        if _SNAPSHOT in list_names(store.spark, folder):
+            return number
+    return 0

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,54 +19,102 @@ from termkin.sources.folders import create_marker
 from termkin.sources.store import Store
 from termkin.sources.tables import read_table
 from termkin.streaming import books, books_sql, orders, orders_sql
-from termkin.streaming.runner import backfill
+from termkin.streaming.runner import catch_up
 from tests.support import assert_same_table, corpus_of, rows_of, run_sql, table_of
 
 
-def stream(module, definitions, name: str, *marks):
+def stream(module, definitions, name: str, table: str):
     job, definition = getattr(module, name), getattr(definitions, name.upper())
-    return pytest.param(job, definition, id=name, marks=marks)
+    return pytest.param(job, definition, table, id=name)
 
 
-@pytest.mark.parametrize("batch_is_written", [False, True])
-@pytest.mark.parametrize(
-    ("job", "definition"),
-    [
-        stream(books, books_sql, "stream_catalog_idf"),
-        stream(orders, orders_sql, "stream_daily_tag_demand"),
-        stream(books, books_sql, "stream_catalog_upsert", pytest.mark.exhaustive),
-        stream(books, books_sql, "stream_request_answers", pytest.mark.exhaustive),
-        stream(books, books_sql, "stream_known_title_alerts", pytest.mark.exhaustive),
-        stream(orders, orders_sql, "stream_ordered_vendor_corpus", pytest.mark.exhaustive),
-        stream(orders, orders_sql, "stream_order_suggestions", pytest.mark.exhaustive),
-        stream(orders, orders_sql, "stream_recent_vendors", pytest.mark.exhaustive),
-    ],
-)
-def test_a_stream_resumes_after_a_stop(spark, odd_dir, tmp_path, job, definition, batch_is_written):
-    def stop_in_second_batch(session, path):
+STREAMS = [
+    stream(books, books_sql, "stream_catalog_idf", "catalog_lines"),
+    stream(orders, orders_sql, "stream_daily_tag_demand", "delivery_orders"),
+    stream(books, books_sql, "stream_catalog_upsert", "book_changes"),
+    stream(books, books_sql, "stream_request_answers", "book_requests"),
+    stream(books, books_sql, "stream_known_title_alerts", "book_changes"),
+    stream(orders, orders_sql, "stream_ordered_vendor_corpus", "delivery_orders"),
+    stream(orders, orders_sql, "stream_order_suggestions", "delivery_orders"),
+    stream(orders, orders_sql, "stream_recent_vendors", "delivery_orders"),
+]
+
+
+class GrowingInput:
+    """A copy of the input tables in which one table is a folder, and arrives in two files."""
+
+    def __init__(self, source: str, folder: Path, table: str):
+        shutil.copytree(source, folder, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+        self.folder, self._table = str(folder), folder / f"{table}.parquet"
+        self._table.mkdir()
+        self._rows = pq.read_table(f"{source}/{table}.parquet")
+        self.deliver(0)
+
+    def deliver(self, half: int, name: str | None = None) -> None:
+        pq.write_table(self._rows[half::2], self._table / (name or f"{half}.parquet"))
+
+
+def stopping_in_the_second_batch(batch_is_written: bool):
+    def create_or_stop(session, path, text):
         is_second = "/table/00000001-" in path
         if batch_is_written or not is_second:
-            create_marker(session, path)
+            create_marker(session, path, text)
         if is_second:
             raise OSError("stopped")
 
-    with patch.object(store_module, "create_marker", stop_in_second_batch):
+    return patch.object(store_module, "create_marker", create_or_stop)
+
+
+@pytest.mark.parametrize(("job", "definition", "table"), STREAMS)
+def test_a_stopped_stream_resumes_and_takes_new_files(
+    spark, odd_dir, tmp_path, job, definition, table
+):
+    tables, output = GrowingInput(odd_dir, tmp_path / "in", table), str(tmp_path / "out")
+    with stopping_in_the_second_batch(batch_is_written=False):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            job(spark, tables.folder, output)
+    tables.deliver(1)
+    assert_same_table(job(spark, tables.folder, output).toArrow(), run_sql(definition, odd_dir))
+    assert sorted(Store(spark, f"{output}/table").versions()) == list(range(6))
+
+
+@pytest.mark.parametrize(
+    ("job", "definition", "table"),
+    [*STREAMS[:2], *(case._replace(marks=[pytest.mark.exhaustive]) for case in STREAMS[2:])],
+)
+def test_a_batch_that_was_written_before_a_stop_counts_once(
+    spark, odd_dir, tmp_path, job, definition, table
+):
+    with stopping_in_the_second_batch(batch_is_written=True):
         with pytest.raises(StreamingQueryException, match="stopped"):
             job(spark, odd_dir, str(tmp_path))
     assert_same_table(job(spark, odd_dir, str(tmp_path)).toArrow(), run_sql(definition, odd_dir))
     assert sorted(Store(spark, f"{tmp_path}/table").versions()) == [0, 1, 2]
 
 
-def test_compaction_keeps_the_counts_and_bounds_what_readers_open(spark, odd_dir, tmp_path):
-    tallies = backfill(
-        read_table(spark, odd_dir, "catalog_lines"),
-        lambda lines: replace(books.term_tally_job(lines), compact_every=2),
-        str(tmp_path),
-        batches=6,
-    )
+@pytest.mark.parametrize(("first", "second", "n_opened"), [(20, 2, 1), (2, 20, 4), (2, 2, 2)])
+def test_compaction_may_change_between_runs_and_bounds_what_readers_open(
+    spark, odd_dir, tmp_path, first, second, n_opened
+):
+    tables = GrowingInput(odd_dir, tmp_path / "in", "catalog_lines")
+
+    def run(compact_every: int):
+        return catch_up(
+            read_table(spark, tables.folder, "catalog_lines"),
+            lambda lines: replace(books.term_tally_job(lines), compact_every=compact_every),
+            str(tmp_path / "out"),
+        )
+
+    assert rows_of(run(first)) == rows_of(run(second))
+    tables.deliver(1)
+    tallies = run(second)
     expected = run_sql(books_sql.STREAM_CATALOG_IDF, odd_dir)
     assert_same_table(idf_of_tallies(tallies).toArrow(), expected)
-    assert len({path.rsplit("/", 1)[0] for path in tallies.inputFiles()}) == 2
+    assert len({path.rsplit("/", 1)[0] for path in tallies.inputFiles()}) == n_opened
+
+    tables.deliver(1, "0.parquet")
+    with pytest.raises(ValueError, match="0.parquet has changed"):
+        run(second)
 
 
 def test_a_request_that_arrives_again_after_a_restart_is_not_answered_again(spark, tmp_path):
