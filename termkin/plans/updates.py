@@ -2,6 +2,7 @@
 
 Each job starts its output from the standing catalog if the output is empty, and then applies
 the log. Changes that were applied before have no effect, so the log may be replayed in full.
+A report is published with the tables it describes, and a run with nothing new returns it again.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def idf_incremental_update(
 ) -> DataFrame:
     """Update stored term counts from the changed titles alone, and compare before with after.
 
-    The output holds the tables `tallies`, the counts, and `applied`, each isbn's last change.
+    The output holds the counts in `tallies`, each isbn's last change in `applied`, and a `report`.
     """
     store = Store(spark, output)
     catalog = book_titles(spark, data_dir)
@@ -54,20 +55,24 @@ def idf_incremental_update(
     before, applied = store.read("tallies"), store.read("applied")
 
     latest = materialize(last_changes(applied.unionByName(changes)))
+    unapplied = latest.join(applied, "change_id", "anti")
+    if store.superseded() and unapplied.isEmpty():
+        return store.read("report")
     superseded = applied.join(latest, "change_id", "anti")
     first_changed = latest.join(applied, "isbn", "anti").selectExpr("isbn AS doc_id")
     gone = lookup_join(catalog, first_changed, ["doc_id"]).unionByName(changed_titles(superseded))
-    new = changed_titles(latest.join(applied, "change_id", "anti"))
+    new = changed_titles(unapplied)
     tallies = before.unionByName(count_tallies(new)).unionByName(count_tallies(gone, sign=-1))
-    after = store.publish_all(tallies=sum_tallies(tallies).where("cf > 0"), applied=latest)
+    after = materialize(sum_tallies(tallies).where("cf > 0"))
 
     old_counts = before.where("term IS NOT NULL").withColumnRenamed("cf", "cf_before")
-    return old_counts.join(idf_of_tallies(after["tallies"]), "term", "full").selectExpr(
+    report = old_counts.join(idf_of_tallies(after), "term", "full").selectExpr(
         "term",
         "coalesce(cf_before, 0) AS cf_before",
         "coalesce(cf, 0) AS cf_after",
         "idf AS idf_after",
     )
+    return store.publish_all(tallies=after, applied=latest, report=report)["report"]
 
 
 def close_pairs_refresh(
@@ -77,15 +82,22 @@ def close_pairs_refresh(
 
     A change in the number of books shifts every idf, so pairs of untouched books can cross the
     threshold too. The search therefore covers the whole changed catalog.
+
+    The output holds the `pairs`, the `report`, and as `basis` a checksum of what was searched.
     """
     store = Store(spark, output)
     catalog = book_titles(spark, data_dir)
     if not store.versions():
-        store.publish(close_pairs(index_corpus(catalog), threshold))
-    before = store.read().withColumnRenamed("similarity", "old_similarity")
+        store.publish_all(pairs=close_pairs(index_corpus(catalog), threshold))
     changed = materialize(corpus_after(catalog, read_table(spark, data_dir, "book_changes")))
-    after = store.publish(close_pairs(index_corpus(changed), threshold))
-    return (
+    basis = changed.selectExpr(
+        "sum(xxhash64(doc_id, text)::decimal(28, 0)) AS checksum", f"{threshold}D AS threshold"
+    )
+    if store.superseded() and store.read("basis").first() == basis.first():
+        return store.read("report")
+    before = store.read("pairs").withColumnRenamed("similarity", "old_similarity")
+    after = materialize(close_pairs(index_corpus(changed), threshold))
+    report = (
         before.join(after, ["id1", "id2"], "full")
         .where("old_similarity IS NULL OR similarity IS NULL")
         .selectExpr(
@@ -95,3 +107,4 @@ def close_pairs_refresh(
             "coalesce(similarity, old_similarity) AS similarity",
         )
     )
+    return store.publish_all(pairs=after, report=report, basis=basis)["report"]

@@ -26,7 +26,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if the path is taken."""
+def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a file with a short text; fails if the path is taken."""
     file_system, location = locate(spark, path)
-    file_system.create(location, False).close()
+    stream = file_system.create(location, False)
+    stream.write(text.encode())
+    stream.close()

@@ -6,8 +6,14 @@ numbered subfolder and then creates a marker file beside it:
     output/00000001-5f0c.../            the files of one version
     output/00000001-5f0c....complete    present once all of them are written
 
-Readers take the highest marked version. Nothing is renamed or deleted, which also suits object
-stores. An output has one writer at a time.
+Readers take the highest marked version. A marker holds the name of its folder, so any tool can
+follow it; with plain Spark:
+
+    name = spark.read.text(f"{output}/*.complete").selectExpr("max(value)").first()[0]
+    spark.read.parquet(f"{output}/{name}")
+
+Nothing is renamed, overwritten or deleted, which also suits object stores. An output has one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -44,6 +50,10 @@ class Store:
             raise FileNotFoundError(f"no complete output in {self.path}")
         return versions[max(versions)]
 
+    def superseded(self) -> list[str]:
+        """The complete versions before the current one, for a retention job to expire."""
+        return [folder for _, folder in sorted(self.versions().items())[:-1]]
+
     def read(self, table: str = "") -> DataFrame:
         """The current version, or the named one of its tables."""
         return self.spark.read.parquet(f"{self.current()}/{table}")
@@ -60,9 +70,9 @@ class Store:
         """Yield an unused folder that becomes a version if the block ends without error."""
         if number is None:
             number = max(self.versions(), default=0) + 1
-        folder = f"{self.path}/{number:08d}-{uuid.uuid4().hex}"
-        yield folder
-        create_marker(self.spark, f"{folder}.complete")
+        name = f"{number:08d}-{uuid.uuid4().hex}"
+        yield f"{self.path}/{name}"
+        create_marker(self.spark, f"{self.path}/{name}.complete", name)
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Write the rows as a new version and return them as stored."""

@@ -14,7 +14,7 @@ from termkin.plans.jobs import look_up_pairs
 from termkin.plans.updates import catalog_upsert, close_pairs_refresh, idf_incremental_update
 from termkin.plans.vendors import recommend_from_stored_pairs
 from termkin.sources import store as store_module
-from termkin.sources.scratch import materialize, scratch_scope, shared_folder
+from termkin.sources.scratch import advance, materialize, scratch_scope, shared_folder
 from termkin.sources.store import Store
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_table, rows_of, run_sql, write_tables
@@ -40,6 +40,20 @@ def test_readers_see_the_last_complete_version(spark, tmp_path):
     assert store.read().count() == 3
     assert bystander.read_text() == "keep"
 
+    name = spark.read.text(f"{tmp_path}/*.complete").selectExpr("max(value)").first()[0]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/{name}")) == [(0,), (1,), (2,)]
+    assert [spark.read.parquet(folder).count() for folder in store.superseded()] == [2]
+
+
+def test_an_iteration_keeps_only_its_last_state_and_spares_its_input(spark, tmp_path):
+    state = start = Store(spark, str(tmp_path)).publish(spark.range(1))
+    with scratch_scope(spark):
+        for _ in range(3):
+            state = advance(state, lambda rows: materialize(rows).selectExpr("id + 1 AS id"))
+        table = Path(urlparse(state.inputFiles()[0]).path).parent
+        assert list(table.parent.iterdir()) == [table]
+        assert rows_of(start.union(state)) == [(0,), (3,)]
+
 
 def test_intermediate_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     lasting = materialize(spark.range(1))
@@ -94,21 +108,26 @@ def test_catalog_changes_may_come_in_parts_late_and_again(spark, tmp_path, odd_d
     assert_same_table(catalog.toArrow(), run_sql(updates_sql.CATALOG_UPSERT, odd_dir))
 
 
-def test_incremental_counts_match_a_refit(spark, tmp_path, odd_dir, split_log):
-    for folder in (*split_log, odd_dir):
-        last_run = idf_incremental_update(spark, folder, str(tmp_path / "out"))
-    assert last_run.where("cf_before != cf_after").isEmpty()
+def test_incremental_counts_match_a_refit_and_a_retry_keeps_the_report(
+    spark, tmp_path, odd_dir, split_log
+):
+    _, report, retried = (
+        idf_incremental_update(spark, folder, str(tmp_path / "out"))
+        for folder in (*split_log, odd_dir)
+    )
+    assert not report.where("cf_before != cf_after").isEmpty()
+    assert rows_of(retried) == rows_of(report)
     refit = f"SELECT * EXCLUDE (cf_before) FROM ({updates_sql.IDF_INCREMENTAL_UPDATE})"
     expected = run_sql(f"{refit} WHERE cf_after > 0", odd_dir)
-    assert_same_table(last_run.drop("cf_before").toArrow(), expected)
+    assert_same_table(retried.where("cf_after > 0").drop("cf_before").toArrow(), expected)
 
 
-def test_refreshing_close_pairs_again_leaves_the_same_table(spark, tmp_path, odd_dir):
+def test_refreshing_close_pairs_again_leaves_the_same_table_and_report(spark, tmp_path, odd_dir):
     store = Store(spark, str(tmp_path))
-    assert not close_pairs_refresh(spark, odd_dir, store.path).isEmpty()
-    refreshed = rows_of(store.read())
-    assert close_pairs_refresh(spark, odd_dir, store.path).isEmpty()
-    assert rows_of(store.read()) == refreshed
+    report = rows_of(close_pairs_refresh(spark, odd_dir, store.path))
+    refreshed = rows_of(store.read("pairs"))
+    assert rows_of(close_pairs_refresh(spark, odd_dir, store.path)) == report != []
+    assert rows_of(store.read("pairs")) == refreshed
 
 
 def test_stored_pairs_alone_answer_any_id(spark, tmp_path, odd_dir):
