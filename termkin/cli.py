@@ -10,7 +10,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -40,12 +40,14 @@ _JOB_MODULES = (
     *(category, clusters, hybrid, latent, propensity, rating, semantic, topics, stages),
 )
 
+_SHOWN_CHARACTERS = 200
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start from a session, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -54,13 +56,13 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="termkin", description="Run a recommender job on Spark.")
+    parser = argparse.ArgumentParser(prog="termkin", description="Run a job on Spark.")
     parser.add_argument("--master", help="such as local[8]; by default spark-submit decides")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     commands = parser.add_subparsers(dest="job", required=True, metavar="<job>")
-    for name, function in all_jobs().items():
+    for name, function in all_jobs(modules).items():
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         hints = typing.get_type_hints(function)
@@ -71,20 +73,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, publish its result if an output is given, and print its first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, n_shown = all_jobs()[options.pop("job")], options.pop("show")
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
+    """Run one job, publish its result if an output is given, and print its first rows and place."""
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, n_shown = all_jobs(modules)[options.pop("job")], options.pop("show")
     spark = build_session(options.pop("master"))
+    output = options.pop("output")
     if "output" in inspect.signature(job).parameters:
-        result = job(spark, **options)
+        result = job(spark, output=output, **options)
     else:
-        output = options.pop("output")
         result = job(spark, **options)
         if output:
             result = Store(spark, output).publish(result)
     if n_shown:
-        result.show(n_shown, truncate=False)
+        result.show(n_shown, truncate=_SHOWN_CHARACTERS)
+    if output and Store(spark, output).versions():
+        print(f"Published in {Store(spark, output).current()}")
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:

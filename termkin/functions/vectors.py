@@ -22,12 +22,7 @@ def magnitude(vector: Column) -> Column:
     return F.sqrt(array_sum(F.transform(F.map_values(vector), lambda weight: weight * weight)))
 
 
-def cosine_from(dot: Column, left_length: Column, right_length: Column) -> Column:
-    """The cosine given a dot product and both lengths; NaN if either length is 0."""
-    lengths = left_length * right_length
-    return F.when(lengths == 0, float("nan")).otherwise(dot / lengths)
-
-
 def cosine(left: Column, right: Column) -> Column:
     """The cosine of the angle between two vectors; NaN if either has length 0."""
-    return cosine_from(dot_product(left, right), magnitude(left), magnitude(right))
+    lengths = magnitude(left) * magnitude(right)
+    return F.when(lengths == 0, float("nan")).otherwise(dot_product(left, right) / lengths)

@@ -9,38 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termkin.operators.joins import fanout_join
 from termkin.operators.postings import restrict
 from termkin.operators.windows import with_totals
 from termkin.sources.scratch import materialize
 
 
-def collapse_equal_texts(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The originals of a corpus with unique ids, and its table of copies."""
-    copies = _copies(corpus.select("doc_id", F.sha2("text", 256).alias("digest")))
-    return corpus.join(copies.where("doc_id = original"), "doc_id", "semi"), copies
-
-
 def collapse_equal_vectors(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The postings of the originals, and the table of copies."""
-    rarest = postings.where("position = n_terms")
-    copies = _copies(rarest.select("doc_id", "term", "weight", "signature"))
+    keys = ["term", "weight", "signature"]
+    rarest = postings.where("position = n_terms").select("doc_id", *keys)
+    copies = materialize(with_totals(rarest, keys, original=F.min("doc_id")).drop(*keys))
     return materialize(restrict(postings, copies.where("doc_id = original"))), copies
-
-
-def expand_pairs(pairs: DataFrame, originals: DataFrame, copies: DataFrame) -> DataFrame:
-    """From pairs of originals, whose postings are given, to the pairs of all their copies."""
-    twins = originals.where("position = 1").selectExpr("doc_id", "doc_id", "1D")
-    pairs = pairs.selectExpr("id1 AS original1", "id2 AS original2", "similarity").union(twins)
-    for n in (1, 2):
-        members = copies.toDF(f"id{n}", f"original{n}")
-        ids = pairs.drop("similarity").columns
-        pairs = fanout_join(pairs, members, [f"original{n}"], spread_by=ids)
-    return pairs.where("original1 != original2 OR id1 < id2").selectExpr(
-        "least(id1, id2) AS id1", "greatest(id1, id2) AS id2", "similarity"
-    )
-
-
-def _copies(fingerprints: DataFrame) -> DataFrame:
-    keys = fingerprints.drop("doc_id").columns
-    return materialize(with_totals(fingerprints, keys, original=F.min("doc_id")).drop(*keys))

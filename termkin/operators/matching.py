@@ -75,6 +75,7 @@ def match(
     also_on: Sequence[str] = (),
     allowed: str = "true",
     floor_share: float = 1.0,
+    outline: Row | None = None,
 ) -> DataFrame:
     """Rows (query_id, doc_id, similarity) that include every pair a query wants, at its cosine.
 
@@ -84,13 +85,14 @@ def match(
     exceeds its pair's cosine. If `queries` is `docs`, no document matches itself.
 
     A `floor_share` below 1 is valid only if `entries` lacks no posting that has the reach needed.
+    `outline` is what `describe` says of `docs`, if that is already known.
     """
     if queries is docs:
         allowed = f"query_id != doc_id AND ({allowed})"
         probes, entries = probes.where("cf > 1"), entries.where("cf > 1")
     keys = [*by, "term", *also_on]
-    asked = _describe(queries, by)
-    held = asked if queries is docs else _describe(docs, by)
+    held = outline or describe(docs, by)
+    asked = held if queries is docs else describe(queries, by)
     short_probes, short_entries = probes.where("NOT is_long"), entries.where("NOT is_long")
     sum_in_join = partial(_sum_in_join, keys=keys, by=by, allowed=allowed, floor_share=floor_share)
 
@@ -108,7 +110,7 @@ def match(
     return reduce(DataFrame.unionByName, scores)
 
 
-def _describe(postings: DataFrame, by: Sequence[str]) -> Row:
+def describe(postings: DataFrame, by: Sequence[str]) -> Row:
     """What kinds of document there are and how hot a term gets, so no idle step is planned."""
     stride = counting_stride(postings)
     # Only every so many postings count towards their term; the others share the null group.

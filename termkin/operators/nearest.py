@@ -14,13 +14,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termkin.functions.scores import TIE_WIDTH, best_first
 from termkin.operators.joins import fanout_join, lookup_join
-from termkin.operators.matching import match
+from termkin.operators.matching import describe, match
 from termkin.operators.postings import restrict
 from termkin.operators.sizing import fits_broadcast, is_small, setting
 from termkin.operators.windows import top_k, with_rank, with_totals
@@ -63,6 +64,11 @@ class NeighborIndex:
         folder = f"{folder}/top{self.k}"
         return replace(self, **{t: write_table(getattr(self, t), f"{folder}/{t}") for t in _STORED})
 
+    @cached_property
+    def outline(self) -> Row:
+        """What searches plan by. It takes a pass over the postings, once for all searches."""
+        return describe(self.postings, self.by)
+
     def neighbors(self, ids: DataFrame | None = None) -> DataFrame:
         """Lists of other documents for all indexed documents, or for the distinct doc_ids given."""
         if ids is None:
@@ -79,7 +85,9 @@ class NeighborIndex:
             # A small batch of queries need not shuffle all of a large index.
             entries = entries.join(F.broadcast(queries.select(*term).distinct()), term, "semi")
         allowed = "query_id != doc_id" if skip_own_id else "true"
-        scores = match(probes, entries, queries, self.postings, by, allowed=allowed)
+        scores = match(
+            probes, entries, queries, self.postings, by, allowed=allowed, outline=self.outline
+        )
         return ranked_lists(_cosines(scores, by), self.k, by)
 
 
@@ -148,7 +156,7 @@ def nearest_within(
         *by, "doc_id AS query_id", "term", "weight AS q_weight"
     )
     scores = (
-        query_terms.join(few, [*by, "term"])
+        lookup_join(query_terms, few, [*by, "term"])
         .where("query_id != doc_id")
         .groupBy(*by, "query_id", "doc_id")
         .agg(F.expr("sum(q_weight * weight) AS similarity"))

@@ -2,61 +2,33 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termkin.functions.hashing import hash_bucket
-from termkin.functions.vectors import cosine_from
 from termkin.operators.joins import fanout_join, lookup_join
-from termkin.operators.sizing import task_count
-from termkin.operators.windows import with_totals
+from termkin.operators.tfidf import unit_vectors
 from termkin.sources.scratch import materialize
 
-_FILTER_WORDS = 3
-_IDS_PER_BLOCK = 2_000
-
 
 def similarity_pairs(vectors: DataFrame, counted_terms: DataFrame | None = None) -> DataFrame:
     """Every pair with a non-zero cosine, which is every pair of vectors that share a term.
 
-    Most such pairs share just one term. Each document has a small Bloom filter of its terms; where
-    two filters prove that nothing else is shared, the product is the cosine and goes straight to
-    the output. Only the other pairs are grouped and summed.
-
     With `counted_terms`, a table of terms, all others add to a vector's length but to no score.
     """
-    words = [f"filter{word}_" for word in range(_FILTER_WORDS)]
-    bit = f"int(pmod(xxhash64(term), {64 * _FILTER_WORDS}))"
-    rows = with_totals(
-        vectors,
-        ["doc_id"],
-        square=F.expr("sum(weight * weight)"),
-        n_recurring=F.expr("count_if(cf > 1)"),
-        **{
-            word: F.expr(f"bit_or(if(cf > 1 AND {bit} DIV 64 = {n}, shiftleft(1L, {bit} % 64), 0))")
-            for n, word in enumerate(words)
-        },
-    ).where("cf > 1")
+    rows = unit_vectors(vectors).where("cf > 1").select("doc_id", "term", "weight")
     if counted_terms is not None:
         rows = lookup_join(rows, counted_terms.select("term"), ["term"])
-    n_bits = " + ".join(f"bit_count({word})" for word in words)
-    rows = rows.selectExpr(
-        "doc_id",
-        "term",
-        "weight / sqrt(square) AS weight",
-        f"{n_bits} = n_recurring AS has_bit_per_term",
-        *words,
-    )
     # With each term's rows side by side, the join reads memory in order.
     rows = materialize(rows.sortWithinPartitions("term"))
-    products = _shared_term_products(rows, "has_bit_per_term", *words)
-    n_shared = " + ".join(f"bit_count({word}1 & {word}2)" for word in words)
-    shares_no_other = F.expr(f"{n_shared} = 1 AND (has_bit_per_term1 OR has_bit_per_term2)")
-    single = products.where(shares_no_other).selectExpr("id1", "id2", "product AS similarity")
-    several = products.where(~shares_no_other).groupBy("id1", "id2")
-    return single.unionByName(several.agg(F.sum("product").alias("similarity")))
+    first, second = (
+        rows.selectExpr("term", f"doc_id AS id{n}", f"weight AS weight{n}") for n in (1, 2)
+    )
+    return (
+        fanout_join(first, second, ["term"], spread_by=["id1"])
+        .where("id1 < id2")
+        .groupBy("id1", "id2")
+        .agg(F.expr("sum(weight1 * weight2) AS similarity"))
+    )
 
 
 def term_contributions(pairs: DataFrame, queries: DataFrame, docs: DataFrame) -> DataFrame:
@@ -66,7 +38,7 @@ def term_contributions(pairs: DataFrame, queries: DataFrame, docs: DataFrame) ->
     """
     query_terms = queries.selectExpr("doc_id AS query_id", "term", "weight AS q_weight")
     terms = lookup_join(pairs, query_terms, ["query_id"])
-    shared = terms.join(docs.select("doc_id", "term", "weight"), ["doc_id", "term"])
+    shared = lookup_join(terms, docs.select("doc_id", "term", "weight"), ["doc_id", "term"])
     return shared.selectExpr(*pairs.columns, "term", "q_weight * weight AS contribution")
 
 
@@ -84,57 +56,3 @@ def vector_lengths(weights: DataFrame, corpus: DataFrame) -> DataFrame:
     squares = weights.selectExpr("doc_id", "weight * weight AS square")
     everyone = squares.unionByName(corpus.selectExpr("doc_id", "0D AS square"))
     return everyone.groupBy("doc_id").agg(F.sqrt(F.sum("square")).alias("length"))
-
-
-def undefined_pairs(weights: DataFrame, corpus: DataFrame) -> DataFrame:
-    """The pairs whose cosine is NaN because a vector has length 0."""
-    lengths = materialize(vector_lengths(weights, corpus))
-    return (
-        _pair_up(lengths.where("length = 0"), lengths)
-        .where("length2 > 0 OR id1 < id2")
-        .selectExpr("least(id1, id2) AS id1", "greatest(id1, id2) AS id2")
-        .withColumn("similarity", F.lit(math.nan))
-    )
-
-
-def score_matrix(weights: DataFrame, corpus: DataFrame) -> DataFrame:
-    """(id1, id2, dot_product, similarity) for all N(N-1)/2 pairs, zeros and NaN included.
-
-    This is the dense form for export. Products are still taken only where terms are shared.
-    """
-    weights = materialize(weights.where("weight != 0").select("doc_id", "term", "weight"))
-    lengths = materialize(vector_lengths(weights, corpus))
-    products = _shared_term_products(weights).groupBy("id1", "id2")
-    dots = products.agg(F.sum("product").alias("dot"))
-    cells = _pair_up(lengths, lengths).where("id1 < id2")
-    dot = F.coalesce("dot", F.lit(0.0))
-    return cells.join(dots.hint("shuffle_hash"), ["id1", "id2"], "left").select(
-        "id1",
-        "id2",
-        dot.alias("dot_product"),
-        cosine_from(dot, F.col("length1"), F.col("length2")).alias("similarity"),
-    )
-
-
-def _shared_term_products(vectors: DataFrame, *carried: str) -> DataFrame:
-    """A row (id1, id2, product) per pair and shared term; `carried` columns get a 1 and a 2."""
-    first, second = (
-        vectors.selectExpr(
-            "term", f"doc_id AS id{n}", *(f"{name} AS {name}{n}" for name in ("weight", *carried))
-        )
-        for n in (1, 2)
-    )
-    joined = fanout_join(first, second, ["term"], spread_by=["id1"]).where("id1 < id2")
-    return joined.withColumn("product", F.expr("weight1 * weight2"))
-
-
-def _pair_up(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """The cells of a matrix of documents, built in blocks of columns that tasks share."""
-    tasks = task_count(columns)
-    blocks = max(4 * tasks, math.ceil(columns.count() / _IDS_PER_BLOCK))
-    first = rows.selectExpr(
-        "doc_id AS id1", "length AS length1", f"explode(sequence(0L, {blocks - 1})) AS block"
-    )
-    second = columns.selectExpr("doc_id AS id2", "length AS length2")
-    second = second.withColumn("block", hash_bucket(blocks, "id2"))
-    return first.repartition(tasks, "block").join(second.hint("shuffle_hash"), "block")

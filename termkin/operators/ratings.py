@@ -75,7 +75,7 @@ def _sums_by_term(asked: DataFrame, known: DataFrame) -> DataFrame:
     profiles = known.groupBy(*_TASTE).agg(
         F.sum("weight").alias("total"), F.expr("sum(weight * score) AS scored_total")
     )
-    return asked.join(profiles, _TASTE).selectExpr(
+    return lookup_join(asked, profiles, _TASTE).selectExpr(
         *_READ, "weight * total AS pull", "weight * scored_total AS scored_pull"
     )
 

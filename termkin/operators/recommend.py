@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termkin.functions.scores import best_first, millionths
@@ -26,7 +26,7 @@ def smallest_id(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def similarities_to(
     corpus: DataFrame,
-    query_id: DocId | None = None,
+    query_id: DocId | Column | None = None,
     tokenizer: Tokenizer = on_spaces,
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -34,6 +34,8 @@ def similarities_to(
 
     It takes two passes and forms no other pair. The first counts the vocabulary and, with it,
     the query's terms. The second sums each document's dot product and length together.
+
+    `query_id` may also be an aggregate that picks an id from the corpus, or from each group `by`.
     """
     id_type = corpus.schema["doc_id"].dataType
     query = F.min("doc_id") if query_id is None else F.lit(query_id).try_cast(id_type)
@@ -71,7 +73,7 @@ def similarities_to(
 
 def recommend(
     corpus: DataFrame,
-    query_id: DocId | None = None,
+    query_id: DocId | Column | None = None,
     tokenizer: Tokenizer = on_spaces,
     k: int = 10,
     by: Sequence[str] = (),
@@ -95,7 +97,7 @@ def neighbors_in(pairs: DataFrame, query_id: DocId | None) -> DataFrame:
 def recommend_from_pairs(pairs: DataFrame, query_id: DocId | None, k: int = 10) -> DataFrame:
     """The best k partners of an id in a table of pairs; none for an unknown id.
 
-    If the table includes `undefined_pairs`, those fill up the end of the list.
+    Any pairs whose cosine is NaN fill up the end of the list.
     """
     order = [F.isnan("similarity"), *best_first()]
     return top_k(neighbors_in(pairs, query_id), [], order, k).select(*_LIST)

@@ -55,6 +55,12 @@ def parse_catalog(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_fields(lines: DataFrame) -> DataFrame:
+    """The order lines after the header with their values as text, and whether each `is_record`."""
+    values = _with_fields(lines, tuple(ORDER_FIELDS))
+    return values.withColumn("is_record", F.isnotnull("fields")).drop("fields")
+
+
 def parse_orders(lines: DataFrame) -> DataFrame:
     """Read order lines into typed columns, with a `status` of malformed, bad_value, no_key or ok.
 

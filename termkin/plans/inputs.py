@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termkin.operators.corpus import offered_vendors, ordered_vendors, to_corpus
-from termkin.operators.sizing import spread
+from termkin.operators.sizing import is_small, spread
 from termkin.sources.scratch import materialize
 from termkin.sources.tables import read_table
 
@@ -22,8 +22,9 @@ def search_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long texts. Their ids are unique, so one shuffle by id serves all per-document steps."""
-    return spread(to_corpus(read_table(spark, data_dir, "documents"), "doc_id", "text"), "doc_id")
+    """The long texts. Only a small table, whose few files would occupy few cores, is shuffled."""
+    corpus = to_corpus(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return spread(corpus, "doc_id") if is_small(corpus) else corpus
 
 
 def read_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,29 @@
-"""End-to-end jobs: from raw inputs to a published list for one example, at one or many sizes."""
+"""End-to-end jobs: from raw inputs to published lists, for one example or for every item."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termkin.functions.scores import reaches
 from termkin.functions.text import Tokenizer, on_commas, on_spaces, split_on
-from termkin.operators.corpus import ordered_vendors, to_corpus
+from termkin.operators.corpus import PAIR, ordered_vendors, to_corpus
+from termkin.operators.long_texts import leading_pairs
+from termkin.operators.matching import close_pairs
+from termkin.operators.nearest import NeighborIndex, ranked_lists
+from termkin.operators.postings import to_postings
 from termkin.operators.recommend import DocId, recommend, recommend_from_pairs
-from termkin.operators.records import LINE_KEY, parse_catalog, skip_headers, split_titles
+from termkin.operators.records import (
+    LINE_KEY,
+    order_fields,
+    parse_catalog,
+    skip_headers,
+    split_titles,
+)
 from termkin.operators.sampling import sample_to_sizes
+from termkin.operators.tfidf import TfIdf
 from termkin.plans.inputs import book_titles, long_documents, ordered_vendor_tags
 from termkin.sources.files import checked_columns, read_csv, read_lines
 from termkin.sources.scratch import materialize
@@ -21,6 +33,9 @@ from termkin.sources.store import Store
 BOOK_SWEEP_SIZES = range(3000, 10001, 700)
 VENDOR_SWEEP_SIZES = (*range(10, 95, 7), 90)
 
+# Texts with more terms than this, on average, take the plan for long texts. Both plans are exact.
+_LONG_TEXT_TERMS = 64
+
 
 def read_title_corpus(spark: SparkSession, catalog_path: str, quoted: bool = False) -> DataFrame:
     """The corpus of isbn and title in a folder of catalog files.
@@ -45,7 +60,7 @@ def recommend_books(
     Lines are split at every comma. The output holds the tables `recommendations` and `rejected`,
     the lines too short to have a title.
     """
-    lines = split_titles(skip_headers(read_lines(spark, catalog_path)))
+    lines = _read_catalog_files(spark, catalog_path)
     accepted = lines.where("is_accepted")
     if query_id is None:
         query_id = accepted.agg(F.min_by("isbn", F.struct(*LINE_KEY))).first()[0]
@@ -69,19 +84,14 @@ def recommend_vendors(
 
     Only vendors that a customer was offered and ordered from take part.
     """
-    offers = checked_columns(
-        read_csv(spark, offers_path, multiline=multiline),
-        offers_path,
-        texts=["customer_id", "vendor_tag_name"],
-        integers=["id"],
-    )
+    offers = _read_offer_files(spark, offers_path, multiline)
     orders = checked_columns(
         read_csv(spark, orders_path, multiline=multiline),
         orders_path,
         texts=["customer_id"],
         integers=["vendor_id"],
     )
-    corpus = materialize(ordered_vendors(offers.withColumnRenamed("id", "vendor_id"), orders))
+    corpus = materialize(ordered_vendors(offers, orders))
     return Store(spark, output).publish(recommend(corpus, query_id, on_commas, k))
 
 
@@ -106,15 +116,52 @@ def recommend_from_table(
     query_id: str | None = None,
     k: int = 10,
     file_format: str = "parquet",
+    multiline: bool = False,
 ) -> DataFrame:
     """The k rows most like one id in any stored table with an id and a text column."""
-    if file_format == "csv":
-        table = read_csv(spark, table_path, multiline=True)
-    else:
-        table = spark.read.load(table_path, file_format)
+    table = _read_any_table(spark, table_path, file_format, multiline)
     return recommend_texts(table, id_column, text_column, pattern, query_id, k)
 
 
+def table_similarities(
+    spark: SparkSession,
+    table_path: str,
+    output: str | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    pattern: str = " ",
+    threshold: float = 0.5,
+    k: int = 10,
+    file_format: str = "parquet",
+    multiline: bool = False,
+) -> DataFrame:
+    """From any stored table with an id and a text column to every item's k most similar items.
+
+    The output holds those `lists`, and as `close_pairs` every pair that reaches the threshold.
+    Ids may be strings or integers, and rows that share one pool their terms.
+    """
+    table = _read_any_table(spark, table_path, file_format, multiline)
+    corpus = to_corpus(table, id_column, text_column)
+    model = TfIdf.fit(corpus, split_on(pattern))
+    if (model.idf.selectExpr("sum(cf / n_docs)").first()[0] or 0) > _LONG_TEXT_TERMS:
+        pairs = materialize(leading_pairs(model.vectors(corpus), k, threshold))
+        both_ways = "stack(2, id1, id2, id2, id1) AS (query_id, doc_id)"
+        lists = ranked_lists(pairs.selectExpr(both_ways, "similarity"), k)
+        close = pairs.where(reaches("similarity", threshold))
+    else:
+        postings = materialize(to_postings(model.vectors(corpus)))
+        lists = NeighborIndex.build(postings, k).neighbors()
+        close = close_pairs(postings, threshold)
+    return Store(spark, output).publish_all(lists=lists, close_pairs=close)["lists"]
+
+
+def document_similarities(
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """Publish every long document's ten most similar documents, and all close pairs of them."""
+    return table_similarities(spark, f"{data_dir}/documents.parquet", output, threshold=threshold)
+
+
 def look_up_pairs(spark: SparkSession, pairs_path: str, query_id: str, k: int = 10) -> DataFrame:
     """One id's best k partners, from nothing but a published table of pairs."""
     return recommend_from_pairs(Store(spark, pairs_path).read(), query_id, k)
@@ -150,9 +197,85 @@ def restaurant_size_sweep(
     return Store(spark, output).publish(lists)
 
 
+def sweep_catalog_files(
+    spark: SparkSession,
+    catalog_path: str,
+    output: str | None = None,
+    sizes: Iterable[int] = BOOK_SWEEP_SIZES,
+    seed: int = 42,
+) -> DataFrame:
+    """From catalog files to one list per sampled size, each for the first book in its sample.
+
+    Lines are split at every comma. The output holds the tables `recommendations` and `rejected`,
+    the lines too short to have a title.
+    """
+    lines = _read_catalog_files(spark, catalog_path)
+    corpus = to_corpus(lines.where("is_accepted"), "isbn", "title", by=LINE_KEY)
+    first_sampled = F.min_by("doc_id", F.struct(*LINE_KEY))
+    tables = Store(spark, output).publish_all(
+        recommendations=size_sweep(corpus, sizes, seed, query=first_sampled),
+        rejected=lines.where("NOT is_accepted").select(*LINE_KEY, "line"),
+    )
+    return tables["recommendations"]
+
+
+def sweep_delivery_files(
+    spark: SparkSession,
+    offers_path: str,
+    orders_path: str,
+    output: str | None = None,
+    sizes: Iterable[int] = VENDOR_SWEEP_SIZES,
+    seed: int = 42,
+    multiline: bool = False,
+) -> DataFrame:
+    """From offer and raw order CSV files to one list of ordered-from vendors per sampled size.
+
+    The output holds the tables `recommendations` and `rejected`, the order lines that are no CSV
+    record of seven fields. An order names a vendor only by the exact decimal form of its id.
+    """
+    offers = _read_offer_files(spark, offers_path, multiline)
+    offers = offers.withColumn("vendor_id", F.col("vendor_id").cast("string"))
+    lines = order_fields(read_lines(spark, orders_path))
+    lines = materialize(lines.selectExpr(*LINE_KEY, *PAIR, "if(is_record, NULL, line) AS line"))
+    corpus = materialize(ordered_vendors(offers, lines))
+    tables = Store(spark, output).publish_all(
+        recommendations=size_sweep(corpus, sizes, seed, on_commas),
+        rejected=lines.where("line IS NOT NULL").drop(*PAIR),
+    )
+    return tables["recommendations"]
+
+
 def size_sweep(
-    corpus: DataFrame, sizes: Iterable[int], seed: int = 42, tokenizer: Tokenizer = on_spaces
+    corpus: DataFrame,
+    sizes: Iterable[int],
+    seed: int = 42,
+    tokenizer: Tokenizer = on_spaces,
+    query: Column | None = None,
 ) -> DataFrame:
-    """Per size: sample, fit weights and recommend for the smallest id. All sizes share one plan."""
+    """Per size: sample, fit weights and recommend. All sizes share one plan.
+
+    `query` is an aggregate that picks a sample's example; by default it is the smallest id.
+    """
     samples = materialize(sample_to_sizes(corpus, sizes, seed))
-    return recommend(samples, tokenizer=tokenizer, by=["target_size"])
+    return recommend(samples, query, tokenizer, by=["target_size"])
+
+
+def _read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines after each header, split once; only a rejected one keeps its raw `line`."""
+
+    def split(lines: DataFrame) -> DataFrame:
+        return split_titles(lines).withColumn("line", F.expr("if(is_accepted, NULL, line)"))
+
+    return skip_headers(read_lines(spark, path, split))
+
+
+def _read_offer_files(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    rows = read_csv(spark, path, multiline=multiline)
+    offers = checked_columns(rows, path, texts=["customer_id", "vendor_tag_name"], integers=["id"])
+    return offers.withColumnRenamed("id", "vendor_id")
+
+
+def _read_any_table(spark: SparkSession, path: str, file_format: str, multiline: bool) -> DataFrame:
+    if file_format == "csv":
+        return read_csv(spark, path, multiline=multiline)
+    return spark.read.load(path, file_format)

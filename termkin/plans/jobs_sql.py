@@ -2,19 +2,23 @@
 
 from termkin.plans import sql_parts as sql
 
-_SELECT_SWEEP = "SELECT part AS target_size, query_id, rank, doc_id, similarity FROM lists"
+SELECT_SWEEP = "SELECT part AS target_size, query_id, rank, doc_id, similarity FROM lists"
 
 DOCUMENT_RECOMMENDATIONS = sql.statement(
     sql.WEIGHTED_DOCUMENTS, sql.EXAMPLE_SCORES, sql.ranking(), sql.SELECT_LISTS
 )
 
+DOCUMENT_SIMILARITIES = sql.statement(
+    sql.WEIGHTED_DOCUMENTS, sql.cosines(), sql.ranking(), sql.SELECT_LISTS
+)
+
 BOOK_SIZE_SWEEP = sql.statement(
     sql.texts("books", "isbn", "title", "population"),
     sql.samples("range(3000, 10001, 700)"),
     sql.weighting(),
     sql.EXAMPLE_SCORES,
     sql.ranking(),
-    _SELECT_SWEEP,
+    SELECT_SWEEP,
 )
 
 RESTAURANT_SIZE_SWEEP = sql.statement(
@@ -23,5 +27,5 @@ RESTAURANT_SIZE_SWEEP = sql.statement(
     sql.weighting(terms=sql.COMMAS),
     sql.EXAMPLE_SCORES,
     sql.ranking(),
-    _SELECT_SWEEP,
+    SELECT_SWEEP,
 )

@@ -19,9 +19,7 @@ from termkin.operators.corpus import (
     with_string_ids,
 )
 from termkin.operators.joins import lookup_join
-from termkin.operators.nearest import NeighborIndex
-from termkin.operators.pairs import similarity_pairs, undefined_pairs, vector_lengths
-from termkin.operators.postings import to_postings
+from termkin.operators.pairs import vector_lengths
 from termkin.operators.recommend import (
     neighbors_in,
     rank_all,
@@ -38,7 +36,6 @@ from termkin.operators.tfidf import (
     term_counts,
     term_frequencies,
     to_maps,
-    vectorize,
 )
 from termkin.plans.inputs import (
     book_titles,
@@ -174,39 +171,57 @@ def title_vector_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return lengths.withColumnRenamed("length", "magnitude")
 
 
-def linked_vendor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered-from vendors of which either lists the other: each pair once, smaller id first."""
-    return _links(vectorize(ordered_vendor_tags(spark, data_dir), on_commas))
+def vendor_scores(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
+    """One ordered-from vendor against every other: the pair, its dot product and its cosine.
 
-
-def vendor_dot_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dot product of each linked pair, from the vendors' tag-to-weight maps."""
-    product = dot_product(F.col("vector1"), F.col("vector2")).alias("dot_product")
-    return _linked_vectors(spark, data_dir).select("id1", "id2", product)
+    This is the vendor's whole row of the score matrix, zeros and NaN included, computed from
+    tag-to-weight maps as a system that imports them would. By default it is the smallest id's.
+    """
+    corpus = ordered_vendor_tags(spark, data_dir)
+    maps = materialize(to_maps(TfIdf.fit(corpus, on_commas).weights(corpus), corpus))
+    query = F.lit(_or_example(corpus, query_id)).cast("string")
+    own = materialize(maps.where(F.col("doc_id") == query).toDF("query_id", "own"))
+    others = maps.withColumn("query_id", query).where("doc_id != query_id")
+    return lookup_join(others, own, ["query_id"]).select(
+        F.least("query_id", "doc_id").alias("id1"),
+        F.greatest("query_id", "doc_id").alias("id2"),
+        dot_product(F.col("own"), F.col("vector")).alias("dot_product"),
+        cosine(F.col("own"), F.col("vector")).alias("similarity"),
+    )
+
+
+def vendor_pairs(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
+    """One ordered-from vendor paired with every other: each pair once, smaller id first."""
+    corpus = ordered_vendor_tags(spark, data_dir)
+    query = F.lit(_or_example(corpus, query_id)).cast("string")
+    ends = F.least(query, "doc_id").alias("id1"), F.greatest(query, "doc_id").alias("id2")
+    return corpus.where(F.col("doc_id") != query).select(*ends)
 
 
-def vendor_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cosine of each linked pair from the maps, as a system that imports them would get it."""
-    similarity = cosine(F.col("vector1"), F.col("vector2")).alias("similarity")
-    return _linked_vectors(spark, data_dir).select("id1", "id2", similarity)
+def vendor_dot_products(
+    spark: SparkSession, data_dir: str, query_id: str | None = None
+) -> DataFrame:
+    """The dot product of one vendor with every other."""
+    return vendor_scores(spark, data_dir, query_id).drop("similarity")
 
 
-def nonzero_vendor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor pairs whose cosine is anything but 0, which includes NaN for an empty vector."""
-    corpus = ordered_vendor_tags(spark, data_dir)
-    model = TfIdf.fit(corpus, on_commas)
-    scored = similarity_pairs(model.vectors(corpus))
-    return scored.unionByName(undefined_pairs(model.vectors(corpus), corpus))
+def vendor_cosines(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
+    """The cosine of one vendor with every other; NaN where either has an empty vector."""
+    return vendor_scores(spark, data_dir, query_id).drop("dot_product")
 
 
-def linked_vendor_neighbors(
+def nonzero_vendor_pairs(
     spark: SparkSession, data_dir: str, query_id: str | None = None
 ) -> DataFrame:
-    """The other end of every linked pair that holds a vendor, by default the first that has one."""
-    pairs = materialize(vendor_cosines(spark, data_dir))
-    if query_id is None:
-        query_id = pairs.agg(F.min("id1")).first()[0]
-    return neighbors_in(pairs, query_id)
+    """One vendor's pairs whose cosine is anything but 0, which includes NaN."""
+    return vendor_cosines(spark, data_dir, query_id).where("similarity != 0")
+
+
+def vendor_neighbors(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
+    """The other end of each of one vendor's pairs with a positive cosine."""
+    query_id = _or_example(ordered_vendor_tags(spark, data_dir), query_id)
+    pairs = nonzero_vendor_pairs(spark, data_dir, query_id)
+    return neighbors_in(pairs.where("NOT isnan(similarity)"), query_id)
 
 
 def example_vendor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,18 +239,5 @@ def example_offer_top10(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return recommend(vendor_tags(spark, data_dir), tokenizer=on_commas, k=k)
 
 
-def _links(vectors: DataFrame) -> DataFrame:
-    lists = NeighborIndex.build(materialize(to_postings(vectors))).neighbors()
-    ends = ("least(query_id, doc_id) AS id1", "greatest(query_id, doc_id) AS id2")
-    return lists.selectExpr(*ends).distinct()
-
-
-def _linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    corpus = ordered_vendor_tags(spark, data_dir)
-    model = TfIdf.fit(corpus, on_commas)
-    maps = materialize(to_maps(model.weights(corpus), corpus))
-    pairs = _links(model.vectors(corpus))
-    for n in (1, 2):
-        side = maps.selectExpr(f"doc_id AS id{n}", f"vector AS vector{n}")
-        pairs = lookup_join(pairs, side, [f"id{n}"])
-    return pairs
+def _or_example(corpus: DataFrame, query_id: str | None) -> str | None:
+    return smallest_id(corpus).first().query_id if query_id is None else query_id

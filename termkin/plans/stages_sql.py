@@ -72,22 +72,29 @@ TITLE_VECTOR_LENGTHS = sql.statement(
        GROUP BY doc_id""",
 )
 
-LINKED_VENDOR_PAIRS = f"""
-    SELECT DISTINCT least(query_id, doc_id) AS id1, greatest(query_id, doc_id) AS id2
-    FROM ({vendors_sql.EVERY_RESTAURANT_TOP10})"""
+VENDOR_SCORES = sql.statement(
+    sql.WEIGHTED_ORDERED_VENDORS,
+    sql.cosines("true", "corpus_weights", "corpus_weights", "dots"),
+    f"lengths AS ({vendors_sql.TAG_VECTORS})",
+    """SELECT a.doc_id AS id1, b.doc_id AS id2, coalesce(dots.similarity, 0) AS dot_product,
+              if(a.magnitude = 0 OR b.magnitude = 0, 'NaN'::DOUBLE,
+                 dot_product / (a.magnitude * b.magnitude)) AS similarity
+       FROM (FROM lengths ORDER BY doc_id LIMIT 1) a JOIN lengths b ON a.doc_id < b.doc_id
+       LEFT JOIN dots ON dots.query_id = a.doc_id AND dots.doc_id = b.doc_id""",
+)
 
-_LINKED_SCORES = f"({vendors_sql.TAG_ALL_PAIR_SCORES}) NATURAL JOIN ({LINKED_VENDOR_PAIRS})"
+VENDOR_PAIRS = f"SELECT id1, id2 FROM ({VENDOR_SCORES})"
 
-VENDOR_DOT_PRODUCTS = f"SELECT id1, id2, dot_product FROM {_LINKED_SCORES}"
+VENDOR_DOT_PRODUCTS = f"SELECT id1, id2, dot_product FROM ({VENDOR_SCORES})"
 
-VENDOR_COSINES = f"SELECT id1, id2, similarity FROM {_LINKED_SCORES}"
+VENDOR_COSINES = f"SELECT id1, id2, similarity FROM ({VENDOR_SCORES})"
 
-LINKED_VENDOR_NEIGHBORS = f"""
-    SELECT id1 AS query_id, id2 AS doc_id, similarity FROM {_LINKED_SCORES}
-    QUALIFY id1 = min(id1) OVER ()"""
+NONZERO_VENDOR_PAIRS = f"{VENDOR_COSINES} WHERE similarity != 0"
 
-NONZERO_VENDOR_PAIRS = (
-    f"SELECT id1, id2, similarity FROM ({vendors_sql.TAG_ALL_PAIR_SCORES}) WHERE similarity != 0"
+VENDOR_NEIGHBORS = sql.statement(
+    sql.WEIGHTED_ORDERED_VENDORS,
+    sql.EXAMPLE_SCORES,
+    "SELECT query_id, doc_id, similarity FROM scores",
 )
 
 EXAMPLE_VENDOR_RANKING = sql.statement(

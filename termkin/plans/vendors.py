@@ -9,7 +9,7 @@ from termkin.functions.text import on_commas
 from termkin.functions.vectors import array_sum, magnitude
 from termkin.operators.graph import exposure, page_rank, propagate_labels
 from termkin.operators.nearest import NeighborIndex
-from termkin.operators.pairs import score_matrix, similarity_pairs, term_contributions
+from termkin.operators.pairs import similarity_pairs, term_contributions
 from termkin.operators.postings import index_corpus
 from termkin.operators.recommend import recommend_from_pairs
 from termkin.operators.tfidf import TfIdf, to_maps, vectorize
@@ -43,12 +43,6 @@ def tag_similarity_pairs(
     return Store(spark, output).publish(similarity_pairs(vectors))
 
 
-def tag_all_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense score matrix of ordered-from vendors, zero and undefined scores included."""
-    corpus = ordered_vendor_tags(spark, data_dir)
-    return score_matrix(TfIdf.fit(corpus, on_commas).weights(corpus), corpus)
-
-
 def recommend_from_stored_pairs(
     spark: SparkSession,
     data_dir: str,
@@ -56,9 +50,13 @@ def recommend_from_stored_pairs(
     query_id: str | None = None,
     k: int = 10,
 ) -> DataFrame:
-    """Publish the vendor pairs and look up one vendor there, by default the last ordered from."""
-    corpus = ordered_vendor_tags(spark, data_dir)
-    pairs = Store(spark, output).publish(similarity_pairs(vectorize(corpus, on_commas)))
+    """Look up one vendor in the stored vendor pairs, by default the last ordered from.
+
+    The pairs are published first if the output has none; `tag_similarity_pairs` refreshes them.
+    """
+    corpus, store = ordered_vendor_tags(spark, data_dir), Store(spark, output)
+    if not store.versions():
+        store.publish(similarity_pairs(vectorize(corpus, on_commas)))
     if query_id is None:
         latest = (
             read_orders(spark, data_dir)
@@ -69,7 +67,7 @@ def recommend_from_stored_pairs(
             .first()
         )
         query_id = latest.doc_id if latest else None
-    return recommend_from_pairs(pairs, query_id, k)
+    return recommend_from_pairs(store.read(), query_id, k)
 
 
 def every_restaurant_top10(

@@ -15,17 +15,6 @@ TAG_SIMILARITY_PAIRS = sql.statement(
     sql.WEIGHTED_ORDERED_VENDORS, sql.PAIR_SCORES, sql.SELECT_PAIRS
 )
 
-TAG_ALL_PAIR_SCORES = sql.statement(
-    sql.WEIGHTED_ORDERED_VENDORS,
-    sql.cosines("true", "corpus_weights", "corpus_weights", "dots"),
-    f"lengths AS ({TAG_VECTORS})",
-    """SELECT a.doc_id AS id1, b.doc_id AS id2, coalesce(dots.similarity, 0) AS dot_product,
-              if(a.magnitude = 0 OR b.magnitude = 0, 'NaN'::DOUBLE,
-                 dot_product / (a.magnitude * b.magnitude)) AS similarity
-       FROM lengths a JOIN lengths b ON a.doc_id < b.doc_id
-       LEFT JOIN dots ON dots.query_id = a.doc_id AND dots.doc_id = b.doc_id""",
-)
-
 RECOMMEND_FROM_STORED_PAIRS = sql.statement(
     sql.WEIGHTED_ORDERED_VENDORS,
     sql.cosines(),

@@ -9,6 +9,9 @@ from termkin.session import session_settings
 from tests.odd_tables import odd_tables
 from tests.support import AS_IF_HUGE, write_tables
 
+# On tables this small, Java's optimizing compiler costs more time than it saves.
+_JAVA_FOR_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": _JAVA_FOR_SHORT_JOBS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )

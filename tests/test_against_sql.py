@@ -26,11 +26,32 @@ MAIN_JOBS = [
     "book_size_sweep",
     "close_document_pairs",
     "customer_restaurant_suggestions",
+    "document_similarities",
     "every_book_top10",
     "orders_csv_ingest",
     "reader_book_suggestions",
     "title_similarity_pairs",
 ]
+# The jobs whose plans for huge inputs are checked on every run; the others are exhaustive tests.
+CLUSTER_JOBS = [
+    "book_size_sweep",
+    "close_document_pairs",
+    "close_title_pairs",
+    "customer_restaurant_suggestions",
+    "document_idf",
+    "document_recommendations",
+    "every_book_top10",
+    "restaurant_size_sweep",
+    "tag_similarity_pairs",
+    "title_similarity_pairs",
+    "title_tfidf_weights",
+]
+
+
+def always(names: list[str]) -> list:
+    """All jobs, with those that are not named marked as exhaustive."""
+    others = [name for name in DEFINITIONS if name not in names]
+    return [*names, *(pytest.param(name, marks=pytest.mark.exhaustive) for name in others)]
 
 
 def check(spark, name: str, folder: str) -> int:
@@ -44,10 +65,7 @@ def test_on_odd_rows(spark, odd_dir, name):
     assert check(spark, name, odd_dir) > 0
 
 
-@pytest.mark.parametrize(
-    "name",
-    [pytest.param(n, marks=[] if n in MAIN_JOBS else pytest.mark.exhaustive) for n in DEFINITIONS],
-)
+@pytest.mark.parametrize("name", always(MAIN_JOBS))
 def test_on_sample_data(spark, name):
     check(spark, name, data_dir("sf0.01"))
 
@@ -58,7 +76,6 @@ def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", DEFINITIONS)
+@pytest.mark.parametrize("name", always(CLUSTER_JOBS))
 def test_on_the_plans_for_huge_inputs(spark, odd_dir, as_if_huge, name):
     check(spark, name, odd_dir)

@@ -33,3 +33,43 @@ def test_any_table_with_any_delimiter(spark, tmp_path, capsys):
     published = Store(spark, str(tmp_path / "out")).read()
     assert rows_of(published.drop("similarity")) == [("2", 1, "1")]
     assert "similarity" in capsys.readouterr().out
+
+
+def published_in(capsys) -> str:
+    return capsys.readouterr().out.splitlines()[-1].removeprefix("Published in ")
+
+
+def test_lists_and_close_pairs_of_any_table(spark, tmp_path, capsys):
+    (tmp_path / "items.csv").write_text("sku,labels\n1,a\n1,b\n2,a;b\n3,b;c\n4,d\n")
+    options = "--file-format csv --id-column sku --text-column labels --pattern ; --k 1"
+    paths = ("--table-path", str(tmp_path / "items.csv"), "--output", str(tmp_path / "out"))
+    main(["table_similarities", *options.split(), "--threshold", "0.9", *paths])
+    folder = published_in(capsys)
+    lists = spark.read.parquet(f"{folder}/lists").drop("similarity")
+    assert rows_of(lists) == [("1", 1, "2"), ("2", 1, "1"), ("3", 1, "1")]
+    assert rows_of(spark.read.parquet(f"{folder}/close_pairs")) == [("1", "2", 1.0)]
+
+
+def test_a_sweep_of_catalog_files(spark, tmp_path, capsys):
+    (tmp_path / "books.csv").write_text("ISBN,Title\nshort\n9,Red Fox\n1,Red Owl\n2,Hen\n3,Cat\n")
+    paths = ("--catalog-path", str(tmp_path / "books.csv"), "--output", str(tmp_path / "out"))
+    main(["sweep_catalog_files", *paths, "--sizes", "50", "90", "--seed", "7"])
+    folder = published_in(capsys)
+    lists = spark.read.parquet(f"{folder}/recommendations").drop("similarity")
+    assert rows_of(lists) == [(50, "9", 1, "1"), (90, "9", 1, "1")]
+    assert rows_of(spark.read.parquet(f"{folder}/rejected").select("line")) == [("short",)]
+
+
+def test_a_sweep_of_delivery_files(spark, tmp_path, capsys):
+    offers = 'customer_id,id,vendor_tag_name\nC,1,"a,b"\nC,2,"a,c"\nC,3,d\nC,4,a\nC,5,a\n'
+    # Made-up orders; the last two name their vendor in another form and in a broken record.
+    orders = 'header\n1,C,1,,,,\n2,"C",2,two,,,\n3,C,3,,,,\n4,C,04,,,,\n5,C,5,,,"open,\n'
+    arguments = ["sweep_delivery_files", "--sizes", "40", "--output", str(tmp_path / "out")]
+    for name, text in (("offers", offers), ("orders", orders)):
+        (tmp_path / name).write_text(text)
+        arguments += [f"--{name}-path", str(tmp_path / name)]
+    main(arguments)
+    folder = published_in(capsys)
+    lists = spark.read.parquet(f"{folder}/recommendations").drop("similarity")
+    assert rows_of(lists) == [(40, "1", 1, "2")]
+    assert rows_of(spark.read.parquet(f"{folder}/rejected").select("line_no")) == [(5,)]

@@ -72,7 +72,9 @@ def test_catalog_titles_by_comma_splitting_and_as_true_csv(spark, tmp_path):
     ]
 
 
-def test_book_job_starts_from_the_first_accepted_line_and_sets_others_aside(spark, tmp_path):
+def test_book_job_starts_from_the_first_accepted_line_and_sets_others_aside(
+    spark, tmp_path, either_route
+):
     write(tmp_path / "in" / "a.csv", CATALOG)
     write(tmp_path / "in" / "b.csv", "ISBN,Red\n0000000001,Red Hen\n")
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
@@ -85,7 +87,7 @@ def test_book_job_starts_from_the_first_accepted_line_and_sets_others_aside(spar
     assert rows_of(store.read("rejected").select("line_no", "line")) == [(1, "0000000055")]
 
 
-def test_vendor_job_finds_its_columns_by_name(spark, tmp_path):
+def test_vendor_job_finds_its_columns_by_name(spark, tmp_path, either_route):
     offers, orders = write(tmp_path / "offers.csv", OFFERS), write(tmp_path / "orders.csv", ORDERS)
     recommend_vendors(spark, offers, orders, str(tmp_path / "out"), query_id="9")
     stored = Store(spark, str(tmp_path / "out")).read()

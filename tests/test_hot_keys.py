@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from termkin.operators import nearest
 from termkin.operators.joins import fanout_join, lookup_join, repeated_join
+from termkin.operators.pairs import term_contributions
 from termkin.operators.windows import (
     Running,
     running_in_groups,
@@ -66,6 +70,25 @@ def test_equal_rows_with_a_null_key_are_shared_among_tasks(spark, as_if_huge):
     assert largest_share(lookup_join(facts, table, ["key"], "left")) < 0.3
 
 
+def test_the_offers_of_a_dominant_account_are_shared_among_tasks(spark, as_if_huge):
+    vendors = spark.range(3000).selectExpr("id AS doc_id", "'pizza' AS term", "1D AS weight")
+    offers = spark.range(3000).selectExpr("if(id % 10 = 0, id, 0) AS account", "id AS query_id")
+    with_tastes = term_contributions(offers.toDF("doc_id", "query_id"), vendors, vendors)
+    assert with_tastes.count() == 3000
+    assert largest_share(with_tastes) < 0.3
+
+    joined = {}
+
+    def record(facts, table, keys):
+        joined[*keys] = lookup_join(facts, table, keys)
+        return joined[*keys]
+
+    histories = offers.select("account").distinct().selectExpr("account", "1L AS doc_id")
+    with patch.object(nearest, "lookup_join", record):
+        assert nearest.nearest_within(offers, histories, vendors, ["account"]).count() == 2999
+    assert largest_share(joined["account", "term"]) < 0.3
+
+
 def test_running_aggregates_equal_plain_windows(spark, either_route):
     rows = skewed(spark, 300)
     columns = {

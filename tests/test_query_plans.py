@@ -31,9 +31,7 @@ def plans_of(spark, name: str, folder: str) -> str:
     return plans.getvalue()
 
 
-@pytest.mark.parametrize(
-    "name", ["document_recommendations", "every_book_top10", "tag_all_pair_scores"]
-)
+@pytest.mark.parametrize("name", ["document_recommendations", "every_book_top10", "vendor_scores"])
 def test_every_join_has_a_key(spark, odd_dir, either_route, name):
     plans = plans_of(spark, name, odd_dir)
     assert "Join" in plans
@@ -51,5 +49,14 @@ def test_lists_are_cut_to_length_before_their_shuffle(spark, odd_dir):
     assert "row_number(), 10, Partial" in plans_of(spark, "cold_customer_suggestions", odd_dir)
 
 
-def test_weights_and_pairs_stay_in_the_jvm(spark, odd_dir):
-    assert not re.search("Python|Arrow|Pandas", plans_of(spark, "title_similarity_pairs", odd_dir))
+def test_the_graph_takes_one_join_of_postings_and_stays_in_the_jvm(spark, odd_dir):
+    plans = plans_of(spark, "title_similarity_pairs", odd_dir)
+    assert len(re.findall(r"Join condition: \(id1#\d+ < id2", plans)) == 1
+    assert not re.search("Python|Arrow|Pandas", plans)
+
+
+@pytest.mark.parametrize("name", ["document_idf", "approx_frequent_terms", "document_keywords"])
+def test_the_texts_of_a_large_table_are_never_shuffled(spark, odd_dir, as_if_huge, name):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans_of(spark, name, odd_dir))
+    assert shuffled
+    assert not any("text#" in columns for columns in shuffled)

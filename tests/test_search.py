@@ -10,6 +10,7 @@ import pytest
 
 from termkin.operators.copies import collapse_equal_vectors
 from termkin.operators.diversify import diverse_neighbors
+from termkin.operators.long_texts import leading_pairs
 from termkin.operators.matching import close_pairs
 from termkin.operators.nearest import NeighborIndex, nearest_except, nearest_within
 from termkin.operators.pairs import similarity_pairs
@@ -104,6 +105,14 @@ def test_exclusions_of_any_number_of_the_best(spark, index, either_route, max_pr
     assert rows_of(lists) == defined_lists(queries, VECTORS, 2, lambda *pair: pair not in excluded)
 
 
+def test_packed_pairs_hold_every_list_and_every_close_pair(spark, model, either_route):
+    found = rows_of(leading_pairs(model.vectors(corpus_of(spark, TITLES)), 3, 0.6, block_size=50))
+    lists = defined_lists(VECTORS, VECTORS, k=3)
+    listed = {(min(query, doc), max(query, doc), score) for query, _, doc, score in lists}
+    assert listed | set(defined_pairs(VECTORS, 0.6)) <= set(found) < set(defined_pairs(VECTORS))
+    assert len(found) == len(set(found))
+
+
 def test_nearest_within_small_and_large_groups(spark, index, either_route):
     ids = sorted(VECTORS)
     groups = {"small": ids[:8], "large": ids[5:150], "unasked": ids[:30]}

@@ -6,10 +6,11 @@ import math
 
 from termkin.functions.text import on_commas
 from termkin.operators.corpus import ordered_vendors
-from termkin.operators.pairs import similarity_pairs, undefined_pairs
+from termkin.operators.pairs import similarity_pairs
 from termkin.operators.recommend import recommend, recommend_from_pairs
 from termkin.operators.tfidf import TfIdf, idf_table, to_maps, vectorize
-from tests.support import corpus_of, rows_of, table_of
+from termkin.plans.stages import nonzero_vendor_pairs, vendor_neighbors, vendor_pairs, vendor_scores
+from tests.support import corpus_of, rows_of, table_of, write_tables
 
 TITLES = [
     ("b1", "red fox"),
@@ -86,14 +87,23 @@ def test_negative_weights_match_and_zero_weights_do_not(spark):
     assert rows_of(similarity_pairs(vectorize(corpus))) == [("z2", "z3", 0.253318)]
 
 
-def test_a_zero_vector_has_an_undefined_cosine_with_every_other(spark):
-    corpus = corpus_of(spark, [("z1", "x"), ("z2", "x a"), ("z3", "x a b"), ("z4", "x")])
-    undefined = undefined_pairs(weights_of(corpus), corpus).where("isnan(similarity)")
-    expected = [("z1", "z2"), ("z1", "z3"), ("z1", "z4"), ("z2", "z4"), ("z3", "z4")]
-    assert rows_of(undefined.select("id1", "id2")) == expected
-
-    listed = recommend_from_pairs(similarity_pairs(vectorize(corpus)).union(undefined), "z2")
-    assert rows_of(listed.select("rank", "doc_id")) == [(1, "z3"), (2, "z1"), (3, "z4")]
+def test_one_vendor_meets_every_other_and_a_zero_vector_has_no_cosine(spark, tmp_path):
+    tags = {n: f"a,b{n}" for n in range(10, 40)} | {40: "c", 41: ",,"}
+    folder = write_tables(
+        tmp_path,
+        candidates=[{"customer_id": "C", "id": n, "vendor_tag_name": t} for n, t in tags.items()],
+        delivery_orders=[{"customer_id": "C", "vendor_id": n} for n in tags],
+    )
+    pairs = [(str(min(n, 20)), str(max(n, 20))) for n in tags if n != 20]
+    assert rows_of(vendor_pairs(spark, folder, "20")) == pairs
+    *_, alike, unlike, undefined = scores = rows_of(vendor_scores(spark, folder, "20"))
+    assert [row[:2] for row in scores] == pairs
+    assert (alike[2:], unlike[2:], undefined[2]) == ((0.000196, 0.000347), (0, 0), 0)
+    assert math.isnan(undefined[3])
+    assert vendor_neighbors(spark, folder, "20").count() == 29
+
+    listed = recommend_from_pairs(nonzero_vendor_pairs(spark, folder, "20"), "20", k=40)
+    assert rows_of(listed.select("rank", "doc_id"))[-2:] == [(29, "39"), (30, "41")]
 
 
 def test_repeated_rows_count_in_the_weights_but_pair_once(spark):
