@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from termkin.llm.parity_sketch import BAND_MASK, PART, ParitySketches, shingle_sets
@@ -28,6 +28,8 @@ from termkin.operators.graph import connected_components
 from termkin.operators.sizing import spread
 from termkin.sources.scratch import materialize, materialize_result, release
 
+_LINKS = "id1 long, id2 long"
+
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, shingles_per_tile: int = 2**19
@@ -46,15 +48,10 @@ def near_duplicate_groups(
     sketches = ParitySketches(threshold)
 
     def find() -> DataFrame:
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        texts = one_row_per_id(texts)
-        n_shards, texts = shards_for(texts), on_all_cores(texts)
-        members = _with_originals(texts, width)
-        originals = members.where("doc_id = original_id AND n_shingles > 0")
-        entries = _join_keys(texts.join(originals, "doc_id", "semi"), sketches, width, n_shards)
-        sets = _sets_of(texts.join(entries.select("doc_id").distinct(), "doc_id", "semi"), width)
+        members, entries, sets = _index(docs, sketches, width)
         groups = connected_components(_links_to_centers(entries, sets, sketches))
-        more = materialize(_links_across(groups, entries, sets, sketches, shingles_per_tile))
+        tiles = _open_tiles(groups, entries, sets, shingles_per_tile)
+        more = materialize(tiles.applyInArrow(lambda tile: sketches.link_groups(tile), _LINKS))
         if more.count():
             groups = connected_components(more.union(groups.select("root", "node")))
         return members.join(groups, F.col("original_id") == F.col("node"), "left").selectExpr(
@@ -71,6 +68,36 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "semi")
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, shingles_per_tile: int = 2**19
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: all links (id1, id2, similarity) between originals, and their members.
+
+    Members are (doc_id, n_shingles, original_id), and odd rows are treated as they are by
+    `near_duplicate_groups`. Prefer that where groups suffice: the links of a group of near copies
+    grow with the square of its size.
+    """
+    sketches = ParitySketches(threshold)
+    members, entries, sets = _index(docs, sketches, width)
+    no_groups = members.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
+    tiles = _open_tiles(no_groups, entries, sets, shingles_per_tile)
+    pairs = tiles.applyInArrow(lambda tile: sketches.link_all(tile), f"{_LINKS}, similarity double")
+    return pairs.distinct(), members
+
+
+def _index(
+    docs: DataFrame, sketches: ParitySketches, width: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's original, the originals' join keys, and the sets of those that have any."""
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
+    n_shards, texts = shards_for(texts), on_all_cores(texts)
+    members = _with_originals(texts, width)
+    originals = members.where("doc_id = original_id AND n_shingles > 0")
+    entries = _join_keys(texts.join(originals, "doc_id", "semi"), sketches, width, n_shards)
+    sets = _sets_of(texts.join(entries.select("doc_id").distinct(), "doc_id", "semi"), width)
+    return members, entries, sets
+
+
 def _with_originals(texts: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, original_id); a document without shingles is its own original."""
 
@@ -136,14 +163,10 @@ def _links_to_centers(entries: DataFrame, sets: DataFrame, sketches: ParitySketc
     )
 
 
-def _links_across(
-    groups: DataFrame,
-    entries: DataFrame,
-    sets: DataFrame,
-    sketches: ParitySketches,
-    shingles_per_tile: int,
-) -> DataFrame:
-    """Links between the roots of `groups` that complete them.
+def _open_tiles(
+    groups: DataFrame, entries: DataFrame, sets: DataFrame, shingles_per_tile: int
+) -> GroupedData:
+    """Tiles in which any two documents meet that share a key but not yet one of the `groups`.
 
     Within a cell, members of the leading group need not meet each other. So only outsiders probe,
     and every part of them meets every part of all members in one tile.
@@ -164,11 +187,7 @@ def _links_across(
     tile = [*cell, "probe_part", "held_part"]
     rows = members.join(materialize(tiling), cell).join(sets, "doc_id")
     rows = rows.selectExpr(*cell, "root", "keys", "shingles", places)
-
-    def link(rows: pa.Table) -> pa.Table:
-        return sketches.link_groups(rows)
-
-    return spread(rows, *tile).groupBy(*tile).applyInArrow(link, "id1 long, id2 long")
+    return spread(rows, *tile).groupBy(*tile)
 
 
 def _members_of_open_cells(groups: DataFrame, entries: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ shingles. A pair meets in the band of its larger set.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -60,9 +61,8 @@ class ParitySketches:
 
     def is_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
         """The exact test, on two sorted sets that are not empty."""
-        places = np.minimum(np.searchsorted(first, second), len(first) - 1)
-        n_shared = np.count_nonzero(first[places] == second)
-        return self.of * n_shared >= self.shared * (len(first) + len(second) - n_shared)
+        n_shared, n_union = _overlap(first, second)
+        return self.of * n_shared >= self.shared * n_union
 
     def parts(self, doc_ids: np.ndarray, sets: Ragged) -> np.ndarray:
         """PART records for every band in which a set may have a partner.
@@ -94,14 +94,34 @@ class ParitySketches:
         )
 
     def link_groups(self, tile: pa.Table) -> pa.Table:
-        """Links (id1, id2) that connect any two groups of a tile that hold a similar pair.
-
-        Rows have (band, root, is_probe, keys, shingles), where the root names the group. Each probe
-        meets the other rows that share a key with it. Those whose bit sketches are close enough
-        are verified, nearest first, unless their groups have been connected by then.
+        """Enough links (id1, id2) between roots to connect any two groups with a similar pair."""
+        sets, root = Ragged.from_binary(tile["shingles"], "u8"), tile["root"].to_numpy()
+        merged, links = root.copy(), []
+        for probe, other in self._candidates(tile, sets, merged):
+            if merged[other] != merged[probe] and self.is_similar(sets[probe], sets[other]):
+                links.append((root[probe], root[other]))
+                merged[merged == merged[probe]] = merged[other]
+        return _smaller_first(links)
+
+    def link_all(self, tile: pa.Table) -> pa.Table:
+        """Every similar pair (id1, id2, similarity) of a tile in which each row is its own root."""
+        sets, root = Ragged.from_binary(tile["shingles"], "u8"), tile["root"].to_numpy()
+        links, similarities = [], []
+        for probe, other in self._candidates(tile, sets, root):
+            if self.is_similar(sets[probe], sets[other]):
+                links.append((root[probe], root[other]))
+                similarities.append(np.divide(*_overlap(sets[probe], sets[other])))
+        return _smaller_first(links).append_column("similarity", pa.array(similarities, "double"))
+
+    def _candidates(
+        self, tile: pa.Table, sets: Ragged, group: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """The rows of a tile (band, is_probe, keys) that are worth verifying, nearest first.
+
+        Each probe meets the held rows that share a key with it and lie, by then, in another group.
+        Those whose bit sketches differ too much are ruled out.
         """
-        sets, keys = Ragged.from_binary(tile["shingles"], "u8"), Ragged.from_lists(tile["keys"])
-        is_probe, root, sizes = tile["is_probe"].to_numpy(), tile["root"].to_numpy(), sets.lengths
+        keys, is_probe = Ragged.from_lists(tile["keys"]), tile["is_probe"].to_numpy()
         one_bit = np.uint64(1) << (sets.values & 63)
         bits = _parities(sets, self._n_parts(tile["band"].to_numpy()), one_bit)
         bits = bits.reshape(len(sets), -1)
@@ -109,20 +129,15 @@ class ParitySketches:
         order = np.argsort(held.values)
         held_keys, holders = held.values[order], held.owners[order]
 
-        merged, links = root.copy(), []
+        sizes = sets.lengths
         for probe in np.flatnonzero(is_probe):
             first = np.searchsorted(held_keys, keys[probe])
             n_hits = np.searchsorted(held_keys, keys[probe], side="right") - first
             met = np.flatnonzero(np.bincount(holders[ranges(first, n_hits)]))
-            met = met[merged[met] != merged[probe]]
+            met = met[group[met] != group[probe]]
             distance = np.bitwise_count(bits[met] ^ bits[probe]).sum(axis=1, dtype=np.int64)
             is_close = distance <= self._most_differences(sizes[met] + sizes[probe])
-            for other in met[is_close][np.argsort(distance[is_close])]:
-                if merged[other] != merged[probe] and self.is_similar(sets[probe], sets[other]):
-                    links.append(sorted([root[probe], root[other]]))
-                    merged[merged == merged[probe]] = merged[other]
-        smaller, larger = np.array(links, np.int64).reshape(-1, 2).T.copy()
-        return pa.table({"id1": smaller, "id2": larger})
+            yield from ((probe, other) for other in met[is_close][np.argsort(distance[is_close])])
 
     def _most_differences(self, both_sizes: np.ndarray) -> np.ndarray:
         """The largest symmetric difference of two similar sets whose sizes add up to this."""
@@ -133,6 +148,18 @@ class ParitySketches:
         return (_PARTS_PER_DIFFERENCE * most).astype(np.int64) + _EXTRA_PARTS
 
 
+def _overlap(first: np.ndarray, second: np.ndarray) -> tuple[int, int]:
+    """The sizes of the intersection and of the union of two sorted sets."""
+    places = np.minimum(np.searchsorted(first, second), len(first) - 1)
+    n_shared = np.count_nonzero(first[places] == second)
+    return n_shared, len(first) + len(second) - n_shared
+
+
+def _smaller_first(links: list[tuple[int, int]]) -> pa.Table:
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"id1": ends.min(axis=1), "id2": ends.max(axis=1)})
+
+
 def _band(sizes: np.ndarray) -> np.ndarray:
     return np.maximum(np.frexp(sizes - 1)[1], _LEAST_BAND).astype(np.int64)
 

@@ -68,7 +68,8 @@ def test_no_turns_give_no_samples(spark, subwords):
 
 def test_every_sample_turn_is_trained_on_exactly_once(spark):
     samples = chat_samples(spark, data_dir("sf0.001")).collect()
-    assert Counter((r.conv_id, r.speaker, reply) for r in samples for reply in replies(r)) == Counter(
+    trained = [(row.conv_id, row.speaker, reply) for row in samples for reply in replies(row)]
+    assert Counter(trained) == Counter(
         (turn["conv_id"], turn["role"], f"{turn['text']}<|im_end|>")
         for turn in sample_table("conversations")
         if turn["role"] != "system"

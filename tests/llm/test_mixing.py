@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termkin.llm.jobs import source_mix
 from termkin.llm.mixing import cyclic_weights, mix, named_weights, plan_mix, word_count
-from tests.llm.support import sample_table, with_clashes, words_of
+from tests.llm.support import sample_texts, with_clashes, words_of
 from tests.support import data_dir, rows_of, table_of
 
 
@@ -57,7 +57,7 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 
 def test_the_mix_of_the_sample_documents(spark):
-    sizes = {row["doc_id"]: len(words_of(row["text"])) for row in sample_table("documents", "sf0.1")}
+    sizes = {doc_id: len(words_of(text)) for doc_id, text in sample_texts("sf0.1").items()}
     rows = source_mix(spark, data_dir("sf0.1")).toPandas()
     assert dict(zip(rows.doc_id, rows["size"], strict=True)) == sizes
     assert (rows.taken == rows.copies * rows["size"]).all() and rows.copies.max() <= 3

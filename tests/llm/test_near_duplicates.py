@@ -9,7 +9,7 @@ import pytest
 
 from termkin.llm import jobs_sql
 from termkin.llm.jobs import near_duplicate_documents
-from termkin.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from termkin.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from termkin.llm.parity_sketch import BAND_MASK, PART, ParitySketches
 from termkin.llm.ragged import Ragged
 from termkin.llm.shared_keys import pack, to_records
@@ -17,19 +17,29 @@ from tests.llm.support import ODD_TEXTS, documents_of, edited, prose, words_of
 from tests.support import assert_same_table, data_dir, rows_of, run_sql
 
 
+def shingles_of(text: str | None) -> set[tuple]:
+    words = words_of(text)
+    return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
+
+
+def pairs_by_brute_force(texts: dict, percent: int) -> list[tuple]:
+    """(id1, id2, similarity) from comparing all pairs."""
+    sets, pairs = [(doc_id, shingles_of(text)) for doc_id, text in sorted(texts.items())], []
+    for (a, first), (b, second) in combinations(sets, 2):
+        shared = len(first & second)
+        union = len(first) + len(second) - shared
+        if shared and 100 * shared >= percent * union:
+            pairs.append((a, b, round(shared / union, 6)))
+    return pairs
+
+
 def groups_by_brute_force(texts: dict, percent: int) -> list[tuple]:
     """(doc_id, n_shingles, component_id) from all pairs."""
-    sets = {}
-    for doc_id, text in texts.items():
-        words = words_of(text)
-        sets[doc_id] = {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
     root = {doc_id: doc_id for doc_id in texts}
-    for (a, first), (b, second) in combinations(sets.items(), 2):
-        shared = len(first & second)
-        if shared and 100 * shared >= percent * (len(first) + len(second) - shared):
-            low, high = sorted((root[a], root[b]))
-            root = {doc_id: low if old == high else old for doc_id, old in root.items()}
-    return sorted((doc_id, len(sets[doc_id]), root[doc_id]) for doc_id in texts)
+    for a, b, _ in pairs_by_brute_force(texts, percent):
+        low, high = sorted((root[a], root[b]))
+        root = {doc_id: low if old == high else old for doc_id, old in root.items()}
+    return sorted((doc_id, len(shingles_of(text)), root[doc_id]) for doc_id, text in texts.items())
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
@@ -41,7 +51,7 @@ def test_sets_just_at_the_threshold_share_a_key_whichever_are_spared(threshold):
         n_own = random.integers(n_apart + 1)
         first, second = np.sort(union[n_own:]), np.sort(union[: n_union - n_apart + n_own])
         assert sketches.is_similar(first, second)
-        parts = sketches.parts(np.arange(2), Ragged.from_bytes([*map(bytes, (first, second))], "u8"))
+        parts = sketches.parts(np.arange(2), Ragged.from_bytes([bytes(first), bytes(second)], "u8"))
         joined = [set(), set()]
         is_shared = np.isin(parts["key"], parts["key"][parts["doc_id"] == 0])
         is_shared &= np.isin(parts["key"], parts["key"][parts["doc_id"] == 1])
@@ -78,6 +88,14 @@ def test_odd_rows_chains_and_large_groups(spark, percent, shingles_per_tile):
     assert rows_of(groups.drop("original_id")) == groups_by_brute_force(texts, percent)
 
 
+def test_the_join_has_every_link_between_different_sets(spark):
+    texts = {n: edited(prose(n % 3, 125 + n % 11), 1 + n % 4, n) for n in range(90)}
+    docs = documents_of(spark, [*texts.items(), (90, texts[7].replace(" ", "\n")), (91, None)])
+    pairs, members = similar_pairs(docs, shingles_per_tile=2**11)
+    assert rows_of(pairs) == pairs_by_brute_force(texts, 80) != []
+    assert rows_of(members.where("doc_id != original_id").drop("n_shingles")) == [(90, 7)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents_of(spark, [])).collect() == []
 
