@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from termkin.functions.scores import TIE_WIDTH, best_first
 from termkin.operators.joins import fanout_join, lookup_join
 from termkin.operators.matching import describe, match
-from termkin.operators.postings import restrict
+from termkin.operators.postings import restrict, with_prefixes
 from termkin.operators.sizing import fits_broadcast, is_small, setting
 from termkin.operators.windows import top_k, with_rank, with_totals
 from termkin.sources.scratch import materialize, write_table
@@ -185,6 +185,7 @@ def _probes(queries: DataFrame, proven: DataFrame, by: Sequence[str] = ()) -> Da
     """The queries' postings with the `floor` below which nothing can even tie with the k-th best.
 
     `proven` has for each query term the `depth` to look to, and the weight found at that depth.
+    Queries that were stored without prefixes get them here, but only where they reach the floor.
     """
     keys = [*by, "query_id"]
     bounds = proven.groupBy(*keys).agg(
@@ -193,7 +194,10 @@ def _probes(queries: DataFrame, proven: DataFrame, by: Sequence[str] = ()) -> Da
         F.expr("count(*) AS n_probes"),
     )
     probes = queries.withColumnRenamed("doc_id", "query_id")
-    return lookup_join(probes, materialize(bounds), keys, fact_rows="n_probes")
+    probes = lookup_join(probes, materialize(bounds), keys, fact_rows="n_probes")
+    if "terms" in queries.columns:
+        return probes
+    return with_prefixes(probes, "query_id", by, "reach >= floor")
 
 
 def _cosines(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

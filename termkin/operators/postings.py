@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termkin.functions.text import Tokenizer, on_spaces
 from termkin.operators.joins import lookup_join
@@ -54,7 +55,7 @@ def to_postings(
     max_prefix: int = MAX_PREFIX,
     normalize: bool = True,
 ) -> DataFrame:
-    """Index vectors. For a corpus of long texts, set `max_prefix` to 0.
+    """Index vectors. A document with more terms than `max_prefix` is long.
 
     Without `normalize` the vectors keep their length, and searches rank by dot product. Those
     that are searched for, unlike queries, must then be no longer than 1.
@@ -69,16 +70,18 @@ def to_postings(
     square = Running("sum", "weight * weight", "all") if normalize else Running("max", "1D", "all")
     summaries = {**_SUMMARIES, "square": square}
     ordinary, hot = set_hot_groups_apart(vectors, keys)
+    is_short = f"n_terms <= {max_prefix}" if max_prefix else "false"
 
     def prefix(value: str) -> str:
-        is_short = f"n_terms <= {max_prefix}" if max_prefix else "false"
         whole = f"collect_list(if({is_short}, {value}, NULL)) {window_clause(keys, _ORDER, 'all')}"
         return f"if({is_short}, slice({whole}, 1, n_before + 1), NULL)"
 
-    term_hash = f"xxhash64({', '.join([*by, 'term'])})"
     unit_weight = "abs(weight) / sqrt(square)"
     rows = running_in_groups(spread(ordinary, *keys), keys, _ORDER, summaries).selectExpr(
-        "*", f"{prefix(term_hash)} AS terms", f"{prefix(unit_weight)} AS weights"
+        "*",
+        f"{is_short} AS is_short",
+        f"{prefix(_term_hash(by))} AS terms",
+        f"{prefix(unit_weight)} AS weights",
     )
     if hot is not None:
         sliced = running_in_slices(hot, keys, _ORDER, summaries)
@@ -98,12 +101,30 @@ def to_postings(
         "sqrt(square_before / square) AS rest",
         f"{overlap}D AS overlap",
         f"xxhash64(hash_before ^ {_ENTRY_HASH}, square) AS signature",
-        "terms IS NULL AS is_long",
+        "is_short IS NOT TRUE AS is_long",
         "terms",
         "weights",
     )
 
 
+def without_prefixes(postings: DataFrame) -> DataFrame:
+    """Postings whose size is linear in their documents' length; see `with_prefixes`."""
+    return postings.drop("terms", "weights")
+
+
+def with_prefixes(postings: DataFrame, owner: str, by: Sequence[str], wanted: str) -> DataFrame:
+    """The postings that meet a SQL condition, with prefixes built for them alone."""
+    whole = window_clause([*by, owner], ["position"], "all")
+    short = postings.where("NOT is_long").selectExpr(
+        "*",
+        f"collect_list({_term_hash(by)}) {whole} AS terms",
+        f"collect_list(weight) {whole} AS weights",
+    )
+    prefixes = {name: F.expr(f"slice({name}, 1, position)") for name in ("terms", "weights")}
+    long = postings.where("is_long").where(wanted)
+    return short.where(wanted).withColumns(prefixes).unionByName(long, allowMissingColumns=True)
+
+
 def index_corpus(
     corpus: DataFrame,
     tokenizer: Tokenizer = on_spaces,
@@ -119,3 +140,7 @@ def index_corpus(
 def restrict(postings: DataFrame, ids: DataFrame) -> DataFrame:
     """The postings of the documents in `ids`, which holds each doc_id once."""
     return lookup_join(postings, ids.select("doc_id"), ["doc_id"])
+
+
+def _term_hash(by: Sequence[str]) -> str:
+    return f"xxhash64({', '.join([*by, 'term'])})"

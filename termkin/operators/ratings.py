@@ -37,8 +37,8 @@ def weighted_score_estimates(
     parts = [
         wanted,
         _sums_by_term(asked, known),
-        _neighbors_by_common_terms(asked, known),
-        _neighbors_by_rare_terms(asked, known),
+        _neighbors_by_term(asked, known),
+        _double_counts(asked, known),
     ]
     long_books = vectors.where(f"n_terms > {long_above}").select("doc_id").distinct()
     if not long_books.isEmpty():
@@ -80,15 +80,15 @@ def _sums_by_term(asked: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _neighbors_by_common_terms(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """Count exactly, without pairing a heavy reader's books through words such as "The".
+def _neighbors_by_term(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Count neighbors without pairing a heavy reader's books.
 
     A neighbor that shares a flagged term is counted at the commonest one it shares. Whether that
     is a given term depends only on the flags of commoner terms, so books with equal flags are
-    counted as one group.
+    counted as one group. Any other neighbor is counted at each term it shares.
     """
     asked, known = (
-        side.where("bit != 0").selectExpr(*_TASTE, "doc_id", "flags & (bit - 1) AS commoner")
+        side.selectExpr(*_TASTE, "doc_id", "flags & (bit - 1) AS commoner")
         for side in (asked, known)
     )
     known_groups = known.groupBy(*_TASTE, F.col("commoner").alias("known_commoner")).count()
@@ -101,15 +101,28 @@ def _neighbors_by_common_terms(asked: DataFrame, known: DataFrame) -> DataFrame:
     return lookup_join(asked, per_group, [*_TASTE, "commoner"]).select(*_READ, "n")
 
 
-def _neighbors_by_rare_terms(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """One row per neighbor that shares no flagged term."""
-    others = known.where("bit = 0").selectExpr(*_TASTE, "doc_id AS other", "flags AS other_flags")
+def _double_counts(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """Take back all but one count of each neighbor that shares several terms, none of them flagged.
+
+    Books meet on two terms at once, which hardly any do by chance.
+    """
+    asked, known = asked.where("bit = 0"), known.where("bit = 0")
+    in_both = materialize(asked.select(*_TASTE).intersect(known.select(*_TASTE)))
+    asked, known = (
+        lookup_join(side, in_both, _TASTE)
+        .groupBy(*_READ, "flags")
+        .agg(F.sort_array(F.collect_list("term")).alias("terms"))
+        .selectExpr("*", "posexplode(terms) AS (place, term)")
+        .selectExpr(*_READ, "flags", "term", "explode(slice(terms, 1, place)) AS earlier")
+        for side in (asked, known)
+    )
+    others = known.withColumnsRenamed({"doc_id": "other", "flags": "other_flags"})
     return (
-        fanout_join(asked.where("bit = 0"), others, _TASTE, spread_by=_READ)
+        fanout_join(asked, others, [*_TASTE, "earlier"], spread_by=_READ)
         .where("(flags & other_flags) = 0")
-        .select(*_READ, "other")
+        .select(*_READ, "other", "term")
         .distinct()
-        .selectExpr(*_READ, "1L AS n")
+        .selectExpr(*_READ, "-1L AS n")
     )
 
 
