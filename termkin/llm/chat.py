@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from termkin.llm.ragged import Ragged, offsets_of, ranges
 from termkin.llm.subwords import Subwords
-from termkin.llm.tables import unused_name
+from termkin.llm.tables import with_fields
 from termkin.llm.texts import blockwise, share, structs, whole_text
 from termkin.operators.windows import with_rank
 
@@ -108,10 +108,8 @@ def with_loss_masks(samples: DataFrame, subwords: Subwords) -> DataFrame:
         ids = ids.merge(offsets_of(per_text))
         return structs(ids=ids.to_binary(), loss_mask=Ragged(is_trained, ids.offsets).to_binary())
 
-    both = unused_name(samples, "encoded")
     encoded = blockwise(encode, "ids binary, loss_mask binary")(whole_text(), "trained")
-    columns = {name: F.col(both)[name] for name in ("ids", "loss_mask")}
-    return samples.withColumn(both, encoded).withColumns(columns).drop(both)
+    return with_fields(samples, encoded, ["ids", "loss_mask"])
 
 
 def _defused(text: Column, template: Template) -> Column:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from termkin.llm.hashes import rolling_hashes
 from termkin.llm.ragged import Ragged
 from termkin.llm.subwords import ID_TYPE, Subwords, split_pieces
-from termkin.llm.tables import commonest, on_all_cores
-from termkin.llm.texts import blockwise, in_blocks, share, whole_text
+from termkin.llm.tables import commonest, on_all_cores, with_fields
+from termkin.llm.texts import blockwise, in_blocks, share, structs, whole_text
 from termkin.sources.scratch import materialize, scratch_scope
 
 _HASHED_BYTES = 16
@@ -33,7 +33,11 @@ _ENTRY_BYTES = 100
 
 
 def encode_documents(
-    docs: DataFrame, subwords: Subwords, chunk_bytes: int = 512, shared_bytes: int = 2**24
+    docs: DataFrame,
+    subwords: Subwords,
+    chunk_bytes: int = 512,
+    shared_bytes: int = 2**24,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add `ids`: each row's `text` in subword ids, as little-endian unsigned 32-bit integers.
 
@@ -41,16 +45,23 @@ def encode_documents(
     are encoded once and broadcast; all others are encoded where they stand. Neither setting
     changes an id. A null or empty text has no ids, and a long one is encoded whole. Rows are
     independent, so repeated rows and null ids stay as they are. A column `ids` is replaced.
+
+    `round_trip` also adds or replaces `decoded`, what the ids decode to. It needs half the Python
+    workers that a following `decode_documents` would.
     """
     docs = on_all_cores(docs)
     reused = share(docs.sparkSession, shared_chunks(docs, subwords, chunk_bytes, shared_bytes))
     tokenizer = share(docs.sparkSession, subwords)
 
     def encode(column: pa.Array) -> pa.Array:
-        texts = Ragged.from_binary(column)
-        return encode_in_chunks(texts, tokenizer.value, reused.value, chunk_bytes).to_binary()
+        ids = encode_in_chunks(
+            Ragged.from_binary(column), tokenizer.value, reused.value, chunk_bytes
+        )
+        decoded = tokenizer.value.decode(ids) if round_trip else pa.nulls(len(ids), pa.string())
+        return structs(ids=ids.to_binary(), decoded=decoded)
 
-    return docs.withColumn("ids", blockwise(encode, "binary")(whole_text()))
+    encoded = blockwise(encode, "ids binary, decoded string")(whole_text())
+    return with_fields(docs, encoded, ["ids", "decoded"] if round_trip else ["ids"])
 
 
 def decode_documents(encoded: DataFrame, subwords: Subwords) -> DataFrame:

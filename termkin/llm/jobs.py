@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termkin.llm.chat import rotate_perspectives, with_loss_masks
-from termkin.llm.chunked_bpe import decode_documents, encode_documents
+from termkin.llm.chunked_bpe import encode_documents
 from termkin.llm.language_model import LanguageModel, with_model_ids
 from termkin.llm.mixing import cyclic_weights, mix, plan_mix, word_count
 from termkin.llm.near_duplicates import near_duplicate_groups
@@ -118,11 +118,11 @@ def subword_round_trip(
     """Encode every document to subword ids and decode it again, with a digest of each form."""
     subwords = Subwords.load(tokenizer_path)
     docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_documents(encode_documents(docs, subwords).drop("text"), subwords).selectExpr(
+    return encode_documents(docs, subwords, round_trip=True).selectExpr(
         "doc_id",
         "length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

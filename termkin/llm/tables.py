@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Compute a struct once, and add or replace a column for each of the named fields."""
+    whole = unused_name(rows, "fields")
+    fields = {name: F.col(whole)[name] for name in names}
+    return rows.withColumn(whole, struct).withColumns(fields).drop(whole)
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows that have an id; of several with the same id, the one with the greatest content."""
     rows = rows.where(F.col(key).isNotNull())

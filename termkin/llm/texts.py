@@ -46,9 +46,11 @@ def in_blocks(
 def blockwise(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function from a function of Arrow columns, cut into blocks by the first of them."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        blocks = ([column[rows] for column in columns] for rows in block_slices(columns[0]))
-        return pa.concat_arrays([function(*block) for block in blocks])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in block_slices(columns[0]):
+                yield function(*(column[rows] for column in columns))
 
     # Spark would run a deterministic function again for each filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
