@@ -18,11 +18,15 @@ import numpy as np
 
 from termkin.llm.ragged import Ragged, ranges
 
-_TOKENS_PER_BATCH = 4096
+# Up to this many rows, BLAS multiplies narrow matrices without copying them first.
+_TOKENS_PER_BATCH = 3840
 
 # Scores are held within this bound, which spares each softmax the search for its largest one.
 _SCORE_BOUND = 20.0
 
+# Attention must sharpen more slowly than the rest learns, or it fixes on whatever helps first.
+_QUERY_SCALE = 1 / 256
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -143,20 +147,22 @@ class Network:
         n_windows = 1 + np.maximum(ids.lengths - context + stride - 1, 0) // stride
         number = ranges(0, n_windows)
         start = np.repeat(ids.offsets[:-1], n_windows) + stride * number
-        n_seen = np.where(number > 0, context - stride, 0)
-        n_left = np.repeat(ids.offsets[1:], n_windows) - start
-
-        def sliding(values: np.ndarray) -> np.ndarray:
-            return np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, context)), context)
+        n_cells = np.minimum(np.repeat(ids.offsets[1:], n_windows) - start, context)
+        is_within = cell < np.arange(context + 1)[:, None]
+        masks = np.vstack([is_within, is_within & (cell >= context - stride)])
+        mask = n_cells + len(is_within) * (number > 0)
 
-        inputs = sliding(self.embedding_of[np.roll(ids.values, 1)])
-        targets = sliding(self.class_of[ids.values])
+        earlier = np.roll(ids.values, 1)
         order = shuffle.permutation(len(start)) if shuffle else np.arange(len(start))
         size = max(1, _TOKENS_PER_BATCH // context)
         for first in range(0, len(order), size):
             rows = order[first : first + size]
-            counts = (cell >= n_seen[rows, None]) & (cell < n_left[rows, None])
-            yield Windows(inputs[start[rows]], targets[start[rows]], counts)
+            places = start[rows, None] + cell
+            yield Windows(
+                self.embedding_of.take(earlier.take(places, mode="clip")),
+                self.class_of.take(ids.values.take(places, mode="clip")),
+                masks.take(mask[rows], axis=0),
+            )
 
 
 def gradient(flat: np.ndarray, shape: Shape, batch: Windows) -> np.ndarray:
@@ -177,9 +183,9 @@ def gradient(flat: np.ndarray, shape: Shape, batch: Windows) -> np.ndarray:
     by_score -= _row_sums(by_gathered * gathered)
     by_score *= attention
     by_query = _rows(by_score @ states)
-    into.query[:] = _rows(states).T @ by_query / width
+    into.query[:] = _rows(states).T @ by_query * _QUERY_SCALE
 
-    by_state += by_query @ _transposed(weights.query / width)
+    by_state += by_query @ _transposed(weights.query * _QUERY_SCALE)
     by_state += _rows(attention.mT @ by_gathered)
     by_state += _rows(by_score.mT @ queries)
     into.position[:] = by_state.reshape(states.shape).sum(axis=0)
@@ -192,11 +198,10 @@ def _forward(weights: Weights, inputs: np.ndarray) -> _Activations:
     """The `chances` have a row per class and a column per cell, so that sums run along memory."""
     states = weights.token.take(inputs, axis=0)
     states += weights.position
-    _, context, width = states.shape
     keys = _transposed(states)
-    queries = (_rows(states) @ (weights.query / width)).reshape(states.shape)
+    queries = (_rows(states) @ (weights.query * _QUERY_SCALE)).reshape(states.shape)
     attention = _exponentiate(queries @ keys)
-    attention *= np.tri(context, dtype=states.dtype)
+    attention *= np.tri(inputs.shape[1], dtype=states.dtype)
     attention *= 1 / _row_sums(attention)
     gathered = attention @ states
     hidden = _rows(gathered) @ weights.value

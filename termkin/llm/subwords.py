@@ -1,7 +1,7 @@
 """Byte-level BPE for blocks of texts, with exactly the ids that the tokenizers library gives.
 
-No token spans the point where white space follows something else. Texts are cut there into
-pieces, and since most pieces recur, the library sees only those that are new to the worker.
+No token spans the point where white space follows something else, or punctuation a letter. Texts
+are cut there into pieces, and since most recur, the library sees only those new to the worker.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
-from itertools import chain, islice, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # In tables, a text's ids are one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 690_000
 _LONGEST_CACHED_PIECE = 64
 _PIECES_PER_STRING = 128
 _STRINGS_PER_CALL = 64
@@ -36,12 +36,14 @@ _PRINTED_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 def split_pieces(texts: Ragged) -> Ragged:
-    """The same bytes, cut between texts and wherever white space surely follows something else."""
+    """The same bytes, cut between texts and at the places that surely end a token."""
     data = texts.values
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80))
     is_cut[after_wide[np.isin(data[after_wide - 1], _IN_WIDE_SPACE)] + 1] = False
+    is_letter = (data[:-1] | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= is_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     is_cut[texts.offsets] = True
     return Ragged(data, np.flatnonzero(is_cut))
 
@@ -52,15 +54,13 @@ class Subwords:
     def __init__(self, definition: str):
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
-        spans_spaces = any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in settings["added_tokens"]
-        )
         is_plain = splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         if splitter.get("type") != "ByteLevel" or not is_plain or settings["normalizer"]:
             raise ValueError("the tokenizer must be byte-level BPE that leaves texts as they are")
-        if spans_spaces:
-            raise ValueError("the tokenizer's added tokens must not hold or strip white space")
+        for token in settings["added_tokens"]:
+            n_pieces = len(split_pieces(Ragged.from_bytes([f"a{token['content']}.".encode()])))
+            if n_pieces > 1 or token["lstrip"] or token["rstrip"]:
+                raise ValueError(f"the added token {token['content']!r} could span several words")
         self._definition = definition
         self._added = {token["id"]: token["content"] for token in settings["added_tokens"]}
         self._known: dict[bytes, bytes] = {}
@@ -96,13 +96,18 @@ class Subwords:
         pieces = split_pieces(texts)
         coded = pieces.to_binary().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, distinct, repeat(b"")), object, len(distinct))
-        new = np.flatnonzero(~ids.astype(bool))
-        ids[new] = self._encode_pieces(Ragged.from_binary(coded.dictionary.take(new))).to_bytes()
-        short = ((distinct[i], ids[i]) for i in new if len(distinct[i]) <= _LONGEST_CACHED_PIECE)
-        self._known.update(islice(short, _CACHED_PIECES - len(self._known)))
-        per_text = Ragged(coded.indices.to_numpy(), np.searchsorted(pieces.offsets, texts.offsets))
-        return Ragged.from_bytes(ids, ID_TYPE).expand(per_text)
+        known = Ragged.from_binary(pa.array([*map(self._known.get, distinct)], "binary"), ID_TYPE)
+        new = np.flatnonzero(known.lengths == 0)
+        unknown = Ragged.from_binary(coded.dictionary.take(new))
+        fresh = self._encode_pieces(unknown)
+        cached = np.flatnonzero(unknown.lengths <= _LONGEST_CACHED_PIECE)
+        cached = cached[: _CACHED_PIECES - len(self._known)]
+        self._known.update(zip(distinct[new[cached]], fresh.take(cached).to_bytes(), strict=True))
+
+        row = np.arange(len(known))
+        row[new] = len(known) + np.arange(len(new))
+        bounds = np.searchsorted(pieces.offsets, texts.offsets)
+        return Ragged.concatenate([known, fresh]).expand(Ragged(row[coded.indices], bounds))
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
