@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as changes, orders and requests arrive.
 
 Each job is built by a function of a streaming DataFrame and its fixed inputs, and runs on any
-source. The `stream_*` functions run the same jobs over a stored table, as a backfill does.
+source. The `stream_*` functions run the same jobs over a stored table that grows by files.
 """
