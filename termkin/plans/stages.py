@@ -18,7 +18,6 @@ from termkin.operators.corpus import (
     to_corpus,
     with_string_ids,
 )
-from termkin.operators.joins import lookup_join
 from termkin.operators.pairs import vector_lengths
 from termkin.operators.recommend import (
     neighbors_in,
@@ -180,11 +179,11 @@ def vendor_scores(spark: SparkSession, data_dir: str, query_id: str | None = Non
     corpus = ordered_vendor_tags(spark, data_dir)
     maps = materialize(to_maps(TfIdf.fit(corpus, on_commas).weights(corpus), corpus))
     query = F.lit(_or_example(corpus, query_id)).cast("string")
-    own = materialize(maps.where(F.col("doc_id") == query).toDF("query_id", "own"))
-    others = maps.withColumn("query_id", query).where("doc_id != query_id")
-    return lookup_join(others, own, ["query_id"]).select(
-        F.least("query_id", "doc_id").alias("id1"),
-        F.greatest("query_id", "doc_id").alias("id2"),
+    own = maps.where(F.col("doc_id") == query).select("vector").scalar()
+    others = maps.where(F.col("doc_id") != query).withColumn("own", own).where("own IS NOT NULL")
+    return others.select(
+        F.least(query, "doc_id").alias("id1"),
+        F.greatest(query, "doc_id").alias("id2"),
         dot_product(F.col("own"), F.col("vector")).alias("dot_product"),
         cosine(F.col("own"), F.col("vector")).alias("similarity"),
     )
@@ -192,10 +191,7 @@ def vendor_scores(spark: SparkSession, data_dir: str, query_id: str | None = Non
 
 def vendor_pairs(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
     """One ordered-from vendor paired with every other: each pair once, smaller id first."""
-    corpus = ordered_vendor_tags(spark, data_dir)
-    query = F.lit(_or_example(corpus, query_id)).cast("string")
-    ends = F.least(query, "doc_id").alias("id1"), F.greatest(query, "doc_id").alias("id2")
-    return corpus.where(F.col("doc_id") != query).select(*ends)
+    return vendor_scores(spark, data_dir, query_id).select("id1", "id2")
 
 
 def vendor_dot_products(
