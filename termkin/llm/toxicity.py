@@ -24,6 +24,9 @@ from termkin.sources.scratch import materialize, scratch_scope
 _LEAST_LIFT = 10
 _CANDIDATES_PER_TERM = 8
 
+# A long text holds rare words by chance, so a term is fully present only if it occurs this densely.
+_BYTES_PER_OCCURRENCE = 1000
+
 # The likelihood-ratio statistic that chance exceeds once in a hundred times.
 _SIGNIFICANT = 6.63
 
@@ -61,12 +64,13 @@ class ToxicityModel:
         docs = on_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
         with scratch_scope(docs.sparkSession):
             sample = _draw_examples(docs, labels, max_examples)
-            sized = sample.withColumn("n_bytes", F.octet_length("text"))
-            examples = sized.drop("text").toArrow().sort_by("doc_id")
+            sample = sample.withColumn("n_bytes", F.octet_length("text"))
+            examples = sample.drop("text").toArrow().sort_by("doc_id")
             is_toxic = examples["is_toxic"].to_numpy()
             candidates = _candidate_terms(sample, is_toxic, _CANDIDATES_PER_TERM * max_terms)
             counts = _example_counts(sample, examples["doc_id"].to_numpy(), candidates)
-        is_chosen = _choose_terms(counts, is_toxic, len(candidates), max_terms)
+        presence = _presence(counts, examples["n_bytes"].to_numpy())
+        is_chosen = _choose_terms(counts, presence, is_toxic, len(candidates), max_terms)
         terms = candidates.filter(is_chosen)
         text, term, times = (column[is_chosen[counts.term]] for column in counts)
         counts = TermCounts(text, (np.cumsum(is_chosen) - 1)[term], times)
@@ -113,6 +117,11 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFr
     return sample.withColumn("weight", F.when(F.col("is_toxic"), if_toxic).otherwise(if_clean))
 
 
+def _presence(counts: TermCounts, n_bytes: np.ndarray) -> np.ndarray:
+    """For each count, how far its text is taken to hold the term, from 0 to 1."""
+    return np.minimum(counts.times * _BYTES_PER_OCCURRENCE / n_bytes[counts.text], 1)
+
+
 def _candidate_terms(sample: DataFrame, is_toxic: np.ndarray, limit: int) -> pa.Array:
     """The terms that are commonest in toxic examples and at the same time rare in clean ones."""
 
@@ -120,14 +129,18 @@ def _candidate_terms(sample: DataFrame, is_toxic: np.ndarray, limit: int) -> pa.
         for block in in_blocks(batches):
             terms, counts = count_terms(block["text"])
             in_toxic = block["is_toxic"].to_numpy(zero_copy_only=False)[counts.text]
-            n_toxic = np.bincount(counts.term[in_toxic], minlength=len(terms))
-            n_clean = np.bincount(counts.term[~in_toxic], minlength=len(terms))
+            # In whole thousandths, sums do not depend on how the examples are partitioned.
+            presence = np.ceil(1000 * _presence(counts, block["n_bytes"].to_numpy()))
+            n_toxic, n_clean = (
+                np.bincount(counts.term, presence * side, len(terms)).astype(np.int64)
+                for side in (in_toxic, ~in_toxic)
+            )
             yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n_clean": n_clean})
 
     ranked = (
         sample.mapInArrow(count, "term string, n_toxic long, n_clean long")
         .groupBy("term")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+        .agg(F.expr("sum(n_toxic) / 1000 AS n_toxic"), F.expr("sum(n_clean) / 1000 AS n_clean"))
         .where("n_toxic > 1")
         .where(f"n_toxic * {np.sum(~is_toxic)} >= n_clean * {_LEAST_LIFT * np.sum(is_toxic)}")
         .orderBy(F.expr("n_toxic / (n_clean + 1)").desc(), F.length("term").desc(), F.desc("term"))
@@ -148,24 +161,26 @@ def _example_counts(sample: DataFrame, doc_ids: np.ndarray, terms: pa.Array) ->
     return TermCounts(*(table[name].to_numpy() for name in TermCounts._fields))
 
 
-def _choose_terms(counts: TermCounts, is_toxic: np.ndarray, n_terms: int, limit: int) -> np.ndarray:
+def _choose_terms(
+    counts: TermCounts, presence: np.ndarray, is_toxic: np.ndarray, n_terms: int, limit: int
+) -> np.ndarray:
     """Mark terms one by one for how surely they set apart toxic examples not yet explained.
 
-    So a thousand near copies of one toxic text bring in a few of its words, not all of them. Of
+    So a thousand near copies of one toxic text do not fill every place with its words. Of
     terms that occur in just the same examples, such as a word and its stem, only the first counts.
     """
     is_chosen = np.zeros(n_terms, bool)
     if is_toxic.all() or not is_toxic.any():
         return is_chosen
     in_toxic, prior = is_toxic[counts.text], is_toxic.mean()
-    example, term = counts.text[in_toxic], counts.term[in_toxic]
-    clean = np.bincount(counts.term[~in_toxic], minlength=n_terms) + 1e-9
+    example, term, held = counts.text[in_toxic], counts.term[in_toxic], presence[in_toxic]
+    clean = np.bincount(counts.term[~in_toxic], presence[~in_toxic], n_terms) + 1e-9
     marks = np.random.default_rng(0).integers(2**32, size=len(is_toxic))
     is_open = np.zeros(n_terms, bool)
     is_open[np.unique(np.bincount(counts.term, marks[counts.text]), return_index=True)[1]] = True
     unexplained = np.ones(len(is_toxic))
     for _ in range(min(limit, n_terms)):
-        toxic = np.bincount(term, unexplained[example], n_terms) + 1e-9
+        toxic = np.bincount(term, held * unexplained[example], n_terms) + 1e-9
         both = toxic + clean
         surprise = toxic * np.log(toxic / both / prior) + clean * np.log(clean / both / (1 - prior))
         surprise[~is_open | (toxic / prior < _LEAST_LIFT * clean / (1 - prior))] = 0

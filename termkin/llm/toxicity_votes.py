@@ -23,7 +23,10 @@ _TEXTS_PER_SEARCH = 2048
 
 # Cosines ignore the rest of a text, so that votes too: like one clean neighbor of cosine 1 for
 # every so many bytes per telling term. One stray word then does not condemn a long text.
-_BYTES_PER_DOUBT = 30
+_BYTES_PER_DOUBT = 10
+
+# Both sides get this share of the votes in addition, which keeps the odds finite.
+_SPARE_SHARE = 0.03
 
 
 class TermCounts(NamedTuple):
@@ -113,10 +116,11 @@ class Jury:
     def _votes(
         self, found: np.ndarray, cosines: np.ndarray, counts: TermCounts, n_bytes: np.ndarray
     ) -> np.ndarray:
-        """The toxic share of each text's votes."""
+        """The log-odds of each text's toxic votes against its others."""
         n_telling = np.maximum(np.bincount(counts.text, counts.times, len(found)), 1)
         doubt = np.maximum(n_bytes / (_BYTES_PER_DOUBT * n_telling), 1)
-        return (cosines * self._is_toxic[found]).sum(axis=1) / (cosines.sum(axis=1) + doubt)
+        share = (cosines * self._is_toxic[found]).sum(axis=1) / (cosines.sum(axis=1) + doubt)
+        return np.log((share + _SPARE_SHARE) / (1 - share + _SPARE_SHARE))
 
 
 def _beginnings(words: pa.Array, n_letters: int) -> pa.Array:

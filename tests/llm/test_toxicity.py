@@ -56,6 +56,16 @@ def test_odd_rows_and_a_flood_of_copies(spark):
     assert model.drop_toxic(docs).collect() == docs.collect()[3:]
 
 
+def test_stray_uses_in_long_clean_texts_do_not_hide_an_insult(spark):
+    toxic = [f"{prose(n, 20)} {INSULTS[0]}" for n in range(20)]
+    clean = [f"{prose(n, 4000)} {INSULTS[0]}" for n in range(20, 40)]
+    clean += [prose(n, 20) for n in range(40, 120)]
+    labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(120)])
+    model = ToxicityModel.fit(documents_of(spark, enumerate(toxic + clean)), labels)
+    unseen = [(n, f"{prose(n, n)} {INSULTS[0]}") for n in (15, 5000)]
+    assert [row.doc_id for row in model.drop_toxic(documents_of(spark, unseen)).collect()] == [5000]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
 def test_without_labels_nothing_is_known(spark, rows):
     docs = documents_of(spark, rows)
@@ -63,13 +73,15 @@ def test_without_labels_nothing_is_known(spark, rows):
     assert [row.toxicity.score for row in scored.collect()] == [0.5] * len(rows)
 
 
-def test_held_out_documents_of_the_sample(spark):
-    labels = {row["doc_id"]: row["toxic"] for row in sample_table("labels", "sf0.1")}
-    rows = toxicity_scores(spark, data_dir("sf0.1")).where("held_out").collect()
+@pytest.mark.parametrize(("scale", "squared_error"), [("sf0.01", 0.02), ("sf0.1", 0.015)])
+def test_held_out_documents_of_the_sample(spark, scale, squared_error):
+    labels = {row["doc_id"]: row["toxic"] for row in sample_table("labels", scale)}
+    rows = toxicity_scores(spark, data_dir(scale)).where("held_out").collect()
     truth, score, predicted = np.array(
         [(labels[r.doc_id], r.score, r.predicted) for r in rows if r.doc_id in labels]
     ).T
-    # Three of the languages have only a few dozen toxic examples at this size.
+    # Three of the languages have a few dozen toxic examples at most, and some texts that are
+    # labelled toxic hold no telling term at all.
     assert predicted[truth == 1].mean() > 0.85
     assert predicted[truth == 0].mean() < 0.005
-    assert np.mean((score - truth) ** 2) < 0.015
+    assert np.mean((score - truth) ** 2) < squared_error
