@@ -62,16 +62,21 @@ def attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) ->
 
 
 def fanout_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str] = (),
+    least_tasks: int = 1,
 ) -> DataFrame:
     """An inner join in which a key may be frequent on either side or on both.
 
     If the right side is broadcast, the left is first partitioned by `spread_by`, so that all
-    cores share the output and grouping it by those columns needs no shuffle.
+    cores share the output and grouping it by those columns needs no shuffle. `least_tasks` cuts it
+    finer, for an output that is far larger than both sides.
     """
     right = _measured(right)
     if fits_broadcast(right):
-        left = spread(left, *spread_by) if spread_by else left
+        left = spread(left, *spread_by, least_tasks=least_tasks) if spread_by else left
         return left.join(F.broadcast(right), list(keys))
     left = as_scan(left)
     n_left, n_right = rows_per_key(left, keys, "n_left"), rows_per_key(right, keys, "n_right")

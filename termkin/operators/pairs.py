@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,14 @@ from termkin.operators.tfidf import unit_vectors
 from termkin.sources.scratch import materialize
 
 
-def similarity_pairs(vectors: DataFrame, counted_terms: DataFrame | None = None) -> DataFrame:
+def similarity_pairs(
+    vectors: DataFrame, counted_terms: DataFrame | None = None, products_per_task: int = 2**19
+) -> DataFrame:
     """Every pair with a non-zero cosine, which is every pair of vectors that share a term.
 
     With `counted_terms`, a table of terms, all others add to a vector's length but to no score.
+    Vectors that are few enough to broadcast can still give billions of pairs, so their join is cut
+    into tasks of about `products_per_task` rows, which changes no result.
     """
     rows = unit_vectors(vectors).where("cf > 1").select("doc_id", "term", "weight")
     if counted_terms is not None:
@@ -23,8 +29,10 @@ def similarity_pairs(vectors: DataFrame, counted_terms: DataFrame | None = None)
     first, second = (
         rows.selectExpr("term", f"doc_id AS id{n}", f"weight AS weight{n}") for n in (1, 2)
     )
+    n_products = rows.groupBy("term").count().selectExpr("sum(count / 2 * (count - 1))").first()[0]
+    tasks = math.ceil((n_products or 1) / products_per_task)
     return (
-        fanout_join(first, second, ["term"], spread_by=["id1"])
+        fanout_join(first, second, ["term"], spread_by=["id1"], least_tasks=tasks)
         .where("id1 < id2")
         .groupBy("id1", "id2")
         .agg(F.expr("sum(weight1 * weight2) AS similarity"))

@@ -84,10 +84,12 @@ def task_count(rows: DataFrame) -> int:
     return max(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, least_tasks: int = 1) -> DataFrame:
     """Partition by the keys into a number of tasks that adaptive execution leaves as it is."""
     size = source_bytes(rows)
     if size > setting(rows, "smallInputBytes"):
-        return rows.repartition(task_count(rows), *keys)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, 1 + size // _LEAST_BYTES_PER_TASK), *keys)
+        tasks = task_count(rows)
+    else:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, 1 + size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(max(tasks, least_tasks), *keys)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from termkin.operators import nearest
 from termkin.operators.joins import fanout_join, lookup_join, repeated_join
-from termkin.operators.pairs import term_contributions
+from termkin.operators.pairs import similarity_pairs, term_contributions
+from termkin.operators.tfidf import vectorize
 from termkin.operators.windows import (
     Running,
     running_in_groups,
@@ -19,7 +20,7 @@ from termkin.operators.windows import (
 )
 from termkin.session import session_settings
 from termkin.sources.scratch import materialize
-from tests.support import rows_of
+from tests.support import corpus_of, rows_of
 
 
 def skewed(spark, n_rows: int, name: str = "n"):
@@ -118,3 +119,10 @@ def test_a_global_rank_is_not_computed_in_one_task(spark):
         ranked = materialize(with_rank(spark.range(1000), [], ["-id"]))
     assert rows_of(ranked) == [(n, 1000 - n) for n in range(1000)]
     assert largest_share(ranked) < 0.6
+
+
+def test_a_small_corpus_with_many_pairs_gets_tasks_for_its_output(spark):
+    vectors = vectorize(corpus_of(spark, [(f"d{n}", f"the the w{n % 7}") for n in range(200)]))
+    pairs = similarity_pairs(vectors, products_per_task=1000)
+    assert largest_share(pairs) < 0.15
+    assert rows_of(pairs) == rows_of(similarity_pairs(vectors))
