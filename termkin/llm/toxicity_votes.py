@@ -13,8 +13,10 @@ from termkin.llm.block_max import BlockMaxIndex
 from termkin.llm.ragged import Ragged, offsets_of, starts_run
 from termkin.llm.texts import split_words, structs
 
-# A word also counts as its beginnings of these lengths, so that one example teaches its relatives.
-_STEM_LETTERS = (5, 6, 7, 8)
+# A word also counts with an ending of these lengths blanked out, so that one example teaches its
+# inflections. Such a stem keeps the word's length, and so spares compounds that merely begin alike.
+_ENDING_LETTERS = (1, 2, 3, 4)
+_LEAST_STEM_LETTERS = 3
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _TYPOGRAPHIC_MARKS = "¡¿«»‹›‘’‚“”„–—…"
@@ -38,21 +40,20 @@ class TermCounts(NamedTuple):
 
 
 def count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, TermCounts]:
-    """Count the given terms, or all there are: words in lower case, and stems such as "worth-"."""
+    """Count the given terms, or all there are: words in lower case, and stems such as "los--"."""
     data = Ragged.from_binary(texts)
     spaced = np.frombuffer(data.values.tobytes().translate(_PUNCTUATION_TO_SPACE), np.uint8)
     vocabulary, words = split_words(Ragged(spaced, data.offsets).to_binary().view(pa.string()))
     vocabulary = pc.utf8_lower(pc.utf8_trim(vocabulary, _TYPOGRAPHIC_MARKS))
     if terms is not None:
         # Few words even begin like a term, and only those need their stems.
-        wanted = _beginnings(terms, _STEM_LETTERS[0])
-        is_near = np.array(pc.is_in(_beginnings(vocabulary, _STEM_LETTERS[0]), wanted), bool)
+        is_near = np.array(pc.is_in(_beginnings(vocabulary), _beginnings(terms)), bool)
         vocabulary, words = vocabulary.filter(is_near), words.filter(is_near[words.values])
         words = Ragged(offsets_of(is_near)[words.values], words.offsets)
-    forms = pa.concat_arrays([vocabulary, *(_stems(vocabulary, n) for n in _STEM_LETTERS)])
+    forms = pa.concat_arrays([vocabulary, *(_stems(vocabulary, n) for n in _ENDING_LETTERS)])
     terms = forms.drop_null().unique() if terms is None else terms
     term = pc.index_in(forms, terms).fill_null(-1).to_numpy()
-    term = term.reshape(1 + len(_STEM_LETTERS), len(vocabulary)).take(words.values, axis=1)
+    term = term.reshape(1 + len(_ENDING_LETTERS), len(vocabulary)).take(words.values, axis=1)
     form, word = np.nonzero(term >= 0)
     pairs = np.sort(words.owners[word] << 32 | term[form, word])
     firsts = np.flatnonzero(starts_run(pairs))
@@ -123,13 +124,15 @@ class Jury:
         return np.log((share + _SPARE_SHARE) / (1 - share + _SPARE_SHARE))
 
 
-def _beginnings(words: pa.Array, n_letters: int) -> pa.Array:
-    return pc.utf8_slice_codeunits(words, 0, n_letters)
+def _beginnings(words: pa.Array) -> pa.Array:
+    return pc.utf8_slice_codeunits(words, 0, _LEAST_STEM_LETTERS)
 
 
-def _stems(words: pa.Array, n_letters: int) -> pa.Array:
-    stems = pc.binary_join_element_wise(_beginnings(words, n_letters), "", "-")
-    return pc.if_else(pc.greater(pc.utf8_length(words), n_letters), stems, None)
+def _stems(words: pa.Array, n_blanks: int) -> pa.Array:
+    """The words with dashes for their last letters; null where too few letters would remain."""
+    kept = pc.utf8_slice_codeunits(words, 0, -n_blanks)
+    stems = pc.binary_join_element_wise(kept, "-" * n_blanks, "")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(kept), _LEAST_STEM_LETTERS), stems, None)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -66,6 +66,16 @@ def test_stray_uses_in_long_clean_texts_do_not_hide_an_insult(spark):
     assert [row.doc_id for row in model.drop_toxic(documents_of(spark, unseen)).collect()] == [5000]
 
 
+def test_an_unseen_inflection_is_caught_but_not_a_longer_compound(spark):
+    endings = ["ed", "is", "or", "um", "ax"]
+    toxic = [f"{prose(n, 20)} grö{endings[n % 5]}" for n in range(40)]
+    clean = [prose(n, 20) for n in range(40, 200)]
+    labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(200)])
+    model = ToxicityModel.fit(documents_of(spark, enumerate(toxic + clean)), labels)
+    unseen = documents_of(spark, [(1, f"{prose(1, 9)} Gröly"), (2, f"{prose(2, 9)} gröedfield")])
+    assert [row.doc_id for row in model.drop_toxic(unseen).collect()] == [2]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text")]])
 def test_without_labels_nothing_is_known(spark, rows):
     docs = documents_of(spark, rows)
@@ -73,15 +83,18 @@ def test_without_labels_nothing_is_known(spark, rows):
     assert [row.toxicity.score for row in scored.collect()] == [0.5] * len(rows)
 
 
-@pytest.mark.parametrize(("scale", "squared_error"), [("sf0.01", 0.02), ("sf0.1", 0.015)])
-def test_held_out_documents_of_the_sample(spark, scale, squared_error):
+@pytest.mark.parametrize(
+    ("scale", "recall", "squared_error"), [("sf0.01", 0.85, 0.02), ("sf0.1", 0.9, 0.01)]
+)
+def test_held_out_documents_of_the_sample(spark, scale, recall, squared_error):
     labels = {row["doc_id"]: row["toxic"] for row in sample_table("labels", scale)}
     rows = toxicity_scores(spark, data_dir(scale)).where("held_out").collect()
-    truth, score, predicted = np.array(
-        [(labels[r.doc_id], r.score, r.predicted) for r in rows if r.doc_id in labels]
+    truth, score, predicted, evidence = np.array(
+        [(labels[r.doc_id], r.score, r.predicted, len(r.terms)) for r in rows if r.doc_id in labels]
     ).T
     # Three of the languages have a few dozen toxic examples at most, and some texts that are
     # labelled toxic hold no telling term at all.
-    assert predicted[truth == 1].mean() > 0.85
+    assert predicted[truth == 1].mean() > recall
+    assert predicted[(truth == 1) & (evidence > 0)].mean() > 0.97
     assert predicted[truth == 0].mean() < 0.005
     assert np.mean((score - truth) ** 2) < squared_error
