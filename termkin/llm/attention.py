@@ -24,6 +24,9 @@ _TOKENS_PER_BATCH = 3840
 # Scores are held within this bound, which spares each softmax the search for its largest one.
 _SCORE_BOUND = 20.0
 
+# A single-precision exponential is found from that of a score halved this many times.
+_HALVINGS = 7
+
 # Attention must sharpen more slowly than the rest learns, or it fixes on whatever helps first.
 _QUERY_SCALE = 1 / 256
 
@@ -214,8 +217,22 @@ def _forward(weights: Weights, inputs: np.ndarray) -> _Activations:
 
 
 def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    """Replace scores by their exponentials."""
-    return np.exp(scores.clip(-_SCORE_BOUND, _SCORE_BOUND, out=scores), out=scores)
+    """Replace scores by their exponentials.
+
+    NumPy vectorizes `exp` on some processors only, but squaring on all. So single precision takes
+    1 + x + x * x / 2 of a halved score and squares it back. That is within 1% for scores up to 9
+    in size, and since a softmax divides by the sum of the same values, it still adds up to 1.
+    """
+    scores.clip(-_SCORE_BOUND, _SCORE_BOUND, out=scores)
+    if scores.dtype != np.float32:
+        return np.exp(scores, out=scores)
+    scores *= math.sqrt(0.5) / 2**_HALVINGS
+    scores += math.sqrt(0.5)
+    np.square(scores, out=scores)
+    scores += 0.5
+    for _ in range(_HALVINGS):
+        np.square(scores, out=scores)
+    return scores
 
 
 def _rows(values: np.ndarray) -> np.ndarray:

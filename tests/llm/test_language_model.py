@@ -64,6 +64,15 @@ def test_the_next_token_has_a_distribution_that_ignores_what_follows(network, le
         assert np.allclose(chances[:, :length], chances[0, :length])
 
 
+def test_single_precision_stays_close_and_is_still_a_distribution(network):
+    exact = replace(network, flat=network.flat / 2)
+    single = replace(exact, flat=exact.flat.astype(np.float32))
+    texts = texts_of(*([1, 5, 8, 2, token] for token in range(END + 1)))
+    chances = 10 ** single.log10_chances(texts)
+    np.testing.assert_allclose(chances, 10 ** exact.log10_chances(texts), rtol=1e-3)
+    assert chances.reshape(END + 1, -1)[:, 4].sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_each_token_is_scored_once_with_the_context_of_its_window(network):
     text = np.random.default_rng(0).integers(END, size=17).tolist()
     scores = network.log10_chances(texts_of([3], text))[2:]
