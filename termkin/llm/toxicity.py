@@ -7,6 +7,7 @@ sample, and their index is broadcast: scoring a corpus needs no shuffle.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termkin.llm.hashes import scramble
+from termkin.llm.near_duplicates import near_duplicate_groups
 from termkin.llm.tables import on_all_cores, unused_name
 from termkin.llm.texts import blockwise, in_blocks, share, whole_text
 from termkin.llm.toxicity_votes import Jury, TermCounts, count_terms
@@ -22,7 +25,6 @@ from termkin.sources.scratch import materialize, scratch_scope
 
 # A term is a candidate if it is this many times as frequent in toxic examples as in clean ones.
 _LEAST_LIFT = 10
-_CANDIDATES_PER_TERM = 8
 
 # A long text holds rare words by chance, so a term is fully present only if it occurs this densely.
 _BYTES_PER_OCCURRENCE = 1000
@@ -51,29 +53,28 @@ class ToxicityModel:
         k: int = 15,
         max_examples: int = 10_000,
         max_terms: int = 512,
+        terms_per_pass: int = 4096,
     ) -> ToxicityModel:
         """Learn from (doc_id, text) and (doc_id, toxic), where 1 marks a toxic document.
 
-        At most `max_examples` of each class are drawn, by a hash of their ids, and equal texts
-        among them count once. Inverse document frequencies are counted over all of `docs`. Scores
-        are calibrated on how the examples are judged by each other.
+        At most `max_examples` of each class are drawn, by a hash of their ids, and each group of
+        copies and near copies among them counts once per class. All their terms compete for the
+        model's `max_terms` places, and a warning says if those are too few. `terms_per_pass` only
+        bounds how many are in memory at once. Inverse document frequencies are counted over all of
+        `docs`. Scores are calibrated on how the examples are judged by each other.
 
         Null labels and labels without a document are ignored, and a document with several is
         toxic if any says so. Without examples every score is 0.5. Other columns are ignored.
         """
+        if terms_per_pass < 1:
+            raise ValueError("terms_per_pass must be positive")
         docs = on_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
         with scratch_scope(docs.sparkSession):
             sample = _draw_examples(docs, labels, max_examples)
             sample = sample.withColumn("n_bytes", F.octet_length("text"))
             examples = sample.drop("text").toArrow().sort_by("doc_id")
-            is_toxic = examples["is_toxic"].to_numpy()
-            candidates = _candidate_terms(sample, is_toxic, _CANDIDATES_PER_TERM * max_terms)
-            counts = _example_counts(sample, examples["doc_id"].to_numpy(), candidates)
-        presence = _presence(counts, examples["n_bytes"].to_numpy())
-        is_chosen = _choose_terms(counts, presence, is_toxic, len(candidates), max_terms)
-        terms = candidates.filter(is_chosen)
-        text, term, times = (column[is_chosen[counts.term]] for column in counts)
-        counts = TermCounts(text, (np.cumsum(is_chosen) - 1)[term], times)
+            terms = _choose_terms(sample, examples, max_terms, terms_per_pass)
+            counts = _example_counts(sample, examples["doc_id"].to_numpy(), terms)
         return cls(Jury(terms, _inverse_frequencies(docs, terms), examples, counts, k))
 
     def score(self, docs: DataFrame, name: str = "toxicity") -> DataFrame:
@@ -105,13 +106,19 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFr
         labelled.where(condition).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for condition in ("is_toxic", "NOT is_toxic")
     )
-    sample = materialize(
+    distinct = materialize(
         docs.join(F.broadcast(toxic.union(clean)), "doc_id")
         .groupBy("doc_id", "is_toxic")
         .agg(F.max("text").alias("text"))
         .groupBy("text", "is_toxic")
         .agg(F.min("doc_id").alias("doc_id"))
     )
+    firsts = (
+        distinct.join(near_duplicate_groups(distinct), "doc_id")
+        .groupBy("component_id", "is_toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    sample = materialize(distinct.join(F.broadcast(firsts.select("doc_id")), "doc_id", "semi"))
     n_labels, n_drawn = (dict(t.groupBy("is_toxic").count().collect()) for t in (labelled, sample))
     if_toxic, if_clean = (n_labels.get(kind, 0) / n_drawn.get(kind, 1) for kind in (True, False))
     return sample.withColumn("weight", F.when(F.col("is_toxic"), if_toxic).otherwise(if_clean))
@@ -122,30 +129,85 @@ def _presence(counts: TermCounts, n_bytes: np.ndarray) -> np.ndarray:
     return np.minimum(counts.times * _BYTES_PER_OCCURRENCE / n_bytes[counts.text], 1)
 
 
-def _candidate_terms(sample: DataFrame, is_toxic: np.ndarray, limit: int) -> pa.Array:
-    """The terms that are commonest in toxic examples and at the same time rare in clean ones."""
+def _candidate_terms(sample: DataFrame, is_toxic: np.ndarray) -> DataFrame:
+    """(odds, length, term, clean) for all terms common in toxic examples and rare in clean ones.
+
+    Terms rank by the first three columns, greatest first. Of terms that occur in just the same
+    examples, such as a word and its stem, only the first counts.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             terms, counts = count_terms(block["text"])
             in_toxic = block["is_toxic"].to_numpy(zero_copy_only=False)[counts.text]
+            presence = _presence(counts, block["n_bytes"].to_numpy())
+            clean = np.bincount(counts.term, presence * ~in_toxic, len(terms)).astype(float)
             # In whole thousandths, sums do not depend on how the examples are partitioned.
-            presence = np.ceil(1000 * _presence(counts, block["n_bytes"].to_numpy()))
+            thousandths = np.ceil(1000 * presence)
             n_toxic, n_clean = (
-                np.bincount(counts.term, presence * side, len(terms)).astype(np.int64)
+                np.bincount(counts.term, thousandths * side, len(terms)).astype(np.int64)
                 for side in (in_toxic, ~in_toxic)
             )
-            yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n_clean": n_clean})
-
-    ranked = (
-        sample.mapInArrow(count, "term string, n_toxic long, n_clean long")
+            marks = scramble(block["doc_id"].to_numpy()).view(np.int64)
+            holders = np.zeros(len(terms), np.int64)
+            np.bitwise_xor.at(holders, counts.term, marks[counts.text])
+            sums = {"n_toxic": n_toxic, "n_clean": n_clean, "clean": clean, "holders": holders}
+            yield pa.record_batch({"term": terms, **sums})
+
+    schema = "term string, n_toxic long, n_clean long, clean double, holders long"
+    candidate = "struct(n_toxic / (n_clean + 1) AS odds, length(term) AS length, term, clean)"
+    return materialize(
+        sample.mapInArrow(count, schema)
         .groupBy("term")
-        .agg(F.expr("sum(n_toxic) / 1000 AS n_toxic"), F.expr("sum(n_clean) / 1000 AS n_clean"))
+        .agg(
+            F.expr("sum(n_toxic) / 1000 AS n_toxic"),
+            F.expr("sum(n_clean) / 1000 AS n_clean"),
+            F.expr("sum(clean) AS clean"),
+            F.expr("bit_xor(holders) AS holders"),
+        )
         .where("n_toxic > 1")
         .where(f"n_toxic * {np.sum(~is_toxic)} >= n_clean * {_LEAST_LIFT * np.sum(is_toxic)}")
-        .orderBy(F.expr("n_toxic / (n_clean + 1)").desc(), F.length("term").desc(), F.desc("term"))
+        .groupBy("holders")
+        .agg(F.expr(f"max({candidate}) AS first"))
+        .select("first.*")
     )
-    return pa.array([row.term for row in ranked.select("term").take(limit)], pa.string())
+
+
+def _leading_terms(
+    sample: DataFrame,
+    candidates: DataFrame,
+    doc_ids: np.ndarray,
+    unexplained: np.ndarray,
+    prior: float,
+    n_terms: int,
+) -> tuple[list[tuple[float, int, str]], float]:
+    """The most significant candidates at present, by rank, and the significance of the next."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            terms, counts = count_terms(block["text"])
+            weights = unexplained[np.searchsorted(doc_ids, block["doc_id"].to_numpy())]
+            held = _presence(counts, block["n_bytes"].to_numpy()) * weights[counts.text]
+            toxic = np.bincount(counts.term, held, len(terms)).astype(float)
+            yield pa.record_batch({"term": terms, "toxic": toxic})
+
+    def weigh(_: pa.Array, toxic: pa.Array, clean: pa.Array) -> pa.Array:
+        return pa.array(_significance(toxic.to_numpy(), clean.to_numpy(), prior))
+
+    rank = ["odds", "length", "term"]
+    rows = (
+        sample.where("is_toxic")
+        .mapInArrow(count, "term string, toxic double")
+        .groupBy("term")
+        .agg(F.expr("sum(toxic) AS toxic"))
+        .join(candidates, "term")
+        .select(blockwise(weigh, "double")("term", "toxic", "clean").alias("significance"), *rank)
+        .where(F.col("significance") >= _SIGNIFICANT)
+        .orderBy("significance", *rank, ascending=False)
+        .take(n_terms + 1)
+    )
+    runner_up = rows.pop().significance if len(rows) > n_terms else 0.0
+    return sorted((row[1:] for row in rows), reverse=True), runner_up
 
 
 def _example_counts(sample: DataFrame, doc_ids: np.ndarray, terms: pa.Array) -> TermCounts:
@@ -161,35 +223,52 @@ def _example_counts(sample: DataFrame, doc_ids: np.ndarray, terms: pa.Array) ->
     return TermCounts(*(table[name].to_numpy() for name in TermCounts._fields))
 
 
-def _choose_terms(
-    counts: TermCounts, presence: np.ndarray, is_toxic: np.ndarray, n_terms: int, limit: int
-) -> np.ndarray:
-    """Mark terms one by one for how surely they set apart toxic examples not yet explained.
+def _significance(toxic: np.ndarray, clean: np.ndarray, prior: float) -> np.ndarray:
+    """The likelihood-ratio statistic of terms so present in each class; 0 without enough lift."""
+    toxic, clean = toxic + 1e-9, clean + 1e-9
+    both = toxic + clean
+    surprise = toxic * np.log(toxic / both / prior) + clean * np.log(clean / both / (1 - prior))
+    # Rounded, so that the order in which presences were added up breaks no tie.
+    return np.where(toxic / prior < _LEAST_LIFT * clean / (1 - prior), 0, 2 * surprise).round(6)
+
 
-    So a thousand near copies of one toxic text do not fill every place with its words. Of
-    terms that occur in just the same examples, such as a word and its stem, only the first counts.
+def _choose_terms(sample: DataFrame, examples: pa.Table, limit: int, per_pass: int) -> pa.Array:
+    """Take terms one by one for how surely they set apart toxic examples not yet explained.
+
+    So a thousand variants of one toxic text do not fill every place with its words. Each pass
+    fetches the leading candidates. A term's significance can only fall, so the best of them is the
+    best of all while it beats the first that was left behind; then all are ranked anew.
     """
-    is_chosen = np.zeros(n_terms, bool)
+    doc_ids, is_toxic = examples["doc_id"].to_numpy(), examples["is_toxic"].to_numpy()
     if is_toxic.all() or not is_toxic.any():
-        return is_chosen
-    in_toxic, prior = is_toxic[counts.text], is_toxic.mean()
-    example, term, held = counts.text[in_toxic], counts.term[in_toxic], presence[in_toxic]
-    clean = np.bincount(counts.term[~in_toxic], presence[~in_toxic], n_terms) + 1e-9
-    marks = np.random.default_rng(0).integers(2**32, size=len(is_toxic))
-    is_open = np.zeros(n_terms, bool)
-    is_open[np.unique(np.bincount(counts.term, marks[counts.text]), return_index=True)[1]] = True
-    unexplained = np.ones(len(is_toxic))
-    for _ in range(min(limit, n_terms)):
-        toxic = np.bincount(term, held * unexplained[example], n_terms) + 1e-9
-        both = toxic + clean
-        surprise = toxic * np.log(toxic / both / prior) + clean * np.log(clean / both / (1 - prior))
-        surprise[~is_open | (toxic / prior < _LEAST_LIFT * clean / (1 - prior))] = 0
-        best = surprise.argmax()
-        if 2 * surprise[best] < _SIGNIFICANT:
-            break
-        is_chosen[best], is_open[best] = True, False
-        unexplained[example[term == best]] *= _EXPLAINED
-    return is_chosen
+        return _terms_of([])
+    candidates, prior = _candidate_terms(sample, is_toxic), is_toxic.mean()
+    chosen, unexplained, runner_up = [], np.ones(len(is_toxic)), np.inf
+    while runner_up >= _SIGNIFICANT and len(chosen) <= limit:
+        others = candidates.where(~F.col("term").isin(_terms_of(chosen).to_pylist()))
+        leading, runner_up = _leading_terms(sample, others, doc_ids, unexplained, prior, per_pass)
+        counts = _example_counts(sample, doc_ids, _terms_of(leading))
+        presence = _presence(counts, examples["n_bytes"].to_numpy())
+        in_toxic, is_open = is_toxic[counts.text], np.ones(len(leading), bool)
+        example, term, held = counts.text[in_toxic], counts.term[in_toxic], presence[in_toxic]
+        clean = np.bincount(counts.term[~in_toxic], presence[~in_toxic], len(leading))
+        while is_open.any() and len(chosen) <= limit:
+            toxic = np.bincount(term, held * unexplained[example], len(leading))
+            significance = _significance(toxic, clean, prior) * is_open
+            best = significance.argmax()
+            is_best_of_all = significance[best] > runner_up and significance[best] >= _SIGNIFICANT
+            if not (is_best_of_all or is_open.all()):
+                break
+            chosen.append(leading[best])
+            is_open[best] = False
+            unexplained[example[term == best]] *= _EXPLAINED
+    if len(chosen) > limit:
+        warnings.warn(f"more than max_terms={limit} terms mark toxic text", stacklevel=3)
+    return _terms_of(sorted(chosen[:limit], reverse=True))
+
+
+def _terms_of(candidates: list[tuple[float, int, str]]) -> pa.Array:
+    return pa.array([term for *_, term in candidates], pa.string())
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:

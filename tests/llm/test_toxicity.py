@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pytest
 
@@ -19,6 +21,17 @@ def labels_of(spark, rows):
     return with_clashes(table_of(spark, rows, "doc_id long, toxic int"))
 
 
+def gibberish(seed: int, n_words: int) -> str:
+    """Made-up words of nine letters, which share no stem with each other or with `prose`."""
+    letters = np.random.default_rng(seed).choice(list(string.ascii_lowercase), (n_words, 9))
+    return " ".join(map("".join, letters))
+
+
+def fitted(spark, toxic, clean, **options):
+    labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))])
+    return ToxicityModel.fit(documents_of(spark, enumerate(toxic + clean)), labels, **options)
+
+
 def test_the_index_skips_most_blocks_and_loses_nothing():
     random = np.random.default_rng(0)
     vectors = random.integers(1, 4, (3200, 60)) * (random.random((3200, 60)) < 0.03)
@@ -52,10 +65,38 @@ def test_odd_rows_and_a_flood_of_copies(spark):
     assert all(verdict.score >= 0.7 for verdict in verdicts[:3])
     assert all(0 < verdict.score < 0.7 for verdict in verdicts[3:])
     assert "blargface" in verdicts[0].terms
-    assert [near.doc_id for near in verdicts[0].neighbors] == list(range(0, 45, 3))
+    # Examples 27 and 45 hold further terms of the model by chance, and so are less near.
+    nearest = [n for n in range(0, 51, 3) if n not in (27, 45)]
+    assert [near.doc_id for near in verdicts[0].neighbors] == nearest
     assert model.drop_toxic(docs).collect() == docs.collect()[3:]
 
 
+def test_thousands_of_near_copies_of_a_long_text_count_once_and_hide_no_rare_insult(spark):
+    rant = gibberish(0, 3000) + f" {INSULTS[0]}" * 30
+    toxic = [f"{prose(n, 20)} {INSULTS[n % 2]}" for n in range(24)]
+    toxic += [edited(rant, 3, n) for n in range(2000)]
+    model = fitted(spark, toxic, [prose(n, 20) for n in range(100, 500)])
+
+    unseen = [f"{prose(600, 15)} {word}" for word in (*INSULTS[:2], "")]
+    docs = documents_of(spark, enumerate(unseen))
+    assert [row.doc_id for row in model.drop_toxic(docs).collect()] == [2]
+    neighbors = model.score(docs).first().toxicity.neighbors
+    assert [near.doc_id for near in neighbors if near.is_toxic and near.doc_id >= 24] == [24]
+
+
+def test_every_term_competes_however_few_are_fetched_at_once(spark):
+    # The same words in another order are no near copy, so these texts all stay examples.
+    words, random = gibberish(0, 300).split(), np.random.default_rng(0)
+    toxic = [" ".join(random.permutation(words)[:90]) for _ in range(12)]
+    toxic += [f"{prose(n, 20)} {INSULTS[n % 3]}" for n in range(12)]
+    clean = [prose(n, 20) for n in range(100, 160)]
+    at_once, in_passes = (
+        fitted(spark, toxic, clean, terms_per_pass=n).jury.terms.to_pylist() for n in (10**6, 10)
+    )
+    assert in_passes == at_once
+    assert set(INSULTS) <= set(in_passes) and len(in_passes) > 10
+
+
 def test_stray_uses_in_long_clean_texts_do_not_hide_an_insult(spark):
     toxic = [f"{prose(n, 20)} {INSULTS[0]}" for n in range(20)]
     clean = [f"{prose(n, 4000)} {INSULTS[0]}" for n in range(20, 40)]
