@@ -18,7 +18,7 @@ from termkin.llm.ragged import Ragged, offsets_of, ranges
 from termkin.llm.subwords import Subwords
 from termkin.llm.tables import with_fields
 from termkin.llm.texts import blockwise, share, structs, whole_text
-from termkin.operators.windows import with_rank
+from termkin.operators.windows import Running, with_running
 
 
 class Template(NamedTuple):
@@ -37,13 +37,18 @@ def rotate_perspectives(
     system_speaker: str = "system",
     template: Template = Template(),
     max_turns: int = 512,
+    context_turns: int = 64,
 ) -> DataFrame:
     """Render rows (conv_id, turn, <speaker>, text) once for each participant of each dialogue.
 
     Returns (conv_id, part, speaker, n_turns, text, trained). `trained` lists the stretches
     (start, end) of the text, in characters from 0, that hold the speaker's words and end marks.
-    The system speaks in every view and has none of its own. A dialogue with more than `max_turns`
-    goes on in further parts, so that none outgrows a task; no turn or text is cut.
+    The system has no view of its own.
+
+    A dialogue with more than `max_turns` goes on in further parts. Each begins with all earlier
+    system turns, however many, and the `context_turns` turns just before it; it does not show
+    other turns that are older. Repeated turns are neither trained nor counted in `n_turns`. A part
+    in which only the system speaks gives no row, and its turns appear in any parts after it.
 
     Turns are ordered by number, null last, then by speaker and text, and repeated rows stay. A
     null speaker is "unknown" and a null text is empty. Rows without a conv_id belong to no
@@ -52,6 +57,8 @@ def rotate_perspectives(
     """
     if max_turns < 1:
         raise ValueError("max_turns must be positive")
+    if context_turns < 0:
+        raise ValueError("context_turns must not be negative")
     turns = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
         "turn",
@@ -59,12 +66,20 @@ def rotate_perspectives(
         _defused(whole_text(), template).alias("text"),
     )
     name = _defused(F.regexp_replace("speaker", r"\s", "_"), template).alias("name")
+    counts = {"place": Running("sum", "1"), "total": Running("sum", "1", "all")}
+    own_part = F.expr(f"place DIV {max_turns}")
+    last_part = F.when(
+        F.col("speaker") == system_speaker, F.expr(f"(total - 1) DIV {max_turns}")
+    ).otherwise(F.expr(f"least(place + {context_turns}, total - 1) DIV {max_turns}"))
+    shown = F.struct("place", "speaker", name, "text", (own_part == F.col("part")).alias("is_new"))
     parts = (
-        with_rank(turns, ["conv_id"], ["isnull(turn)", "turn", "speaker", "text"])
-        .groupBy("conv_id", F.expr(f"(rank - 1) DIV {max_turns}").alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "speaker", name, "text"))).alias("turns"))
+        with_running(turns, ["conv_id"], ["isnull(turn)", "turn", "speaker", "text"], counts)
+        .withColumn("part", F.explode(F.sequence(own_part, last_part)))
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list(shown)).alias("turns"))
     )
-    participants = F.array_remove(F.array_distinct(F.col("turns.speaker")), system_speaker)
+    new_turns = F.filter("turns", lambda turn: turn["is_new"])
+    participants = F.array_remove(F.array_distinct(new_turns["speaker"]), system_speaker)
 
     def render(turn: Column) -> Column:
         is_own = turn["speaker"] == F.col("speaker")
@@ -75,14 +90,15 @@ def rotate_perspectives(
         )
         reply = F.concat(turn["text"], F.lit(template.end))
         message = F.concat(F.lit(template.start), role, F.lit("\n"), reply, F.lit("\n"))
-        return F.struct(message.alias("text"), F.when(is_own, F.length(reply)).alias("n_trained"))
+        n_trained = F.when(is_own & turn["is_new"], F.length(reply))
+        return F.struct(message.alias("text"), n_trained.alias("n_trained"))
 
     views = parts.withColumn("speaker", F.explode(participants))
     return views.withColumn("messages", F.transform("turns", render)).select(
         "conv_id",
         "part",
         "speaker",
-        F.size("messages").cast("long").alias("n_turns"),
+        F.size(new_turns).cast("long").alias("n_turns"),
         F.array_join("messages.text", "").alias("text"),
         _trained_spans(F.col("messages")).alias("trained"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -21,6 +22,10 @@ def replies(sample) -> list[str]:
     return [sample.text[start:end] for start, end in sample.trained]
 
 
+def messages(sample) -> list[str]:
+    return re.findall(r"\n(.*)<\|im_end\|>", sample.text)
+
+
 def test_three_speakers_give_three_views(spark):
     said = [("system", "Be kind."), ("Kim A", "Hi 🙂"), ("bo", "Hey"), ("cy", "Yo"), ("bo", "Bye")]
     turns = turns_of(spark, reversed([(7, n, *turn) for n, turn in enumerate(said)]))
@@ -62,6 +67,26 @@ def test_an_endless_dialogue_goes_on_in_parts(spark, as_if_huge):
     assert own == [f"{n}<|im_end|>" for n in range(1, 100, 3)]
 
 
+def test_a_later_part_shows_the_system_message_and_the_prompt_untrained(spark):
+    # The turns are made up for the test.
+    rows = [(1, 0, "system", "Be kind."), *((1, n, "ab"[n % 2], str(n)) for n in range(1, 513))]
+    (later,) = rotate_perspectives(turns_of(spark, rows)).where("part = 1").collect()
+    assert messages(later) == ["Be kind.", *map(str, range(448, 513))]
+    assert (later.speaker, later.n_turns, replies(later)) == ("a", 1, ["512<|im_end|>"])
+
+
+def test_a_part_of_system_turns_reaches_all_later_parts(spark, either_route):
+    # The turns are made up for the test.
+    speakers = ["a", "b", "system", "system", "a", "b", "b"]
+    turns = turns_of(spark, [(1, n, speaker, str(n)) for n, speaker in enumerate(speakers)])
+    samples = rotate_perspectives(turns, max_turns=2, context_turns=1).collect()
+    assert {row.part: (messages(row), replies(row)) for row in samples if row.speaker == "b"} == {
+        0: (["0", "1"], ["1<|im_end|>"]),
+        2: (["2", "3", "4", "5"], ["5<|im_end|>"]),
+        3: (["2", "3", "5", "6"], ["6<|im_end|>"]),
+    }
+
+
 def test_no_turns_give_no_samples(spark, subwords):
     assert with_loss_masks(rotate_perspectives(turns_of(spark, [])), subwords).collect() == []
 
