@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -48,6 +49,46 @@ def split_pieces(texts: Ragged) -> Ragged:
     return Ragged(data, np.flatnonzero(is_cut))
 
 
+def joinable_runs(pieces: Ragged) -> Ragged:
+    """The pieces joined into strings of modest length, wherever no token can span the join."""
+    as_one = Ragged(pieces.values, pieces.offsets[[0, -1]])
+    is_apart = ~np.isin(pieces.offsets, split_pieces(as_one).offsets, kind="table")
+    is_apart[::_PIECES_PER_STRING] = is_apart[-1] = True
+    return pieces.merge(np.flatnonzero(is_apart))
+
+
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """The given file, or else that of the default name in the folder $TOKENIZER_DIR."""
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
+
+
+class PieceCache:
+    """Remembers the 32-bit numbers that a bounded number of short pieces were encoded to."""
+
+    def __init__(self):
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: Ragged, encode_pieces: Callable[[Ragged], Ragged]) -> Ragged:
+        """The numbers of each text's pieces, end to end; the function gets only the new ones."""
+        pieces = split_pieces(texts)
+        coded = pieces.to_binary().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        known = Ragged.from_binary(pa.array([*map(self._known.get, distinct)], "binary"), ID_TYPE)
+        new = np.flatnonzero(known.lengths == 0)
+        unknown = Ragged.from_binary(coded.dictionary.take(new))
+        fresh = encode_pieces(unknown)
+        cached = np.flatnonzero(unknown.lengths <= _LONGEST_CACHED_PIECE)
+        cached = cached[: _CACHED_PIECES - len(self._known)]
+        self._known.update(zip(distinct[new[cached]], fresh.take(cached).to_bytes(), strict=True))
+
+        row = np.arange(len(known))
+        row[new] = len(known) + np.arange(len(new))
+        bounds = np.searchsorted(pieces.offsets, texts.offsets)
+        return Ragged.concatenate([known, fresh]).expand(Ragged(row[coded.indices], bounds))
+
+
 class Subwords:
     """A byte-level BPE tokenizer that can be broadcast. It never truncates or pads."""
 
@@ -63,16 +104,13 @@ class Subwords:
                 raise ValueError(f"the added token {token['content']!r} could span several words")
         self._definition = definition
         self._added = {token["id"]: token["content"] for token in settings["added_tokens"]}
-        self._known: dict[bytes, bytes] = {}
+        self._cache = PieceCache()
         self.size = max(chain(settings["model"]["vocab"].values(), self._added)) + 1
 
     @classmethod
     def load(cls, path: str | None = None) -> Subwords:
         """Read a tokenizer file; by default `byte_bpe_50k.json` in the folder $TOKENIZER_DIR."""
-        if path is None and "TOKENIZER_DIR" not in os.environ:
-            raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        return cls(file.read_text(encoding="utf-8"))
+        return cls(tokenizer_file(path, DEFAULT_TOKENIZER).read_text(encoding="utf-8"))
 
     @property
     def narrow_type(self) -> np.dtype:
@@ -93,21 +131,7 @@ class Subwords:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text, without any added at its start or end."""
-        pieces = split_pieces(texts)
-        coded = pieces.to_binary().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        known = Ragged.from_binary(pa.array([*map(self._known.get, distinct)], "binary"), ID_TYPE)
-        new = np.flatnonzero(known.lengths == 0)
-        unknown = Ragged.from_binary(coded.dictionary.take(new))
-        fresh = self._encode_pieces(unknown)
-        cached = np.flatnonzero(unknown.lengths <= _LONGEST_CACHED_PIECE)
-        cached = cached[: _CACHED_PIECES - len(self._known)]
-        self._known.update(zip(distinct[new[cached]], fresh.take(cached).to_bytes(), strict=True))
-
-        row = np.arange(len(known))
-        row[new] = len(known) + np.arange(len(new))
-        bounds = np.searchsorted(pieces.offsets, texts.offsets)
-        return Ragged.concatenate([known, fresh]).expand(Ragged(row[coded.indices], bounds))
+        return self._cache.encode(texts, self._encode_pieces)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -128,10 +152,7 @@ class Subwords:
 
     def _encode_pieces(self, pieces: Ragged) -> Ragged:
         """A call per piece would double the time, so pieces that cannot merge are passed joined."""
-        as_one = Ragged(pieces.values, pieces.offsets[[0, -1]])
-        is_apart = ~np.isin(pieces.offsets, split_pieces(as_one).offsets, kind="table")
-        is_apart[::_PIECES_PER_STRING] = is_apart[-1] = True
-        strings = [text.decode() for text in pieces.merge(np.flatnonzero(is_apart)).to_bytes()]
+        strings = [text.decode() for text in joinable_runs(pieces).to_bytes()]
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encodings = chain.from_iterable(

@@ -43,13 +43,15 @@ def in_blocks(
         yield from (batch[rows] for rows in block_slices(batch[column], size))
 
 
-def blockwise(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def blockwise(
+    function: Callable[..., pa.Array], returns: str, size: int = BLOCK_BYTES
+) -> Callable[..., Column]:
     """A column function from a function of Arrow columns, cut into blocks by the first of them."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in block_slices(columns[0]):
+            for rows in block_slices(columns[0], size):
                 yield function(*(column[rows] for column in columns))
 
     # Spark would run a deterministic function again for each filter on its result.
