@@ -7,19 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termkin.llm.alignment import align_tokens, count_links, score_links
 from termkin.llm.chat import rotate_perspectives, with_loss_masks
 from termkin.llm.chunked_bpe import encode_documents
 from termkin.llm.language_model import LanguageModel, with_model_ids
+from termkin.llm.manifest import Manifest
+from termkin.llm.minhash import MinHashDedup
 from termkin.llm.mixing import cyclic_weights, mix, plan_mix, word_count
 from termkin.llm.near_duplicates import near_duplicate_groups
 from termkin.llm.quality import apply_rules
 from termkin.llm.repeats import cut_repeats
 from termkin.llm.subwords import Subwords
 from termkin.llm.tables import id_remainder, on_all_cores, one_row_per_id, read_input
+from termkin.llm.token_spans import TokenizerPair
 from termkin.llm.token_store import TokenStore
 from termkin.llm.toxicity import ToxicityModel
 from termkin.llm.vector_search import HashIndex
 from termkin.llm.word_model import WordModel
+from termkin.session import session_settings
 from termkin.sources.scratch import materialize, release, scratch_path
 
 DEFAULT_WEIGHTS = (5.0, 2.0, 1.0)
@@ -166,3 +171,50 @@ def source_mix(
     return totals.join(targets, F.expr("source <=> planned")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "source"
     )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish a Merkle manifest of the documents, and return each one's inclusion proof."""
+    manifest = Manifest.build(read_input(spark, data_dir, "documents"))
+    return (manifest.write(output) if output else manifest).proofs()
+
+
+def verify_documents(spark: SparkSession, data_dir: str, manifest_path: str) -> DataFrame:
+    """Check every document against a published manifest; changed and new ones are not verified."""
+    docs = read_input(spark, data_dir, "documents")
+    return Manifest.read(spark, manifest_path).verify(docs).drop("proof")
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_path: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Align a byte-level BPE (A) with a SentencePiece model (B) on every document.
+
+    Few groups per token, or few links that are the usual ones of their A token, mark texts on
+    which one model's outputs carry over badly to the other.
+    """
+    tokenizers = TokenizerPair.load(tokenizer_path, model_path)
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    summaries = {
+        "n_a": F.expr("bigint(length(a_sizes))"),
+        "n_b": F.expr("bigint(length(b_sizes))"),
+        "groups_sha256": F.expr("if(n_groups = 0, '', sha2(groups, 256))"),
+    }
+    aligned = align_tokens(docs, tokenizers).withColumns(summaries).drop("text", "groups")
+    # Ids hardly repeat in runs, so only a codec that also weighs single bytes shrinks them.
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        aligned = materialize(aligned)
+    counts = count_links(aligned, tokenizers.id_type)
+    return score_links(aligned, counts, tokenizers.id_type).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def minhash_duplicates(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, width: int = 4
+) -> DataFrame:
+    """Group near-duplicate documents through an LSH forest, and keep the first of each group."""
+    return MinHashDedup(threshold, width).groups(read_input(spark, data_dir, "documents"))
