@@ -43,6 +43,11 @@ def split_titles(lines: DataFrame) -> DataFrame:
 
 
 def parse_catalog(lines: DataFrame) -> DataFrame:
+    """The `catalog_entries` of the numbered lines after each header."""
+    return catalog_entries(skip_headers(lines))
+
+
+def catalog_entries(lines: DataFrame) -> DataFrame:
     """Read catalog lines as true CSV, with a `status` of malformed, no_isbn, no_title or ok."""
     values = _with_fields(lines, CATALOG_FIELDS)
     status = """CASE WHEN fields IS NULL THEN 'malformed'
@@ -57,7 +62,7 @@ def parse_catalog(lines: DataFrame) -> DataFrame:
 
 def order_fields(lines: DataFrame) -> DataFrame:
     """The order lines after the header with their values as text, and whether each `is_record`."""
-    values = _with_fields(lines, tuple(ORDER_FIELDS))
+    values = _with_fields(skip_headers(lines), tuple(ORDER_FIELDS))
     return values.withColumn("is_record", F.isnotnull("fields")).drop("fields")
 
 
@@ -77,7 +82,7 @@ def parse_orders(lines: DataFrame) -> DataFrame:
                       WHEN customer_id IS NULL OR vendor_id IS NULL THEN 'no_key'
                       ELSE 'ok' END"""
     return (
-        _with_fields(lines, tuple(ORDER_FIELDS))
+        _with_fields(skip_headers(lines), tuple(ORDER_FIELDS))
         .withColumn("typed", F.struct(*(value.alias(name) for name, value in typed.items())))
         .withColumn("status", F.expr(status))
         .selectExpr(
@@ -120,10 +125,9 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """The lines after the header with a column per name; `fields` is null for a malformed line."""
+    """The lines with a column per name; `fields` is null for a malformed line."""
     return (
-        skip_headers(lines)
-        .withColumn("fields", record_fields(F.col("line")))
+        lines.withColumn("fields", record_fields(F.col("line")))
         .withColumn("fields", F.expr(f"if(size(fields) = {len(names)}, fields, NULL)"))
         .selectExpr("*", *(f"fields[{i}] AS {name}" for i, name in enumerate(names)))
     )

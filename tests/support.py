@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -80,6 +82,13 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan, in Spark's formatted form."""
+    with redirect_stdout(StringIO()) as plan:
+        table.explain("formatted")
+    return plan.getvalue()
+
+
 def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A small DataFrame that is read without Python workers."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
