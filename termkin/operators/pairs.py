@@ -8,35 +8,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termkin.operators.joins import fanout_join, lookup_join
-from termkin.operators.tfidf import unit_vectors
+from termkin.operators.sizing import task_count
+from termkin.operators.tiles import pairs_in_tiles
+from termkin.operators.windows import with_totals
 from termkin.sources.scratch import materialize
 
+# Tiles are dealt to tasks by a hash, which evens out only if each task gets several.
+_LEAST_TILES_PER_TASK = 16
+
 
 def similarity_pairs(
-    vectors: DataFrame, counted_terms: DataFrame | None = None, products_per_task: int = 2**19
+    vectors: DataFrame,
+    counted_terms: DataFrame | None = None,
+    products_per_task: int = 2**22,
+    tile_side: int = 256,
+    carried_terms: int = 64,
 ) -> DataFrame:
     """Every pair with a non-zero cosine, which is every pair of vectors that share a term.
 
     With `counted_terms`, a table of terms, all others add to a vector's length but to no score.
-    Vectors that are few enough to broadcast can still give billions of pairs, so their join is cut
-    into tasks of about `products_per_task` rows, which changes no result.
+
+    Pairs come straight out of triangular tiles (see `tiles`), where every posting carries its
+    document's other terms. A document with more than `carried_terms` is too wide for that, and the
+    products of its pairs are summed instead. The three sizes change no result.
     """
-    rows = unit_vectors(vectors).where("cf > 1").select("doc_id", "term", "weight")
+    measured = with_totals(
+        vectors,
+        ["doc_id"],
+        square=F.expr("sum(weight * weight)"),
+        n_terms=F.expr("count_if(cf > 1)"),
+    )
+    postings = measured.where("cf > 1").selectExpr(
+        "doc_id", "term", "weight / sqrt(square) AS weight", f"n_terms > {carried_terms} AS is_wide"
+    )
     if counted_terms is not None:
-        rows = lookup_join(rows, counted_terms.select("term"), ["term"])
-    # With each term's rows side by side, the join reads memory in order.
-    rows = materialize(rows.sortWithinPartitions("term"))
-    first, second = (
-        rows.selectExpr("term", f"doc_id AS id{n}", f"weight AS weight{n}") for n in (1, 2)
+        postings = lookup_join(postings, counted_terms.select("term"), ["term"])
+    postings = materialize(postings)
+    loads = materialize(
+        postings.groupBy("term").agg(
+            F.expr("count_if(NOT is_wide) AS n_docs"), F.expr("count_if(is_wide) AS n_wide")
+        )
     )
-    n_products = rows.groupBy("term").count().selectExpr("sum(count / 2 * (count - 1))").first()[0]
-    tasks = math.ceil((n_products or 1) / products_per_task)
-    return (
-        fanout_join(first, second, ["term"], spread_by=["id1"], least_tasks=tasks)
-        .where("id1 < id2")
-        .groupBy("id1", "id2")
-        .agg(F.expr("sum(weight1 * weight2) AS similarity"))
+    in_tiles, in_sums = (
+        math.ceil((n_products or 0) / products_per_task)
+        for n_products in loads.selectExpr(
+            "sum(n_docs / 2 * (n_docs - 1))", "sum(n_wide * (n_docs + (n_wide - 1) / 2))"
+        ).first()
     )
+    narrow, linking = postings.where("NOT is_wide").drop("is_wide"), loads.where("n_docs > 1")
+    tasks = max(in_tiles, task_count(postings))
+    side = min(tile_side, math.isqrt(products_per_task // _LEAST_TILES_PER_TASK) or 1)
+    pairs = pairs_in_tiles(narrow, linking.drop("n_wide"), side, tasks)
+    return pairs.unionByName(_pairs_with_wide(postings, in_sums)) if in_sums else pairs
 
 
 def term_contributions(pairs: DataFrame, queries: DataFrame, docs: DataFrame) -> DataFrame:
@@ -64,3 +87,18 @@ def vector_lengths(weights: DataFrame, corpus: DataFrame) -> DataFrame:
     squares = weights.selectExpr("doc_id", "weight * weight AS square")
     everyone = squares.unionByName(corpus.selectExpr("doc_id", "0D AS square"))
     return everyone.groupBy("doc_id").agg(F.sqrt(F.sum("square")).alias("length"))
+
+
+def _pairs_with_wide(postings: DataFrame, tasks: int) -> DataFrame:
+    """The pairs with a wide document on either side, as sums of products."""
+    every = postings.selectExpr("term", "doc_id", "weight", "is_wide")
+    wide = postings.where("is_wide").selectExpr("term", "doc_id AS wide_id", "weight AS wide_weight")
+    return (
+        fanout_join(every, wide, ["term"], spread_by=["doc_id"], least_tasks=tasks)
+        .where("NOT is_wide OR doc_id < wide_id")
+        .groupBy("doc_id", "wide_id")
+        .agg(F.expr("sum(weight * wide_weight) AS similarity"))
+        .selectExpr(
+            "least(doc_id, wide_id) AS id1", "greatest(doc_id, wide_id) AS id2", "similarity"
+        )
+    )

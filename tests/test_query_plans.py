@@ -3,32 +3,26 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from termkin.cli import all_jobs
+from tests.support import plan_of
 
 
 def plans_of(spark, name: str, folder: str) -> str:
     """The physical plans of all that a job writes, and of its result."""
-    plans = StringIO()
-    write = DataFrameWriter.parquet
-
-    def record(rows):
-        with redirect_stdout(plans):
-            rows.explain("formatted")
+    plans, write = [], DataFrameWriter.parquet
 
     def record_and_write(writer, *arguments):
-        record(writer._df)
+        plans.append(plan_of(writer._df))
         write(writer, *arguments)
 
     with patch.object(DataFrameWriter, "parquet", record_and_write):
-        record(all_jobs()[name](spark, folder))
-    return plans.getvalue()
+        plans.append(plan_of(all_jobs()[name](spark, folder)))
+    return "".join(plans)
 
 
 @pytest.mark.parametrize("name", ["document_recommendations", "every_book_top10", "vendor_scores"])
@@ -49,9 +43,10 @@ def test_lists_are_cut_to_length_before_their_shuffle(spark, odd_dir):
     assert "row_number(), 10, Partial" in plans_of(spark, "cold_customer_suggestions", odd_dir)
 
 
-def test_the_graph_takes_one_join_of_postings_and_stays_in_the_jvm(spark, odd_dir):
+def test_the_graph_takes_one_join_of_tiles_and_no_aggregate_of_pairs(spark, odd_dir):
     plans = plans_of(spark, "title_similarity_pairs", odd_dir)
-    assert len(re.findall(r"Join condition: \(id1#\d+ < id2", plans)) == 1
+    assert len(re.findall(r"Join condition: .*doc_id1#\d+ < doc_id2", plans)) == 1
+    assert not re.search(r"(Aggregate|Exchange)\nInput .*id1#.*id2#", plans)
     assert not re.search("Python|Arrow|Pandas", plans)
 
 

@@ -60,6 +60,14 @@ def test_all_pairs(spark, model, either_route):
     assert rows_of(pairs) == defined_pairs(VECTORS)
 
 
+# Many tiles per term, with no document too wide for them, with some, and with all.
+@pytest.mark.parametrize(("tile_side", "carried_terms"), [(1, 1024), (7, 3), (7, 0)])
+def test_all_pairs_whatever_the_size_of_tiles(spark, model, tile_side, carried_terms):
+    vectors = model.vectors(corpus_of(spark, TITLES))
+    pairs = similarity_pairs(vectors, tile_side=tile_side, carried_terms=carried_terms)
+    assert rows_of(pairs) == defined_pairs(VECTORS)
+
+
 @PREFIXES
 def test_close_pairs(index, either_route, max_prefix):
     assert rows_of(close_pairs(index(max_prefix=max_prefix), 0.4)) == defined_pairs(VECTORS, 0.4)
