@@ -1,6 +1,7 @@
 """Content-based recommendations on Spark: TF-IDF weights, cosine similarity and ranked lists."""
 
 from termkin.functions.text import folded_words, on_commas, on_spaces, split_on
+from termkin.operators.adjacency import Adjacency
 from termkin.operators.corpus import to_corpus
 from termkin.operators.matching import close_matches, close_pairs
 from termkin.operators.nearest import NeighborIndex
@@ -12,6 +13,7 @@ from termkin.session import build_session
 from termkin.sources.store import Store
 
 __all__ = [
+    "Adjacency",
     "NeighborIndex",
     "Store",
     "TfIdf",

@@ -95,12 +95,13 @@ def neighbors_in(pairs: DataFrame, query_id: DocId | None) -> DataFrame:
 
 
 def recommend_from_pairs(pairs: DataFrame, query_id: DocId | None, k: int = 10) -> DataFrame:
-    """The best k partners of an id in a table of pairs; none for an unknown id.
+    """The best k partners of an id, by a scan of all pairs; see `adjacency` for repeated use."""
+    return best_partners(neighbors_in(pairs, query_id), [], k)
 
-    Any pairs whose cosine is NaN fill up the end of the list.
-    """
-    order = [F.isnan("similarity"), *best_first()]
-    return top_k(neighbors_in(pairs, query_id), [], order, k).select(*_LIST)
+
+def best_partners(neighbors: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """Neighbors as ranked lists of k, one per `by`. Any whose cosine is NaN fill up the end."""
+    return top_k(neighbors, by, [F.isnan("similarity"), *best_first()], k).select(*_LIST)
 
 
 def rank_all(neighbors: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termkin.functions.scores import reaches
 from termkin.functions.text import Tokenizer, on_commas, on_spaces, split_on
+from termkin.operators.adjacency import Adjacency
 from termkin.operators.corpus import PAIR, ordered_vendors, to_corpus
 from termkin.operators.long_texts import leading_pairs
 from termkin.operators.matching import close_pairs
@@ -17,15 +18,15 @@ from termkin.operators.postings import to_postings
 from termkin.operators.recommend import DocId, recommend, recommend_from_pairs
 from termkin.operators.records import (
     LINE_KEY,
+    catalog_entries,
     order_fields,
-    parse_catalog,
     skip_headers,
     split_titles,
 )
 from termkin.operators.sampling import sample_to_sizes
 from termkin.operators.tfidf import TfIdf
 from termkin.plans.inputs import book_titles, long_documents, ordered_vendor_tags
-from termkin.sources.files import checked_columns, read_csv, read_lines
+from termkin.sources.files import checked_columns, read_csv, read_lines, read_text
 from termkin.sources.scratch import materialize
 from termkin.sources.store import Store
 
@@ -38,14 +39,13 @@ _LONG_TEXT_TERMS = 64
 
 
 def read_title_corpus(spark: SparkSession, catalog_path: str, quoted: bool = False) -> DataFrame:
-    """The corpus of isbn and title in a folder of catalog files.
+    """The corpus of isbn and title in a folder of catalog files, as one lazy pass over them.
 
     Lines are split at every comma, which cuts a quoted title short. With `quoted` they are read
     as true CSV instead.
     """
-    lines = read_lines(spark, catalog_path)
-    entries = parse_catalog(lines) if quoted else split_titles(skip_headers(lines))
-    return to_corpus(entries, "isbn", "title")
+    lines = read_text(spark, catalog_path, header=True)
+    return to_corpus(catalog_entries(lines) if quoted else split_titles(lines), "isbn", "title")
 
 
 def recommend_books(
@@ -162,9 +162,26 @@ def document_similarities(
     return table_similarities(spark, f"{data_dir}/documents.parquet", output, threshold=threshold)
 
 
-def look_up_pairs(spark: SparkSession, pairs_path: str, query_id: str, k: int = 10) -> DataFrame:
-    """One id's best k partners, from nothing but a published table of pairs."""
-    return recommend_from_pairs(Store(spark, pairs_path).read(), query_id, k)
+def index_pairs(spark: SparkSession, pairs_path: str, table: str = "") -> DataFrame:
+    """Lay out a published table of pairs for lookups, and report the size of each bucket.
+
+    `table` names the pairs in an output of several tables, such as close_pairs.
+    """
+    edges = Adjacency.of(Store(spark, pairs_path), table).edges()
+    return edges.groupBy("bucket").agg(F.count("*").alias("n_rows"))
+
+
+def look_up_pairs(
+    spark: SparkSession, pairs_path: str, query_id: str, k: int = 10, skip: int = 0, table: str = ""
+) -> DataFrame:
+    """One id's best k partners after the first `skip`, from nothing but a published table of pairs.
+
+    It reads one bucket if `index_pairs` has laid the table out, and all pairs otherwise.
+    """
+    store = Store(spark, pairs_path)
+    if adjacency := Adjacency.find(store, table):
+        return adjacency.recommend(query_id, k, skip)
+    return recommend_from_pairs(store.read(table), query_id, skip + k).where(F.col("rank") > skip)
 
 
 def document_recommendations(
@@ -262,11 +279,8 @@ def size_sweep(
 
 def _read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines after each header, split once; only a rejected one keeps its raw `line`."""
-
-    def split(lines: DataFrame) -> DataFrame:
-        return split_titles(lines).withColumn("line", F.expr("if(is_accepted, NULL, line)"))
-
-    return skip_headers(read_lines(spark, path, split))
+    lines = split_titles(skip_headers(read_lines(spark, path)))
+    return materialize(lines.withColumn("line", F.expr("if(is_accepted, NULL, line)")))
 
 
 def _read_offer_files(spark: SparkSession, path: str, multiline: bool) -> DataFrame:

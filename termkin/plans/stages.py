@@ -19,13 +19,7 @@ from termkin.operators.corpus import (
     with_string_ids,
 )
 from termkin.operators.pairs import vector_lengths
-from termkin.operators.recommend import (
-    neighbors_in,
-    rank_all,
-    recommend,
-    similarities_to,
-    smallest_id,
-)
+from termkin.operators.recommend import rank_all, recommend, similarities_to, smallest_id
 from termkin.operators.records import LINE_KEY, skip_headers, split_titles
 from termkin.operators.tfidf import (
     TfIdf,
@@ -44,6 +38,7 @@ from termkin.plans.inputs import (
     vendor_tags,
 )
 from termkin.plans.offers import listed_orders
+from termkin.plans.vendors import VendorGraph
 from termkin.sources.files import read_csv, write_csv
 from termkin.sources.scratch import materialize
 from termkin.sources.store import Store
@@ -213,11 +208,17 @@ def nonzero_vendor_pairs(
     return vendor_cosines(spark, data_dir, query_id).where("similarity != 0")
 
 
-def vendor_neighbors(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
-    """The other end of each of one vendor's pairs with a positive cosine."""
-    query_id = _or_example(ordered_vendor_tags(spark, data_dir), query_id)
-    pairs = nonzero_vendor_pairs(spark, data_dir, query_id)
-    return neighbors_in(pairs.where("NOT isnan(similarity)"), query_id)
+def vendor_neighbors(
+    spark: SparkSession, data_dir: str, query_id: str | None = None, output: str | None = None
+) -> DataFrame:
+    """The other end of each of one vendor's stored pairs, by default the smallest id's.
+
+    The pairs are published first if the output has none.
+    """
+    graph = VendorGraph(spark, data_dir, output)
+    if query_id is None:
+        query_id = smallest_id(graph.corpus).first().query_id
+    return graph.adjacency().neighbors(query_id)
 
 
 def example_vendor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,49 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termkin.functions.text import on_commas
 from termkin.functions.vectors import array_sum, magnitude
+from termkin.operators.adjacency import Adjacency
+from termkin.operators.corpus import PAIR, complete_rows
 from termkin.operators.graph import exposure, page_rank, propagate_labels
+from termkin.operators.joins import lookup_join
 from termkin.operators.nearest import NeighborIndex
 from termkin.operators.pairs import similarity_pairs, term_contributions
 from termkin.operators.postings import index_corpus
-from termkin.operators.recommend import recommend_from_pairs
 from termkin.operators.tfidf import TfIdf, to_maps, vectorize
 from termkin.operators.windows import with_totals
 from termkin.plans.inputs import ordered_vendor_tags, read_orders, vendor_tags
+from termkin.sources.scratch import materialize
 from termkin.sources.store import Store
 
 
+class VendorGraph:
+    """The pairs of ordered-from vendors in an output. Inputs are read only for what it lacks."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None):
+        self._data_dir, self._store = data_dir, Store(spark, output)
+
+    @cached_property
+    def corpus(self) -> DataFrame:
+        """The vendors' tags, from one join of all offers and orders."""
+        return ordered_vendor_tags(self._store.spark, self._data_dir)
+
+    def publish(self) -> DataFrame:
+        """Score the pairs anew, and return them as stored."""
+        return self._store.publish(similarity_pairs(vectorize(self.corpus, on_commas)))
+
+    def adjacency(self) -> Adjacency:
+        """The stored pairs, laid out for lookups."""
+        if not self._store.versions():
+            self.publish()
+        return Adjacency.of(self._store)
+
+
 def tag_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish a tag-to-weight map per ordered-from vendor, and report its size and length."""
     corpus = ordered_vendor_tags(spark, data_dir)
@@ -39,8 +66,7 @@ def tag_similarity_pairs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish every pair of ordered-from vendors with a non-zero cosine."""
-    vectors = vectorize(ordered_vendor_tags(spark, data_dir), on_commas)
-    return Store(spark, output).publish(similarity_pairs(vectors))
+    return VendorGraph(spark, data_dir, output).publish()
 
 
 def recommend_from_stored_pairs(
@@ -53,21 +79,37 @@ def recommend_from_stored_pairs(
     """Look up one vendor in the stored vendor pairs, by default the last ordered from.
 
     The pairs are published first if the output has none; `tag_similarity_pairs` refreshes them.
+    From then on a given id costs one bucket of the output, and neither offers nor orders are read.
     """
-    corpus, store = ordered_vendor_tags(spark, data_dir), Store(spark, output)
-    if not store.versions():
-        store.publish(similarity_pairs(vectorize(corpus, on_commas)))
+    graph = VendorGraph(spark, data_dir, output)
     if query_id is None:
         latest = (
             read_orders(spark, data_dir)
             .groupBy(F.col("vendor_id").cast("string").alias("doc_id"))
             .agg(F.max("received_at").alias("last_order"))
-            .join(corpus, "doc_id", "semi")
+            .join(graph.corpus, "doc_id", "semi")
             .orderBy(F.desc("last_order"), "doc_id")
             .first()
         )
         query_id = latest.doc_id if latest else None
-    return recommend_from_pairs(store.read(), query_id, k)
+    return graph.adjacency().recommend(query_id, k)
+
+
+def last_order_suggestions(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10
+) -> DataFrame:
+    """Look up, for every customer, the vendors most like the one that they last ordered from.
+
+    Of orders received at once, the smallest vendor id counts. The lists come from the stored vendor
+    pairs, which are published first if the output has none.
+    """
+    latest = materialize(
+        complete_rows(read_orders(spark, data_dir).select(*PAIR, "received_at"))
+        .groupBy("customer_id")
+        .agg(F.expr("string(max_by(vendor_id, (received_at, ~vendor_id))) AS query_id"))
+    )
+    lists = VendorGraph(spark, data_dir, output).adjacency().recommend_all(latest, k)
+    return lookup_join(latest, lists, ["query_id"]).select("customer_id", *lists.columns)
 
 
 def every_restaurant_top10(

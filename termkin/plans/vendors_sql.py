@@ -24,6 +24,18 @@ RECOMMEND_FROM_STORED_PAIRS = sql.statement(
         ORDER BY received_at DESC, doc_id LIMIT 1)""",
 )
 
+LAST_ORDER_SUGGESTIONS = sql.statement(
+    sql.WEIGHTED_ORDERED_VENDORS,
+    sql.cosines(),
+    sql.ranking(),
+    """latest AS (
+        SELECT customer_id,
+               first(vendor_id ORDER BY received_at DESC, vendor_id)::VARCHAR AS query_id
+        FROM delivery_orders WHERE customer_id IS NOT NULL AND vendor_id IS NOT NULL
+        GROUP BY customer_id)""",
+    "SELECT customer_id, query_id, rank, doc_id, similarity FROM latest JOIN lists USING (query_id)",
+)
+
 EVERY_RESTAURANT_TOP10 = sql.statement(
     sql.WEIGHTED_ORDERED_VENDORS, sql.cosines(), sql.ranking(), sql.SELECT_LISTS
 )
