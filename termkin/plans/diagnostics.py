@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termkin.functions.text import on_commas
+from termkin.operators.agreement import compare_facts
 from termkin.operators.graph import exposure
 from termkin.operators.joins import attach_totals
 from termkin.operators.nearest import NeighborIndex
@@ -18,6 +19,39 @@ from termkin.operators.windows import with_totals
 from termkin.plans.inputs import book_titles, search_texts, vendor_tags
 from termkin.plans.jobs import BOOK_SWEEP_SIZES
 from termkin.sources.scratch import materialize
+from termkin.sources.store import Store
+from termkin.sources.tables import read_table
+
+
+def evaluate_book_lists(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10
+) -> DataFrame:
+    """Publish, rank by rank, how often a recommended book shares a subject or a reader.
+
+    Of a rank's `n_pairs`, both books have subjects in `n_filed` and readers in `n_read`. If titles
+    tell what books are about, the shares that agree fall as the rank rises.
+    """
+    lists = NeighborIndex.build(index_corpus(book_titles(spark, data_dir)), k).neighbors()
+    pairs = materialize(lists.drop("similarity"))
+    subjects, readers = (
+        read_table(spark, data_dir, table).selectExpr(
+            "isbn AS doc_id", f"'{column}' AS kind", f"string({column}) AS value"
+        )
+        for table, column in (("book_subjects", "subject"), ("book_ratings", "reader_id"))
+    )
+    report = (
+        compare_facts(pairs, subjects.union(readers))
+        .unionByName(pairs, allowMissingColumns=True)
+        .groupBy("rank")
+        .agg(
+            F.expr("count_if(kind IS NULL) AS n_pairs"),
+            F.expr("count_if(kind = 'subject') AS n_filed"),
+            F.expr("count_if(kind = 'subject' AND agrees) AS n_same_subject"),
+            F.expr("count_if(kind = 'reader_id') AS n_read"),
+            F.expr("count_if(kind = 'reader_id' AND agrees) AS n_same_reader"),
+        )
+    )
+    return Store(spark, output).publish(report)
 
 
 def book_exposure(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -2,6 +2,27 @@
 
 from termkin.plans import sql_parts as sql
 
+EVALUATE_BOOK_LISTS = sql.statement(
+    sql.WEIGHTED_BOOKS,
+    sql.cosines(),
+    sql.ranking(),
+    """filed AS (
+        SELECT isbn, list(subject) AS facts FROM book_subjects WHERE subject IS NOT NULL
+        GROUP BY isbn)""",
+    """readers AS (
+        SELECT isbn, list(reader_id) AS facts FROM book_ratings WHERE reader_id IS NOT NULL
+        GROUP BY isbn)""",
+    """SELECT rank, count(*) AS n_pairs,
+              count(same_subject) AS n_filed, count(*) FILTER (same_subject) AS n_same_subject,
+              count(same_reader) AS n_read, count(*) FILTER (same_reader) AS n_same_reader
+       FROM (SELECT rank, list_has_any(f1.facts, f2.facts) AS same_subject,
+                    list_has_any(r1.facts, r2.facts) AS same_reader
+             FROM lists
+             LEFT JOIN filed f1 ON f1.isbn = query_id LEFT JOIN filed f2 ON f2.isbn = doc_id
+             LEFT JOIN readers r1 ON r1.isbn = query_id LEFT JOIN readers r2 ON r2.isbn = doc_id)
+       GROUP BY rank""",
+)
+
 BOOK_EXPOSURE = sql.statement(
     sql.WEIGHTED_BOOKS, sql.cosines(), sql.ranking(), sql.select_exposure("isbn")
 )

@@ -18,6 +18,7 @@ SCHEMAS = {
         change_id bigint, isbn string, is_deleted boolean, changed_at timestamp_ntz,
         title string, author string, publication_year int, publisher string""",
     "book_ratings": "reader_id bigint, isbn string, rating int",
+    "book_subjects": "isbn string, subject string",
     "book_requests": """
         request_id bigint, reader_id bigint, isbn string, search_text string,
         requested_at timestamp_ntz""",

@@ -51,6 +51,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "catalog_lines": _catalog_lines(chance),
         "order_csv_lines": _order_lines(),
         "documents": _documents(chance),
+        "book_subjects": _spoil(chance, _subjects(chance, books)),
     }
 
 
@@ -123,6 +124,13 @@ def _ratings(chance: random.Random, books: list[dict]) -> list[dict]:
     ]
 
 
+def _subjects(chance: random.Random, books: list[dict]) -> list[dict]:
+    return [
+        {"isbn": book["isbn"], "subject": chance.choice(["Art", "art", "Law", "Sea", "1", ""])}
+        for book in chance.choices([*books, {"isbn": "unknown"}], k=150)
+    ]
+
+
 def _offers(chance: random.Random) -> list[dict]:
     tags = [random_text(chance, 5, ",", terms=25) for _ in range(20)]
     tags += [*ODD_TAGS, None, None, *["w2,w5"] * 13]
