@@ -56,7 +56,7 @@ def idf_incremental_update(
 
     latest = materialize(last_changes(applied.unionByName(changes)))
     unapplied = latest.join(applied, "change_id", "anti")
-    if store.superseded() and unapplied.isEmpty():
+    if store.has("report") and unapplied.isEmpty():
         return store.read("report")
     superseded = applied.join(latest, "change_id", "anti")
     first_changed = latest.join(applied, "isbn", "anti").selectExpr("isbn AS doc_id")
@@ -93,7 +93,7 @@ def close_pairs_refresh(
     basis = changed.selectExpr(
         "sum(xxhash64(doc_id, text)::decimal(28, 0)) AS checksum", f"{threshold}D AS threshold"
     )
-    if store.superseded() and store.read("basis").first() == basis.first():
+    if store.has("report") and store.read("basis").first() == basis.first():
         return store.read("report")
     before = store.read("pairs").withColumnRenamed("similarity", "old_similarity")
     after = materialize(close_pairs(index_corpus(changed), threshold))

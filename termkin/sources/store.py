@@ -25,7 +25,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termkin.sources.folders import create_marker, list_names
+from termkin.sources.folders import create_marker, exists, list_names
 from termkin.sources.scratch import scratch_path, write_table
 
 _MARKER = re.compile(r"(?P<folder>(?P<number>\d+)-[0-9a-f]{32})\.complete")
@@ -54,6 +54,10 @@ class Store:
         """The complete versions before the current one, for a retention job to expire."""
         return [folder for _, folder in sorted(self.versions().items())[:-1]]
 
+    def has(self, table: str) -> bool:
+        """Whether the current version holds the named table."""
+        return exists(self.spark, f"{self.current()}/{table}")
+
     def read(self, table: str = "") -> DataFrame:
         """The current version, or the named one of its tables."""
         return self.spark.read.parquet(f"{self.current()}/{table}")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termkin.operators.joins import lookup_join
@@ -92,7 +93,7 @@ def catch_up(
 ) -> DataFrame:
     """Feed a streaming job the files of a stored table that it has not seen; return its table.
 
-    `rows` are columns of a Parquet table that grows by files with new names. Their rows are dealt
+    `rows` are columns of a Parquet table that grows by files with new paths. Their rows are dealt
     into an inbox under `output`, in no particular order, and streamed in several batches.
     Calling again with the same output resumes where the last call stopped.
     """
@@ -113,8 +114,8 @@ def catch_up(
 
 def _deliver_new_files(rows: DataFrame, inbox: Store, n_parts: int) -> None:
     """Publish the `rows` of the source files that the inbox lacks, together with those `files`."""
-    source = ("_metadata.file_name AS source_file", "_metadata.file_size AS source_bytes")
-    rows = rows.selectExpr("*", *source)
+    source = {"source_file": _path_in_table(rows), "source_bytes": F.col("_metadata.file_size")}
+    rows = rows.withColumns(source)
     files = rows.select("source_file", "source_bytes").distinct()
     if inbox.versions():
         seen = inbox.read_all("files")
@@ -128,6 +129,15 @@ def _deliver_new_files(rows: DataFrame, inbox: Store, n_parts: int) -> None:
     inbox.publish_all(rows=rows.drop(*files.columns).repartition(n_parts), files=files)
 
 
+def _path_in_table(rows: DataFrame) -> Column:
+    """Each row's file, relative to its table's folder, so that the table may be moved."""
+    scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    depth = scan.relation().location().rootPaths().head().depth()
+    table = rf"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/?"
+    within = F.nullif(F.regexp_replace("_metadata.file_path", table, ""), F.lit(""))
+    return F.coalesce(within, "_metadata.file_name")
+
+
 def _last_snapshot(store: Store) -> int:
     """The number of the newest version that holds the whole table, or 0."""
     for number, folder in sorted(store.versions().items(), reverse=True):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from unittest.mock import MagicMock, patch
 from urllib.parse import urlparse
@@ -130,6 +131,14 @@ def test_refreshing_close_pairs_again_leaves_the_same_table_and_report(spark, tm
     assert rows_of(store.read("pairs")) == refreshed
 
 
+@pytest.mark.parametrize("job", [close_pairs_refresh, idf_incremental_update])
+def test_a_report_outlasts_the_expiry_of_older_versions(spark, tmp_path, odd_dir, job):
+    report = rows_of(job(spark, odd_dir, str(tmp_path / "all")))
+    shutil.copytree(tmp_path / "all", tmp_path / "kept", ignore=shutil.ignore_patterns("00000001-*"))
+    assert not Store(spark, str(tmp_path / "kept")).superseded()
+    assert rows_of(job(spark, odd_dir, str(tmp_path / "kept"))) == report != []
+
+
 def test_stored_pairs_alone_answer_any_id(spark, tmp_path, odd_dir):
     expected = rows_of(recommend_from_stored_pairs(spark, odd_dir, str(tmp_path), query_id="3"))
     assert len(expected) == 10

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from termkin.sources.folders import create_marker
 from termkin.sources.store import Store
 from termkin.sources.tables import read_table
 from termkin.streaming import books, books_sql, orders, orders_sql
-from termkin.streaming.runner import catch_up
+from termkin.streaming.runner import StreamJob, catch_up
 from tests.support import assert_same_table, corpus_of, rows_of, run_sql, table_of
 
 
@@ -117,6 +118,19 @@ def test_compaction_may_change_between_runs_and_bounds_what_readers_open(
         run(second)
 
 
+def test_files_of_one_name_and_size_in_two_folders_both_count_even_after_a_move(spark, tmp_path):
+    def run(table: str, days: list[int]) -> list[tuple]:
+        for day in days:
+            folder = tmp_path / table / f"day={day}"
+            folder.mkdir(parents=True)
+            pq.write_table(pa.table({"n": [day]}), folder / "part-0.parquet")
+        rows = spark.read.parquet(str(tmp_path / table)).select("n")
+        return rows_of(catch_up(rows, lambda s: StreamJob(s, lambda b: b), str(tmp_path / "out")))
+
+    assert run("first place", [1]) == [(1,)]
+    assert run("second/place", [1, 2]) == [(1,), (2,)]
+
+
 def test_a_request_that_arrives_again_after_a_restart_is_not_answered_again(spark, tmp_path):
     titles = corpus_of(spark, [("a", "red fox"), ("b", "red owl"), ("c", "hen")])
     schema, inbox = "request_id long, isbn string", str(tmp_path / "inbox")
