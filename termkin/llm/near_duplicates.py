@@ -13,6 +13,8 @@ Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,11 +27,15 @@ from termkin.llm.shared_keys import shards_for, shared_text_keys
 from termkin.llm.tables import on_all_cores, one_row_per_id
 from termkin.llm.texts import BLOCK_BYTES, blockwise, structs, whole_text
 from termkin.operators.graph import connected_components
+from termkin.operators.joins import lookup_join
 from termkin.operators.sizing import spread
 from termkin.sources.scratch import materialize, materialize_result, release
 
 _LINKS = "id1 long, id2 long"
 
+# Fewer documents on the side of a tile would cost more in copies than they save in time.
+_LEAST_TILE_SIDE = 32
+
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, shingles_per_tile: int = 2**19
@@ -43,7 +49,8 @@ def near_duplicate_groups(
 
     A null or blank text links with nothing, and long texts are compared whole. Rows without an id
     are left out, and of rows that share one, that with the greatest text counts. Other columns
-    are ignored. `shingles_per_tile` bounds a task's memory and changes no result.
+    are ignored, and no rows give no rows. `shingles_per_tile` bounds a task's memory and changes no
+    result.
     """
     sketches = ParitySketches(threshold)
 
@@ -85,6 +92,20 @@ def similar_pairs(
     return pairs.distinct(), members
 
 
+def links_between_groups(
+    texts: DataFrame, groups: DataFrame, threshold: float, width: int, shingles_per_tile: int = 2**19
+) -> DataFrame:
+    """An exact check of groups (node, root) that were found otherwise: the links that they lack.
+
+    Returns enough links (id1, id2) between roots to connect any two groups that hold similar ones
+    of the `texts`, which must have distinct ids and some words. Pairs within a group are skipped.
+    """
+    sketches = ParitySketches(threshold)
+    entries = _join_keys(texts, sketches, width, shards_for(texts))
+    tiles = _open_tiles(groups, entries, _sets_of(texts, width), shingles_per_tile)
+    return tiles.applyInArrow(lambda tile: sketches.link_groups(tile), _LINKS)
+
+
 def _index(
     docs: DataFrame, sketches: ParitySketches, width: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -92,9 +113,10 @@ def _index(
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     n_shards, texts = shards_for(texts), on_all_cores(texts)
     members = _with_originals(texts, width)
-    originals = members.where("doc_id = original_id AND n_shingles > 0")
-    entries = _join_keys(texts.join(originals, "doc_id", "semi"), sketches, width, n_shards)
-    sets = _sets_of(texts.join(entries.select("doc_id").distinct(), "doc_id", "semi"), width)
+    left_out = materialize(members.where("doc_id != original_id OR n_shingles = 0").select("doc_id"))
+    entries = _join_keys(texts.join(left_out, "doc_id", "anti"), sketches, width, n_shards)
+    with_keys = materialize(entries.select("doc_id").distinct())
+    sets = _sets_of(texts.join(with_keys, "doc_id", "semi"), width)
     return members, entries, sets
 
 
@@ -148,16 +170,19 @@ def _links_to_centers(entries: DataFrame, sets: DataFrame, sketches: ParitySketc
         pairs = (Ragged.from_binary(column, "u8") for column in (own, other))
         return pa.array(np.fromiter(map(sketches.is_similar, *pairs), bool))
 
-    centers = entries.groupBy("key").agg(F.max_by("doc_id", "centrality").alias("center"))
-    proposed = (
-        entries.join(materialize(centers), "key")
+    centers = entries.groupBy("key").agg(
+        F.max_by("doc_id", "centrality").alias("center"), F.count("*").alias("count")
+    )
+    proposed = materialize(
+        lookup_join(entries, materialize(centers), ["key"], fact_rows="count")
         .where("doc_id != center")
         .groupBy("doc_id")
         .agg(F.mode("center", deterministic=True).alias("center"))
     )
+    followers = materialize(proposed.groupBy("center").count())
+    center_sets = materialize(sets.toDF("center", "center_shingles").join(followers, "center"))
     return (
-        proposed.join(sets, "doc_id")
-        .join(sets.toDF("center", "center_shingles"), "center")
+        lookup_join(sets.join(proposed, "doc_id"), center_sets, ["center"], fact_rows="count")
         .where(blockwise(verify, "boolean")("shingles", "center_shingles"))
         .selectExpr("least(doc_id, center) AS id1", "greatest(doc_id, center) AS id2")
     )
@@ -169,14 +194,22 @@ def _open_tiles(
     """Tiles in which any two documents meet that share a key but not yet one of the `groups`.
 
     Within a cell, members of the leading group need not meet each other. So only outsiders probe,
-    and every part of them meets every part of all members in one tile.
+    and every part of them meets every part of all members in one tile. A tile holds no more sets
+    than fit in memory, and no more pairs than a task's share of them all.
     """
     cell = ["leader", "band"]
     members = _members_of_open_cells(groups, entries)
-    share_of_tile = f"least(shiftleft(1L, int(band)) / {shingles_per_tile}, 1)"
-    tiling = members.groupBy(*cell).agg(
-        F.expr(f"ceil(count_if(root != leader) * {share_of_tile}) AS probe_parts"),
-        F.expr(f"ceil(count(*) * {share_of_tile}) AS held_parts"),
+    sizes = materialize(
+        members.groupBy(*cell).agg(
+            F.expr("count_if(root != leader) AS n_probes"), F.expr("count(*) AS n_held")
+        )
+    )
+    n_pairs = sizes.selectExpr("sum(double(n_probes) * n_held)").first()[0] or 0
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = max(math.sqrt(n_pairs / tasks), _LEAST_TILE_SIDE)
+    fitting = f"least(greatest({shingles_per_tile} / shiftleft(1L, int(band)), 1), {side}D)"
+    tiling = sizes.selectExpr(
+        *cell, f"ceil(n_probes / {fitting}) AS probe_parts", f"ceil(n_held / {fitting}) AS held_parts"
     )
     places = """inline(concat(
         transform(sequence(0L, probe_parts - 1), part -> struct(false AS is_probe,
@@ -185,7 +218,7 @@ def _open_tiles(
             true AS is_probe, pmod(xxhash64(doc_id), probe_parts) AS probe_part, part AS held_part))
     ))"""
     tile = [*cell, "probe_part", "held_part"]
-    rows = members.join(materialize(tiling), cell).join(sets, "doc_id")
+    rows = lookup_join(members, tiling, cell).join(sets, "doc_id")
     rows = rows.selectExpr(*cell, "root", "keys", "shingles", places)
     return spread(rows, *tile).groupBy(*tile)
 

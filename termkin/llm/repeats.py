@@ -55,7 +55,7 @@ def cut_repeats(
 
     A null text is empty, and long texts are searched whole. Rows without an id are left out, and
     of rows that share one, that with the greatest text stays. Other columns are carried along.
-    `suffixes_per_cell` bounds a task's memory and changes no result.
+    An empty table stays empty. `suffixes_per_cell` bounds a task's memory and changes no result.
     """
     docs = one_row_per_id(docs.drop(name))
     owner = unused_name(docs, f"{name}_of")
@@ -113,7 +113,7 @@ def repeated_spans(
         return spans
     # A hot anchor lies in several cells, so each cell's first occurrences have yet to meet.
     sliced = spread(cells.where("is_sliced"), "cell").groupBy("cell")
-    firsts = shared_records(sliced.applyInArrow(firsts_in, PACKETS), SEGMENT)
+    firsts = shared_records(sliced.applyInArrow(firsts_in, PACKETS), SEGMENT, n_shards)
     return spans.union(_copies(firsts, length, keep_first)[0])
 
 

@@ -42,7 +42,7 @@ def shared_text_keys(
             records = [make_records(block) for block in in_blocks([batch], size=block_bytes)]
             yield pack(np.concatenate(records), n_shards)
 
-    return shared_records(docs.mapInArrow(packets, PACKETS), record)
+    return shared_records(docs.mapInArrow(packets, PACKETS), record, n_shards)
 
 
 def shards_for(docs: DataFrame) -> int:
@@ -67,7 +67,7 @@ def pack(records: np.ndarray, n_shards: int) -> pa.RecordBatch:
     )
 
 
-def shared_records(packets: DataFrame, record: np.dtype) -> DataFrame:
+def shared_records(packets: DataFrame, record: np.dtype, n_shards: int) -> DataFrame:
     """The packed records whose key occurs more than once, as rows."""
     schema = pa.schema([(name, pa.from_numpy_dtype(record[name])) for name in record.names])
 
@@ -78,7 +78,8 @@ def shared_records(packets: DataFrame, record: np.dtype) -> DataFrame:
         found = contents.values.take(order[is_shared])
         return pa.table([found[name].copy() for name in record.names], schema=schema)
 
-    return packets.groupBy("shard").applyInArrow(unpack, from_arrow_schema(schema))
+    shards = packets.repartition(n_shards, "shard").groupBy("shard")
+    return shards.applyInArrow(unpack, from_arrow_schema(schema))
 
 
 def to_records(record: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
