@@ -2,10 +2,11 @@
 
 1. Documents with equal shingle sets are represented by one of them.
 2. The trees are sorted across the cluster, and neighbors by longest common prefix are candidates.
-3. Each document's closest candidates are confirmed first, which connects most of any group.
+3. Each document's closest candidates are confirmed first, and in a region that outgrew a leaf the
+   most central document too. That connects most of any group.
 4. Of the other candidates, only those between different groups are still confirmed.
 5. In a region that outgrew a leaf, not all documents have met. If it still spans several groups,
-   its documents go through an exact join, so that depth saves work but loses no link.
+   an exact check looks for links between these, so that depth saves work but loses no link.
 
 Signatures only rule pairs out: every link is confirmed on the full sets, as 64-bit hashes.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termkin.llm.lsh_forest import LABEL, PATH, Forest
-from termkin.llm.near_duplicates import near_duplicate_groups
+from termkin.llm.near_duplicates import links_between_groups
 from termkin.llm.parity_sketch import shingle_sets
 from termkin.llm.ragged import Ragged
 from termkin.llm.shared_keys import PACKETS, pack, shared_records
@@ -46,7 +47,7 @@ class MinHashDedup:
     """Links documents whose sets of `width`-word shingles reach a Jaccard `threshold`.
 
     A pair just at the threshold is overlooked with less than twice `miss_chance`, and a closer one
-    far more rarely. `leaf_size` trades candidates against the documents of the exact join.
+    far more rarely. `leaf_size` trades candidates against the documents of the exact check.
     """
 
     threshold: float = 0.8
@@ -92,7 +93,7 @@ class MinHashDedup:
         components = materialize(
             firsts.join(roots, "node", "left")
             .where("n_copies > 1 OR root IS NOT NULL")
-            .selectExpr("digest", "n_copies", "coalesce(root, node) AS root")
+            .selectExpr("digest", "coalesce(root, node) AS root")
         )
         return (
             lookup_join(signed.drop("signature"), components, ["digest"], "left")
@@ -121,36 +122,35 @@ class MinHashDedup:
         paths = _shared_paths(signatures, self.forest)
         candidates = _candidates(paths, self.forest)
         suspects = materialize(paths.select("doc_id").distinct())
-        signatures, texts = (
-            materialize(rows.join(suspects, "doc_id", "semi")) for rows in (signatures, texts)
-        )
 
         def confirmed(pairs: DataFrame) -> DataFrame:
-            return self._similar(self._plausible(materialize(pairs), signatures), texts)
+            return self._similar(self._plausible(pairs, signatures), texts)
 
         ends = candidates.withColumn("end", F.explode(F.array("id1", "id2")))
         by_closeness = [F.desc("closeness"), F.xxhash64("id1", "id2")]
-        closest = top_k(ends, ["end"], by_closeness, _FIRST_TRIES).select("id1", "id2").distinct()
-        roots = materialize_result(
-            texts.sparkSession, lambda: connected_components(confirmed(closest))
-        )
+        closest = top_k(ends, ["end"], by_closeness, _FIRST_TRIES).select("id1", "id2")
+        tried = materialize(closest.union(_pairs_with_centers(paths)).distinct())
+        roots = materialize_result(texts.sparkSession, lambda: connected_components(confirmed(tried)))
 
         groups = materialize(
             suspects.join(roots.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
                 "doc_id", "coalesce(root, doc_id) AS root"
             )
         )
-        crowd = _in_open_crowds(paths, groups, self.leaf_size)
-        states = groups.join(crowd.withColumn("in_crowd", F.lit(True)), "doc_id", "left")
-        undecided = _with_both_ends(candidates, materialize(states)).where(
-            "root1 != root2 AND (in_crowd1 IS NULL OR in_crowd2 IS NULL)"
+        crowd = _in_open_crowds(paths, groups)
+        states = materialize(groups.join(crowd.withColumn("in_crowd", F.lit(True)), "doc_id", "left"))
+        undecided = materialize(
+            candidates.join(states.toDF("id1", "root1", "in_crowd1"), "id1")
+            .join(states.toDF("id2", "root2", "in_crowd2"), "id2")
+            .where("root1 != root2 AND (in_crowd1 IS NULL OR in_crowd2 IS NULL)")
+            .select("id1", "id2")
+            .join(tried, ["id1", "id2"], "anti")
         )
-        links = confirmed(undecided.select("id1", "id2")).union(roots.select("root", "node"))
+        links = confirmed(undecided).union(roots.select("root", "node"))
         if not crowd.isEmpty():
             crowded = materialize(texts.join(crowd, "doc_id", "semi"))
-            rest = near_duplicate_groups(crowded, self.threshold, self.width)
-            links = links.union(rest.select("component_id", "doc_id").where("component_id < doc_id"))
-        return connected_components(links.distinct())
+            links = links.union(links_between_groups(crowded, roots, self.threshold, self.width))
+        return connected_components(links)
 
     def _plausible(self, pairs: DataFrame, signatures: DataFrame) -> DataFrame:
         """The pairs whose signatures agree well enough to be worth their texts."""
@@ -161,7 +161,7 @@ class MinHashDedup:
             return pa.array(forest.may_be_similar(*labels))
 
         is_plausible = blockwise(agree, "boolean")("signature1", "signature2")
-        plausible = _with_both_ends(pairs, signatures).where(is_plausible)
+        plausible = _with_both_ends(pairs, _needed(signatures, pairs)).where(is_plausible)
         return materialize(plausible.select("id1", "id2"))
 
     def _similar(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -177,13 +177,15 @@ class MinHashDedup:
             sets = (shingle_sets(column, width) for column in columns)
             return pa.array(np.fromiter(map(reaches, *sets), bool))
 
-        needed = materialize(pairs.selectExpr("explode(array(id1, id2)) AS doc_id").distinct())
-        both = _with_both_ends(pairs, texts.join(needed, "doc_id", "semi"))
+        both = _with_both_ends(pairs, _needed(texts, pairs))
         return both.where(blockwise(confirm, "boolean")("text1", "text2")).select("id1", "id2")
 
 
 def _shared_paths(signatures: DataFrame, forest: Forest) -> DataFrame:
-    """(region, tail, doc_id) in all trees, for the regions with more than one document."""
+    """(region, tail, doc_id, crowd) in all trees, for the regions with more than one document.
+
+    `crowd` is the size of a region that outgrew a leaf, and null for the others.
+    """
     n_paths = signatures.count() * forest.n_trees
     n_shards = max(task_count(signatures), -(-n_paths // _PATHS_PER_SHARD))
 
@@ -192,7 +194,10 @@ def _shared_paths(signatures: DataFrame, forest: Forest) -> DataFrame:
             labels = Ragged.from_binary(batch["signature"], LABEL).values
             yield pack(forest.paths(batch["doc_id"].to_numpy(), labels), n_shards)
 
-    return materialize(shared_records(signatures.mapInArrow(packets, PACKETS), PATH))
+    paths = materialize(shared_records(signatures.mapInArrow(packets, PACKETS), PATH, n_shards))
+    sizes = paths.groupBy("region").agg(F.count("*").alias("crowd"))
+    crowds = materialize(sizes.where(F.col("crowd") > forest.leaf_size))
+    return materialize(lookup_join(paths, crowds, ["region"], "left", fact_rows="crowd"))
 
 
 def _candidates(paths: DataFrame, forest: Forest) -> DataFrame:
@@ -212,11 +217,9 @@ def _candidates(paths: DataFrame, forest: Forest) -> DataFrame:
             yield pa.record_batch([*ends, prefix[is_new]], names=["id1", "id2", "prefix"])
             recent = rows[:, -forest.leaf_size :]
 
-    crowds = materialize(paths.groupBy("region").count().where(f"count > {forest.leaf_size}"))
-    marked = materialize(lookup_join(paths, crowds, ["region"], "left", fact_rows="count"))
-    within_crowd = [F.when(F.isnotnull("count"), F.col(name)) for name in ("tail", "doc_id")]
+    within_crowd = [F.when(F.isnotnull("crowd"), F.col(name)) for name in ("tail", "doc_id")]
     return materialize(
-        marked.repartitionByRange(task_count(marked), "region", *within_crowd)
+        paths.repartitionByRange(task_count(paths), "region", *within_crowd)
         .sortWithinPartitions(*PATH.names)
         .select(*PATH.names)
         .mapInArrow(walk, "id1 long, id2 long, prefix long")
@@ -225,21 +228,51 @@ def _candidates(paths: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _in_open_crowds(paths: DataFrame, groups: DataFrame, leaf_size: int) -> DataFrame:
+def _pairs_with_centers(paths: DataFrame) -> DataFrame:
+    """Each document of a crowd with the most central one of its crowds.
+
+    Copies that were edited apart may all be similar to their source and not to their neighbors.
+    That source has no shingle of its own, and so stands in the largest crowd of every tree.
+    """
+    crowded = paths.where("crowd IS NOT NULL")
+    centrality = F.struct(F.sum("crowd").alias("company"), F.col("doc_id").alias("id"))
+    centers = materialize(
+        crowded.join(crowded.groupBy("doc_id").agg(centrality.alias("center")), "doc_id")
+        .groupBy("region", "crowd")
+        .agg(F.max("center").alias("center"))
+    )
+    return (
+        lookup_join(crowded.drop("crowd"), centers, ["region"], fact_rows="crowd")
+        .groupBy("doc_id")
+        .agg(F.mode("center.id", deterministic=True).alias("center"))
+        .where("doc_id != center")
+        .selectExpr("least(doc_id, center) AS id1", "greatest(doc_id, center) AS id2")
+    )
+
+
+def _in_open_crowds(paths: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents of the regions that outgrew a leaf and span several groups."""
+    crowded = paths.where("crowd IS NOT NULL")
     regions = materialize(
-        paths.join(groups, "doc_id")
-        .groupBy("region")
-        .agg(F.count("*").alias("count"), F.expr("min(root) < max(root) AS is_open"))
-        .where(f"is_open AND count > {leaf_size}")
+        crowded.join(groups, "doc_id")
+        .groupBy("region", "crowd")
+        .agg(F.expr("min(root) < max(root) AS is_open"))
+        .where("is_open")
     )
-    members = lookup_join(paths, regions, ["region"], fact_rows="count")
+    members = lookup_join(crowded.drop("crowd"), regions, ["region"], fact_rows="crowd")
     return materialize(members.select("doc_id").distinct())
 
 
 def _with_both_ends(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the documents' columns, numbered 1 and 2. The trees bound how many pairs one id has."""
+    """Add the documents' columns, numbered 1 and 2. A center may be in a great many pairs."""
     for n in (1, 2):
         names = (f"id{n}" if name == "doc_id" else f"{name}{n}" for name in docs.columns)
-        pairs = pairs.join(docs.toDF(*names), f"id{n}")
+        pairs = lookup_join(pairs, docs.toDF(*names), [f"id{n}"], fact_rows=f"n_pairs{n}")
     return pairs
+
+
+def _needed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The documents that are in some of the pairs, with their `n_pairs`."""
+    ends = pairs.selectExpr("explode(array(id1, id2)) AS doc_id")
+    counts = materialize(ends.groupBy("doc_id").agg(F.count("*").alias("n_pairs")))
+    return materialize(docs.join(counts, "doc_id"))

@@ -70,7 +70,7 @@ def test_candidates_are_the_leaves_of_a_plain_trie_and_adjacent_paths(n_paths):
 
 
 def test_the_forest_alone_groups_the_sample_documents(spark):
-    with patch.object(minhash, "near_duplicate_groups", side_effect=AssertionError):
+    with patch.object(minhash, "links_between_groups", side_effect=AssertionError):
         found = rows_of(minhash_duplicates(spark, data_dir("sf0.001")))
     assert found == plain_groups(sample_texts(), 4)
     assert not all(kept for *_, kept in found)
