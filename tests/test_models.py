@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -18,7 +19,7 @@ from termkin.models.propensity import order_propensity_model, order_propensity_s
 from termkin.models.rating import predict_ratings, reader_rating_model
 from termkin.models.semantic import embed, fit_meanings, semantic_title_top10
 from termkin.models.topics import title_topics, topic_shares
-from termkin.operators.dense import nearest_neighbors
+from termkin.operators.cells import CellIndex
 from termkin.operators.tfidf import TfIdf, unit_vectors, vectorize
 from termkin.plans import stages_sql
 from termkin.plans.inputs import book_titles, vendor_tags
@@ -281,20 +282,28 @@ def test_semantic_lists_stay_on_theme_even_without_a_shared_term(spark, themed_d
 
 
 @pytest.mark.parametrize("source", ["clusters", "titles"])
-def test_dense_neighbors_are_those_of_a_full_comparison(spark, source):
+def test_dense_neighbors_against_a_full_comparison(spark, source):
     if source == "titles":
         vectors = materialize(unit_vectors(vectorize(book_titles(spark, data_dir("sf0.01")))))
-        dense, width = materialize(embed(vectors, fit_meanings(vectors, 32), 32)), 32
+        dense = materialize(embed(vectors, fit_meanings(vectors, 32), 32))
     else:
         chance = np.random.default_rng(0)
         points = chance.normal(size=(8, 3)).repeat(300, axis=0) + chance.normal(0, 0.2, (2400, 3))
+        points[::3] = points[0]
         points /= np.linalg.norm(points, axis=1, keepdims=True)
         schema = "doc_id long, values array<double>"
-        dense, width = table_of(spark, enumerate(points.tolist()), schema), 3
+        dense = table_of(spark, enumerate(points.tolist()), schema)
     ids, points = map(np.array, zip(*sorted(dense.collect()), strict=True))
     cosines = points @ points.T - 2 * np.eye(len(points))
     best = np.argsort(-np.floor(cosines * 1e6 + 0.5), kind="stable")[:, :10]
 
-    found = sorted(nearest_neighbors(dense, width, block_size=256).collect())
+    index = CellIndex.build(dense)
+    true = set(zip(ids.repeat(10).tolist(), ids[best].ravel().tolist(), strict=True))
+    probed = {(row.query_id, row.doc_id) for row in index.search(dense).collect()}
+    assert len(probed & true) >= 0.9 * len(true)
+    assert index.visits(dense).join(index.members, "cell").count() < 0.25 * len(ids) ** 2
+
+    everywhere = replace(index, n_probes=len(index.centers))
+    found = sorted(everywhere.search(dense, tile_side=1500).collect())
     assert [row.doc_id for row in found] == ids[best].ravel().tolist()
     assert np.allclose([row.similarity for row in found], np.take_along_axis(cosines, best, 1).flat)
