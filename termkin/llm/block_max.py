@@ -11,61 +11,141 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from termkin.llm.ragged import Ragged, offsets_of, ranges
 
 # A match is one integer: its cosine in units of 2**-32, then the example's distance from the end.
 _UNITS = 2**32
 _MOST_EXAMPLES = 2**24
 
+# A term that this share of a block's examples holds is kept as a full row of weights.
+_FULL_ROW_SHARE = 1 / 12
+
+_QUERIES_AT_ONCE = 1024
+
 
-class _Block(NamedTuple):
-    """For each term that occurs in some examples, its row of postings there."""
+class SparseVectors(NamedTuple):
+    """The distinct terms of each vector, and a positive weight for each."""
 
-    examples: np.ndarray
-    terms: np.ndarray
+    terms: Ragged
     weights: np.ndarray
 
+    def take(self, rows: np.ndarray) -> SparseVectors:
+        """The vectors with these numbers."""
+        weights = Ragged(self.weights, self.terms.offsets).take(rows).values
+        return SparseVectors(self.terms.take(rows), weights)
+
+
+class _Block:
+    """The postings of some examples. Terms are numbered anew, and those with full rows first."""
+
+    def __init__(self, examples: np.ndarray, vectors: SparseVectors):
+        terms, term, counts = np.unique(
+            vectors.terms.values, return_inverse=True, return_counts=True
+        )
+        commonest = np.argsort(-counts, kind="stable")
+        term, slot = np.argsort(commonest)[term], vectors.terms.owners
+        self.examples, self.terms = examples, terms[commonest]
+        # The last maximum is that of term -1, which stands for all that the block lacks.
+        self.maxima = np.zeros(len(terms) + 1)
+        np.maximum.at(self.maxima, term, vectors.weights)
+
+        n_full = np.count_nonzero(counts > max(_FULL_ROW_SHARE * len(examples), 1))
+        is_full = term < n_full
+        self._full_rows = np.zeros((n_full, len(examples)))
+        self._full_rows[term[is_full], slot[is_full]] = vectors.weights[is_full]
+        listed = np.argsort(term)[is_full.sum() :]
+        self._starts = offsets_of(counts[commonest][n_full:]).astype(np.int32)
+        self._slots, self._weights = slot[listed].astype(np.uint16), vectors.weights[listed]
+
+    def cosines(self, queries: SparseVectors, numbers: np.ndarray) -> np.ndarray:
+        """Every query's dot product with every example, given its terms' `numbers` here, or -1."""
+        term, query = numbers.take(queries.terms.values), queries.terms.owners
+        n_full, n_examples = self._full_rows.shape
+
+        full = np.flatnonzero((term >= 0) & (term < n_full))
+        on_full_rows = np.zeros((len(queries.terms), n_full))
+        on_full_rows[query[full], term[full]] = queries.weights[full]
+        sums = on_full_rows @ self._full_rows
+
+        listed = np.flatnonzero(term >= n_full)
+        row = term[listed] - n_full
+        first = self._starts.take(row)
+        lengths = self._starts[1:].take(row) - first
+        postings = ranges(first, lengths)
+        cells = np.repeat(query[listed] * n_examples, lengths) + self._slots.take(postings)
+        products = np.repeat(queries.weights[listed], lengths) * self._weights.take(postings)
+        np.add.at(sums.reshape(-1), cells, products)
+        return sums
+
 
 class BlockMaxIndex:
-    """An index of the rows of a matrix, which have length 1 or 0 and no negative weights."""
-
-    def __init__(self, vectors: np.ndarray, block_size: int = 128):
-        if len(vectors) > _MOST_EXAMPLES:
-            raise ValueError(f"an index holds at most {_MOST_EXAMPLES} examples")
-        listed = np.flatnonzero(vectors.any(axis=1))
-        if len(listed):
-            # Examples with the same heaviest term share blocks, which keeps the maxima tight.
-            listed = listed[np.argsort(vectors.argmax(axis=1)[listed], kind="stable")]
-        self._blocks = []
-        starts = range(0, len(listed), block_size)
-        self._maxima = np.zeros((vectors.shape[1], len(starts)))
-        for number, start in enumerate(starts):
-            examples = listed[start : start + block_size]
-            self._maxima[:, number] = vectors[examples].max(axis=0)
-            terms = np.flatnonzero(self._maxima[:, number])
-            self._blocks.append(_Block(examples, terms, vectors[np.ix_(examples, terms)].T))
-
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """An index of sparse vectors of length 1 or 0, whose terms are numbers below `n_terms`."""
+
+    def __init__(self, vectors: SparseVectors, n_terms: int, block_size: int = 1024):
+        if len(vectors.terms) > _MOST_EXAMPLES or block_size > 2**16:
+            raise ValueError(f"an index holds {_MOST_EXAMPLES} examples in blocks of up to 65536")
+        self._n_terms = n_terms
+        order = _alike_together(vectors)
+        groups = (order[start : start + block_size] for start in range(0, len(order), block_size))
+        self._blocks = [_Block(examples, vectors.take(examples)) for examples in groups]
+
+    def search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Each query's k nearest examples, their cosines, and the number of blocks read in all.
 
         Lists are best first, with ties to the earlier example. Places beyond the examples that
         share a term with the query hold example -1 and cosine 0.
         """
-        best = np.zeros((len(queries), k), np.int64)
-        bounds = np.ceil(queries @ self._maxima * _UNITS)
-        is_most_promising = bounds == bounds.max(axis=1, initial=0, keepdims=True)
-        n_read = 0
-        for is_due in (is_most_promising, ~is_most_promising):
+        best, n_read = np.zeros((len(queries.terms), k), np.int64), 0
+        for start in range(0, len(best), _QUERIES_AT_ONCE):
+            own = best[start : start + _QUERIES_AT_ONCE]
+            n_read += self._improve(own, queries.take(start + np.arange(len(own))))
+        units, from_end = np.divmod(best, _MOST_EXAMPLES)
+        return np.where(units > 0, _MOST_EXAMPLES - 1 - from_end, -1), units / _UNITS, n_read
+
+    def _improve(self, best: np.ndarray, queries: SparseVectors) -> int:
+        """Merge the matches of every block that can matter into `best`, the likeliest first."""
+        # Each block is asked once about each distinct term of the queries.
+        coded = pa.array(queries.terms.values).dictionary_encode()
+        asked = np.full(self._n_terms, len(coded.dictionary), np.int32)
+        asked[coded.dictionary] = np.arange(len(coded.dictionary))
+        terms = Ragged(coded.indices.to_numpy().astype(np.intp), queries.terms.offsets)
+        queries, with_terms = SparseVectors(terms, queries.weights), np.flatnonzero(terms.lengths)
+        numbers = np.full((len(self._blocks), len(coded.dictionary) + 1), -1, np.int32)
+        bounds = np.zeros((len(best), len(self._blocks)))
+        for block, own, bound in zip(self._blocks, numbers, bounds.T, strict=True):
+            own[asked.take(block.terms)] = np.arange(len(block.terms))
+            most = queries.weights * block.maxima.take(own).take(terms.values)
+            bound[with_terms] = np.ceil(np.add.reduceat(most, terms.offsets[with_terms]) * _UNITS)
+
+        is_likeliest, n_read = bounds == bounds.max(axis=1, initial=0, keepdims=True), 0
+        for is_due in (is_likeliest, ~is_likeliest):
             for number, block in enumerate(self._blocks):
                 floor = np.maximum(best[:, -1] // _MOST_EXAMPLES, 1)
                 rows = np.flatnonzero(is_due[:, number] & (bounds[:, number] >= floor))
                 if len(rows):
                     n_read += len(rows)
-                    both = np.hstack([best[rows], _matches(queries[rows], block)])
-                    best[rows] = np.sort(both, axis=1)[:, : -k - 1 : -1]
-        units, from_end = np.divmod(best, _MOST_EXAMPLES)
-        return np.where(units > 0, _MOST_EXAMPLES - 1 - from_end, -1), units / _UNITS, n_read
+                    cosines = block.cosines(queries.take(rows), numbers[number])
+                    gains = np.rint(cosines.max(axis=1) * _UNITS) >= floor[rows]
+                    best[rows[gains]] = _merged(best[rows[gains]], cosines[gains], block.examples)
+        return n_read
+
+
+def _merged(best: np.ndarray, cosines: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    units = np.rint(cosines * _UNITS).astype(np.int64)
+    both = np.hstack([best, units * _MOST_EXAMPLES + (_MOST_EXAMPLES - 1 - examples)])
+    both.sort(axis=1)
+    return both[:, : -best.shape[1] - 1 : -1]
+
 
+def _alike_together(vectors: SparseVectors) -> np.ndarray:
+    """The vectors that have terms, by the term that ties each most to the others, then by size.
 
-def _matches(queries: np.ndarray, block: _Block) -> np.ndarray:
-    units = np.rint(queries[:, block.terms] @ block.weights * _UNITS).astype(np.int64)
-    return units * _MOST_EXAMPLES + (_MOST_EXAMPLES - 1 - block.examples)
+    Like examples then share blocks, which keeps the maxima tight.
+    """
+    totals = np.bincount(vectors.terms.values, vectors.weights)
+    pairs = zip(vectors.terms, Ragged(vectors.weights, vectors.terms.offsets), strict=True)
+    leading = [terms[np.argmax(weights * totals[terms])] for terms, weights in pairs if len(terms)]
+    listed = np.flatnonzero(vectors.terms.lengths)
+    return listed[np.lexsort((vectors.terms.lengths[listed], leading))]

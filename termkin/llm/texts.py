@@ -41,6 +41,7 @@ def in_blocks(
     """The same rows, in batches that hold about `size` bytes of a column."""
     for batch in batches:
         yield from (batch[rows] for rows in block_slices(batch[column], size))
+    _give_back_memory()
 
 
 def blockwise(
@@ -53,6 +54,7 @@ def blockwise(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in block_slices(columns[0], size):
                 yield function(*(column[rows] for column in columns))
+        _give_back_memory()
 
     # Spark would run a deterministic function again for each filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
@@ -77,6 +79,12 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def _give_back_memory() -> None:
+    """Spark keeps workers between tasks, and an idle one would hold on to all that it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class _WithCode:
     """Broadcasts use plain pickling, which would make executors import the object's class."""
 

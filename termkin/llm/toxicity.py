@@ -1,39 +1,32 @@
 """Toxicity scores from the nearest labelled examples, which also serve as evidence.
 
-Over all words, a text's nearest examples share its language and topic, not its insults. So the
-TF-IDF space holds only terms that the labels show to mark toxic text. The examples are a bounded
-sample, and their index is broadcast: scoring a corpus needs no shuffle.
+Texts are compared on all their words. By those alone, a text's nearest examples would share its
+language and topic rather than its insults, so the terms that the labels show to mark toxic text
+weigh more. The examples are a bounded sample and are broadcast: scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termkin.llm.hashes import scramble
 from termkin.llm.near_duplicates import near_duplicate_groups
+from termkin.llm.ragged import Ragged
 from termkin.llm.tables import on_all_cores, unused_name
-from termkin.llm.texts import blockwise, in_blocks, share, whole_text
-from termkin.llm.toxicity_votes import Jury, TermCounts, count_terms
+from termkin.llm.telling_terms import telling_terms
+from termkin.llm.term_space import TermCounts, TermSpace, bare_words
+from termkin.llm.texts import blockwise, in_blocks, share, structs, whole_text
+from termkin.llm.toxicity_votes import Jury, fit_curve
 from termkin.sources.scratch import materialize, scratch_scope
 
-# A term is a candidate if it is this many times as frequent in toxic examples as in clean ones.
-_LEAST_LIFT = 10
-
-# A long text holds rare words by chance, so a term is fully present only if it occurs this densely.
-_BYTES_PER_OCCURRENCE = 1000
-
-# The likelihood-ratio statistic that chance exceeds once in a hundred times.
-_SIGNIFICANT = 6.63
-
-# Each chosen term leaves the toxic examples that hold it this share of their weight.
-_EXPLAINED = 0.9
+# A text of more than this share of the bound on bytes is drawn last, lest it crowd out the others.
+_LARGE_SHARE = 1 / 64
 
 _VERDICT = """score double, terms array<string>,
               neighbors array<struct<doc_id: long, is_toxic: boolean, cosine: double>>"""
@@ -41,9 +34,10 @@ _VERDICT = """score double, terms array<string>,
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted classifier, which can score any table with a `text`."""
+    """A broadcast `Jury` and the curve from its votes to scores; scores any table with a `text`."""
 
-    jury: Jury
+    jury: Broadcast
+    curve: np.ndarray
 
     @classmethod
     def fit(
@@ -52,40 +46,40 @@ class ToxicityModel:
         labels: DataFrame,
         k: int = 15,
         max_examples: int = 10_000,
-        max_terms: int = 512,
-        terms_per_pass: int = 4096,
+        max_example_bytes: int = 2**24,
     ) -> ToxicityModel:
         """Learn from (doc_id, text) and (doc_id, toxic), where 1 marks a toxic document.
 
-        At most `max_examples` of each class are drawn, by a hash of their ids, and each group of
-        copies and near copies among them counts once per class. All their terms compete for the
-        model's `max_terms` places, and a warning says if those are too few. `terms_per_pass` only
-        bounds how many are in memory at once. Inverse document frequencies are counted over all of
+        Of each class, up to `max_examples` whole texts of up to `max_example_bytes` together are
+        drawn by a hash of their ids, and each group of copies and near copies among them counts
+        once. All their terms are indexed. Inverse document frequencies are counted over all of
         `docs`. Scores are calibrated on how the examples are judged by each other.
 
         Null labels and labels without a document are ignored, and a document with several is
         toxic if any says so. Without examples every score is 0.5. Other columns are ignored.
         """
-        if terms_per_pass < 1:
-            raise ValueError("terms_per_pass must be positive")
+        spark = docs.sparkSession
         docs = on_all_cores(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-        with scratch_scope(docs.sparkSession):
-            sample = _draw_examples(docs, labels, max_examples)
-            sample = sample.withColumn("n_bytes", F.octet_length("text"))
-            examples = sample.drop("text").toArrow().sort_by("doc_id")
-            terms = _choose_terms(sample, examples, max_terms, terms_per_pass)
-            counts = _example_counts(sample, examples["doc_id"].to_numpy(), terms)
-        return cls(Jury(terms, _inverse_frequencies(docs, terms), examples, counts, k))
+        with scratch_scope(spark):
+            sample = _draw_examples(docs, labels, max_examples, max_example_bytes)
+            jury = share(spark, _seat_jury(sample, docs, k))
+
+            def vote(texts: pa.Array, ids: pa.Array) -> pa.Array:
+                return pa.array(jury.value.votes_of_others(texts, ids.to_numpy()))
+
+            votes = blockwise(vote, "double")("text", "doc_id")
+            judged = sample.select("doc_id", votes, "is_toxic", "weight").toArrow().sort_by("doc_id")
+        return cls(jury, fit_curve(*(column.to_numpy() for column in judged.columns[1:])))
 
     def score(self, docs: DataFrame, name: str = "toxicity") -> DataFrame:
         """Add or replace a struct with each row's `score`, and as evidence `terms` and `neighbors`.
 
         The score, from 0 to 1, depends on the whole text and nothing else, so repeated rows and
-        null ids stay as they are. A null or empty text scores like any without a telling term.
-        Neighbors are best first, with ties to the smaller id.
+        null ids stay as they are, and an empty table stays empty. A null or empty text scores like
+        any that shares no term with an example. Neighbors are best first, ties to the smaller id.
         """
-        jury = share(docs.sparkSession, self.jury)
-        judge = blockwise(lambda texts: jury.value.judge(texts), _VERDICT)
+        jury, curve = self.jury, self.curve
+        judge = blockwise(lambda texts: jury.value.judge(texts, curve), _VERDICT)
         return on_all_cores(docs).withColumn(name, judge(whole_text()))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -94,8 +88,8 @@ class ToxicityModel:
         return self.score(docs, name).where(F.col(name)["score"] < threshold).drop(name)
 
 
-def _draw_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """(doc_id, text, is_toxic, weight); a class's weights add up to its number of labels."""
+def _draw_examples(docs: DataFrame, labels: DataFrame, per_class: int, n_bytes: int) -> DataFrame:
+    """(doc_id, text, is_toxic, n_bytes, weight); a class's weights add up to its labels."""
     labelled = materialize(
         labels.where("toxic IS NOT NULL")
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -112,11 +106,16 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFr
         .agg(F.max("text").alias("text"))
         .groupBy("text", "is_toxic")
         .agg(F.min("doc_id").alias("doc_id"))
+        .withColumn("n_bytes", F.octet_length("text"))
     )
+    is_large = F.col("n_bytes") > _LARGE_SHARE * n_bytes
+    in_turn = Window.partitionBy("is_toxic").orderBy(is_large, F.xxhash64("doc_id"))
     firsts = (
         distinct.join(near_duplicate_groups(distinct), "doc_id")
         .groupBy("component_id", "is_toxic")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("n_bytes", "doc_id").alias("n_bytes"))
+        .withColumn("so_far", F.sum("n_bytes").over(in_turn))
+        .where(F.col("so_far") <= n_bytes)
     )
     sample = materialize(distinct.join(F.broadcast(firsts.select("doc_id")), "doc_id", "semi"))
     n_labels, n_drawn = (dict(t.groupBy("is_toxic").count().collect()) for t in (labelled, sample))
@@ -124,164 +123,44 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFr
     return sample.withColumn("weight", F.when(F.col("is_toxic"), if_toxic).otherwise(if_clean))
 
 
-def _presence(counts: TermCounts, n_bytes: np.ndarray) -> np.ndarray:
-    """For each count, how far its text is taken to hold the term, from 0 to 1."""
-    return np.minimum(counts.times * _BYTES_PER_OCCURRENCE / n_bytes[counts.text], 1)
+def _seat_jury(sample: DataFrame, docs: DataFrame, k: int) -> Jury:
+    space = _space_of(sample)
+    shared = share(docs.sparkSession, space)
 
+    def count(texts: pa.Array) -> pa.Array:
+        terms, times = shared.value.count(texts)
+        return structs(terms=terms.to_binary(), times=Ragged(times, terms.offsets).to_binary())
 
-def _candidate_terms(sample: DataFrame, is_toxic: np.ndarray) -> DataFrame:
-    """(odds, length, term, clean) for all terms common in toxic examples and rare in clean ones.
+    counted = sample.withColumn("counts", blockwise(count, "terms binary, times binary")("text"))
+    examples = counted.select("doc_id", "is_toxic", "counts.*").toArrow().sort_by("doc_id")
+    terms, times = (Ragged.from_binary(examples[name], np.int32) for name in ("terms", "times"))
+    weights = space.term_weights(_holder_counts(docs, shared, len(space.terms)), docs.count())
+    doc_ids, is_toxic = (examples[name].to_numpy() for name in ("doc_id", "is_toxic"))
+    return Jury(space, weights, doc_ids, is_toxic, TermCounts(terms, times.values), k)
 
-    Terms rank by the first three columns, greatest first. Of terms that occur in just the same
-    examples, such as a word and its stem, only the first counts.
-    """
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            terms, counts = count_terms(block["text"])
-            in_toxic = block["is_toxic"].to_numpy(zero_copy_only=False)[counts.text]
-            presence = _presence(counts, block["n_bytes"].to_numpy())
-            clean = np.bincount(counts.term, presence * ~in_toxic, len(terms)).astype(float)
-            # In whole thousandths, sums do not depend on how the examples are partitioned.
-            thousandths = np.ceil(1000 * presence)
-            n_toxic, n_clean = (
-                np.bincount(counts.term, thousandths * side, len(terms)).astype(np.int64)
-                for side in (in_toxic, ~in_toxic)
-            )
-            marks = scramble(block["doc_id"].to_numpy()).view(np.int64)
-            holders = np.zeros(len(terms), np.int64)
-            np.bitwise_xor.at(holders, counts.term, marks[counts.text])
-            sums = {"n_toxic": n_toxic, "n_clean": n_clean, "clean": clean, "holders": holders}
-            yield pa.record_batch({"term": terms, **sums})
-
-    schema = "term string, n_toxic long, n_clean long, clean double, holders long"
-    candidate = "struct(n_toxic / (n_clean + 1) AS odds, length(term) AS length, term, clean)"
-    return materialize(
-        sample.mapInArrow(count, schema)
-        .groupBy("term")
-        .agg(
-            F.expr("sum(n_toxic) / 1000 AS n_toxic"),
-            F.expr("sum(n_clean) / 1000 AS n_clean"),
-            F.expr("sum(clean) AS clean"),
-            F.expr("bit_xor(holders) AS holders"),
-        )
-        .where("n_toxic > 1")
-        .where(f"n_toxic * {np.sum(~is_toxic)} >= n_clean * {_LEAST_LIFT * np.sum(is_toxic)}")
-        .groupBy("holders")
-        .agg(F.expr(f"max({candidate}) AS first"))
-        .select("first.*")
-    )
 
+def _space_of(sample: DataFrame) -> TermSpace:
+    """All words of the examples, behind the telling ones and the telling stems."""
 
-def _leading_terms(
-    sample: DataFrame,
-    candidates: DataFrame,
-    doc_ids: np.ndarray,
-    unexplained: np.ndarray,
-    prior: float,
-    n_terms: int,
-) -> tuple[list[tuple[float, int, str]], float]:
-    """The most significant candidates at present, by rank, and the significance of the next."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
-            terms, counts = count_terms(block["text"])
-            weights = unexplained[np.searchsorted(doc_ids, block["doc_id"].to_numpy())]
-            held = _presence(counts, block["n_bytes"].to_numpy()) * weights[counts.text]
-            toxic = np.bincount(counts.term, held, len(terms)).astype(float)
-            yield pa.record_batch({"term": terms, "toxic": toxic})
-
-    def weigh(_: pa.Array, toxic: pa.Array, clean: pa.Array) -> pa.Array:
-        return pa.array(_significance(toxic.to_numpy(), clean.to_numpy(), prior))
-
-    rank = ["odds", "length", "term"]
-    rows = (
-        sample.where("is_toxic")
-        .mapInArrow(count, "term string, toxic double")
-        .groupBy("term")
-        .agg(F.expr("sum(toxic) AS toxic"))
-        .join(candidates, "term")
-        .select(blockwise(weigh, "double")("term", "toxic", "clean").alias("significance"), *rank)
-        .where(F.col("significance") >= _SIGNIFICANT)
-        .orderBy("significance", *rank, ascending=False)
-        .take(n_terms + 1)
-    )
-    runner_up = rows.pop().significance if len(rows) > n_terms else 0.0
-    return sorted((row[1:] for row in rows), reverse=True), runner_up
+            yield pa.record_batch({"word": bare_words(block["text"])[0]})
 
+    telling = telling_terms(sample, sample.selectExpr("avg(int(is_toxic))").first()[0] or 0)
+    words = sample.mapInArrow(list_words, "word string").distinct().toArrow().sort_by("word")
+    return TermSpace(pa.concat_arrays([telling, *words["word"].chunks]).unique(), len(telling))
 
-def _example_counts(sample: DataFrame, doc_ids: np.ndarray, terms: pa.Array) -> TermCounts:
-    """The counts of some terms in the examples, which are numbered in the order of their ids."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            _, counts = count_terms(block["text"], terms)
-            example = np.searchsorted(doc_ids, block["doc_id"].to_numpy())
-            yield pa.record_batch(counts._replace(text=example[counts.text])._asdict())
-
-    table = sample.mapInArrow(count, "text long, term long, times long").toArrow().sort_by("text")
-    return TermCounts(*(table[name].to_numpy() for name in TermCounts._fields))
-
-
-def _significance(toxic: np.ndarray, clean: np.ndarray, prior: float) -> np.ndarray:
-    """The likelihood-ratio statistic of terms so present in each class; 0 without enough lift."""
-    toxic, clean = toxic + 1e-9, clean + 1e-9
-    both = toxic + clean
-    surprise = toxic * np.log(toxic / both / prior) + clean * np.log(clean / both / (1 - prior))
-    # Rounded, so that the order in which presences were added up breaks no tie.
-    return np.where(toxic / prior < _LEAST_LIFT * clean / (1 - prior), 0, 2 * surprise).round(6)
-
-
-def _choose_terms(sample: DataFrame, examples: pa.Table, limit: int, per_pass: int) -> pa.Array:
-    """Take terms one by one for how surely they set apart toxic examples not yet explained.
-
-    So a thousand variants of one toxic text do not fill every place with its words. Each pass
-    fetches the leading candidates. A term's significance can only fall, so the best of them is the
-    best of all while it beats the first that was left behind; then all are ranked anew.
-    """
-    doc_ids, is_toxic = examples["doc_id"].to_numpy(), examples["is_toxic"].to_numpy()
-    if is_toxic.all() or not is_toxic.any():
-        return _terms_of([])
-    candidates, prior = _candidate_terms(sample, is_toxic), is_toxic.mean()
-    chosen, unexplained, runner_up = [], np.ones(len(is_toxic)), np.inf
-    while runner_up >= _SIGNIFICANT and len(chosen) <= limit:
-        others = candidates.where(~F.col("term").isin(_terms_of(chosen).to_pylist()))
-        leading, runner_up = _leading_terms(sample, others, doc_ids, unexplained, prior, per_pass)
-        counts = _example_counts(sample, doc_ids, _terms_of(leading))
-        presence = _presence(counts, examples["n_bytes"].to_numpy())
-        in_toxic, is_open = is_toxic[counts.text], np.ones(len(leading), bool)
-        example, term, held = counts.text[in_toxic], counts.term[in_toxic], presence[in_toxic]
-        clean = np.bincount(counts.term[~in_toxic], presence[~in_toxic], len(leading))
-        while is_open.any() and len(chosen) <= limit:
-            toxic = np.bincount(term, held * unexplained[example], len(leading))
-            significance = _significance(toxic, clean, prior) * is_open
-            best = significance.argmax()
-            is_best_of_all = significance[best] > runner_up and significance[best] >= _SIGNIFICANT
-            if not (is_best_of_all or is_open.all()):
-                break
-            chosen.append(leading[best])
-            is_open[best] = False
-            unexplained[example[term == best]] *= _EXPLAINED
-    if len(chosen) > limit:
-        warnings.warn(f"more than max_terms={limit} terms mark toxic text", stacklevel=3)
-    return _terms_of(sorted(chosen[:limit], reverse=True))
-
-
-def _terms_of(candidates: list[tuple[float, int, str]]) -> pa.Array:
-    return pa.array([term for *_, term in candidates], pa.string())
-
-
-def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    """1 + ln((1 + N) / (1 + the number of documents with the term)), over all N documents."""
+def _holder_counts(docs: DataFrame, space: Broadcast, n_terms: int) -> np.ndarray:
+    """In how many of all documents each term occurs."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_docs = np.zeros(len(terms), np.int64)
+        n_docs = np.zeros(n_terms, np.int64)
         for block in in_blocks(batches):
-            n_docs += np.bincount(count_terms(block["text"], terms)[1].term, minlength=len(terms))
-        yield pa.record_batch({"term": np.arange(len(terms)), "n_docs": n_docs})
+            held = space.value.count(block["text"]).terms.values
+            n_docs += np.bincount(held, minlength=n_terms)[:n_terms]
+        yield pa.record_batch({"term": np.flatnonzero(n_docs), "n_docs": n_docs[n_docs > 0]})
 
     parts = docs.select("text").mapInArrow(count, "term long, n_docs long")
-    n_docs = np.zeros(len(terms))
-    for term, total in parts.groupBy("term").sum("n_docs").collect():
-        n_docs[term] = total
-    return 1 + np.log((1 + docs.count()) / (1 + n_docs))
+    term, total = parts.groupBy("term").sum("n_docs").toArrow().columns
+    return np.bincount(term.to_numpy(), total.to_numpy(), n_terms)

@@ -1,145 +1,74 @@
-"""From texts to TF-IDF vectors, and from their nearest labelled examples to calibrated scores."""
+"""From a text's nearest labelled examples to a calibrated score."""
 
 from __future__ import annotations
 
-import string
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from termkin.llm.block_max import BlockMaxIndex
-from termkin.llm.ragged import Ragged, offsets_of, starts_run
-from termkin.llm.texts import split_words, structs
-
-# A word also counts with an ending of these lengths blanked out, so that one example teaches its
-# inflections. Such a stem keeps the word's length, and so spares compounds that merely begin alike.
-_ENDING_LETTERS = (1, 2, 3, 4)
-_LEAST_STEM_LETTERS = 3
-
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_TYPOGRAPHIC_MARKS = "¡¿«»‹›‘’‚“”„–—…"
-
-_TEXTS_PER_SEARCH = 2048
-
-# Cosines ignore the rest of a text, so that votes too: like one clean neighbor of cosine 1 for
-# every so many bytes per telling term. One stray word then does not condemn a long text.
-_BYTES_PER_DOUBT = 10
-
-# Both sides get this share of the votes in addition, which keeps the odds finite.
-_SPARE_SHARE = 0.03
-
-
-class TermCounts(NamedTuple):
-    """How often each term occurs in each text, sorted by text."""
-
-    text: np.ndarray
-    term: np.ndarray
-    times: np.ndarray
-
-
-def count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, TermCounts]:
-    """Count the given terms, or all there are: words in lower case, and stems such as "los--"."""
-    data = Ragged.from_binary(texts)
-    spaced = np.frombuffer(data.values.tobytes().translate(_PUNCTUATION_TO_SPACE), np.uint8)
-    vocabulary, words = split_words(Ragged(spaced, data.offsets).to_binary().view(pa.string()))
-    vocabulary = pc.utf8_lower(pc.utf8_trim(vocabulary, _TYPOGRAPHIC_MARKS))
-    if terms is not None:
-        # Few words even begin like a term, and only those need their stems.
-        is_near = np.array(pc.is_in(_beginnings(vocabulary), _beginnings(terms)), bool)
-        vocabulary, words = vocabulary.filter(is_near), words.filter(is_near[words.values])
-        words = Ragged(offsets_of(is_near)[words.values], words.offsets)
-    forms = pa.concat_arrays([vocabulary, *(_stems(vocabulary, n) for n in _ENDING_LETTERS)])
-    terms = forms.drop_null().unique() if terms is None else terms
-    term = pc.index_in(forms, terms).fill_null(-1).to_numpy()
-    term = term.reshape(1 + len(_ENDING_LETTERS), len(vocabulary)).take(words.values, axis=1)
-    form, word = np.nonzero(term >= 0)
-    pairs = np.sort(words.owners[word] << 32 | term[form, word])
-    firsts = np.flatnonzero(starts_run(pairs))
-    pairs, times = pairs[firsts], np.diff(firsts, append=len(pairs))
-    return terms, TermCounts(pairs >> 32, pairs & 0xFFFFFFFF, times)
-
-
-def unit_vectors(counts: TermCounts, texts: range, idf: np.ndarray) -> np.ndarray:
-    """A row of weights (1 + ln count) * idf per text, of length 1 unless it has no term."""
-    own = slice(*np.searchsorted(counts.text, [texts.start, texts.stop]))
-    vectors = np.zeros((len(texts), len(idf)))
-    weights = (1 + np.log(counts.times[own])) * idf[counts.term[own]]
-    vectors[counts.text[own] - texts.start, counts.term[own]] = weights
-    lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
-    return np.divide(vectors, lengths, out=vectors, where=lengths > 0)
+from termkin.llm.ragged import Ragged, offsets_of
+from termkin.llm.term_space import TermCounts, TermSpace, unit_vectors
+from termkin.llm.texts import structs
 
+# This much weight always votes for clean, so that distant neighbors alone condemn no text.
+DOUBT = 4
 
+# Both sides get this share of the votes in addition, so that a few stray votes hardly move the odds.
+SPARE_SHARE = 0.3
+
+
+@dataclass(frozen=True)
 class Jury:
-    """Labelled examples in an index. A text's k nearest vote, each with its cosine as weight."""
-
-    def __init__(
-        self, terms: pa.Array, idf: np.ndarray, examples: pa.Table, counts: TermCounts, k: int
-    ):
-        """`examples` has doc_id, n_bytes, is_toxic and `weight`, the rows that each stands for."""
-        self.terms, self._idf, self._k = terms, idf, k
-        self._doc_ids = examples["doc_id"].to_numpy()
-        is_toxic = examples["is_toxic"].to_numpy()
-        # The extra label belongs to example -1, which fills short lists and has no weight.
-        self._is_toxic = np.append(is_toxic, False)
-        vectors = unit_vectors(counts, range(len(examples)), idf)
-        self._index = BlockMaxIndex(vectors)
-
-        found, cosines, _ = self._index.search(vectors, k + 1)
-        is_other = found != np.arange(len(examples))[:, None]
-        cosines *= is_other & (np.cumsum(is_other, axis=1) <= k)
-        by_others = self._votes(found, cosines, counts, examples["n_bytes"].to_numpy())
-        self._curve = _fit_curve(by_others, is_toxic, examples["weight"].to_numpy())
-
-    def judge(self, texts: pa.Array) -> pa.Array:
-        """Per text its `score`, the `terms` of the model that it holds and its `neighbors`."""
-        _, counts = count_terms(texts, self.terms)
-        found, cosines = np.empty((len(texts), self._k), int), np.empty((len(texts), self._k))
-        for start in range(0, len(texts), _TEXTS_PER_SEARCH):
-            rows = range(start, min(start + _TEXTS_PER_SEARCH, len(texts)))
-            vectors = unit_vectors(counts, rows, self._idf)
-            found[rows], cosines[rows], _ = self._index.search(vectors, self._k)
+    """Labelled examples by ascending id. A text's k nearest vote, each with its squared cosine."""
+
+    space: TermSpace
+    term_weights: np.ndarray
+    doc_ids: np.ndarray
+    is_toxic: np.ndarray
+    counts: TermCounts
+    k: int
+
+    def judge(self, texts: pa.Array, curve: np.ndarray) -> pa.Array:
+        """Per text its `score` under a curve from `fit_curve`, its telling `terms` and `neighbors`."""
+        counts = self.space.count(texts)
+        found, cosines, _ = self._index.search(unit_vectors(counts, self.term_weights), self.k)
         near = Ragged(found[found >= 0], offsets_of((found >= 0).sum(axis=1)))
         neighbors = structs(
-            doc_id=self._doc_ids[near.values],
-            is_toxic=self._is_toxic[near.values],
+            doc_id=self.doc_ids[near.values],
+            is_toxic=self.is_toxic[near.values],
             cosine=cosines[found >= 0],
         )
-        held = Ragged(counts.term, offsets_of(np.bincount(counts.text, minlength=len(texts))))
-        votes = self._votes(found, cosines, counts, pc.binary_length(texts).to_numpy())
+        telling = counts.terms.filter(counts.terms.values < self.space.n_telling)
         return structs(
-            score=_logistic(np.polyval(self._curve, votes)),
-            terms=held.to_lists(self.terms.take(held.values)),
+            score=_logistic(np.polyval(curve, self._votes(found, cosines))),
+            terms=telling.to_lists(self.space.terms.take(telling.values)),
             neighbors=near.to_lists(neighbors),
         )
 
-    def _votes(
-        self, found: np.ndarray, cosines: np.ndarray, counts: TermCounts, n_bytes: np.ndarray
-    ) -> np.ndarray:
-        """The log-odds of each text's toxic votes against its others."""
-        n_telling = np.maximum(np.bincount(counts.text, counts.times, len(found)), 1)
-        doubt = np.maximum(n_bytes / (_BYTES_PER_DOUBT * n_telling), 1)
-        share = (cosines * self._is_toxic[found]).sum(axis=1) / (cosines.sum(axis=1) + doubt)
-        return np.log((share + _SPARE_SHARE) / (1 - share + _SPARE_SHARE))
-
-
-def _beginnings(words: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(words, 0, _LEAST_STEM_LETTERS)
-
-
-def _stems(words: pa.Array, n_blanks: int) -> pa.Array:
-    """The words with dashes for their last letters; null where too few letters would remain."""
-    kept = pc.utf8_slice_codeunits(words, 0, -n_blanks)
-    stems = pc.binary_join_element_wise(kept, "-" * n_blanks, "")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(kept), _LEAST_STEM_LETTERS), stems, None)
+    def votes_of_others(self, texts: pa.Array, own_ids: np.ndarray) -> np.ndarray:
+        """The votes on the texts of some examples, each left out of its own jury."""
+        vectors = unit_vectors(self.space.count(texts), self.term_weights)
+        found, cosines, _ = self._index.search(vectors, self.k + 1)
+        is_other = self.doc_ids[found] != own_ids[:, None]
+        return self._votes(found, cosines * (is_other & (np.cumsum(is_other, axis=1) <= self.k)))
 
+    @cached_property
+    def _index(self) -> BlockMaxIndex:
+        """Built where it is used, since the counts are far smaller to send."""
+        return BlockMaxIndex(unit_vectors(self.counts, self.term_weights), len(self.space.terms))
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
+    def _votes(self, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """The log-odds of each text's toxic votes against its others."""
+        # The added label belongs to example -1, which fills short lists and has no weight.
+        weights, is_toxic = cosines**2, np.append(self.is_toxic, False)
+        share = (weights * is_toxic[found]).sum(axis=1) / (weights.sum(axis=1) + DOUBT)
+        return np.log((share + SPARE_SHARE) / (1 - share + SPARE_SHARE))
 
 
-def _fit_curve(votes: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def fit_curve(votes: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Slope and intercept of the logistic curve from votes to labels, after Platt (1999)."""
     n_toxic, n_clean = is_toxic.sum(), (~is_toxic).sum()
     targets = np.where(is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
@@ -151,3 +80,7 @@ def _fit_curve(votes: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) ->
         step = np.linalg.solve(curvature + 1e-6 * np.eye(2), slope)
         curve += step / max(1.0, np.abs(step).max() / 2)
     return curve
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2

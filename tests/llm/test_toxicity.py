@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import string
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from termkin.llm.block_max import BlockMaxIndex
+from termkin.llm.block_max import BlockMaxIndex, SparseVectors
 from termkin.llm.jobs import toxicity_scores
+from termkin.llm.ragged import Ragged, offsets_of
+from termkin.llm.term_space import EMPHASIS
 from termkin.llm.toxicity import ToxicityModel
+from termkin.llm.toxicity_votes import DOUBT, SPARE_SHARE
 from tests.llm.support import ODD_TEXTS, documents_of, edited, prose, sample_table, with_clashes
 from tests.support import data_dir, table_of
 
@@ -32,12 +37,38 @@ def fitted(spark, toxic, clean, **options):
     return ToxicityModel.fit(documents_of(spark, enumerate(toxic + clean)), labels, **options)
 
 
+def sparse(matrix: np.ndarray) -> SparseVectors:
+    terms = Ragged(np.nonzero(matrix)[1].copy(), offsets_of(np.count_nonzero(matrix, axis=1)))
+    return SparseVectors(terms, matrix[matrix > 0])
+
+
+def plain_vectors(texts: list[str], corpus: list[str], examples: list[str], telling: set[str]):
+    """TF-IDF vectors, as dictionaries, of texts in lower case and without punctuation."""
+
+    def terms_of(text: str) -> list[str]:
+        stems = [w[:-n] + "-" * n for w in text.split() for n in range(1, min(5, len(w) - 2))]
+        return text.split() + [stem for stem in stems if stem in telling]
+
+    known = {term for text in examples for term in terms_of(text)}
+    holders = Counter(term for text in corpus for term in known.intersection(terms_of(text)))
+    for text in texts:
+        vector = {
+            term: (1 + math.log(n))
+            * (1 + math.log((1 + len(corpus)) / (1 + holders[term])))
+            * (EMPHASIS if term in telling else 1)
+            for term, n in Counter(terms_of(text)).items()
+        }
+        length = math.hypot(*vector.values())
+        yield {term: weight / length for term, weight in vector.items()}
+
+
 def test_the_index_skips_most_blocks_and_loses_nothing():
     random = np.random.default_rng(0)
     vectors = random.integers(1, 4, (3200, 60)) * (random.random((3200, 60)) < 0.03)
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     queries, examples = vectors[:200], vectors[200:]
-    found, cosines, n_read = BlockMaxIndex(examples, block_size=30).search(queries, k=5)
+    index = BlockMaxIndex(sparse(examples), n_terms=60, block_size=30)
+    found, cosines, n_read = index.search(sparse(queries), k=5)
 
     scores = (queries @ examples.T).round(9)
     best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
@@ -65,9 +96,8 @@ def test_odd_rows_and_a_flood_of_copies(spark):
     assert all(verdict.score >= 0.7 for verdict in verdicts[:3])
     assert all(0 < verdict.score < 0.7 for verdict in verdicts[3:])
     assert "blargface" in verdicts[0].terms
-    # Examples 27 and 45 hold further terms of the model by chance, and so are less near.
-    nearest = [n for n in range(0, 51, 3) if n not in (27, 45)]
-    assert [near.doc_id for near in verdicts[0].neighbors] == nearest
+    nearest = {near.doc_id for near in verdicts[0].neighbors}
+    assert len(nearest) == 15 and all("blargface" in toxic[n] for n in nearest)
     assert model.drop_toxic(docs).collect() == docs.collect()[3:]
 
 
@@ -80,21 +110,47 @@ def test_thousands_of_near_copies_of_a_long_text_count_once_and_hide_no_rare_ins
     unseen = [f"{prose(600, 15)} {word}" for word in (*INSULTS[:2], "")]
     docs = documents_of(spark, enumerate(unseen))
     assert [row.doc_id for row in model.drop_toxic(docs).collect()] == [2]
-    neighbors = model.score(docs).first().toxicity.neighbors
-    assert [near.doc_id for near in neighbors if near.is_toxic and near.doc_id >= 24] == [24]
+    assert [n for n in model.jury.value.doc_ids if 24 <= n < len(toxic)] == [24]
 
 
-def test_every_term_competes_however_few_are_fetched_at_once(spark):
+def test_neighbors_and_scores_equal_a_comparison_with_every_example(spark):
     # The same words in another order are no near copy, so these texts all stay examples.
     words, random = gibberish(0, 300).split(), np.random.default_rng(0)
     toxic = [" ".join(random.permutation(words)[:90]) for _ in range(12)]
-    toxic += [f"{prose(n, 20)} {INSULTS[n % 3]}" for n in range(12)]
-    clean = [prose(n, 20) for n in range(100, 160)]
-    at_once, in_passes = (
-        fitted(spark, toxic, clean, terms_per_pass=n).jury.terms.to_pylist() for n in (10**6, 10)
-    )
-    assert in_passes == at_once
-    assert set(INSULTS) <= set(in_passes) and len(in_passes) > 10
+    toxic += [f"{prose(n, 20)} {INSULTS[n % 3]}{'es'[n % 2]}" for n in range(24)]
+    examples = toxic + [prose(n, 20) for n in range(100, 1300)]
+    asked = [*examples[::40], *(prose(n, n - 2000) for n in range(2000, 2040)), "blargfacey new"]
+    labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(len(examples))])
+    model = ToxicityModel.fit(documents_of(spark, enumerate(examples + asked)), labels)
+    space = model.jury.value.space
+    telling = set(space.terms[: space.n_telling].to_pylist())
+    assert {f"{insult}-" for insult in INSULTS} <= telling
+
+    vectors = list(plain_vectors(examples + asked, examples + asked, examples, telling))
+    verdicts = model.score(documents_of(spark, enumerate(asked))).collect()
+    for query, row in zip(vectors[len(examples) :], verdicts, strict=True):
+        cosines = [sum(w * v.get(t, 0) for t, w in query.items()) for v in vectors[: len(examples)]]
+        nearest = [n for n in np.argsort(-np.round(cosines, 9), kind="stable")[:15] if cosines[n]]
+        assert [near.doc_id for near in row.toxicity.neighbors] == nearest
+        weights = np.square(cosines)[nearest]
+        share = weights @ np.less(nearest, len(toxic)) / (weights.sum() + DOUBT)
+        votes = math.log((share + SPARE_SHARE) / (1 - share + SPARE_SHARE))
+        assert row.toxicity.score == pytest.approx(1 / (1 + np.exp(-np.polyval(model.curve, votes))))
+
+
+def test_eight_hundred_insults_are_all_caught(spark):
+    insults = gibberish(1, 800).split()
+    toxic = [f"{prose(n, 20)} {insults[n % 800]}" for n in range(4800)]
+    clean = [prose(n, 20) for n in range(5000, 10_000)]
+    model = fitted(spark, toxic, clean)
+    toxic += [f"{prose(10_000 + n, 20)} {insult}" for n, insult in enumerate(insults)]
+    clean += [prose(n, 20) for n in range(11_000, 13_000)]
+    docs = documents_of(spark, enumerate(toxic + clean))
+    kept = {row.text for row in model.drop_toxic(docs).select("text").collect()}
+    assert kept.isdisjoint(toxic)
+    # By chance some ordinary words have as much against them as an insult with six examples.
+    assert len(kept.intersection(clean[:5000])) > 0.995 * 5000
+    assert len(kept.intersection(clean[5000:])) > 0.98 * 2000
 
 
 def test_stray_uses_in_long_clean_texts_do_not_hide_an_insult(spark):
