@@ -12,15 +12,18 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from termkin.llm.hashes import rolling_hashes
 from termkin.llm.ragged import Ragged
 from termkin.llm.subwords import ID_TYPE, Subwords, split_pieces
-from termkin.llm.tables import commonest, on_all_cores, with_fields
+from termkin.llm.tables import on_all_cores, unused_name, with_fields
 from termkin.llm.texts import blockwise, in_blocks, share, structs, whole_text
-from termkin.sources.scratch import materialize, scratch_scope
+from termkin.operators.joins import lookup_join
+from termkin.sources.scratch import materialize, materialize_result
 
 _HASHED_BYTES = 16
 _LEAST_CHUNK_BYTES = 32
@@ -28,40 +31,41 @@ _LEAST_CHUNK_BYTES = 32
 # Hashing takes eight bytes per byte of text, which at this size stay in the processor's cache.
 _HASHED_AT_ONCE = 2**15
 
-# What an entry of the table of shared chunks costs besides its text.
-_ENTRY_BYTES = 100
+# Text keys are sifted by this many of their bits, which bounds the broadcast sieve to 4M numbers.
+_SIEVE_BITS = 22
 
 
 def encode_documents(
-    docs: DataFrame,
-    subwords: Subwords,
-    chunk_bytes: int = 512,
-    shared_bytes: int = 2**24,
-    round_trip: bool = False,
+    docs: DataFrame, subwords: Subwords, chunk_bytes: int = 512, round_trip: bool = False
 ) -> DataFrame:
     """Add `ids`: each row's `text` in subword ids, as little-endian unsigned 32-bit integers.
 
-    Chunks have `chunk_bytes` on average. The commonest shared ones, up to `shared_bytes` of text,
-    are encoded once and broadcast; all others are encoded where they stand. Neither setting
-    changes an id. A null or empty text has no ids, and a long one is encoded whole. Rows are
-    independent, so repeated rows and null ids stay as they are. A column `ids` is replaced.
+    Chunks have `chunk_bytes` on average, which changes no id. All that recur are encoded once, kept
+    as a table and joined back; rows that hold none are encoded where they lie. A null or empty text
+    has no ids, a long one is encoded whole, and an empty table stays empty. Rows are independent,
+    so repeated rows and null ids stay. A column `ids` is replaced.
 
     `round_trip` also adds or replaces `decoded`, what the ids decode to. It needs half the Python
     workers that a following `decode_documents` would.
     """
-    docs = on_all_cores(docs)
-    reused = share(docs.sparkSession, shared_chunks(docs, subwords, chunk_bytes, shared_bytes))
-    tokenizer = share(docs.sparkSession, subwords)
-
-    def encode(column: pa.Array) -> pa.Array:
-        ids = encode_in_chunks(
-            Ragged.from_binary(column), tokenizer.value, reused.value, chunk_bytes
-        )
+    spark, docs = docs.sparkSession, on_all_cores(docs)
+    tokenizer = share(spark, subwords)
+    key, n_rows, reused = (unused_name(docs, name) for name in ("text_key", "n_rows", "reused"))
+    offers = materialize_result(spark, lambda: _chunks_by_text(docs, tokenizer, chunk_bytes))
+    offers = offers.toDF(key, n_rows, reused)
+    sharing, others = _sift(docs.withColumn(key, F.xxhash64(whole_text())), offers, key)
+    sharing = lookup_join(sharing, offers, [key], "left", fact_rows=n_rows)
+    rows = others.unionByName(sharing, allowMissingColumns=True)
+
+    def encode(column: pa.Array, chunks: pa.Array) -> pa.Array:
+        known = dict(zip(*(field.to_pylist() for field in chunks.flatten().flatten()), strict=True))
+        ids = encode_in_chunks(Ragged.from_binary(column), tokenizer.value, known, chunk_bytes)
         decoded = tokenizer.value.decode(ids) if round_trip else pa.nulls(len(ids), pa.string())
         return structs(ids=ids.to_binary(), decoded=decoded)
 
-    encoded = blockwise(encode, "ids binary, decoded string")(whole_text())
-    return with_fields(docs, encoded, ["ids", "decoded"] if round_trip else ["ids"])
+    encoded = blockwise(encode, "ids binary, decoded string")(whole_text(), reused)
+    fields = ["ids", "decoded"] if round_trip else ["ids"]
+    return with_fields(rows, encoded, fields).drop(key, n_rows, reused)
 
 
 def decode_documents(encoded: DataFrame, subwords: Subwords) -> DataFrame:
@@ -75,39 +79,42 @@ def decode_documents(encoded: DataFrame, subwords: Subwords) -> DataFrame:
 
 
 def shared_chunks(
-    docs: DataFrame, subwords: Subwords, chunk_bytes: int, shared_bytes: int
-) -> dict[bytes, bytes]:
-    """The ids of the commonest chunks that occur more than once, within a budget for their text."""
-    spark = docs.sparkSession
-    tokenizer = share(spark, subwords)
+    docs: DataFrame, tokenizer: Broadcast, chunk_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """(digest, ids, count) once for every chunk that recurs, and where all chunks lie.
 
-    def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
-            chunks = split_chunks(Ragged.from_binary(block["text"]), chunk_bytes)
-            counted = chunks.to_binary().value_counts()
-            yield pa.record_batch(counted.flatten(), names=["chunk", "count"])
+    Only digests are counted. The text of a recurring chunk is then cut from one of its places.
+    """
+    texts = docs.select(whole_text().alias("text")).withColumn("text_key", F.xxhash64("text"))
 
-    def encode(chunks: pa.Array) -> pa.Array:
-        return tokenizer.value.encode(Ragged.from_binary(chunks)).to_binary()
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            whole = Ragged.from_binary(block["text"])
+            chunks = split_chunks(whole, chunk_bytes)
+            text = np.searchsorted(whole.offsets, chunks.offsets[:-1], side="right") - 1
+            starts = chunks.offsets[:-1] - whole.offsets[text]
+            columns = [_digests(chunks), block["text_key"].take(text), starts, chunks.lengths]
+            yield pa.record_batch(columns, names=["digest", "text_key", "start", "size"])
 
-    chunks = (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(count_chunks, "chunk binary, count long")
-        .selectExpr("*", "xxhash64(chunk) AS fingerprint", "length(chunk) AS size")
+    def encode(column: pa.Array) -> pa.Array:
+        chunks = Ragged.from_binary(column)
+        return structs(digest=_digests(chunks), ids=tokenizer.value.encode(chunks).to_binary())
+
+    places = texts.mapInArrow(locate, "digest binary, text_key long, start long, size long")
+    places = materialize(places)
+    counts = materialize(places.groupBy("digest").count().where("count > 1"))
+    sources = materialize(
+        lookup_join(places, counts, ["digest"], fact_rows="count").dropDuplicates(["digest"])
     )
-    # Only fingerprints are counted; the text of a chunk is shuffled only once it has been chosen.
-    counts = chunks.groupBy("fingerprint", "size").agg(F.sum("count").alias("count"))
-    with scratch_scope(spark):
-        recurring = materialize(counts.where("count > 1"))
-        chosen = commonest(recurring, "fingerprint", F.col("size") + _ENTRY_BYTES, shared_bytes)
-        table = (
-            chunks.join(F.broadcast(chosen), ["fingerprint", "size"], "semi")
-            .select("chunk")
-            .distinct()
-            .withColumn("ids", blockwise(encode, "binary")("chunk"))
-            .toArrow()
-        )
-    return dict(zip(table["chunk"].to_pylist(), table["ids"].to_pylist(), strict=True))
+    # Should two texts share a key, the digest of what was really cut keeps its ids from misuse.
+    chunk = F.expr("make_valid_utf8(string(substring(binary(text), int(start) + 1, int(size))))")
+    table = (
+        _sift(texts, sources, "text_key")[0]
+        .distinct()
+        .join(sources, "text_key")
+        .select(blockwise(encode, "digest binary, ids binary")(chunk).alias("chunk"), "count")
+    )
+    return materialize(table.select("chunk.*", "count")), places
 
 
 def split_chunks(texts: Ragged, chunk_bytes: int) -> Ragged:
@@ -129,17 +136,42 @@ def split_chunks(texts: Ragged, chunk_bytes: int) -> Ragged:
 def encode_in_chunks(
     texts: Ragged, subwords: Subwords, reused: Mapping[bytes, bytes], chunk_bytes: int
 ) -> Ragged:
-    """The ids of each text, from those of its chunks."""
+    """The ids of each text, from those of its chunks; `reused` has some of these by digest."""
     cut = split_chunks(texts, chunk_bytes)
-    chunks, joins = cut.to_bytes(), np.setdiff1d(cut.offsets, texts.offsets)
-    unseen = [chunk for chunk in dict.fromkeys(chunks) if chunk not in reused]
-    fresh = dict(zip(unseen, subwords.encode(Ragged.from_bytes(unseen)).to_bytes(), strict=True))
-    draft = b"".join(reused.get(chunk) or fresh[chunk] for chunk in chunks)
+    joins = np.setdiff1d(cut.offsets, texts.offsets)
+    known = [reused.get(xxh3_128_digest(chunk)) for chunk in cut.to_bytes()]
+    fresh = iter(subwords.encode(cut.take(np.flatnonzero([not ids for ids in known]))).to_bytes())
+    draft = b"".join(ids or next(fresh) for ids in known)
     pieces = split_pieces(texts)
     repaired = _repair(np.frombuffer(draft, ID_TYPE), pieces, joins, subwords)
     return repaired.merge(np.searchsorted(pieces.offsets, texts.offsets))
 
 
+def _chunks_by_text(docs: DataFrame, tokenizer: Broadcast, chunk_bytes: int) -> DataFrame:
+    """For each text with shared chunks: its key, about how many rows it has, and those chunks."""
+    table, places = shared_chunks(docs, tokenizer, chunk_bytes)
+    counts = materialize(table.select("digest", "count"))
+    uses = lookup_join(places, counts, ["digest"], fact_rows="count").groupBy("text_key", "digest")
+    uses = uses.agg(F.count("*").alias("n_rows"))
+    return (
+        lookup_join(materialize(uses), table, ["digest"], fact_rows="count")
+        .groupBy("text_key")
+        .agg(F.min("n_rows").alias("n_rows"), F.expr("collect_list(struct(digest, ids)) AS chunks"))
+    )
+
+
+def _sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be wanted and those whose key is surely not, without a shuffle."""
+    hole = unused_name(rows, "hole")
+    sieve = materialize(wanted.select(F.pmod(key, 2**_SIEVE_BITS).alias(hole)).distinct())
+    passes = F.pmod(key, 2**_SIEVE_BITS) == F.col(hole)
+    return tuple(rows.join(F.broadcast(sieve), passes, how) for how in ("semi", "anti"))
+
+
+def _digests(chunks: Ragged) -> pa.Array:
+    return pa.array(map(xxh3_128_digest, chunks.to_bytes()), pa.binary())
+
+
 def _repair(draft: np.ndarray, pieces: Ragged, joins: np.ndarray, subwords: Subwords) -> Ragged:
     """The ids of each piece: re-encode those at joins, then the neighbors of any that changed."""
     versions = [subwords.regroup(draft, pieces)]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh3_128_digest
 
 from termkin.llm.chunked_bpe import (
     decode_documents,
@@ -20,6 +22,7 @@ from termkin.llm.chunked_bpe import (
 from termkin.llm.jobs import subword_round_trip
 from termkin.llm.ragged import Ragged
 from termkin.llm.subwords import ID_TYPE, Subwords
+from termkin.llm.texts import share
 from tests.llm.support import ODD_TEXTS, documents_of, prose, sample_texts
 from tests.support import data_dir, rows_of
 
@@ -60,14 +63,25 @@ def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     assert len(first - second) <= 2
 
 
-def test_only_recurring_chunks_are_shared_and_within_the_budget(spark, subwords, plain_ids):
-    passage = prose(0, 900)
-    docs = documents_of(spark, [(n, prose(n, 300) + passage) for n in range(1, 4)])
-    shared = shared_chunks(docs, subwords, chunk_bytes=128, shared_bytes=4000)
-    assert 1000 < sum(map(len, shared)) <= 4000
-    for chunk, ids in shared.items():
-        assert chunk.decode() in passage
-        assert np.frombuffer(ids, ID_TYPE).tolist() == plain_ids(chunk.decode())
+def test_every_recurring_chunk_is_encoded_once_and_no_other(spark, subwords, plain_ids):
+    texts = [prose(n, 300) + prose(n % 5 + 100, 900) for n in range(12)] + [prose(50, 100)] * 2
+    table, _ = shared_chunks(documents_of(spark, enumerate(texts)), share(spark, subwords), 128)
+    assert rows_of(table) == sorted(
+        (xxh3_128_digest(chunk), np.array(plain_ids(chunk.decode()), ID_TYPE).tobytes(), count)
+        for chunk, count in Counter(split_chunks(as_block(texts), 128).to_bytes()).items()
+        if count > 1
+    )
+
+
+def test_texts_in_many_tasks_reuse_the_ids_of_a_passage(spark, plain_ids, either_route):
+    counting, n_bytes = Subwords.load(), spark.sparkContext.accumulator(0)
+    plain = Subwords.load()
+    counting.encode = lambda texts: n_bytes.add(len(texts.values)) or plain.encode(texts)
+    texts = [prose(n, 10) + prose(100, 4000) for n in range(24)]
+    encoded = encode_documents(documents_of(spark, enumerate(texts)).repartition(8), counting)
+    found = [np.frombuffer(ids, ID_TYPE).tolist() for _, ids in rows_of(encoded["doc_id", "ids"])]
+    assert found == [plain_ids(text) for text in texts]
+    assert len(texts[0]) < n_bytes.value < 4 * len(texts[0])
 
 
 def test_odd_rows_make_the_round_trip(spark, subwords, plain_ids):
@@ -75,8 +89,8 @@ def test_odd_rows_make_the_round_trip(spark, subwords, plain_ids):
     docs = documents_of(spark, rows)
     result = decode_documents(encode_documents(docs, subwords), subwords)
     assert result.columns == docs.columns
-    found = [(r.doc_id, r.text, np.frombuffer(r.ids, ID_TYPE).tolist()) for r in result.collect()]
-    assert found == [(doc_id, text or "", plain_ids(text)) for doc_id, text in rows]
+    found = Counter((r.doc_id, r.text, *np.frombuffer(r.ids, ID_TYPE)) for r in result.collect())
+    assert found == Counter((doc_id, text or "", *plain_ids(text)) for doc_id, text in rows)
 
 
 def test_an_empty_table_has_no_ids(spark, subwords):
