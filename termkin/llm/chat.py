@@ -38,6 +38,7 @@ def rotate_perspectives(
     template: Template = Template(),
     max_turns: int = 512,
     context_turns: int = 64,
+    opening_turns: int = 16,
 ) -> DataFrame:
     """Render rows (conv_id, turn, <speaker>, text) once for each participant of each dialogue.
 
@@ -45,10 +46,11 @@ def rotate_perspectives(
     (start, end) of the text, in characters from 0, that hold the speaker's words and end marks.
     The system has no view of its own.
 
-    A dialogue with more than `max_turns` goes on in further parts. Each begins with all earlier
-    system turns, however many, and the `context_turns` turns just before it; it does not show
-    other turns that are older. Repeated turns are neither trained nor counted in `n_turns`. A part
-    in which only the system speaks gives no row, and its turns appear in any parts after it.
+    A dialogue with more than `max_turns` goes on in further parts. Each begins with the dialogue's
+    first `opening_turns` system turns and the `context_turns` turns just before it, and shows no
+    other turns that are older. So rows are bounded, and the output grows in proportion to the
+    dialogue. Repeated turns are neither trained nor counted in `n_turns`. A part in which only the
+    system speaks gives no row, and neither does an empty table.
 
     Turns are ordered by number, null last, then by speaker and text, and repeated rows stay. A
     null speaker is "unknown" and a null text is empty. Rows without a conv_id belong to no
@@ -57,20 +59,24 @@ def rotate_perspectives(
     """
     if max_turns < 1:
         raise ValueError("max_turns must be positive")
-    if context_turns < 0:
-        raise ValueError("context_turns must not be negative")
+    if min(context_turns, opening_turns) < 0:
+        raise ValueError("context_turns and opening_turns must not be negative")
     turns = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
         "turn",
         F.when(F.isnull(speaker), "unknown").otherwise(whole_text(speaker)).alias("speaker"),
         _defused(whole_text(), template).alias("text"),
     )
+    turns = turns.withColumn("is_system", F.col("speaker") == system_speaker)
     name = _defused(F.regexp_replace("speaker", r"\s", "_"), template).alias("name")
-    counts = {"place": Running("sum", "1"), "total": Running("sum", "1", "all")}
+    counts = {
+        "place": Running("sum", "1"),
+        "total": Running("sum", "1", "all"),
+        "system_place": Running("sum", "int(is_system)"),
+    }
     own_part = F.expr(f"place DIV {max_turns}")
-    last_part = F.when(
-        F.col("speaker") == system_speaker, F.expr(f"(total - 1) DIV {max_turns}")
-    ).otherwise(F.expr(f"least(place + {context_turns}, total - 1) DIV {max_turns}"))
+    shown_until = f"if(is_system AND system_place < {opening_turns}, total, place + {context_turns})"
+    last_part = F.expr(f"least({shown_until}, total - 1) DIV {max_turns}")
     shown = F.struct("place", "speaker", name, "text", (own_part == F.col("part")).alias("is_new"))
     parts = (
         with_running(turns, ["conv_id"], ["isnull(turn)", "turn", "speaker", "text"], counts)
@@ -108,7 +114,8 @@ def with_loss_masks(samples: DataFrame, subwords: Subwords) -> DataFrame:
     """Add or replace `ids`, little-endian 32-bit, and `loss_mask`, a byte per id: 1 if trained.
 
     Prompts and replies are encoded apart, as they are when a model is served, so no id straddles
-    the edge of a mask.
+    the edge of a mask. A long text is encoded whole, a null one has no ids, and nothing is trained
+    where `trained` is null. Rows are independent, so repeated rows stay and no rows give no rows.
     """
     tokenizer = share(samples.sparkSession, subwords)
 

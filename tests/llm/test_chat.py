@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -87,6 +88,34 @@ def test_a_part_of_system_turns_reaches_all_later_parts(spark, either_route):
     }
 
 
+def plain_views(said: list[tuple[str, str]], size: int, context: int, opening: int):
+    """(part, speaker, text, replies) for one dialogue, rendered turn by turn."""
+    openers = [n for n, (who, _) in enumerate(said) if who == "system"][:opening]
+    for part, start in enumerate(range(0, len(said), size)):
+        end = min(start + size, len(said))
+        shown = [n for n in range(end) if n >= start - context or n in openers]
+        for speaker in {who for who, _ in said[start:end]} - {"system"}:
+            text, trained = "", []
+            for n in shown:
+                who, words = said[n]
+                role = {speaker: "assistant", "system": "system"}.get(who, f"user name={who}")
+                text += f"<|im_start|>{role}\n{words}<|im_end|>\n"
+                trained += [f"{words}<|im_end|>"] * (who == speaker and n >= start)
+            yield part, speaker, text, trained
+
+
+def test_random_dialogues_equal_a_plain_rendering_and_grow_in_proportion(spark):
+    draw, speakers = random.Random(0), ["system", "system", "a", "b", "c", "d"]
+    said = {n: [(draw.choice(speakers), prose(t, 3)) for t in range(n)] for n in (1, 7, 500, 2000)}
+    turns = turns_of(spark, [(n, t, *turn) for n in said for t, turn in enumerate(said[n])])
+    samples = rotate_perspectives(turns, max_turns=20, context_turns=5, opening_turns=3).collect()
+    assert sorted((*row[:3], row.text, replies(row)) for row in samples) == sorted(
+        (n, *view) for n in said for view in plain_views(said[n], 20, 5, 3)
+    )
+    short, long = (sum(len(row.text) for row in samples if row.conv_id == n) for n in (500, 2000))
+    assert long < 4.3 * short
+
+
 def test_no_turns_give_no_samples(spark, subwords):
     assert with_loss_masks(rotate_perspectives(turns_of(spark, [])), subwords).collect() == []
 
