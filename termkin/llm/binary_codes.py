@@ -1,4 +1,4 @@
-"""Binary codes of vectors, and multi-index hashing over the codes that one task holds.
+"""Binary codes of vectors, and the substrings by which they are indexed and probed.
 
 A code is cut into m substrings, each with a table of its own. Two codes within Hamming distance r
 differ by at most r / m in some substring, so probing every table that far finds them all. See
@@ -8,11 +8,18 @@ Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashi
 from __future__ import annotations
 
 import math
-from statistics import NormalDist
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from termkin.llm.ragged import offsets_of, ranges
+from termkin.llm.ragged import Ragged, ranges
+
+# Substrings are as wide as leaves about this many evenly spread codes in a bucket, within limits.
+_ROWS_PER_BUCKET = 128
+_LEAST_SUBSTRING_BITS = 8
+_MOST_SUBSTRING_BITS = 22
 
 
 def learn_rotation(sample: np.ndarray, n_bits: int, seed: int, n_steps: int = 30) -> np.ndarray:
@@ -30,91 +37,78 @@ def learn_rotation(sample: np.ndarray, n_bits: int, seed: int, n_steps: int = 30
     return rotation
 
 
-def to_codes(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-    """The signs of the rotated vectors, eight to a byte."""
-    return np.packbits(vectors @ rotation > 0, axis=1)
-
-
-def radius_for(cosine: float, n_bits: int, confidence: float) -> int:
-    """The Hamming distance that codes of vectors with this cosine stay within, that surely."""
-    differs = math.acos(min(max(cosine, -1), 1)) / math.pi
-    spread = NormalDist().inv_cdf(confidence) * math.sqrt(n_bits * differs * (1 - differs))
-    return min(n_bits, math.ceil(n_bits * differs + spread))
-
-
-class SubstringTables:
-    """For every byte of the codes and every value of it, the rows that have that value there."""
-
-    def __init__(self, codes: np.ndarray):
-        self.n_tables = codes.shape[1]
-        self._words = np.ascontiguousarray(codes).view(np.uint64).T.copy()
-        buckets = (codes + 256 * np.arange(self.n_tables)).ravel()
-        self._rows = np.argsort(buckets, kind="stable") // self.n_tables
-        self._sizes = np.bincount(buckets, minlength=256 * self.n_tables)
-        self._starts = offsets_of(self._sizes)
-
-        # A code that no probe up to some radius finds differs by more than that radius in all.
-        table, flip = np.divmod(np.arange(256 * self.n_tables), 256)
-        radius = np.bitwise_count(flip).astype(int) * self.n_tables + table
-        order = np.argsort(radius, kind="stable")
-        self._radius, self._table, self._flip = radius[order], table[order], flip[order]
-
-    def probe(self, code: np.ndarray, radius: int, done: int = -1) -> np.ndarray:
-        """Rows, with repeats, that include all within a radius that probing to `done` missed."""
-        probes = slice(*np.searchsorted(self._radius, [done, radius], side="right"))
-        table = self._table[probes]
-        buckets = 256 * table + (code[table] ^ self._flip[probes])
-        return self._rows[ranges(self._starts[buckets], self._sizes[buckets])]
-
-    def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The Hamming distance from a code to each of some rows."""
-        pairs = zip(self._words, code.view(np.uint64), strict=True)
-        return sum(np.bitwise_count(words[rows] ^ word).astype(int) for words, word in pairs)
-
-
-class Shard:
-    """Some vectors with their ids and codes. Searches give ids and cosines, best first."""
+class Rotations:
+    """A rotation for each length of vector: learned if the sample has any, and random if not."""
+
+    def __init__(self, sample: Ragged, n_bits: int, seed: int):
+        self.n_bits, self._seed = n_bits, seed
+        self._by_width = {
+            width: learn_rotation(_rows_of_width(sample, width), n_bits, seed)
+            for width in np.unique(sample.lengths)
+        }
+
+    def encode(self, vectors: Ragged) -> np.ndarray:
+        """The signs of each rotated vector, as a row of 64-bit words."""
+        codes = np.empty((len(vectors), self.n_bits // 8), np.uint8)
+        for width in np.unique(vectors.lengths):
+            rows = _rows_of_width(vectors, width)
+            if width not in self._by_width:
+                self._by_width[width] = learn_rotation(rows[:0], self.n_bits, self._seed, 0)
+            codes[vectors.lengths == width] = np.packbits(rows @ self._by_width[width] > 0, axis=1)
+        return codes.view("<i8")
+
+
+@dataclass(frozen=True)
+class Substrings:
+    """Each of a code's `n_words` is cut evenly into `per_word` substrings, one for each table."""
+
+    n_words: int
+    per_word: int
+
+    @classmethod
+    def for_rows(cls, n_rows: int, n_bits: int) -> Substrings:
+        """The more rows there are, the wider and fewer the substrings."""
+        width = math.log2(max(n_rows / _ROWS_PER_BUCKET, 2**_LEAST_SUBSTRING_BITS))
+        return cls(n_bits // 64, math.ceil(64 / min(width, _MOST_SUBSTRING_BITS)))
+
+    @cached_property
+    def masks(self) -> list[tuple[int, int]]:
+        """For each table, its word and that word's bits as a signed number."""
+        return [(word, int(flips[-1])) for word, flips in self._flips()]
+
+    @property
+    def n_buckets(self) -> int:
+        """The number of buckets in all tables."""
+        return len(self._probing_order[0])
+
+    def probes(self, codes: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(query, table, bits) of buckets that hold every code within each query's radius."""
+        reach, tables, flips = self._probing_order
+        n_probes = np.searchsorted(reach, radii, side="right")
+        query, turn = np.repeat(np.arange(len(codes)), n_probes), ranges(0, n_probes)
+        word, mask = np.array(self.masks)[tables[turn]].T
+        return query, tables[turn], codes[query, word] & mask ^ flips[turn]
+
+    @cached_property
+    def _probing_order(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every flip of bits in every table, by the least radius for which it must be probed.
+
+        A code that no probe up to some radius finds differs by more than that radius in all.
+        """
+        flips = [flips for _, flips in self._flips()]
+        table = np.repeat(np.arange(len(flips), dtype=np.int32), [*map(len, flips)])
+        reach = np.bitwise_count(np.concatenate(flips).view("u8")).astype("i4") * len(flips) + table
+        order = np.argsort(reach, kind="stable")
+        return reach[order], table[order], np.concatenate(flips)[order]
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray):
-        self._ids, self._vectors, self._tables = ids, vectors, SubstringTables(codes)
-        self._lengths = np.sqrt((vectors * vectors).sum(axis=1))
+    def _flips(self) -> list[tuple[int, np.ndarray]]:
+        bounds = [64 * n // self.per_word for n in range(self.per_word + 1)]
+        within_word = [np.arange(2 ** (end - start)) << start for start, end in pairwise(bounds)]
+        return [(word, flips) for word in range(self.n_words) for flips in within_word]
 
-    def nearest(
-        self, own_id: int, vector: np.ndarray, code: np.ndarray, k: int, confidence: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """A query's k best matches among the codes near its own.
 
-        The radius grows until it covers, with the given confidence, any vector that is as close
-        as the k-th best so far. Every code within it is ranked by its vector.
-        """
-        n_bits = 8 * len(code)
-        unseen = n_bits + 1
-        distance = np.where(self._ids == own_id, unseen + 1, unseen)
-        best, done, needed = np.empty(0, int), -1, n_bits
-        while done < needed:
-            radius = min(needed, done + self._tables.n_tables)
-            is_hit = np.zeros(len(distance), bool)
-            is_hit[self._tables.probe(code, radius, done)] = True
-            new = np.flatnonzero(is_hit & (distance == unseen))
-            distance[new] = self._tables.distances(code, new)
-            reached = np.flatnonzero((distance > done) & (distance <= radius))
-            best, cosines = self._rank(np.append(best, reached), vector, k)
-            done = radius
-            if len(best) == k:
-                needed = radius_for(cosines[-1], n_bits, confidence)
-        return self._ids[best], cosines
-
-    def scan(self, own_id: int, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """A query's k best matches among all rows."""
-        best, cosines = self._rank(np.flatnonzero(self._ids != own_id), vector, k)
-        return self._ids[best], cosines
-
-    def _rank(self, rows: np.ndarray, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        # Unlike a matrix product, these sums give equal vectors exactly equal scores.
-        lengths = self._lengths[rows] * math.sqrt((vector * vector).sum())
-        cosines = (self._vectors[rows] * vector).sum(axis=1) / lengths
-        order = np.lexsort((self._ids[rows], -cosines))[:k]
-        return rows[order], cosines[order]
+def _rows_of_width(vectors: Ragged, width: int) -> np.ndarray:
+    return vectors.take(np.flatnonzero(vectors.lengths == width)).values.reshape(-1, width)
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:

@@ -143,7 +143,7 @@ def nearest_embeddings(
 ) -> DataFrame:
     """Search all embeddings for the nearest to each one whose id is a multiple of `query_every`."""
     vectors = read_input(spark, data_dir, "embeddings")
-    return HashIndex.build(vectors).search(vectors.where(f"vec_id % {query_every} = 0"), k)
+    return HashIndex.build(vectors, k).search(vectors.where(f"vec_id % {query_every} = 0"))
 
 
 def chat_samples(
@@ -157,15 +157,21 @@ def chat_samples(
 def source_mix(
     spark: SparkSession, data_dir: str, weights: Sequence[float] = DEFAULT_WEIGHTS, seed: int = 0
 ) -> DataFrame:
-    """Mix the sources to weights dealt out in turn, and count the words taken of each document."""
+    """Mix the sources to weights dealt out in turn, and count the words taken of each document.
+
+    A repeated row is reported as often as it occurs, each time with what is taken of it alone.
+    """
     docs = read_input(spark, data_dir, "documents").select("doc_id", "source", "text")
     sized = materialize(on_all_cores(docs).withColumn("size", word_count()).drop("text"))
     plan = plan_mix(sized, cyclic_weights(weights), F.col("size"))
-    taken = mix(sized, plan, seed).selectExpr("*", "size AS taken", "1L AS copies")
+    taken = mix(sized, plan, seed).withColumn("is_taken", F.lit(True))
+    # Rows that agree in all three columns share a draw, so each of them is taken equally often.
     totals = (
-        taken.union(sized.selectExpr("*", "0L", "0L"))
+        taken.union(sized.withColumn("is_taken", F.lit(False)))
         .groupBy("doc_id", "source", "size")
-        .agg(F.sum("taken").alias("taken"), F.sum("copies").alias("copies"))
+        .agg(F.expr("count_if(is_taken) AS n_taken"), F.expr("count_if(NOT is_taken) AS n_rows"))
+        .selectExpr("*", "n_taken DIV n_rows AS copies", "explode(sequence(1L, n_rows))")
+        .withColumn("taken", F.col("copies") * F.col("size"))
     )
     targets = plan.selectExpr("source AS planned", "source_size", "target")
     return totals.join(targets, F.expr("source <=> planned")).select(

@@ -78,7 +78,8 @@ def apply_rules(
     `repeat_window` words that the text holds twice or more.
 
     A null text is empty, and all its measures are 0. Texts of any length are measured whole. Rows
-    are independent, so repeated rows and null ids stay. Columns with the new names are replaced.
+    are independent, so repeated rows and null ids stay, and an empty table stays empty. Columns
+    with the new names are replaced.
     """
     unknown = {rule.measure for rule in rules} - {*COUNTS, *RATIOS}
     if unknown:

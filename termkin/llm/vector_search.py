@@ -1,149 +1,224 @@
 """Approximate nearest neighbors by cosine, through multi-index hashing of learned binary codes.
 
-Rows are dealt into shards by a hash of their ids, so equal or clustered vectors overload no task.
-Each block of queries probes each shard's substring tables (see `binary_codes`), and Spark merges
-the shards' lists. Scores are exact; only the choice of candidates is approximate.
+The index is a table with a row for each substring of each code (see `binary_codes`). A query turns
+into the buckets within its radius, and these probes are joined to that table, so it meets only the
+codes in those buckets. Vectors are fetched just for the codes that lie within the radius.
+
+Scores are exact; only the choice of candidates is approximate. Vectors that do not cluster have
+distant neighbors, and the radius that reaches those takes in a large share of all codes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termkin.llm.binary_codes import Shard, learn_rotation, to_codes
+from termkin.llm.binary_codes import Rotations, Substrings
 from termkin.llm.ragged import Ragged
 from termkin.llm.tables import one_row_per_id
-from termkin.operators.sizing import task_count
+from termkin.llm.texts import share, structs
+from termkin.operators.joins import fanout_join, lookup_join
+from termkin.operators.sizing import spread
 from termkin.operators.windows import top_k
-from termkin.sources.scratch import materialize
+from termkin.sources.scratch import advance, materialize
+
+# The radii of the successive passes, as shares of a code's bits. Unrelated codes differ in half of
+# them, so the steps shrink as they near that.
+_RADII = (0.2, 0.33, 0.39, 0.45, 1.0)
 
-# Takes a shard and a query's id, vector and code, and returns the ids and cosines of its matches.
-_ShardSearch = Callable[[Shard, int, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+_PROBES_PER_BATCH = 2**18
+_SCORES_PER_BATCH = 2**22
 
 
 @dataclass(frozen=True)
 class HashIndex:
-    """A stored table (vec_id, vector, code), and the rotation that made the codes."""
+    """The stored `rows` with their vectors and codes, and their `postings` by bucket."""
 
     rows: DataFrame
-    rotation: np.ndarray
-    shard_rows: int
+    postings: DataFrame
+    rotations: Rotations
+    substrings: Substrings
+    k: int
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
+        k: int = 5,
         n_bits: int = 128,
         sample_size: int = 8192,
-        shard_rows: int = 8192,
         seed: int = 0,
     ) -> HashIndex:
-        """Index every row (vec_id, embedding); the rotation is learned from `sample_size` of them.
+        """Index rows (vec_id, embedding) for lists of k; `sample_size` of them fit the rotation.
 
-        Vectors take no part if they are null or zero, hold a null or non-finite value, or are not
-        of the commonest length; nor do rows without an id. Of rows that share an id, that with the
-        greatest vector counts. Other columns are ignored, and an empty index finds nothing.
+        Vectors take no part if they are null or zero or hold a null or non-finite value; nor do
+        rows without an id. Those of each length are searched apart. Of rows that share an id, that
+        with the greatest vector counts. Of equal vectors, only the k + 1 smallest ids can make any
+        list, and stand for the rest. Other columns are ignored, and an empty index finds nothing.
         """
         if n_bits <= 0 or n_bits % 64:
             raise ValueError("n_bits must be a positive multiple of 64")
-        lengths = _usable(vectors).groupBy(F.size("vector").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        width = commonest["length"] if commonest else 1
-        rows = _prepared(vectors, width)
+        rows = top_k(_prepared(vectors), ["vector"], [F.asc("vec_id")], k + 1).drop("rank")
+        rows = materialize(rows)
         sample = rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size).toArrow()
-        rotation = learn_rotation(_matrix(sample["vector"], width), n_bits, seed)
-        return cls(materialize(_with_codes(rows, rotation)), rotation, shard_rows)
+        rotations = Rotations(Ragged.from_lists(sample["vector"]), n_bits, seed)
+        rows = materialize(_with_codes(rows, rotations))
+        substrings = Substrings.for_rows(rows.count(), n_bits)
+        buckets = (
+            f"struct({table} AS substring, word{word} & {mask}L AS bits)"
+            for table, (word, mask) in enumerate(substrings.masks)
+        )
+        postings = rows.selectExpr(
+            "vec_id", "width", *_words(n_bits), f"inline(array({', '.join(buckets)}))"
+        )
+        postings = materialize(postings.sortWithinPartitions("width", "substring", "bits"))
+        return cls(rows, postings, rotations, substrings, k)
 
-    def search(self, queries: DataFrame, k: int = 5, confidence: float = 0.95) -> DataFrame:
+    def search(self, queries: DataFrame, confidence: float = 0.95) -> DataFrame:
         """(query_id, rank, vec_id, score): the k nearest found for each row (vec_id, embedding).
 
-        A query never finds its own id, gets all rows if there are fewer than k, and has ties
-        broken by the smaller id. `confidence` is about the least chance that a true neighbor is
-        found. Queries that could not be indexed get no rows.
+        A query's radius grows from pass to pass until it covers, with about the given `confidence`,
+        any vector that is as close as its k-th best so far. A query never finds its own id, gets
+        all rows if there are fewer than k, and has ties broken by the smaller id. Queries that
+        could not be indexed get no rows.
         """
-        return self._in_every_shard(queries, partial(Shard.nearest, k=k, confidence=confidence), k)
+        n_bits = self.rotations.n_bits
+        asking = self.coded(queries).withColumns({"done": F.lit(-1), "needed": F.lit(n_bits)})
+        best = asking.selectExpr("query_id", "0L AS vec_id", "0D AS score", "0L AS rank").limit(0)
+        for limit in (round(part * n_bits) for part in _RADII):
+            asking = asking.withColumn("radius", F.least("needed", F.lit(limit)))
+            best = advance(best, lambda so_far, asking=asking: self._improved(so_far, asking))
+            reach = _radius_for(F.col("score"), n_bits, confidence).alias("reach")
+            lasts = best.where(F.col("rank") == self.k).select("query_id", reach)
+            asking = materialize(
+                asking.join(lasts, "query_id", "left")
+                .withColumns({"done": F.col("radius"), "needed": F.coalesce("reach", "needed")})
+                .where("done < needed")
+                .drop("reach")
+            )
+            if asking.isEmpty():
+                break
+        return best.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
 
-    def scan(self, queries: DataFrame, k: int = 5) -> DataFrame:
-        """The exact lists, by scoring every row: what `search` is measured against."""
-        return self._in_every_shard(
-            queries, lambda shard, own_id, vector, _: shard.scan(own_id, vector, k), k
+    def coded(self, queries: DataFrame) -> DataFrame:
+        """The usable rows (vec_id, embedding) with their codes, and their id as `query_id`."""
+        coded = _with_codes(_prepared(queries), self.rotations)
+        return materialize(coded.withColumnRenamed("vec_id", "query_id"))
+
+    def within(self, queries: DataFrame) -> DataFrame:
+        """(query_id, vec_id), once for each code beyond `done` and up to `radius` of coded queries."""
+        substrings, words = self.substrings, _words(self.rotations.n_bits)
+        own_words = (f"{word} AS own_{word}" for word in words)
+        queries = spread(queries).selectExpr("query_id", "width", "done", "radius", *own_words)
+
+        def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            step = max(1, _PROBES_PER_BATCH // substrings.n_buckets)
+            for some in (b[n : n + step] for b in batches for n in range(0, len(b), step)):
+                codes = np.stack([some[f"own_{word}"] for word in words], axis=1)
+                query, table, bits = substrings.probes(codes, some["radius"].to_numpy())
+                yield some.take(query).append_column("substring", table).append_column("bits", bits)
+
+        probes = queries.mapInArrow(probe, f"{queries.schema.toDDL()}, substring int, bits long")
+        distance = " + ".join(f"bit_count({word} ^ own_{word})" for word in words)
+        # Several probes may find a code. The one that comes first in the probing order reports it.
+        n_tables = len(substrings.masks)
+        order = ", ".join(
+            f"bit_count((word{word} ^ own_word{word}) & {mask}L) * {n_tables} + {table}"
+            for table, (word, mask) in enumerate(substrings.masks)
         )
-
-    def recall(self, queries: DataFrame, k: int = 5, confidence: float = 0.95) -> float:
-        """The share of the queries' true k nearest that `search` finds; 1 if there are none."""
-        found = self.search(queries, k, confidence).select("query_id", "vec_id", "rank")
-        true = self.scan(queries, k).select("query_id", "vec_id")
-        both = true.join(found, ["query_id", "vec_id"], "left")
-        return both.selectExpr("coalesce(try_divide(count(rank), count(*)), 1)").first()[0]
-
-    def _in_every_shard(self, queries: DataFrame, search: _ShardSearch, k: int) -> DataFrame:
-        width = len(self.rotation)
-        queries = materialize(_with_codes(_prepared(queries, width), self.rotation))
-        n_shards, n_blocks = (
-            max(1, math.ceil(table.count() / self.shard_rows)) for table in (self.rows, queries)
+        is_new = f"{distance} <= radius AND {distance} > done AND query_id != vec_id"
+        return (
+            fanout_join(probes, self.postings, ["width", "substring", "bits"])
+            .where(f"{is_new} AND least({order}) % {n_tables} = substring")
+            .select("query_id", "vec_id")
         )
 
-        def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-            return rows.selectExpr(
-                "*",
-                f"pmod(xxhash64(vec_id), {n_own}) AS {own}",
-                f"explode(sequence(0L, {n_other - 1}L)) AS {other}",
-            ).repartition(4 * min(n_shards * n_blocks, task_count(self.rows)), "shard", "block")
-
-        def lists(block: pa.Table, rows: pa.Table) -> pa.Table:
-            found = []
-            if len(block) and len(rows):
-                shard = Shard(*_arrays(rows, width))
-                found = list(map(partial(search, shard), *_arrays(block, width)))
-            return pa.table(
-                {
-                    "query_id": block["vec_id"][: len(found)],
-                    "vec_id": pa.array([ids for ids, _ in found], pa.list_(pa.int64())),
-                    "score": pa.array([cosines for _, cosines in found], pa.list_(pa.float64())),
-                }
-            )
-
-        blocks = dealt(queries, "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
-        shards = dealt(self.rows, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
-        found = (
-            blocks.cogroup(shards)
-            .applyInArrow(lists, "query_id long, vec_id array<long>, score array<double>")
-            .selectExpr("query_id", "inline(arrays_zip(vec_id, score))")
-        )
-        best = top_k(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
-        return best.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
+    def recall(self, queries: DataFrame, confidence: float = 0.95, sample_size: int = 4096) -> float:
+        """The share of their true k nearest that up to `sample_size` queries find; 1 if none.
 
+        The true ones come from scoring every row against those queries.
+        """
+        sample = _prepared(queries).orderBy(F.xxhash64("vec_id")).limit(sample_size)
+        sample = materialize(sample.withColumnRenamed("vector", "embedding"))
+        found = self.search(sample, confidence).select("query_id", "vec_id", "rank")
+        both = self._scan(sample.toArrow()).join(found, ["query_id", "vec_id"], "left")
+        return both.selectExpr("coalesce(try_divide(count(rank), count(*)), 1)").first()[0]
 
-def _usable(vectors: DataFrame) -> DataFrame:
+    def _improved(self, best: DataFrame, queries: DataFrame) -> DataFrame:
+        """The lists after ranking, by their vectors, the codes that one more pass reaches."""
+
+        @F.arrow_udf("double")
+        def dot_product(first: pa.Array, second: pa.Array) -> pa.Array:
+            left, right = Ragged.from_lists(first), Ragged.from_lists(second)
+            return pa.array(np.add.reduceat(left.values * right.values, left.offsets[:-1]))
+
+        own = queries.selectExpr("query_id", "vector AS own_vector", "norm AS own_norm")
+        pairs = materialize(self.within(queries))
+        pairs = lookup_join(pairs, self.rows.select("vec_id", "vector", "norm"), ["vec_id"])
+        cosine = dot_product("vector", "own_vector") / (F.col("norm") * F.col("own_norm"))
+        found = lookup_join(pairs, own, ["query_id"]).select("query_id", "vec_id", cosine)
+        return self._ranked(best.drop("rank").union(found))
+
+    def _scan(self, queries: pa.Table) -> DataFrame:
+        shared, k = share(self.rows.sparkSession, queries), self.k
+
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            step = _SCORES_PER_BATCH // max(len(shared.value), 1)
+            for some in (b[n : n + step] for b in batches for n in range(0, len(b), step)):
+                for width in np.unique(some["width"]):
+                    query_ids, asked = _unit_rows(shared.value, "embedding", width)
+                    ids, rows = _unit_rows(some.sort_by("vec_id"), "vector", width)
+                    cosines = (asked @ rows.T).round(12)
+                    best = np.argsort(-cosines, kind="stable")[:, : k + 1]
+                    found = (ids[best], np.take_along_axis(cosines, best, axis=1))
+                    columns = [query_ids.repeat(best.shape[1]), *map(np.ravel, found)]
+                    yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+
+        scored = self.rows.mapInArrow(score, "query_id long, vec_id long, score double")
+        return self._ranked(scored.where("query_id != vec_id")).select("query_id", "vec_id")
+
+    def _ranked(self, scored: DataFrame) -> DataFrame:
+        return top_k(scored, ["query_id"], [F.desc("score"), F.asc("vec_id")], self.k)
+
+
+def _prepared(vectors: DataFrame) -> DataFrame:
+    """(vec_id, vector, width, norm) of the usable rows."""
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding::array<double> AS vector")
-    square = F.expr("aggregate(vector, 0D, (total, x) -> total + x * x)")
-    return rows.where(F.isnotnull("vec_id") & (square > 0) & (square < math.inf))
+    norm = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))")
+    rows = rows.withColumns({"width": F.size("vector"), "norm": norm})
+    return one_row_per_id(rows.where((norm > 0) & (norm < math.inf)), "vec_id", "vector")
+
 
+def _words(n_bits: int) -> list[str]:
+    return [f"word{n}" for n in range(n_bits // 64)]
 
-def _prepared(vectors: DataFrame, width: int) -> DataFrame:
-    return one_row_per_id(_usable(vectors).where(F.size("vector") == width), "vec_id", "vector")
 
+def _with_codes(rows: DataFrame, rotations: Rotations) -> DataFrame:
+    words = _words(rotations.n_bits)
 
-def _with_codes(rows: DataFrame, rotation: np.ndarray) -> DataFrame:
-    @F.arrow_udf("binary")
+    @F.arrow_udf(", ".join(f"{word} long" for word in words))
     def code(vectors: pa.Array) -> pa.Array:
-        codes = to_codes(_matrix(vectors, len(rotation)), rotation)
-        return Ragged(codes.ravel(), codes.shape[1] * np.arange(len(codes) + 1)).to_binary()
+        codes = rotations.encode(Ragged.from_lists(vectors))
+        return structs(**dict(zip(words, codes.T.copy(), strict=True)))
 
-    return rows.withColumn("code", code("vector"))
+    return rows.withColumn("code", code("vector")).select(*rows.columns, "code.*")
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return Ragged.from_lists(vectors).values.reshape(-1, width)
+def _radius_for(cosine: Column, n_bits: int, confidence: float) -> Column:
+    """The Hamming distance that codes of vectors with this cosine stay within, that surely."""
+    differs = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))) / math.pi
+    margin = NormalDist().inv_cdf(confidence) * F.sqrt(n_bits * differs * (1 - differs))
+    return F.least(F.ceil(n_bits * differs + margin), F.lit(n_bits)).cast("int")
 
 
-def _arrays(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    codes = Ragged.from_binary(rows["code"]).values.reshape(len(rows), -1)
-    return rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), codes
+def _unit_rows(rows: pa.Table, column: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows.filter(pa.array(rows["width"].to_numpy() == width))
+    matrix = Ragged.from_lists(rows[column]).values.reshape(-1, width)
+    return rows["vec_id"].to_numpy(), matrix / rows["norm"].to_numpy()[:, None]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -56,6 +57,38 @@ def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix(docs, plan_mix(docs, cyclic_weights([1]), word_count())).collect() == []
 
 
+def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Share out all words by weights of 5, 2 and 1, and again what is above three epochs."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, targets = {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}, {}
+    while True:
+        left = sum(sizes.values()) - sum(targets.values())
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        full = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
+        if not full:
+            return targets | shares
+        targets |= full
+        weights = {name: weight for name, weight in weights.items() if name not in full}
+
+
+def test_the_job_reports_each_row_with_its_plain_target_and_rate(spark, tmp_path):
+    sources = ["Z", *"aabbbcc", *["d"] * 60, *"ééééé", "🙂", None, None]
+    rows = [(n, sources[n % len(sources)], "w " * (n % 9) or None) for n in range(600)]
+    rows += [rows[76]] * 2
+    sources_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    sizes = Counter()
+    for _, source, text in rows:
+        sizes[source] += len(words_of(text))
+
+    reported, targets = source_mix(spark, str(tmp_path)).collect(), plain_targets(sizes)
+    assert sorted(row.doc_id for row in reported) == sorted(row[0] for row in rows)
+    for row in reported:
+        size, target = sizes[row.source], targets[row.source]
+        assert (row.source_size, row.target) == pytest.approx((size, target))
+        assert math.floor(target / size) <= row.copies <= math.ceil(target / size) <= 3
+        assert row.taken == row.copies * row["size"]
+
+
 def test_the_mix_of_the_sample_documents(spark):
     sizes = {doc_id: len(words_of(text)) for doc_id, text in sample_texts("sf0.1").items()}
     rows = source_mix(spark, data_dir("sf0.1")).toPandas()

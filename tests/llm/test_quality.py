@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -43,6 +45,25 @@ def test_other_thresholds_on_repeated_rows(spark):
         apply_rules(docs, [Rule("n_vowels", 1)])
 
 
+def plain_counts(text: str | None) -> tuple[int, ...]:
+    word = re.compile(r"[^\x20\x09-\x0D]+")
+    words = word.findall(text or "")
+    lines = [line for line in (text or "").split("\n") if word.search(line)]
+    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+    times = Counter(windows)
+    repeated = {n + i for n, window in enumerate(windows) if times[window] > 1 for i in range(8)}
+    n_symbols = sum(character in "#*$%&|<>" for character in text or "")
+    return len(words), sum(map(len, words)), n_symbols, len(lines) - len({*lines}), len(repeated)
+
+
+def test_counts_of_random_texts_equal_plain_loops(spark):
+    draw, pieces = random.Random(0), ["a ", "a ", "a ", "b ", "a\n", "\n", "#\t", "🙂", "\r", "<&"]
+    texts = [*ODD_TEXTS, *("".join(draw.choices(pieces[: n % 8 + 3], k=n)) for n in range(200))]
+    names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    measured = apply_rules(documents_of(spark, enumerate(texts))).select(*names)
+    assert rows_of(measured) == [(n, *plain_counts(text)) for n, text in enumerate(texts)]
+
+
 def test_the_rules_need_neither_python_nor_a_shuffle(spark, capsys):
     apply_rules(spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")).explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)

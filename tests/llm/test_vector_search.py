@@ -6,8 +6,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from termkin.llm.binary_codes import SubstringTables, learn_rotation
+from termkin.llm.binary_codes import Substrings, learn_rotation
 from termkin.llm.jobs import nearest_embeddings
 from termkin.llm.vector_search import HashIndex
 from tests.llm.support import sample_table, with_clashes
@@ -24,16 +25,33 @@ def clustered(n_rows: int) -> np.ndarray:
     return centers[random.integers(20, size=n_rows)] + 0.4 * random.normal(size=(n_rows, 96))
 
 
+@pytest.mark.parametrize("per_word", [8, 5])
 @pytest.mark.parametrize("radius", [0, 1, 7, 8, 13, 30, 64])
-def test_probing_finds_every_code_within_the_radius(radius):
-    random = np.random.default_rng(radius)
+def test_probing_finds_every_code_within_the_radius(radius, per_word):
+    random, substrings = np.random.default_rng(radius), Substrings(1, per_word)
     flips = random.random((3000, 64)) < random.random((3000, 1)) ** 2
-    code = random.integers(256, size=8, dtype=np.uint8)
-    tables = SubstringTables(np.packbits(flips, axis=1) ^ code)
-    rows = np.union1d(tables.probe(code, radius // 2), tables.probe(code, radius, radius // 2))
-    within = rows[tables.distances(code, rows) <= radius]
-    assert within.tolist() == np.flatnonzero(flips.sum(axis=1) <= radius).tolist()
-    assert len(rows) < 3000 or radius == 64
+    code = random.integers(-(2**63), 2**63, (1, 1))
+    codes = np.packbits(flips, axis=1).view("i8") ^ code
+    _, table, bits = substrings.probes(code, np.array([radius]))
+    is_met = np.zeros(len(codes), bool)
+    for number, (word, mask) in enumerate(substrings.masks):
+        is_met |= np.isin(codes[:, word] & mask, bits[table == number])
+    assert is_met[flips.sum(axis=1) <= radius].all()
+    assert not is_met.all() or radius == 64
+
+
+def test_substrings_widen_with_the_table():
+    assert [Substrings.for_rows(n, 128).per_word for n in (0, 10**4, 10**6, 10**9)] == [8, 8, 5, 3]
+
+
+def test_the_join_reports_each_code_in_reach_once_even_from_split_buckets(spark, as_if_huge):
+    vectors = vectors_of(spark, enumerate(clustered(300).tolist()))
+    index = HashIndex.build(vectors)
+    queries = index.coded(vectors.where("vec_id < 20"))
+    found = index.within(queries.withColumns({"done": F.lit(10), "radius": F.lit(45)}))
+    codes = np.array(rows_of(index.rows.select("vec_id", "word0", "word1")))[:, 1:].astype("u8")
+    distance = np.bitwise_count(codes[:20, None] ^ codes).sum(axis=2)
+    assert rows_of(found) == [*zip(*np.nonzero((distance > 10) & (distance <= 45)))] != []
 
 
 def test_learning_brings_vectors_closer_to_their_codes():
@@ -43,11 +61,11 @@ def test_learning_brings_vectors_closer_to_their_codes():
     assert np.abs(sample @ learned).sum() > 1.2 * np.abs(sample @ random).sum()
 
 
-def test_recall_across_shards_and_blocks_with_a_hot_vector(spark):
+def test_recall_among_clusters_with_a_hot_vector(spark):
     matrix = clustered(1500)
     matrix[::3] = matrix[0]
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
-    index, queries = HashIndex.build(vectors, shard_rows=250), vectors.where("vec_id < 300")
+    index, queries = HashIndex.build(vectors), vectors.where("vec_id < 300")
     assert index.recall(queries) >= 0.95
     twins = index.search(vectors.where("vec_id = 6")).select("rank", "vec_id")
     assert rows_of(twins) == [(1, 0), (2, 3), (3, 9), (4, 12), (5, 15)]
@@ -55,12 +73,12 @@ def test_recall_across_shards_and_blocks_with_a_hot_vector(spark):
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     usable = [(1, [1, 0]), (2, [-1, 0]), (3, [0, 2]), (4, [0, -1])]
-    broken = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, 0, 0]]
+    broken = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
     rows = [*usable, *enumerate(broken, 5), (3, [0, 2]), (1, [0, 1]), (None, [1, 0])]
-    vectors = vectors_of(spark, rows)
+    vectors = vectors_of(spark, [*rows, (20, [1, 0, 0]), (21, [3, 4, 0])])
     lists = rows_of(HashIndex.build(vectors).search(vectors))
     assert lists[:3] == [(1, 1, 3, 0.0), (1, 2, 4, 0.0), (1, 3, 2, -1.0)]
-    assert len(lists) == 4 * 3
+    assert lists[4 * 3 :] == [(20, 1, 21, 0.6), (21, 1, 20, 0.6)]
 
 
 def test_an_empty_index_finds_nothing(spark):
