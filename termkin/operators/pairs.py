@@ -20,7 +20,7 @@ _LEAST_TILES_PER_TASK = 16
 def similarity_pairs(
     vectors: DataFrame,
     counted_terms: DataFrame | None = None,
-    products_per_task: int = 2**22,
+    products_per_task: int = 2**20,
     tile_side: int = 256,
     carried_terms: int = 64,
 ) -> DataFrame:
