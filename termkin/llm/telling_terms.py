@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from termkin.llm.hashes import scramble
 from termkin.llm.term_space import TermCounts, TermSpace, count_all_forms
 from termkin.llm.texts import in_blocks, share
+from termkin.sources.scratch import materialize
 
 # A telling term is this many times as frequent in toxic examples as in clean ones.
 _LEAST_LIFT = 10
@@ -50,16 +51,31 @@ def telling_terms(examples: DataFrame, toxic_share: float) -> pa.Array:
             columns = [doc_id.take(found), number, clean[number], _presence(counts, block)[found]]
             yield pa.record_batch(columns, names=["doc_id", "number", "clean", "presence"])
 
+    schema = "doc_id long, number int, clean long, presence long"
+    uses = materialize(examples.where("is_toxic").mapInArrow(held, schema))
     n_stronger = F.row_number().over(Window.partitionBy("doc_id").orderBy("number")) - 1
+    lift_with_one_more = F.expr(f"toxic / (clean + {_UNITS})") * (1 - toxic_share) / toxic_share
     confirmed = (
-        examples.where("is_toxic")
-        .mapInArrow(held, "doc_id long, number int, clean long, presence long")
-        .withColumn("unexplained", F.floor(F.col("presence") * F.pow(_EXPLAINED, n_stronger)))
+        uses.withColumn("unexplained", F.floor(F.col("presence") * F.pow(_EXPLAINED, n_stronger)))
         .groupBy("number", "clean")
         .agg(F.sum("unexplained").alias("toxic"))
         .where(_significance(toxic_share) >= _SIGNIFICANT)
+        .select("number", (lift_with_one_more >= _LEAST_LIFT).alias("is_sure"))
     )
-    return terms.take(np.sort(confirmed.select("number").toArrow()["number"]))
+    uses = uses.select("doc_id", "number").toArrow()
+    return terms.take(_without_bystanders(uses.join(confirmed.toArrow(), "number", None, "inner")))
+
+
+def _without_bystanders(uses: pa.Table) -> np.ndarray:
+    """The terms of rows (doc_id, number, is_sure), but for unsure ones that no example needs.
+
+    An example needs none of those if it holds a term that is some example's only one.
+    """
+    doc_id, number, is_sure = (uses[name].to_numpy() for name in ("doc_id", "number", "is_sure"))
+    _, example, n_terms = np.unique(doc_id, return_inverse=True, return_counts=True)
+    can_stand_alone = np.isin(number, number[n_terms[example] == 1])
+    is_needed = ~np.isin(example, example[can_stand_alone])
+    return np.unique(number[is_sure | can_stand_alone | is_needed])
 
 
 def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
@@ -71,7 +87,8 @@ def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             terms, counts = count_all_forms(block["text"])
-            text, term, presence = counts.terms.owners, counts.terms.values, _presence(counts, block)
+            text, term = counts.terms.owners, counts.terms.values
+            presence = _presence(counts, block)
             in_toxic = block["is_toxic"].to_numpy(zero_copy_only=False)[text]
             toxic, clean = (
                 np.bincount(term, presence * side, len(terms)).astype(np.int64)
@@ -79,7 +96,8 @@ def _candidates(examples: DataFrame, toxic_share: float) -> pa.Table:
             )
             holders = np.zeros(len(terms), np.int64)
             np.add.at(holders, term, (scramble(block["doc_id"].to_numpy()) >> 26).view("i8")[text])
-            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean, "holders": holders})
+            sums = {"toxic": toxic, "clean": clean, "holders": holders}
+            yield pa.record_batch({"term": terms, **sums})
 
     first = F.expr(f"max(struct(toxic / (clean + {_UNITS}), length(term), term, clean, strength))")
     return (
