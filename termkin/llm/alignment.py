@@ -140,7 +140,7 @@ def _to_columns(tokens: Tokens) -> tuple[pa.Array, pa.Array]:
 
 
 def _cuts(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which sides end a token at each byte offset of the texts, and where A's and B's tokens lie."""
+    """Which sides end a token at each byte of the texts, and where A's and B's tokens lie."""
     a_bounds, b_bounds = offsets_of(a.sizes), offsets_of(b.sizes)
     cuts = np.zeros(a_bounds[-1] + 1, np.uint8)
     cuts[a_bounds[1:]] = _A_ENDS

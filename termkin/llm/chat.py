@@ -75,7 +75,8 @@ def rotate_perspectives(
         "system_place": Running("sum", "int(is_system)"),
     }
     own_part = F.expr(f"place DIV {max_turns}")
-    shown_until = f"if(is_system AND system_place < {opening_turns}, total, place + {context_turns})"
+    is_opening = f"is_system AND system_place < {opening_turns}"
+    shown_until = f"if({is_opening}, total, place + {context_turns})"
     last_part = F.expr(f"least({shown_until}, total - 1) DIV {max_turns}")
     shown = F.struct("place", "speaker", name, "text", (own_part == F.col("part")).alias("is_new"))
     parts = (

@@ -73,7 +73,8 @@ class Forest:
         size = self.leaf_size
         overfull = np.zeros(len(region) + size, np.int8)
         overfull[size : len(region)] = _common_prefixes(region, tail, size)
-        leaf_depth = np.maximum(sliding_window_view(overfull, size + 1).max(axis=1) + 1, REGION_DEPTH)
+        deepest_overfull = sliding_window_view(overfull, size + 1).max(axis=1)
+        leaf_depth = np.maximum(deepest_overfull + 1, REGION_DEPTH)
         found = []
         for step in range(1, size):
             prefix = _common_prefixes(region, tail, step)
@@ -82,7 +83,7 @@ class Forest:
         return np.concatenate(found)
 
     def may_be_similar(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Whether signatures agree as often as those of a similar pair do, but for `miss_chance`."""
+        """Whether signatures agree as often as a similar pair's do, but for `miss_chance`."""
         agreeing = (first == second).reshape(-1, self.n_labels).sum(axis=1)
         return agreeing >= self.least_agreement
 

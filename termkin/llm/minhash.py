@@ -130,7 +130,9 @@ class MinHashDedup:
         by_closeness = [F.desc("closeness"), F.xxhash64("id1", "id2")]
         closest = top_k(ends, ["end"], by_closeness, _FIRST_TRIES).select("id1", "id2")
         tried = materialize(closest.union(_pairs_with_centers(paths)).distinct())
-        roots = materialize_result(texts.sparkSession, lambda: connected_components(confirmed(tried)))
+        roots = materialize_result(
+            texts.sparkSession, lambda: connected_components(confirmed(tried))
+        )
 
         groups = materialize(
             suspects.join(roots.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
@@ -138,7 +140,8 @@ class MinHashDedup:
             )
         )
         crowd = _in_open_crowds(paths, groups)
-        states = materialize(groups.join(crowd.withColumn("in_crowd", F.lit(True)), "doc_id", "left"))
+        marked = crowd.withColumn("in_crowd", F.lit(True))
+        states = materialize(groups.join(marked, "doc_id", "left"))
         undecided = materialize(
             candidates.join(states.toDF("id1", "root1", "in_crowd1"), "id1")
             .join(states.toDF("id2", "root2", "in_crowd2"), "id2")
@@ -170,7 +173,8 @@ class MinHashDedup:
         width = self.width
 
         def reaches(first: np.ndarray, second: np.ndarray) -> bool:
-            n_shared = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
+            nearest = first.take(first.searchsorted(second), mode="clip")
+            n_shared = np.count_nonzero(nearest == second)
             return of * n_shared >= shared * (len(first) + len(second) - n_shared)
 
         def confirm(*columns: pa.Array) -> pa.Array:

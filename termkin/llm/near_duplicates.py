@@ -93,7 +93,11 @@ def similar_pairs(
 
 
 def links_between_groups(
-    texts: DataFrame, groups: DataFrame, threshold: float, width: int, shingles_per_tile: int = 2**19
+    texts: DataFrame,
+    groups: DataFrame,
+    threshold: float,
+    width: int,
+    shingles_per_tile: int = 2**19,
 ) -> DataFrame:
     """An exact check of groups (node, root) that were found otherwise: the links that they lack.
 
@@ -113,7 +117,8 @@ def _index(
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     n_shards, texts = shards_for(texts), on_all_cores(texts)
     members = _with_originals(texts, width)
-    left_out = materialize(members.where("doc_id != original_id OR n_shingles = 0").select("doc_id"))
+    is_copy_or_blank = "doc_id != original_id OR n_shingles = 0"
+    left_out = materialize(members.where(is_copy_or_blank).select("doc_id"))
     entries = _join_keys(texts.join(left_out, "doc_id", "anti"), sketches, width, n_shards)
     with_keys = materialize(entries.select("doc_id").distinct())
     sets = _sets_of(texts.join(with_keys, "doc_id", "semi"), width)
@@ -209,7 +214,9 @@ def _open_tiles(
     side = max(math.sqrt(n_pairs / tasks), _LEAST_TILE_SIDE)
     fitting = f"least(greatest({shingles_per_tile} / shiftleft(1L, int(band)), 1), {side}D)"
     tiling = sizes.selectExpr(
-        *cell, f"ceil(n_probes / {fitting}) AS probe_parts", f"ceil(n_held / {fitting}) AS held_parts"
+        *cell,
+        f"ceil(n_probes / {fitting}) AS probe_parts",
+        f"ceil(n_held / {fitting}) AS held_parts",
     )
     places = """inline(concat(
         transform(sequence(0L, probe_parts - 1), part -> struct(false AS is_probe,

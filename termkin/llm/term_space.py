@@ -37,7 +37,7 @@ class TermCounts(NamedTuple):
 
 
 def count_all_forms(texts: pa.Array) -> tuple[pa.Array, TermCounts]:
-    """The words of some texts in lower case, their stems such as "los--", and the counts of both."""
+    """The words of some texts in lower case, their stems such as "los--", and all their counts."""
     vocabulary, words = bare_words(texts)
     forms = [vocabulary, *(_stems(vocabulary, n) for n in _ENDING_LETTERS)]
     coded = pa.concat_arrays(forms).dictionary_encode()
@@ -78,7 +78,7 @@ class TermSpace:
         return _count(words, numbers)
 
     def term_weights(self, n_holders: np.ndarray, n_docs: int) -> np.ndarray:
-        """Emphasis * (1 + ln((1 + N) / (1 + documents with the term))), and last for unknown words."""
+        """Emphasis * (1 + ln((1 + N) / (1 + its holders))) per term, and last for unknown words."""
         weights = 1 + np.log((1 + n_docs) / (1 + np.append(n_holders, 0)))
         weights[: self.n_telling] *= EMPHASIS
         return weights
@@ -107,7 +107,8 @@ def _count(words: Ragged, numbers: np.ndarray) -> TermCounts:
     texts = words.owners << 32
     with_stems = np.flatnonzero((numbers[1:] >= 0).any(axis=0).take(words.values))
     stems = numbers[1:].take(words.values[with_stems], axis=1)
-    pairs = np.append(texts | numbers[0].take(words.values), (texts[with_stems] | stems)[stems >= 0])
+    stem_pairs = (texts[with_stems] | stems)[stems >= 0]
+    pairs = np.append(texts | numbers[0].take(words.values), stem_pairs)
     pairs.sort()
     firsts = np.flatnonzero(starts_run(pairs))
     pairs, times = pairs[firsts], np.diff(firsts, append=len(pairs)).astype(np.int32)

@@ -83,7 +83,9 @@ class TokenizerPair:
         self._definition, self._model, self._cache = definition, model, PieceCache()
 
     @classmethod
-    def load(cls, tokenizer_path: str | None = None, model_path: str | None = None) -> TokenizerPair:
+    def load(
+        cls, tokenizer_path: str | None = None, model_path: str | None = None
+    ) -> TokenizerPair:
         """Read both files; by default they are those of the folder $TOKENIZER_DIR."""
         definition = tokenizer_file(tokenizer_path, DEFAULT_TOKENIZER).read_text(encoding="utf-8")
         return cls(definition, tokenizer_file(model_path, DEFAULT_MODEL).read_bytes())

@@ -68,8 +68,8 @@ class ToxicityModel:
                 return pa.array(jury.value.votes_of_others(texts, ids.to_numpy()))
 
             votes = blockwise(vote, "double")("text", "doc_id")
-            judged = sample.select("doc_id", votes, "is_toxic", "weight").toArrow().sort_by("doc_id")
-        return cls(jury, fit_curve(*(column.to_numpy() for column in judged.columns[1:])))
+            judged = sample.select("doc_id", votes, "is_toxic", "weight").toArrow()
+        return cls(jury, fit_curve(*map(np.array, judged.sort_by("doc_id").columns[1:])))
 
     def score(self, docs: DataFrame, name: str = "toxicity") -> DataFrame:
         """Add or replace a struct with each row's `score`, and as evidence `terms` and `neighbors`.

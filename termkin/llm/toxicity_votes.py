@@ -16,7 +16,7 @@ from termkin.llm.texts import structs
 # This much weight always votes for clean, so that distant neighbors alone condemn no text.
 DOUBT = 4
 
-# Both sides get this share of the votes in addition, so that a few stray votes hardly move the odds.
+# Both sides get this share in addition, so that a few stray votes hardly move the odds.
 SPARE_SHARE = 0.3
 
 
@@ -32,7 +32,7 @@ class Jury:
     k: int
 
     def judge(self, texts: pa.Array, curve: np.ndarray) -> pa.Array:
-        """Per text its `score` under a curve from `fit_curve`, its telling `terms` and `neighbors`."""
+        """Per text its `score` under a fitted curve, its telling `terms` and `neighbors`."""
         counts = self.space.count(texts)
         found, cosines, _ = self._index.search(unit_vectors(counts, self.term_weights), self.k)
         near = Ragged(found[found >= 0], offsets_of((found >= 0).sum(axis=1)))

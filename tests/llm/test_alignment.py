@@ -1,4 +1,4 @@
-"""Aligning two tokenizers, against whole texts encoded by the libraries and compared byte by byte."""
+"""Aligning two tokenizers, against whole texts encoded plainly and compared byte by byte."""
 
 from __future__ import annotations
 
@@ -50,8 +50,8 @@ def plain_tokens(library, subwords):
     b = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
 
     def b_bytes(number: int) -> bytes:
-        piece = b.id_to_piece(number)
-        return bytes([int(piece[1:-1], 16)]) if b.is_byte(number) else piece.replace("▁", " ").encode()
+        piece = b.id_to_piece(number).replace("▁", " ")
+        return bytes([int(piece[1:-1], 16)]) if b.is_byte(number) else piece.encode()
 
     def tokens(text: str | None) -> list[list[tuple[int, int]]]:
         a_ids = a.encode(f" {text}", add_special_tokens=False).ids

@@ -135,7 +135,8 @@ def test_neighbors_and_scores_equal_a_comparison_with_every_example(spark):
         weights = np.square(cosines)[nearest]
         share = weights @ np.less(nearest, len(toxic)) / (weights.sum() + DOUBT)
         votes = math.log((share + SPARE_SHARE) / (1 - share + SPARE_SHARE))
-        assert row.toxicity.score == pytest.approx(1 / (1 + np.exp(-np.polyval(model.curve, votes))))
+        odds = math.exp(np.polyval(model.curve, votes))
+        assert row.toxicity.score == pytest.approx(odds / (1 + odds))
 
 
 def test_eight_hundred_insults_are_all_caught(spark):
