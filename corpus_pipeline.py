@@ -4,8 +4,8 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` holds the input tables, a
 the stage before it kept. All but the last return the columns they were given. Every stage reads a
 null text as empty, takes long texts whole, and turns an empty table into an empty one.
 
-Repeated rows pass the first stage alike, and the second keeps one row per id. Ties go to the smaller
-id. Further columns are carried through unchanged, whatever their names, until the last stage.
+Repeated rows pass the first stage alike, and the second keeps one row per id. Ties go to the
+smaller id. Further columns are carried along unchanged, whatever their names, until the last stage.
 """
 
 from __future__ import annotations
