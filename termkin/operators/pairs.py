@@ -92,7 +92,7 @@ def vector_lengths(weights: DataFrame, corpus: DataFrame) -> DataFrame:
 def _pairs_with_wide(postings: DataFrame, tasks: int) -> DataFrame:
     """The pairs with a wide document on either side, as sums of products."""
     every = postings.selectExpr("term", "doc_id", "weight", "is_wide")
-    wide = postings.where("is_wide").selectExpr("term", "doc_id AS wide_id", "weight AS wide_weight")
+    wide = every.where("is_wide").drop("is_wide").toDF("term", "wide_id", "wide_weight")
     return (
         fanout_join(every, wide, ["term"], spread_by=["doc_id"], least_tasks=tasks)
         .where("NOT is_wide OR doc_id < wide_id")

@@ -33,7 +33,8 @@ LAST_ORDER_SUGGESTIONS = sql.statement(
                first(vendor_id ORDER BY received_at DESC, vendor_id)::VARCHAR AS query_id
         FROM delivery_orders WHERE customer_id IS NOT NULL AND vendor_id IS NOT NULL
         GROUP BY customer_id)""",
-    "SELECT customer_id, query_id, rank, doc_id, similarity FROM latest JOIN lists USING (query_id)",
+    """SELECT customer_id, query_id, rank, doc_id, similarity
+       FROM latest JOIN lists USING (query_id)""",
 )
 
 EVERY_RESTAURANT_TOP10 = sql.statement(

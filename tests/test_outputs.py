@@ -134,7 +134,8 @@ def test_refreshing_close_pairs_again_leaves_the_same_table_and_report(spark, tm
 @pytest.mark.parametrize("job", [close_pairs_refresh, idf_incremental_update])
 def test_a_report_outlasts_the_expiry_of_older_versions(spark, tmp_path, odd_dir, job):
     report = rows_of(job(spark, odd_dir, str(tmp_path / "all")))
-    shutil.copytree(tmp_path / "all", tmp_path / "kept", ignore=shutil.ignore_patterns("00000001-*"))
+    expired = shutil.ignore_patterns("00000001-*")
+    shutil.copytree(tmp_path / "all", tmp_path / "kept", ignore=expired)
     assert not Store(spark, str(tmp_path / "kept")).superseded()
     assert rows_of(job(spark, odd_dir, str(tmp_path / "kept"))) == report != []
 
