@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from termkin.llm.ragged import Ragged, ranges
+from termkin.llm.ragged import Ragged, offsets_of, ranges
 
 # Substrings are as wide as leaves about this many evenly spread codes in a bucket, within limits.
 _ROWS_PER_BUCKET = 128
@@ -107,6 +107,31 @@ class Substrings:
         return [(word, flips) for word in range(self.n_words) for flips in within_word]
 
 
+class LocalTables:
+    """The substring tables of the codes that one task holds."""
+
+    def __init__(self, codes: np.ndarray):
+        self._codes, self._substrings = codes, Substrings.for_rows(len(codes), 64 * codes.shape[1])
+        word, mask = np.array(self._substrings.masks).T
+        self._shifts = np.bitwise_count((mask & -mask).view("u8") - 1)
+        buckets = self._bucket(np.arange(len(mask)), codes[:, word] & mask).ravel()
+        self._rows = np.argsort(buckets) // len(mask)
+        self._sizes = np.bincount(buckets, minlength=2 * self._substrings.n_buckets)
+        self._starts = offsets_of(self._sizes)
+
+    def within(self, code: np.ndarray, done: int, radius: int) -> np.ndarray:
+        """The rows whose codes differ from one in more than `done` bits and at most `radius`."""
+        buckets = self._bucket(*self._substrings.probes(code[None], np.array([radius]))[1:])
+        is_met = np.zeros(len(self._codes), bool)
+        is_met[self._rows.take(ranges(self._starts[buckets], self._sizes[buckets]))] = True
+        met = np.flatnonzero(is_met)
+        distance = np.bitwise_count((self._codes[met] ^ code).view("u8")).sum(axis=1, dtype=int)
+        return met[(distance > done) & (distance <= radius)]
+
+    def _bucket(self, table: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        return (bits.view("u8") >> self._shifts[table]).view("i8") * len(self._shifts) + table
+
+
 def _rows_of_width(vectors: Ragged, width: int) -> np.ndarray:
     return vectors.take(np.flatnonzero(vectors.lengths == width)).values.reshape(-1, width)
 

@@ -3,6 +3,7 @@
 The index is a table with a row for each substring of each code (see `binary_codes`). A query turns
 into the buckets within its radius, and these probes are joined to that table, so it meets only the
 codes in those buckets. Vectors are fetched just for the codes that lie within the radius.
+Queries few enough to broadcast probe the codes where these lie instead, and meet the same ones.
 
 Scores are exact; only the choice of candidates is approximate. Vectors that do not cluster have
 distant neighbors, and the radius that reaches those takes in a large share of all codes.
@@ -11,8 +12,9 @@ distant neighbors, and the radius that reaches those takes in a large share of a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -20,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termkin.llm.binary_codes import Rotations, Substrings
+from termkin.llm.binary_codes import LocalTables, Rotations, Substrings
 from termkin.llm.ragged import Ragged
 from termkin.llm.tables import one_row_per_id
 from termkin.llm.texts import share, structs
 from termkin.operators.joins import fanout_join, lookup_join
-from termkin.operators.sizing import spread
+from termkin.operators.sizing import fits_broadcast, spread
 from termkin.operators.windows import top_k
 from termkin.sources.scratch import advance, materialize
 
@@ -39,10 +41,9 @@ _SCORES_PER_BATCH = 2**22
 
 @dataclass(frozen=True)
 class HashIndex:
-    """The stored `rows` with their vectors and codes, and their `postings` by bucket."""
+    """The stored `rows` with their vectors and codes, and how those were made and are cut."""
 
     rows: DataFrame
-    postings: DataFrame
     rotations: Rotations
     substrings: Substrings
     k: int
@@ -70,16 +71,16 @@ class HashIndex:
         sample = rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(sample_size).toArrow()
         rotations = Rotations(Ragged.from_lists(sample["vector"]), n_bits, seed)
         rows = materialize(_with_codes(rows, rotations))
-        substrings = Substrings.for_rows(rows.count(), n_bits)
+        return cls(rows, rotations, Substrings.for_rows(rows.count(), n_bits), k)
+
+    def postings(self) -> DataFrame:
+        """Every code with its id, in the bucket (width, substring, bits) of each substring."""
         buckets = (
             f"struct({table} AS substring, word{word} & {mask}L AS bits)"
-            for table, (word, mask) in enumerate(substrings.masks)
-        )
-        postings = rows.selectExpr(
-            "vec_id", "width", *_words(n_bits), f"inline(array({', '.join(buckets)}))"
+            for table, (word, mask) in enumerate(self.substrings.masks)
         )
-        postings = materialize(postings.sortWithinPartitions("width", "substring", "bits"))
-        return cls(rows, postings, rotations, substrings, k)
+        words, places = _words(self.rotations.n_bits), f"inline(array({', '.join(buckets)}))"
+        return self.rows.selectExpr("vec_id", "width", *words, places)
 
     def search(self, queries: DataFrame, confidence: float = 0.95) -> DataFrame:
         """(query_id, rank, vec_id, score): the k nearest found for each row (vec_id, embedding).
@@ -92,9 +93,13 @@ class HashIndex:
         n_bits = self.rotations.n_bits
         asking = self.coded(queries).withColumns({"done": F.lit(-1), "needed": F.lit(n_bits)})
         best = asking.selectExpr("query_id", "0L AS vec_id", "0D AS score", "0L AS rank").limit(0)
+        if fits_broadcast(asking):
+            score = self._score_in_place
+        else:
+            score = partial(self._score_by_joins, postings=materialize(self.postings()))
         for limit in (round(part * n_bits) for part in _RADII):
             asking = asking.withColumn("radius", F.least("needed", F.lit(limit)))
-            best = advance(best, lambda so_far, asking=asking: self._improved(so_far, asking))
+            best = advance(best, partial(self._improved, score=score, queries=asking))
             reach = _radius_for(F.col("score"), n_bits, confidence).alias("reach")
             lasts = best.where(F.col("rank") == self.k).select("query_id", reach)
             asking = materialize(
@@ -112,8 +117,8 @@ class HashIndex:
         coded = _with_codes(_prepared(queries), self.rotations)
         return materialize(coded.withColumnRenamed("vec_id", "query_id"))
 
-    def within(self, queries: DataFrame) -> DataFrame:
-        """(query_id, vec_id), once for each code beyond `done` and up to `radius` of coded queries."""
+    def within(self, queries: DataFrame, postings: DataFrame) -> DataFrame:
+        """(query_id, vec_id), once per code beyond a coded query's `done` and in its `radius`."""
         substrings, words = self.substrings, _words(self.rotations.n_bits)
         own_words = (f"{word} AS own_{word}" for word in words)
         queries = spread(queries).selectExpr("query_id", "width", "done", "radius", *own_words)
@@ -135,12 +140,14 @@ class HashIndex:
         )
         is_new = f"{distance} <= radius AND {distance} > done AND query_id != vec_id"
         return (
-            fanout_join(probes, self.postings, ["width", "substring", "bits"])
+            fanout_join(probes, postings, ["width", "substring", "bits"])
             .where(f"{is_new} AND least({order}) % {n_tables} = substring")
             .select("query_id", "vec_id")
         )
 
-    def recall(self, queries: DataFrame, confidence: float = 0.95, sample_size: int = 4096) -> float:
+    def recall(
+        self, queries: DataFrame, confidence: float = 0.95, sample_size: int = 4096
+    ) -> float:
         """The share of their true k nearest that up to `sample_size` queries find; 1 if none.
 
         The true ones come from scoring every row against those queries.
@@ -151,8 +158,41 @@ class HashIndex:
         both = self._scan(sample.toArrow()).join(found, ["query_id", "vec_id"], "left")
         return both.selectExpr("coalesce(try_divide(count(rank), count(*)), 1)").first()[0]
 
-    def _improved(self, best: DataFrame, queries: DataFrame) -> DataFrame:
+    def _improved(self, best: DataFrame, score: Callable, queries: DataFrame) -> DataFrame:
         """The lists after ranking, by their vectors, the codes that one more pass reaches."""
+        return self._ranked(best.drop("rank").union(score(queries)))
+
+    def _score_in_place(self, queries: DataFrame) -> DataFrame:
+        """Each query's best matches in each batch of the rows, which are not shuffled."""
+        shared, k = share(queries.sparkSession, queries.toArrow()), self.k
+        words = _words(self.rotations.n_bits)
+
+        def best_in(rows: pa.RecordBatch, asked: pa.Table) -> pa.RecordBatch:
+            ids, norms = rows["vec_id"].to_numpy(), rows["norm"].to_numpy()
+            vectors = Ragged.from_lists(rows["vector"]).values.reshape(len(rows), -1)
+            tables, found = LocalTables(np.stack([rows[word] for word in words], axis=1)), []
+            for own, query in zip(
+                Ragged.from_lists(asked["vector"]), asked.drop("vector").to_pylist(), strict=True
+            ):
+                code = np.array([query[word] for word in words])
+                near = tables.within(code, query["done"], query["radius"])
+                # Unlike a matrix product, these sums give equal vectors exactly equal scores.
+                cosines = (vectors[near] * own).sum(axis=1) / (norms[near] * query["norm"])
+                best = np.lexsort((ids[near], -cosines))[: k + 1]
+                found.append(np.broadcast_arrays(query["query_id"], ids[near[best]], cosines[best]))
+            columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+            return pa.record_batch(columns, names=["query_id", "vec_id", "score"])
+
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for width in np.intersect1d(batch["width"], shared.value["width"]):
+                    yield best_in(_of_width(batch, width), _of_width(shared.value, width))
+
+        scored = self.rows.mapInArrow(score, "query_id long, vec_id long, score double")
+        return scored.where("query_id != vec_id")
+
+    def _score_by_joins(self, queries: DataFrame, postings: DataFrame) -> DataFrame:
+        """All matches of any number of queries."""
 
         @F.arrow_udf("double")
         def dot_product(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -160,11 +200,10 @@ class HashIndex:
             return pa.array(np.add.reduceat(left.values * right.values, left.offsets[:-1]))
 
         own = queries.selectExpr("query_id", "vector AS own_vector", "norm AS own_norm")
-        pairs = materialize(self.within(queries))
+        pairs = materialize(self.within(queries, postings))
         pairs = lookup_join(pairs, self.rows.select("vec_id", "vector", "norm"), ["vec_id"])
         cosine = dot_product("vector", "own_vector") / (F.col("norm") * F.col("own_norm"))
-        found = lookup_join(pairs, own, ["query_id"]).select("query_id", "vec_id", cosine)
-        return self._ranked(best.drop("rank").union(found))
+        return lookup_join(pairs, own, ["query_id"]).select("query_id", "vec_id", cosine)
 
     def _scan(self, queries: pa.Table) -> DataFrame:
         shared, k = share(self.rows.sparkSession, queries), self.k
@@ -218,7 +257,11 @@ def _radius_for(cosine: Column, n_bits: int, confidence: float) -> Column:
     return F.least(F.ceil(n_bits * differs + margin), F.lit(n_bits)).cast("int")
 
 
+def _of_width(rows: pa.Table | pa.RecordBatch, width: int) -> pa.Table | pa.RecordBatch:
+    return rows.filter(pa.array(rows["width"].to_numpy() == width))
+
+
 def _unit_rows(rows: pa.Table, column: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.filter(pa.array(rows["width"].to_numpy() == width))
+    rows = _of_width(rows, width)
     matrix = Ragged.from_lists(rows[column]).values.reshape(-1, width)
     return rows["vec_id"].to_numpy(), matrix / rows["norm"].to_numpy()[:, None]

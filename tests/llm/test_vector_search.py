@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from termkin.llm.binary_codes import Substrings, learn_rotation
 from termkin.llm.jobs import nearest_embeddings
 from termkin.llm.vector_search import HashIndex
+from termkin.session import session_settings
 from tests.llm.support import sample_table, with_clashes
 from tests.support import data_dir, rows_of, table_of
 
@@ -48,7 +49,8 @@ def test_the_join_reports_each_code_in_reach_once_even_from_split_buckets(spark,
     vectors = vectors_of(spark, enumerate(clustered(300).tolist()))
     index = HashIndex.build(vectors)
     queries = index.coded(vectors.where("vec_id < 20"))
-    found = index.within(queries.withColumns({"done": F.lit(10), "radius": F.lit(45)}))
+    queries = queries.withColumns({"done": F.lit(10), "radius": F.lit(45)})
+    found = index.within(queries, index.postings())
     codes = np.array(rows_of(index.rows.select("vec_id", "word0", "word1")))[:, 1:].astype("u8")
     distance = np.bitwise_count(codes[:20, None] ^ codes).sum(axis=2)
     assert rows_of(found) == [*zip(*np.nonzero((distance > 10) & (distance <= 45)))] != []
@@ -67,6 +69,9 @@ def test_recall_among_clusters_with_a_hot_vector(spark):
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
     index, queries = HashIndex.build(vectors), vectors.where("vec_id < 300")
     assert index.recall(queries) >= 0.95
+    in_place = rows_of(index.search(queries))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(index.search(queries)) == in_place
     twins = index.search(vectors.where("vec_id = 6")).select("rank", "vec_id")
     assert rows_of(twins) == [(1, 0), (2, 3), (3, 9), (4, 12), (5, 15)]
 
