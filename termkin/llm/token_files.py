@@ -3,11 +3,12 @@
     tokens/<shard>-<attempt>.bin    little-endian ids and nothing else, in ascending doc_id order
     index/<part>-<attempt>.mph      an 8-byte length, a minimal perfect hash of that length,
                                     then one ENTRY per key, at the key's slot
-    shards/                         Parquet: shard, file, n_tokens, id_bytes, first_token
-    parts/                          Parquet: part, n_parts, file; written last
+    catalog/<attempt>/shards/       Parquet: shard, file, n_tokens, id_bytes, first_token
+    catalog/<attempt>/parts/        Parquet: part, n_parts, file
+    catalog/<attempt>.complete      written last
 
-Each attempt of a task writes under a name of its own, and only files named in the two Parquet
-tables count. A lost or repeated task therefore never leaves a half-written file in use.
+Each attempt of a task or of the whole job writes under a name of its own, and only the files named
+in the complete catalog count. A lost task or a stopped run therefore leaves no broken file in use.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 
 from termkin.llm.hashes import scramble
 from termkin.llm.perfect_hash import PerfectHash
 from termkin.llm.ragged import Ragged, offsets_of, starts_run
 
+CATALOG = "catalog"
 ENTRY = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("offset", "<i8"), ("n_tokens", "<i8")])
 
 _LENGTH_BYTES = 8
@@ -38,9 +40,9 @@ class TokenReader:
     """
 
     def __init__(self, folder: str):
-        self._folder = folder
-        self._shards = {row["shard"]: row for row in _read_rows(f"{folder}/shards")}
-        self._parts = {row["part"]: row for row in _read_rows(f"{folder}/parts")}
+        self._folder, catalog = folder, _complete_catalog(folder)
+        self._shards = {row["shard"]: row for row in _read_rows(f"{catalog}/shards")}
+        self._parts = {row["part"]: row for row in _read_rows(f"{catalog}/parts")}
         self._n_parts = max((row["n_parts"] for row in self._parts.values()), default=1)
         self._loaded: dict[int, IndexPart] = {}
 
@@ -134,6 +136,15 @@ def _open(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def _complete_catalog(folder: str) -> str:
+    file_system, path = _resolve(f"{folder}/{CATALOG}")
+    files = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+    markers = [file.base_name for file in files if file.extension == "complete"]
+    if not markers:
+        raise FileNotFoundError(f"no finished store in {folder}")
+    return f"{folder}/{CATALOG}/{max(markers).removesuffix('.complete')}"
+
+
 def _read_rows(uri: str) -> list[dict]:
     file_system, path = _resolve(uri)
     return pq.read_table(path, filesystem=file_system).to_pylist()

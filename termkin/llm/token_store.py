@@ -20,10 +20,11 @@ from termkin.llm.ragged import Ragged, offsets_of, starts_run
 from termkin.llm.subwords import ID_TYPE, Subwords
 from termkin.llm.tables import id_remainder, one_row_per_id, parts_for
 from termkin.llm.texts import in_blocks, share, whole_text
-from termkin.llm.token_files import IndexPart, create, read_ids, write_index_part
+from termkin.llm.token_files import CATALOG, IndexPart, create, read_ids, write_index_part
 from termkin.operators.sizing import task_count
 from termkin.sources.folders import full_uri, list_names
-from termkin.sources.scratch import materialize, scratch_scope, write_table
+from termkin.sources.scratch import materialize, scratch_scope
+from termkin.sources.store import Store
 
 _PLACES = "doc_id long, shard int, offset long, n_tokens long"
 _IDS_PER_READ = 2**21
@@ -34,8 +35,8 @@ class TokenStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = full_uri(spark, folder)
-        self.parts = spark.read.parquet(f"{folder}/parts")
-        self.shards = spark.read.parquet(f"{folder}/shards")
+        catalog = Store(spark, f"{folder}/{CATALOG}")
+        self.parts, self.shards = catalog.read("parts"), catalog.read("shards")
 
     @classmethod
     def write(
@@ -47,18 +48,21 @@ class TokenStore:
         text_per_shard: int = 2**24,
         keys_per_part: int = 2**16,
     ) -> TokenStore:
-        """Encode (doc_id, text), end each document with `end_id`, and store it in an empty folder.
+        """Encode (doc_id, text), end each document with `end_id`, and store it in a folder.
 
         Shards follow each other in doc_id order and hold the ids of about `text_per_shard` bytes.
         A null or empty text is just the end id, and a long one is stored whole. Rows without an
         id are left out, and of rows that share one, that with the greatest text is stored. Other
         columns are ignored. An empty table gives a store in which no key is found.
+
+        The folder may hold what a stopped run left, which is ignored, but nothing else.
         """
         spark = docs.sparkSession
+        catalog = Store(spark, f"{folder}/{CATALOG}")
         if not 0 <= end_id < subwords.size:
             raise ValueError(f"end_id must be one of the tokenizer's {subwords.size} ids")
-        if list_names(spark, folder):
-            raise FileExistsError(f"{folder} is not empty")
+        if catalog.versions() or set(list_names(spark, folder)) - {"tokens", "index", CATALOG}:
+            raise FileExistsError(f"{folder} holds a finished store or other files")
         uri = full_uri(spark, folder)
         with scratch_scope(spark):
             docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -73,8 +77,7 @@ class TokenStore:
                     "first_token": through - F.col("n_tokens"),
                 }
             )
-            write_table(shards, f"{folder}/shards")
-            write_table(_write_index(places, uri, keys_per_part), f"{folder}/parts")
+            catalog.publish_all(shards=shards, parts=_write_index(places, uri, keys_per_part))
         return cls(spark, folder)
 
     def locate(self, keys: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -73,6 +74,27 @@ def test_a_used_folder_is_left_alone(spark, subwords, folder):
         TokenStore.write(documents_of(spark, []), str(folder), subwords, END)
 
 
+def test_a_folder_with_other_files_is_left_alone(spark, subwords, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        TokenStore.write(documents_of(spark, []), str(tmp_path), subwords, END)
+
+
+def test_a_stopped_run_is_unreadable_and_can_be_repeated(spark, subwords, plain_ids, tmp_path):
+    folder = str(tmp_path)
+    with patch("termkin.sources.store.create_marker", side_effect=OSError), pytest.raises(OSError):
+        TokenStore.write(documents_of(spark, [(1, "old"), (2, "gone")]), folder, subwords, END)
+    assert list(tmp_path.glob("tokens/*.bin"))
+    with pytest.raises(FileNotFoundError):
+        TokenReader(folder)
+    with pytest.raises(FileNotFoundError):
+        TokenStore(spark, folder)
+
+    TokenStore.write(documents_of(spark, [(1, "new words")]), folder, subwords, END)
+    assert TokenReader(folder).get(1).tolist() == [*plain_ids("new words"), END]
+    assert TokenReader(folder).get(2) is None
+
+
 def test_an_empty_store_finds_nothing(spark, subwords, tmp_path):
     store = TokenStore.write(documents_of(spark, []), str(tmp_path), subwords, END)
     assert store.read(documents_of(spark, [(1, "")])).collect() == []
