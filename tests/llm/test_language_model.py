@@ -10,7 +10,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from termkin.llm.attention import Network, Shape, gradient
+from termkin.llm.attention import _QUERY_SCALE, Network, Shape, _views, gradient
 from termkin.llm.jobs import language_model_scores
 from termkin.llm.language_model import LanguageModel, with_model_ids
 from termkin.llm.ragged import Ragged, offsets_of
@@ -35,12 +35,42 @@ def baseline(training: list[str | None], text: str | None) -> tuple[int, int, fl
     return len(seen), sum(n > 0 for n in seen), round(score, 6)
 
 
+def plain_log10_chances(network: Network, text: list[int]) -> list[float]:
+    """Score one token at a time, with attention over just the inputs that its window has so far."""
+
+    def softmax(scores: np.ndarray) -> np.ndarray:
+        return np.exp(scores) / np.exp(scores).sum()
+
+    shape, weights = network.shape, _views(network.flat, network.shape)
+    inputs, chances, start = [END, *text], [], 0
+    for place, token in enumerate([*text, END]):
+        if place == start + shape.context:
+            start += shape.stride
+        seen = network.embedding_of[inputs[start : place + 1]]
+        states = weights.token[seen] + weights.position[: len(seen)]
+        attention = softmax(states @ (states[-1] @ weights.query) * _QUERY_SCALE)
+        hidden = states[-1] + attention @ states @ weights.value
+        classes = softmax(weights.output @ hidden + weights.bias[:, 0])
+        chances.append(math.log10(classes[network.class_of[token]]) + network.share_of[token])
+    return chances
+
+
 @pytest.fixture
 def network():
     untrained = Network.from_counts(SHAPE, np.arange(END + 1), np.arange(END + 1), seed=0)
     return replace(untrained, flat=np.random.default_rng(1).normal(size=len(untrained.flat)))
 
 
+def test_batched_windows_score_as_a_plain_loop_does(network):
+    network = replace(network, flat=network.flat / 2)
+    # Undoing the scale makes the attention far from even.
+    _views(network.flat, SHAPE).query[:] /= _QUERY_SCALE
+    random = np.random.default_rng(2)
+    texts = [random.integers(END, size=size).tolist() for size in (0, 1, 5, 6, 7, 10, 3000, 2)]
+    expected = [chance for text in texts for chance in plain_log10_chances(network, text)]
+    np.testing.assert_allclose(network.log10_chances(texts_of(*texts)), expected, rtol=1e-9)
+
+
 def test_the_gradient_matches_finite_differences(network):
     network = replace(network, shape=replace(SHAPE, stride=SHAPE.context))
     texts = texts_of([1, 5, 8, 2, 2, 7, 0, 3], [], [4, 6])
@@ -140,3 +170,7 @@ def test_scores_of_the_sample_documents(spark):
         expected = baseline(training, texts[row.doc_id])
         assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(expected)
     assert np.median([row.perplexity for row in rows if row.held_out]) < 400
+
+
+def test_an_empty_table_has_no_scores(spark, empty_dir):
+    assert language_model_scores(spark, empty_dir).collect() == []
