@@ -52,18 +52,24 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 def _contract(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbors, and then its smaller ones, to the smallest around it."""
     ends = links.selectExpr("stack(2, node, root, root, node) AS (center, node)")
-    larger_relinked = (
-        with_totals(ends, ["center"], root=F.expr("min(least(center, node))"))
+    larger_relinked = materialize(
+        _with_smallest(ends, "center", "node")
         .where("node > center")
-        .select("node", "root")
+        .selectExpr("node", "least(center, smallest) AS root")
     )
     return (
-        with_totals(larger_relinked, ["node"], smallest=F.min("root"))
+        _with_smallest(larger_relinked, "node", "root")
         .selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
         .distinct()
     )
 
 
+def _with_smallest(links: DataFrame, end: str, neighbor: str) -> DataFrame:
+    """Add one end's `smallest` neighbor. A window would bring all links of a hub to one task."""
+    around = links.groupBy(end).agg(F.min(neighbor).alias("smallest"), F.count("*").alias("degree"))
+    return lookup_join(links, materialize(around), [end], fact_rows="degree")
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has a root and any other link besides."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (id, has_root)")

@@ -24,6 +24,13 @@ def test_components_of_a_long_chain_a_star_and_a_clique(spark):
     )
 
 
+def test_components_around_hubs_that_are_divided_among_tasks(spark, as_if_huge):
+    links = [*((node, 100) for node in range(100)), *((200, node) for node in range(201, 260))]
+    pairs = table_of(spark, [*links, *links[:20], (300, 301)], "id1 long, id2 long")
+    expected = [*((node, 0) for node in range(1, 101)), *((node, 200) for node in range(201, 260))]
+    assert rows_of(connected_components(pairs)) == [*expected, (301, 300)]
+
+
 def test_page_rank_keeps_all_probability_with_isolated_nodes(spark, either_route):
     nodes = spark.range(5).toDF("node")
     entries = [(0, 1, 0.5), (1, 0, 0.5), (1, 2, 0.1), (2, 1, 0.1)]
