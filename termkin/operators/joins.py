@@ -27,6 +27,9 @@ from termkin.sources.scratch import materialize
 
 _LEFT, _RIGHT = "_left_part", "_right_part"
 
+# A smaller tile would cost more in copies than it saves in time.
+_LEAST_TILE_ROWS = 32
+
 
 def lookup_join(
     facts: DataFrame,
@@ -133,14 +136,20 @@ def _tiled_join(
 
 
 def _plan_tiles(loads: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
-    """The hot keys, given each key's `n_left` and `n_right`, with the parts to cut each side in."""
-    tile_rows = setting(loads, "hotJoinRows")
+    """The hot keys, given each key's `n_left` and `n_right`, with the parts to cut each side in.
+
+    A key is hot if it gives more rows than `hotJoinRows` or than one task's share of the join. The
+    second bound falls as a cluster grows, so that more machines always shorten the longest task.
+    """
+    loads = loads.selectExpr("*", "double(n_left) * n_right AS load")
+    share = f"greatest(sum(load) / {tasks}, {_LEAST_TILE_ROWS})"
+    tile_rows = loads.selectExpr(f"least({share}, {setting(loads, 'hotJoinRows')})").scalar()
     return materialize(
-        loads.selectExpr("*", "double(n_left) * n_right AS load")
-        .where(f"load > {tile_rows}")
+        loads.withColumn("tiles", F.ceil(F.col("load") / tile_rows))
+        .where("tiles > 1")
         .orderBy(F.desc("load"))
         .limit(MAX_HOT_KEYS)
-        .selectExpr("*", f"least(ceil(load / {tile_rows}), {4 * tasks}) AS tiles")
+        .withColumn("tiles", F.least("tiles", F.lit(4 * tasks)))
         # Tiles that are near square replicate the fewest rows.
         .selectExpr("*", f"least(tiles, ceil(sqrt(tiles * n_right / n_left))) AS {_RIGHT}s")
         .selectExpr(*keys, f"ceil(tiles / {_RIGHT}s) AS {_LEFT}s", f"{_RIGHT}s")

@@ -15,7 +15,7 @@ SETTINGS = {
     "spark.termkin.smallInputBytes": 64 * 2**20,
     # A group with more rows than this is divided among tasks.
     "spark.termkin.hotGroupRows": 100_000,
-    # A join key with more output rows than this is divided among tasks.
+    # A join key with more output rows than this, or than a task's share, is divided among tasks.
     "spark.termkin.hotJoinRows": 250_000,
 }
 

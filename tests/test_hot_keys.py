@@ -126,3 +126,17 @@ def test_a_small_corpus_with_many_pairs_gets_tasks_for_its_output(spark):
     pairs = similarity_pairs(vectors, products_per_task=1000)
     assert largest_share(pairs) < 0.15
     assert rows_of(pairs) == rows_of(similarity_pairs(vectors))
+
+
+def test_a_key_with_few_rows_is_divided_if_they_exceed_a_tasks_share(spark):
+    many_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.termkin.smallInputBytes": "0",
+    }
+    facts = skewed(spark, 3000)
+    counts = facts.groupBy("key").count()
+    with session_settings(spark, many_tasks):
+        joined = lookup_join(facts, counts, ["key"], fact_rows="count")
+        assert largest_share(joined) < 0.15
+        assert rows_of(joined) == rows_of(facts.join(counts, "key"))
