@@ -45,9 +45,9 @@ def similarity_pairs(
         postings = lookup_join(postings, counted_terms.select("term"), ["term"])
     postings = materialize(postings)
     loads = materialize(
-        postings.groupBy("term").agg(
-            F.expr("count_if(NOT is_wide) AS n_docs"), F.expr("count_if(is_wide) AS n_wide")
-        )
+        postings.groupBy("term")
+        .agg(F.expr("count_if(NOT is_wide) AS n_docs"), F.expr("count_if(is_wide) AS n_wide"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
     in_tiles, in_sums = (
         math.ceil((n_products or 0) / products_per_task)
@@ -56,7 +56,8 @@ def similarity_pairs(
         ).first()
     )
     narrow, linking = postings.where("NOT is_wide").drop("is_wide"), loads.where("n_docs > 1")
-    tasks = max(in_tiles, task_count(postings))
+    wave = task_count(postings)
+    tasks = wave * max(1, math.ceil(in_tiles / wave))
     side = min(tile_side, math.isqrt(products_per_task // _LEAST_TILES_PER_TASK) or 1)
     pairs = pairs_in_tiles(narrow, linking.drop("n_wide"), side, tasks)
     return pairs.unionByName(_pairs_with_wide(postings, in_sums)) if in_sums else pairs

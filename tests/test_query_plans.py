@@ -45,7 +45,7 @@ def test_lists_are_cut_to_length_before_their_shuffle(spark, odd_dir):
 
 def test_the_graph_takes_one_join_of_tiles_and_no_aggregate_of_pairs(spark, odd_dir):
     plans = plans_of(spark, "title_similarity_pairs", odd_dir)
-    assert len(re.findall(r"Join condition: .*doc_id1#\d+ < doc_id2", plans)) == 1
+    assert len(re.findall(r"Condition : .*doc_id1#\d+ < doc_id2", plans)) == 1
     assert not re.search(r"(Aggregate|Exchange)\nInput .*id1#.*id2#", plans)
     assert not re.search("Python|Arrow|Pandas", plans)
 
