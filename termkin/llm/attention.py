@@ -1,10 +1,10 @@
 """A causal self-attention network over subword ids, in NumPy: what one task computes.
 
 One attention head with a residual connection reads a window of tokens and predicts the class of
-each next token. The token's share of its class comes from corpus counts, so a prediction costs a
-softmax over a few dozen classes and is still a distribution over the whole vocabulary. See Vaswani
-et al., "Attention Is All You Need" (2017), and Goodman, "Classes for Fast Maximum Entropy
-Training" (2001).
+each next token. The token before it decides among the members of that class (see `bigrams`), so a
+prediction costs a softmax over a few dozen classes and is still a distribution over the whole
+vocabulary. See Vaswani et al., "Attention Is All You Need" (2017), and Goodman, "Classes for Fast
+Maximum Entropy Training" (2001).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from termkin.llm.bigrams import Bigrams
 from termkin.llm.ragged import Ragged, ranges
 
 # Up to this many rows, BLAS multiplies narrow matrices without copying them first.
@@ -38,7 +39,7 @@ class Shape:
     context: int = 16
     stride: int = 12
     width: int = 16
-    n_classes: int = 32
+    n_classes: int = 48
     n_embeddings: int = 2048
 
     def __post_init__(self):
@@ -58,11 +59,15 @@ class Weights(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """A batch of windows: per cell its input's embedding, its target's class, and if it counts."""
+    """A batch of windows: per cell its input's embedding, its target's class, and if it counts.
+
+    `priors` holds the bigram probabilities, with a row per class and a column per cell.
+    """
 
     inputs: np.ndarray
     targets: np.ndarray
     counts: np.ndarray
+    priors: np.ndarray
 
 
 class _Activations(NamedTuple):
@@ -77,37 +82,21 @@ class _Activations(NamedTuple):
 
 @dataclass(frozen=True)
 class Network:
-    """Weights, and per id its embedding row, its class and the log10 of its share of that class."""
+    """The counted part of a model, and the weights that gradient descent finds."""
 
     shape: Shape
-    embedding_of: np.ndarray
-    class_of: np.ndarray
-    share_of: np.ndarray
+    bigrams: Bigrams
     flat: np.ndarray
 
     @classmethod
-    def from_counts(cls, shape: Shape, counts: np.ndarray, order: np.ndarray, seed: int) -> Network:
-        """An untrained network that predicts each id by its count plus one.
-
-        Classes are runs of equal total count in the given order of ids. The commonest ids have an
-        embedding each, and the others share the rest.
-        """
-        mass = (counts + 1) / (counts + 1).sum()
-        class_of, rank = np.empty(len(counts), np.intp), np.empty(len(counts), np.intp)
-        class_of[order] = (np.cumsum(mass[order]) - mass[order] / 2) * shape.n_classes
-        class_mass = np.bincount(class_of, mass, shape.n_classes)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-        n_shared = max(1, shape.n_embeddings // 4)
-        n_own = shape.n_embeddings - n_shared
-        embedding_of = np.where(rank < n_own, rank, n_own + rank % n_shared)
-
+    def from_counts(cls, shape: Shape, counts: np.ndarray, pairs: np.ndarray, seed: int) -> Network:
+        """An untrained network, which predicts as the bigram model of these counts does."""
         size = sum(map(math.prod, _dimensions(shape)))
         flat = np.random.default_rng(seed).normal(0, 0.5, size).astype(np.float32)
         weights = _views(flat, shape)
         weights.value[:] *= shape.width**-0.5
-        weights.query[:] = weights.output[:] = 0
-        weights.bias[:, 0] = np.log(np.maximum(class_mass, math.exp(-_SCORE_BOUND)))
-        return cls(shape, embedding_of, class_of, np.log10(mass / class_mass[class_of]), flat)
+        weights.query[:] = weights.output[:] = weights.bias[:] = 0
+        return cls(shape, Bigrams.from_counts(counts, pairs, shape.n_classes), flat)
 
     def log10_chances(self, ids: Ragged) -> np.ndarray:
         """The log10 probability of every token, given those before it in its window.
@@ -117,9 +106,9 @@ class Network:
         weights, chances = _views(self.flat, self.shape), [np.empty(0)]
         for batch in self.windows(ids, self.shape.stride):
             cells = np.flatnonzero(batch.counts)
-            predicted = _forward(weights, batch.inputs).chances
+            predicted = _forward(weights, batch).chances
             chances.append(predicted.take(batch.targets.take(cells) * batch.counts.size + cells))
-        return np.log10(np.concatenate(chances)) + self.share_of[ids.values]
+        return np.log10(np.concatenate(chances)) + self.bigrams.log10_shares(ids.values)
 
     def train(self, blocks: Iterable[Ragged], rate: float, seed: int) -> tuple[np.ndarray, int]:
         """The weights after one pass of Adam over all tokens of the blocks, and their number."""
@@ -161,10 +150,12 @@ class Network:
         for first in range(0, len(order), size):
             rows = order[first : first + size]
             places = start[rows, None] + cell
+            inputs = self.bigrams.row_of.take(earlier.take(places, mode="clip"))
             yield Windows(
-                self.embedding_of.take(earlier.take(places, mode="clip")),
-                self.class_of.take(ids.values.take(places, mode="clip")),
+                inputs,
+                self.bigrams.class_of.take(ids.values.take(places, mode="clip")),
                 masks.take(mask[rows], axis=0),
+                self.bigrams.class_after.take(inputs.ravel(), axis=1, mode="clip"),
             )
 
 
@@ -172,7 +163,7 @@ def gradient(flat: np.ndarray, shape: Shape, batch: Windows) -> np.ndarray:
     """The gradient of the batch's mean cross-entropy, in nats, laid out like the weights."""
     slope = np.zeros_like(flat)
     weights, into = _views(flat, shape), _views(slope, shape)
-    states, keys, queries, attention, gathered, hidden, error = _forward(weights, batch.inputs)
+    states, keys, queries, attention, gathered, hidden, error = _forward(weights, batch)
     n_cells, width = hidden.shape
     error.reshape(-1)[batch.targets.ravel() * n_cells + np.arange(n_cells)] -= 1
     error *= (batch.counts.ravel() / batch.counts.sum()).astype(flat.dtype)
@@ -197,14 +188,14 @@ def gradient(flat: np.ndarray, shape: Shape, batch: Windows) -> np.ndarray:
     return slope
 
 
-def _forward(weights: Weights, inputs: np.ndarray) -> _Activations:
+def _forward(weights: Weights, batch: Windows) -> _Activations:
     """The `chances` have a row per class and a column per cell, so that sums run along memory."""
-    states = weights.token.take(inputs, axis=0)
+    states = weights.token.take(batch.inputs, axis=0)
     states += weights.position
     keys = _transposed(states)
     queries = (_rows(states) @ (weights.query * _QUERY_SCALE)).reshape(states.shape)
     attention = _exponentiate(queries @ keys)
-    attention *= np.tri(inputs.shape[1], dtype=states.dtype)
+    attention *= np.tri(states.shape[1], dtype=states.dtype)
     attention *= 1 / _row_sums(attention)
     gathered = attention @ states
     hidden = _rows(gathered) @ weights.value
@@ -212,6 +203,7 @@ def _forward(weights: Weights, inputs: np.ndarray) -> _Activations:
     chances = weights.output @ hidden.T
     chances += weights.bias
     chances = _exponentiate(chances)
+    chances *= batch.priors
     chances *= 1 / chances.sum(axis=0)
     return _Activations(states, keys, queries, attention, gathered, hidden, chances)
 

@@ -1,24 +1,30 @@
 """Training a small self-attention language model on a whole corpus, and scoring texts with it.
 
-Training is one pass over every token. It goes in stages: each task continues from the current
-weights on its own part of the stage's documents, and Spark averages the results (McMahan et al.,
-"Communication-Efficient Learning of Deep Networks from Decentralized Data", 2017).
+After the tokens and their pairs are counted, training is one pass over every token. It goes in
+stages: each shard of a stage's documents continues from the current weights, and Spark averages the
+results (McMahan et al., "Communication-Efficient Learning of Deep Networks from Decentralized
+Data", 2017). A hash of its id puts a document in its stage and shard, so the model does not depend
+on the cluster or on the input's files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termkin.llm.attention import Network, Shape
+from termkin.llm.bigrams import embedding_rows, pair_cells
 from termkin.llm.ragged import Ragged
 from termkin.llm.subwords import Subwords
+from termkin.llm.tables import one_row_per_id
 from termkin.llm.texts import blockwise, in_blocks, share, split_words, whole_text
 
 _CELLS = "cell long, value double"
@@ -57,22 +63,32 @@ class LanguageModel:
         shape: Shape = Shape(),
         n_stages: int = 4,
         rate: float = 0.02,
+        tokens_per_shard: int = 2**20,
         seed: int = 0,
     ) -> LanguageModel:
-        """Learn from every token of every row; repeated rows count as often as they occur.
+        """Learn from every token of every document. With no rows all ids are equally likely.
 
         Each stage takes twice as many documents as the one before, at a falling learning rate.
-        The weights depend on how the rows are partitioned. With no rows all ids are equally likely.
+        Rows without a `doc_id` are left out, and of rows that share one, that with the greatest
+        `model_ids` counts. Equal texts under different ids all count.
         """
-        id_type, n_ids = _id_type(subwords.size), subwords.size + 1
-        # In alphabetical order, a class holds subwords that begin alike.
-        order = np.append(np.argsort(subwords.spellings.to_bytes()), subwords.size)
-        network = Network.from_counts(shape, _count_ids(encoded, id_type, n_ids), order, seed)
-        lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), 2**n_stages - 1) + 1
+        encoded = one_row_per_id(encoded.select("doc_id", "model_ids"), content="model_ids")
+        id_type, n_rows = _id_type(subwords.size), shape.n_embeddings
+        counts = _count(encoded, id_type, lambda ids: ids, subwords.size + 1)
+        row_of = embedding_rows(counts, n_rows)
+        pairs = _count(encoded, id_type, lambda ids: pair_cells(ids, row_of, n_rows), n_rows**2)
+        network = Network.from_counts(shape, counts, pairs.reshape(n_rows, n_rows), seed)
+
+        untrained, flat = share(encoded.sparkSession, network), network.flat
+        n_lots = 2**n_stages - 1
+        lot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), n_lots) + 1
         for stage in range(n_stages):
             rows = encoded.where(lot.between(2**stage, 2 ** (stage + 1) - 1))
-            network = _train(network, rows, id_type, rate / (1 + stage / 2), seed + stage)
-        return cls(network, id_type)
+            n_shards = math.ceil(counts.sum() * 2**stage / n_lots / tokens_per_shard) or 1
+            pace = rate / (1 + stage / 2)
+            flat = _train(untrained, flat, _in_shards(rows, n_shards), id_type, pace, seed + stage)
+        untrained.unpersist()
+        return cls(replace(network, flat=flat), id_type)
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add or replace `score`, the log10 probability of the whole text, and `n_subwords`.
@@ -98,31 +114,44 @@ def _id_type(end_id: int) -> np.dtype:
     return np.dtype("<u2" if end_id < 2**16 else "<u4")
 
 
-def _id_blocks(batches: Iterable[pa.RecordBatch], id_type: np.dtype) -> Iterator[Ragged]:
-    for block in in_blocks(batches, "model_ids"):
-        yield Ragged.from_binary(block["model_ids"], id_type)
+def _count(
+    encoded: DataFrame, id_type: np.dtype, cells_of: Callable[[np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
+    """How many tokens of the corpus fall into each cell of a table of fixed size."""
 
-
-def _count_ids(encoded: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_ids)
-        for ids in _id_blocks(batches, id_type):
-            counts += np.bincount(ids.values, minlength=n_ids)
+        counts = np.zeros(size)
+        for block in in_blocks(batches, "model_ids"):
+            ids = Ragged.from_binary(block["model_ids"], id_type)
+            np.add.at(counts, cells_of(ids.values), 1.0)
         yield _cells(counts)
 
-    return _sum_cells(encoded.select("model_ids").mapInArrow(count, _CELLS), n_ids)
+    return _sum_cells(encoded.select("model_ids").mapInArrow(count, _CELLS), size)
+
+
+def _in_shards(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Add each row's `shard`, and give every shard a task."""
+    shard = F.pmod(F.hash("doc_id"), n_shards)
+    return rows.withColumn("shard", shard).repartitionById(n_shards, "shard")
 
 
-def _train(network: Network, rows: DataFrame, id_type: np.dtype, rate: float, seed: int) -> Network:
-    """The mean of what the tasks learn, each weighted by its number of tokens."""
-    start = share(rows.sparkSession, network)
+def _train(
+    network: Broadcast,
+    start: np.ndarray,
+    shards: DataFrame,
+    id_type: np.dtype,
+    rate: float,
+    seed: int,
+) -> np.ndarray:
+    """The mean of what the shards learn, each weighted by its number of tokens."""
 
-    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat, n_tokens = start.value.train(_id_blocks(batches, id_type), rate, seed)
-        yield _cells(n_tokens * np.append(flat.astype(np.float64), 1))
+    def train(shard: pa.Table) -> pa.Table:
+        ids = Ragged.from_binary(shard.sort_by("doc_id")["model_ids"], id_type)
+        flat, n_tokens = replace(network.value, flat=start).train([ids], rate, seed)
+        return pa.table(_cells(n_tokens * np.append(flat.astype(np.float64), 1)))
 
-    sums = _sum_cells(rows.select("model_ids").mapInArrow(train, _CELLS), len(network.flat) + 1)
-    return replace(network, flat=(sums[:-1] / sums[-1]).astype(np.float32)) if sums[-1] else network
+    sums = _sum_cells(shards.groupBy("shard").applyInArrow(train, _CELLS), len(start) + 1)
+    return (sums[:-1] / sums[-1]).astype(np.float32) if sums[-1] else start
 
 
 def _cells(vector: np.ndarray) -> pa.RecordBatch:

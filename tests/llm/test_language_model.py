@@ -6,11 +6,14 @@ import math
 import zlib
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from termkin.llm.attention import _QUERY_SCALE, Network, Shape, _views, gradient
+from termkin.llm.bigrams import embedding_rows, pair_cells
 from termkin.llm.jobs import language_model_scores
 from termkin.llm.language_model import LanguageModel, with_model_ids
 from termkin.llm.ragged import Ragged, offsets_of
@@ -28,6 +31,12 @@ def texts_of(*rows: list[int]) -> Ragged:
     return Ragged(values, offsets_of(np.array([len(row) for row in rows]))).append(END)
 
 
+def untrained_on(texts: Ragged, shape: Shape) -> Network:
+    counts, n = np.bincount(texts.values, minlength=END + 1), shape.n_embeddings
+    pairs = np.bincount(pair_cells(texts.values, embedding_rows(counts, n), n), minlength=n * n)
+    return Network.from_counts(shape, counts, pairs.reshape(n, n), seed=0)
+
+
 def baseline(training: list[str | None], text: str | None) -> tuple[int, int, float]:
     counts = Counter(token for known in training for token in (*words_of(known), None))
     seen = [counts[token] for token in (*words_of(text), None)]
@@ -41,23 +50,26 @@ def plain_log10_chances(network: Network, text: list[int]) -> list[float]:
     def softmax(scores: np.ndarray) -> np.ndarray:
         return np.exp(scores) / np.exp(scores).sum()
 
-    shape, weights = network.shape, _views(network.flat, network.shape)
+    shape, bigrams, weights = network.shape, network.bigrams, _views(network.flat, network.shape)
     inputs, chances, start = [END, *text], [], 0
     for place, token in enumerate([*text, END]):
         if place == start + shape.context:
             start += shape.stride
-        seen = network.embedding_of[inputs[start : place + 1]]
+        seen = bigrams.row_of[inputs[start : place + 1]]
         states = weights.token[seen] + weights.position[: len(seen)]
         attention = softmax(states @ (states[-1] @ weights.query) * _QUERY_SCALE)
         hidden = states[-1] + attention @ states @ weights.value
-        classes = softmax(weights.output @ hidden + weights.bias[:, 0])
-        chances.append(math.log10(classes[network.class_of[token]]) + network.share_of[token])
+        odds = np.exp(weights.output @ hidden + weights.bias[:, 0])
+        odds *= bigrams.class_after[:, seen[-1]]
+        share = bigrams.share_of[token] + bigrams.row_after[seen[-1], bigrams.row_of[token]]
+        chances.append(math.log10(odds[bigrams.class_of[token]] / odds.sum()) + share)
     return chances
 
 
 @pytest.fixture
 def network():
-    untrained = Network.from_counts(SHAPE, np.arange(END + 1), np.arange(END + 1), seed=0)
+    pairs = np.random.default_rng(0).integers(4, size=(SHAPE.n_embeddings, SHAPE.n_embeddings))
+    untrained = Network.from_counts(SHAPE, np.arange(END + 1), pairs, seed=0)
     return replace(untrained, flat=np.random.default_rng(1).normal(size=len(untrained.flat)))
 
 
@@ -115,6 +127,23 @@ def test_each_token_is_scored_once_with_the_context_of_its_window(network):
             assert affected[later] == (place + 1 >= window_start * SHAPE.stride)
 
 
+def test_an_untrained_network_is_a_bigram_model_with_absolute_discounting():
+    known = np.random.default_rng(0).integers(END - 1, size=(5, 20)).tolist()
+    network = untrained_on(texts_of(*known), replace(SHAPE, n_embeddings=16))
+    pairs = Counter(pair for text in known for pair in pairwise([END, *text, END]))
+    counts = Counter(token for _, token in pairs.elements())
+
+    def chance(before: int, token: int) -> float:
+        after = [n for (first, _), n in pairs.items() if first == before]
+        alone = (counts[token] + 1) / (counts.total() + END + 1)
+        kept = max(pairs[before, token] - 0.75, 0)
+        return (kept + 0.75 * len(after) * alone) / sum(after) if after else alone
+
+    text = np.random.default_rng(1).integers(END, size=200).tolist()
+    expected = [chance(*pair) for pair in pairwise([END, *text, END])]
+    np.testing.assert_allclose(10 ** network.log10_chances(texts_of(text)), expected, rtol=1e-5)
+
+
 def test_attention_learns_what_lies_several_tokens_back():
     random = np.random.default_rng(0)
 
@@ -122,7 +151,7 @@ def test_attention_learns_what_lies_several_tokens_back():
         return texts_of(*([key, 0, 0, 0, key] for key in random.integers(1, END, n)))
 
     shape = Shape(context=8, stride=8, n_classes=64, n_embeddings=16)
-    network = Network.from_counts(shape, np.ones(END + 1), np.arange(END + 1), seed=0)
+    network = untrained_on(echoes(1000), shape)
     flat, n_tokens = network.train([echoes(120_000)], rate=0.02, seed=0)
     chances = 10 ** replace(network, flat=flat).log10_chances(echoes(100)).reshape(100, -1)
     assert n_tokens == 6 * 120_000
@@ -144,6 +173,20 @@ def test_held_out_text_in_the_learned_order_scores_higher(spark, subwords):
     assert [n for _, _, n in scored[4:7]] == [1, 1, 1]
 
 
+def test_the_model_depends_neither_on_partitions_nor_on_repeated_rows(spark, subwords):
+    docs = documents_of(spark, [(n, prose(n, 400)) for n in range(60)])
+    encoded = materialize(with_model_ids(docs, subwords).withColumn("shard", docs.doc_id))
+
+    def scores(rows: DataFrame) -> list[float]:
+        shape = Shape(n_embeddings=256)
+        model = LanguageModel.fit(rows, subwords, shape, n_stages=2, tokens_per_shard=8000)
+        return [row.score for row in model.score(encoded).orderBy("doc_id").collect()]
+
+    in_one = scores(encoded.coalesce(1))
+    assert scores(encoded.union(encoded).repartition(16)) == pytest.approx(in_one, rel=1e-9)
+    assert scores(encoded.repartition(16)) == pytest.approx(in_one, rel=1e-9)
+
+
 def test_without_training_rows_all_ids_are_equally_likely(spark, subwords):
     encoded = materialize(with_model_ids(documents_of(spark, [(1, None)]), subwords))
     model = LanguageModel.fit(encoded.limit(0), subwords, n_stages=1)
@@ -172,5 +215,11 @@ def test_scores_of_the_sample_documents(spark):
     assert np.median([row.perplexity for row in rows if row.held_out]) < 400
 
 
+def test_the_model_beats_the_word_baseline_on_held_out_documents(spark):
+    held_out = language_model_scores(spark, data_dir("sf0.1")).where("held_out").toPandas()
+    assert held_out.score.sum() > held_out.base_score.sum()
+    assert (held_out.score > held_out.base_score).mean() > 0.5
+
+
 def test_an_empty_table_has_no_scores(spark, empty_dir):
     assert language_model_scores(spark, empty_dir).collect() == []
