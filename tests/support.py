@@ -26,6 +26,7 @@ AS_IF_HUGE = {
     "spark.termkin.smallInputBytes": "0",
     "spark.termkin.hotGroupRows": "6",
     "spark.termkin.hotJoinRows": "12",
+    "spark.termkin.broadcastTerms": "5",
 }
 
 
