@@ -54,3 +54,8 @@ def test_long_texts_are_not_copied_for_each_block_they_meet(spark):
     pairs, shuffles = run_recorded(lambda: long_texts.leading_pairs(vectors, 0, 0.5, 25))
     assert pairs == defined_pairs(VECTORS, 0.5) != []
     assert not any("block1" in columns or "similarity" in columns for columns, _ in shuffles)
+
+
+def test_a_recommendation_lays_out_one_bucket(spark, odd_dir, tmp_path):
+    assert vendors.recommend_from_stored_pairs(spark, odd_dir, str(tmp_path), "3").count() == 10
+    assert len([*tmp_path.rglob("bucket=*")]) == 1
