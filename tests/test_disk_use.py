@@ -59,3 +59,16 @@ def test_long_texts_are_not_copied_for_each_block_they_meet(spark):
 def test_a_recommendation_lays_out_one_bucket(spark, odd_dir, tmp_path):
     assert vendors.recommend_from_stored_pairs(spark, odd_dir, str(tmp_path), "3").count() == 10
     assert len([*tmp_path.rglob("bucket=*")]) == 1
+
+
+def test_any_id_is_answered_from_stored_pairs_and_its_bucket_is_kept(spark, tmp_path):
+    store, rows = Store(spark, str(tmp_path)), [(1, 2, 0.5), (2, 3, 0.75), (1, 3, 0.25)]
+    store.publish(table_of(spark, rows, "id1 long, id2 long, similarity double"))
+    expected = [(2, 1, 3, 0.75), (2, 2, 1, 0.5)]
+    assert rows_of(adjacency.GrowingAdjacency(store).recommend("2")) == expected
+    with patch.object(adjacency.Adjacency, "write", side_effect=AssertionError):
+        assert rows_of(adjacency.GrowingAdjacency(store).recommend(2, skip=1)) == expected[1:]
+    for unknown in (-1, "no number", None):
+        assert adjacency.GrowingAdjacency(store).recommend(unknown).collect() == []
+    assert adjacency.Adjacency.find(store) is None
+    assert rows_of(store.read()) == sorted(rows)
