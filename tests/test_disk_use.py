@@ -72,3 +72,19 @@ def test_any_id_is_answered_from_stored_pairs_and_its_bucket_is_kept(spark, tmp_
         assert adjacency.GrowingAdjacency(store).recommend(unknown).collect() == []
     assert adjacency.Adjacency.find(store) is None
     assert rows_of(store.read()) == sorted(rows)
+
+
+def test_a_batch_of_lists_is_filled_down_to_the_weakest_pair(spark, tmp_path, either_route):
+    rows = [(a, b, (a + b) // 2 / 20 + 0.0625) for a in range(19) for b in (a + 1, a + 2)]
+    store, expected = Store(spark, str(tmp_path)), []
+    store.publish(table_of(spark, rows, "id1 long, id2 long, similarity double"))
+    for n in range(20):
+        best = sorted((-round(score, 6), a + b - n) for a, b, score in rows if n in (a, b))[:3]
+        expected += [(n, rank, doc, -score) for rank, (score, doc) in enumerate(best, 1)]
+    asked = table_of(spark, [(n,) for n in (*range(-1, 20), 7, None)], "query_id int")
+    assert rows_of(adjacency.GrowingAdjacency(store).recommend_all(asked, 3)) == expected
+
+
+def test_suggestions_for_all_customers_make_no_copy_of_the_pairs(spark, odd_dir, tmp_path):
+    assert not vendors.last_order_suggestions(spark, odd_dir, str(tmp_path)).isEmpty()
+    assert not [*tmp_path.rglob("bucket=*")]
