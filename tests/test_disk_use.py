@@ -88,3 +88,8 @@ def test_a_batch_of_lists_is_filled_down_to_the_weakest_pair(spark, tmp_path, ei
 def test_suggestions_for_all_customers_make_no_copy_of_the_pairs(spark, odd_dir, tmp_path):
     assert not vendors.last_order_suggestions(spark, odd_dir, str(tmp_path)).isEmpty()
     assert not [*tmp_path.rglob("bucket=*")]
+
+
+def test_the_neighbors_of_one_vendor_lay_out_one_bucket(spark, odd_dir, tmp_path):
+    assert not stages.vendor_neighbors(spark, odd_dir, "3", str(tmp_path)).isEmpty()
+    assert len([*tmp_path.rglob("bucket=*")]) == 1
