@@ -93,3 +93,16 @@ def test_suggestions_for_all_customers_make_no_copy_of_the_pairs(spark, odd_dir,
 def test_the_neighbors_of_one_vendor_lay_out_one_bucket(spark, odd_dir, tmp_path):
     assert not stages.vendor_neighbors(spark, odd_dir, "3", str(tmp_path)).isEmpty()
     assert len([*tmp_path.rglob("bucket=*")]) == 1
+
+
+def test_queries_in_waves_get_the_same_lists(spark):
+    docs = index_corpus(corpus_of(spark, TEXTS))
+    queries = materialize(to_postings(vectorize(corpus_of(spark, TEXTS)), max_prefix=7))
+    barred = {(query, doc) for query, _, doc, _ in defined_lists(VECTORS, VECTORS, 2)}
+    barred |= {(query, query) for query in VECTORS}
+    excluded = table_of(spark, barred, "query_id string, doc_id string")
+    with patch.object(nearest, "match", wraps=nearest.match) as match:
+        with patch.object(nearest, "_MOST_WAVES", 2):
+            lists = nearest.nearest_except(queries, docs, excluded, 3, weights_per_wave=100)
+    assert match.call_count == 4
+    assert rows_of(lists) == defined_lists(VECTORS, VECTORS, 3, lambda *pair: pair not in barred)
