@@ -11,19 +11,22 @@ import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termkin.functions.scores import TIE_WIDTH
+from termkin.operators.blocks import map_block_pairs, store_blocks
 from termkin.operators.joins import lookup_join
 from termkin.operators.nearest import ranked_lists
-from termkin.operators.sizing import spread, task_count
-from termkin.operators.windows import top_k
-from termkin.sources.scratch import materialize
+from termkin.operators.sizing import spread
+from termkin.operators.windows import top_k, with_rank
+from termkin.sources.scratch import materialize, release
 
 # The searching functions travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,6 +36,8 @@ _LEAST_SAMPLED_PER_CELL = 8
 _K_MEANS_STEPS = 8
 _TRIAL_QUERIES = 512
 _ROWS_PER_PRODUCT = 512
+_FIRST_PROBES = 2
+_VISITS_PER_BLOCK = 2**21
 
 
 @dataclass(frozen=True)
@@ -74,26 +79,89 @@ class CellIndex:
     def search(self, dense: DataFrame, tile_side: int = 2**14) -> DataFrame:
         """The list of each row (doc_id, values): exact scores of the best k in its cells.
 
-        A cell with more than `tile_side` members or visitors is shared among tasks.
+        Members and queries are stored in blocks of up to about `tile_side`, so none is copied
+        for each cell that it visits. A query's nearest cells go first and give it a floor, which
+        few members of the others reach.
         """
-        visits, k, tile = self.visits(dense), self.k, ["cell", "member_part", "visitor_part"]
-        member_parts, visitor_parts = (
-            rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_side).alias(f"{side}_parts"))
-            for rows, side in ((self.members, "member"), (visits, "visitor"))
-        )
-        parts = materialize(member_parts.join(visitor_parts, "cell"))
-
-        def dealt(rows: DataFrame, own: str, other: str):
-            placed = lookup_join(rows, parts, ["cell"]).selectExpr(
-                *rows.columns,
-                f"pmod(xxhash64({rows.columns[0]}), {own}_parts) AS {own}_part",
-                f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part",
+        k, schema = self.k, _match_schema(dense)
+        if not self.n_probes:
+            return ranked_lists(dense.sparkSession.createDataFrame([], schema), k)
+        places = with_rank(self.members.select("doc_id", "cell"), [], ["cell", "doc_id"])
+        places = places.selectExpr("doc_id", f"(rank - 1) DIV {tile_side} AS block")
+        placed = lookup_join(self.members, places, ["doc_id"])
+        members = store_blocks(placed, lambda block: block.sort_by("doc_id"))
+        per_block = min(tile_side, math.ceil(_VISITS_PER_BLOCK / self.n_probes))
+        block = F.pmod(F.xxhash64("doc_id"), math.ceil(dense.count() / per_block) or 1)
+
+        def matches(queries: DataFrame, turns: slice) -> DataFrame:
+            plan_visits = partial(_with_visits, centers=self.centers, turns=turns)
+            visitors = store_blocks(queries.withColumn("block", block), plan_visits)
+            found = map_block_pairs(visitors, members, partial(_visit, k=k), schema)
+            release(visitors)
+            return found.where("query_id != doc_id")
+
+        n_first = min(_FIRST_PROBES, self.n_probes)
+        found = matches(dense.withColumn("floor", F.lit(0.0)), slice(0, n_first))
+        if n_first < self.n_probes:
+            lists = materialize(ranked_lists(found, k))
+            floors = lists.where(f"rank = {k}").selectExpr(
+                "query_id AS doc_id", f"greatest(similarity - {TIE_WIDTH}, 0) AS floor"
             )
-            return placed.repartition(task_count(visits), *tile).groupBy(*tile)
-
-        tiles = dealt(visits, "visitor", "member").cogroup(dealt(self.members, "member", "visitor"))
-        found = tiles.applyInPandas(lambda a, b: _best_matches(a, b, k), _match_schema(dense))
-        return ranked_lists(found.where("query_id != doc_id"), k)
+            queries = lookup_join(dense, floors, ["doc_id"], "left").fillna(0.0, ["floor"])
+            found = lists.drop("rank").union(matches(queries, slice(n_first, self.n_probes)))
+        release(members)
+        return ranked_lists(found, k)
+
+
+def _with_visits(queries: pa.Table, centers: np.ndarray, turns: slice) -> pa.Table:
+    """A block of queries as one row of lists, with the `visitors` of each cell from its `start`."""
+    points = _matrix(queries)
+    cells = _nearest_centers(points, centers, turns.stop)[:, turns]
+    order = np.argsort(cells, axis=None, kind="stable")
+    columns = {
+        "ids": queries["doc_id"].combine_chunks(),
+        "floors": queries["floor"].combine_chunks(),
+        "points": points.ravel(),
+        "visitors": (order // cells.shape[1]).astype(np.min_scalar_type(len(points))),
+        "starts": np.searchsorted(cells.ravel()[order], np.arange(len(centers) + 1)),
+    }
+    return pa.table({n: pa.ListArray.from_arrays([0, len(c)], c) for n, c in columns.items()})
+
+
+def _visit(queries: pa.Table, members: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's k + 1 best matches above its floor, in those of its cells that a block holds."""
+    floors, points, visitors, starts = (
+        queries[name][0].values.to_numpy() for name in ("floors", "points", "visitors", "starts")
+    )
+    points, matrix = points.reshape(len(floors), -1), _matrix(members)
+    cells, found = members["cell"].to_numpy(), []
+    for cell in np.unique(cells):
+        held, asking = np.flatnonzero(cells == cell), visitors[starts[cell] : starts[cell + 1]]
+        vectors = matrix[held].T
+        for start in range(0, len(asking), _ROWS_PER_PRODUCT):
+            run = asking[start : start + _ROWS_PER_PRODUCT]
+            cosines, floor = points[run] @ vectors, floors[run, None]
+            if len(held) > k and not floor.all():
+                floor = np.maximum(floor, np.partition(cosines, -k - 1)[:, [-k - 1]] - TIE_WIDTH)
+            row, column = np.divmod(np.flatnonzero(cosines > floor), len(held))
+            found.append(_leading(run[row], held[column], cosines[row, column], k))
+    if found:
+        row, column, cosine = _leading(*map(np.concatenate, zip(*found, strict=True)), k)
+        ids = queries["ids"][0].values.take(row), members["doc_id"].combine_chunks().take(column)
+        yield pa.record_batch([*ids, cosine], names=["query_id", "doc_id", "similarity"])
+
+
+def _leading(
+    row: np.ndarray, column: np.ndarray, cosine: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k + 1 best of each row, with ties to the earlier column."""
+    order = np.lexsort((column, -np.floor(cosine * 1e6 + 0.5), row))
+    best = order[np.arange(len(row)) - np.searchsorted(row[order], row[order]) <= k]
+    return row[best], column[best], cosine[best]
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _probes_for(
@@ -151,9 +219,7 @@ def _best_matches(queries: pd.DataFrame, docs: pd.DataFrame, k: int) -> pd.DataF
         if len(docs) > k:
             floor = (np.partition(cosines, -k - 1)[:, [-k - 1]] - TIE_WIDTH).clip(0)
         row, column = np.nonzero(cosines > floor)
-        order = np.lexsort((column, -np.floor(cosines[row, column] * 1e6 + 0.5), row))
-        best = order[np.arange(len(row)) - np.searchsorted(row, row) <= k]
-        found.append((start + row[best], column[best], cosines[row[best], column[best]]))
+        found.append(_leading(start + row, column, cosines[row, column], k))
     row, column, similarity = map(np.concatenate, zip(*found, strict=True))
     ids = {"query_id": queries["query_id"].array[row], "doc_id": docs["doc_id"].array[column]}
     return pd.DataFrame({**ids, "similarity": similarity})

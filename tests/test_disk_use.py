@@ -106,3 +106,9 @@ def test_queries_in_waves_get_the_same_lists(spark):
             lists = nearest.nearest_except(queries, docs, excluded, 3, weights_per_wave=100)
     assert match.call_count == 4
     assert rows_of(lists) == defined_lists(VECTORS, VECTORS, 3, lambda *pair: pair not in barred)
+
+
+def test_a_dense_vector_is_not_copied_for_each_cell_it_visits(spark, odd_dir):
+    lists, shuffles = run_recorded(lambda: semantic.semantic_title_top10(spark, odd_dir))
+    assert lists
+    assert not any({"query_id", "values", "cell"} <= columns for columns, _ in shuffles)
