@@ -112,3 +112,10 @@ def test_a_dense_vector_is_not_copied_for_each_cell_it_visits(spark, odd_dir):
     lists, shuffles = run_recorded(lambda: semantic.semantic_title_top10(spark, odd_dir))
     assert lists
     assert not any({"query_id", "values", "cell"} <= columns for columns, _ in shuffles)
+
+
+def test_few_pairs_come_along_with_the_lists_however_many_blocks_there_are(spark):
+    found = rows_of(long_texts.leading_pairs(vectorize(corpus_of(spark, TEXTS)), 2, 0.9, 3))
+    listed = {(min(q, d), max(q, d), s) for q, _, d, s in defined_lists(VECTORS, VECTORS, 2)}
+    assert listed <= set(found) <= set(defined_pairs(VECTORS))
+    assert len(set(found)) == len(found) < 20 * len(TEXTS)
