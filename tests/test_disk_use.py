@@ -119,3 +119,12 @@ def test_few_pairs_come_along_with_the_lists_however_many_blocks_there_are(spark
     listed = {(min(q, d), max(q, d), s) for q, _, d, s in defined_lists(VECTORS, VECTORS, 2)}
     assert listed <= set(found) <= set(defined_pairs(VECTORS))
     assert len(set(found)) == len(found) < 20 * len(TEXTS)
+
+
+def test_the_ids_of_a_stored_graph_take_under_half_a_byte_a_pair(spark, tmp_path):
+    books = [{"isbn": isbn, "title": title} for isbn, title in made_up_texts(3000, 3, 1)]
+    folder, output = write_tables(tmp_path / "in", books=books), tmp_path / "out"
+    n_pairs = title_graph.title_similarity_pairs(spark, folder, str(output)).count()
+    footers = [pq.read_metadata(path) for path in output.rglob("*.parquet")]
+    groups = [footer.row_group(n) for footer in footers for n in range(footer.num_row_groups)]
+    assert sum(g.column(n).total_compressed_size for g in groups for n in (0, 1)) < 0.5 * n_pairs
