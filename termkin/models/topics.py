@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from termkin.functions.hashing import hash_bucket
 from termkin.functions.scores import best_first
 from termkin.operators.dense import multiply
-from termkin.operators.joins import lookup_join
+from termkin.operators.joins import vocabulary_join
 from termkin.operators.tfidf import term_counts
 from termkin.operators.windows import top_k
 from termkin.plans.inputs import book_titles
@@ -47,9 +47,17 @@ def fit_topics(corpus: DataFrame, n_topics: int, passes: int = 12) -> DataFrame:
     uses = materialize(_uses(corpus))
     anywhere = hash_bucket(n_topics, "doc_id")
     start = F.array(*((anywhere == i).cast("double") for i in range(n_topics)))
-    shares = materialize(uses.select("doc_id").distinct().withColumn("values", start))
+    counts = materialize(uses.groupBy("term").agg(F.count("*").alias("n_docs")))
+    # With its own use left out, a term of one document favors no theme and only adds to sizes.
+    documents = (
+        vocabulary_join(uses, counts, ["term"], "n_docs")
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(if(n_docs > 1, term, NULL)) AS terms"), F.count("*").alias("n"))
+    )
+    shares = materialize(documents.withColumn("values", start))
     for _ in range(passes):
-        shares = advance(shares, partial(_reassign, uses, n_topics=n_topics))
+        shares = advance(shares, partial(_reassign, n_topics=n_topics))
+    shares = shares.select("doc_id", "values")
     return multiply(uses, shares, n_topics, "doc_id", "term")
 
 
@@ -58,7 +66,8 @@ def topic_shares(
 ) -> DataFrame:
     """(doc_id, topic_id, share, leading_terms); a document without known terms has even shares."""
     sizes = _theme_sizes(themes, n_topics)
-    shares = _shares(_uses(corpus).withColumn("own", F.lit([0.0] * n_topics)), themes, sizes)
+    uses = materialize(_uses(corpus)).withColumn("own", F.lit([0.0] * n_topics))
+    shares = _shares(_evidence(uses, themes, sizes), n_topics)
     values = F.coalesce("values", F.lit([1 / n_topics] * n_topics))
     labels = F.lit(_leading_terms(themes, sizes, n_leading))
     return (
@@ -74,31 +83,43 @@ def _uses(corpus: DataFrame) -> DataFrame:
     return term_counts(corpus).selectExpr("doc_id", "term", "1D AS weight")
 
 
-def _reassign(uses: DataFrame, shares: DataFrame, n_topics: int) -> DataFrame:
-    themes = materialize(multiply(uses, shares, n_topics, "doc_id", "term"))
-    with_own = lookup_join(uses, shares.withColumnRenamed("values", "own"), ["doc_id"])
-    return _shares(with_own, themes, _theme_sizes(themes, n_topics))
+def _reassign(documents: DataFrame, n_topics: int) -> DataFrame:
+    """New `values` for rows (doc_id, terms, n, values), which keep their terms between passes."""
+    uses = documents.selectExpr("doc_id", "explode(terms) AS term", "values AS own")
+    sums = ", ".join(f"sum(own[{i}])" for i in range(n_topics))
+    themes = materialize(uses.groupBy("term").agg(F.expr(f"array({sums}) AS values")))
+    evidence = _evidence(uses, themes, _theme_sizes(documents, n_topics, "n"))
+    shares = documents.drop("values").join(_shares(evidence, n_topics), "doc_id", "left")
+    return shares.withColumn("values", F.coalesce("values", F.lit([1 / n_topics] * n_topics)))
 
 
-def _theme_sizes(themes: DataFrame, n_topics: int) -> list[float]:
+def _theme_sizes(rows: DataFrame, n_topics: int, weight: str = "1") -> list[float]:
     """Each theme's share of all uses."""
-    totals = themes.selectExpr(*(f"coalesce(sum(values[{i}]), 0) + 1" for i in range(n_topics)))
-    totals = totals.first()
+    sums = (f"coalesce(sum(values[{i}] * {weight}), 0) + 1" for i in range(n_topics))
+    totals = rows.selectExpr(*sums).first()
     return [total / sum(totals) for total in totals]
 
 
-def _shares(uses: DataFrame, themes: DataFrame, sizes: list[float]) -> DataFrame:
-    """(doc_id, values) from uses whose `own` part in the themes' counts is left out."""
+def _evidence(uses: DataFrame, themes: DataFrame, sizes: list[float]) -> DataFrame:
+    """(doc_id, logs) from uses whose `own` part in the themes' counts is left out."""
     topics = range(len(sizes))
-    prior = f"{_PRIOR_USES} + {_PRIOR_SHARE}D * ({' + '.join(f'values[{i}]' for i in topics)})"
-    logs = (f"sum(ln((values[{i}] - own[{i}]) / {sizes[i]}D + prior))" for i in topics)
+    themes = themes.selectExpr("*", f"{' + '.join(f'values[{i}]' for i in topics)} AS n_uses")
+    prior = f"({_PRIOR_USES} + {_PRIOR_SHARE}D * n_uses)"
+    logs = (f"sum(ln((values[{i}] - own[{i}]) / {sizes[i]}D + {prior}))" for i in topics)
     return (
-        lookup_join(uses, themes.selectExpr("*", f"{prior} AS prior"), ["term"])
+        vocabulary_join(uses, themes, ["term"], "n_uses")
         .groupBy("doc_id")
         .agg(F.expr(f"array({', '.join(logs)}) AS logs"))
-        .selectExpr("doc_id", "transform(logs, x -> exp(x - array_max(logs))) AS odds")
+    )
+
+
+def _shares(evidence: DataFrame, n_topics: int) -> DataFrame:
+    """(doc_id, values), which sum to 1."""
+    shares = ", ".join(f"odds[{i}] / total" for i in range(n_topics))
+    return (
+        evidence.selectExpr("doc_id", "transform(logs, x -> exp(x - array_max(logs))) AS odds")
         .selectExpr("*", "aggregate(odds, 0D, (total, x) -> total + x) AS total")
-        .selectExpr("doc_id", f"array({', '.join(f'odds[{i}] / total' for i in topics)}) AS values")
+        .selectExpr("doc_id", f"array({shares}) AS values")
     )
 
 

@@ -128,3 +128,11 @@ def test_the_ids_of_a_stored_graph_take_under_half_a_byte_a_pair(spark, tmp_path
     footers = [pq.read_metadata(path) for path in output.rglob("*.parquet")]
     groups = [footer.row_group(n) for footer in footers for n in range(footer.num_row_groups)]
     assert sum(g.column(n).total_compressed_size for g in groups for n in (0, 1)) < 0.5 * n_pairs
+
+
+def test_passes_over_themes_do_not_regroup_the_uses_by_document(spark, as_if_huge):
+    def n_regroupings(passes: int) -> int:
+        _, shuffles = run_recorded(lambda: topics.fit_topics(corpus_of(spark, TEXTS), 2, passes))
+        return sum("term" in columns and "doc_id" in keys for columns, keys in shuffles)
+
+    assert n_regroupings(1) == n_regroupings(0)
