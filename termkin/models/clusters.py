@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termkin.functions.hashing import hash_bucket
-from termkin.operators.joins import lookup_join
+from termkin.operators.joins import lookup_join, vocabulary_join
+from termkin.operators.sizing import as_scan
 from termkin.operators.tfidf import TfIdf, unit_vectors
-from termkin.operators.windows import top_k, with_totals
+from termkin.operators.windows import top_k
 from termkin.plans.inputs import book_titles
 from termkin.sources.scratch import advance, materialize, materialize_result, release
 from termkin.sources.store import Store
@@ -46,7 +47,7 @@ def fit_clusters(
     """
     masses = vectors.groupBy("term").agg(F.expr("floor(sum(weight * weight) * 1e6) AS mass"))
     seeds = top_k(masses, [], [F.desc("mass"), F.asc("term")], n_clusters)
-    seeds = seeds.selectExpr("int(rank - 1) AS cluster_id", "term", "1D AS weight")
+    seeds = materialize(seeds.selectExpr("int(rank - 1) AS cluster_id", "term", "1D AS weight"))
     positive = vectors.withColumn("weight", F.abs("weight"))
     centers = _centers(vectors, assign_clusters(positive, seeds))
 
@@ -63,7 +64,7 @@ def fit_clusters(
             break
     else:
         warnings.warn(f"the clusters have not settled in {max_passes} passes", stacklevel=2)
-    return centers, members.drop("closest")
+    return centers.drop("n_docs"), members.drop("closest")
 
 
 def assign_clusters(vectors: DataFrame, centers: DataFrame) -> DataFrame:
@@ -73,22 +74,36 @@ def assign_clusters(vectors: DataFrame, centers: DataFrame) -> DataFrame:
 
 
 def _similarities(vectors: DataFrame, centers: DataFrame) -> DataFrame:
+    """(doc_id, cluster_id, similarity). A document's sums travel as one row for all centers."""
+    clusters = range(1 + (centers.agg(F.max("cluster_id")).first()[0] or 0))
+    if "n_docs" not in centers.columns:
+        vectors = as_scan(vectors)
+        counts = vectors.groupBy("term").agg(F.count("*").alias("n_docs"))
+        centers = centers.unionByName(counts, allowMissingColumns=True)
+    by_term = centers.groupBy("term").agg(
+        F.sum("n_docs").alias("n_docs"),
+        *(F.expr(f"max(if(cluster_id = {n}, weight, NULL)) AS center{n}") for n in clusters),
+    )
+    sums = ", ".join(f"sum(weight * center{n})" for n in clusters)
     return (
-        lookup_join(vectors, centers.withColumnRenamed("weight", "center_weight"), ["term"])
-        .groupBy("doc_id", "cluster_id")
-        .agg(F.expr("sum(weight * center_weight) AS similarity"))
+        vocabulary_join(vectors, materialize(by_term), ["term"], "n_docs")
+        .groupBy("doc_id")
+        .agg(F.expr(f"array({sums}) AS sums"))
+        .selectExpr("doc_id", "posexplode(sums) AS (cluster_id, similarity)")
+        .where("similarity IS NOT NULL")
     )
 
 
 def _centers(vectors: DataFrame, members: DataFrame) -> DataFrame:
     def unit_sums() -> DataFrame:
-        sums = (
+        sums = materialize(
             lookup_join(vectors, members.select("doc_id", "cluster_id"), ["doc_id"])
             .groupBy("cluster_id", "term")
-            .agg(F.sum("weight").alias("weight"))
+            .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_docs"))
         )
-        scaled = with_totals(sums, ["cluster_id"], square=F.expr("sum(weight * weight)"))
-        return scaled.selectExpr("cluster_id", "term", "weight / sqrt(square) AS weight")
+        squares = sums.groupBy("cluster_id").agg(F.expr("sum(weight * weight) AS square"))
+        scaled = sums.join(F.broadcast(squares), "cluster_id")
+        return scaled.selectExpr("cluster_id", "term", "weight / sqrt(square) AS weight", "n_docs")
 
     return materialize_result(vectors.sparkSession, unit_sums)
 

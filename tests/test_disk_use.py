@@ -136,3 +136,13 @@ def test_passes_over_themes_do_not_regroup_the_uses_by_document(spark, as_if_hug
         return sum("term" in columns and "doc_id" in keys for columns, keys in shuffles)
 
     assert n_regroupings(1) == n_regroupings(0)
+
+
+def test_a_document_is_not_shuffled_once_for_each_center(spark, either_route):
+    rows = [("a", "x", 0.6), ("a", "y", 0.8), ("b", "x", -1.0), ("c", "z", 1.0)]
+    vectors = table_of(spark, rows, "doc_id string, term string, weight double")
+    rows = [(0, "x", 1.0), (2, "y", 1.0)]
+    centers = table_of(spark, rows, "cluster_id int, term string, weight double")
+    assigned, shuffles = run_recorded(lambda: clusters.assign_clusters(vectors, centers))
+    assert assigned == [("a", 2, 0.8), ("b", 0, -1.0)]
+    assert not any({"doc_id", "cluster_id"} <= keys for _, keys in shuffles)
