@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termkin.operators.copies import collapse_equal_vectors
-from termkin.operators.joins import fanout_join, lookup_join
+from termkin.operators.joins import fanout_join, lookup_join, sieve
 from termkin.operators.matching import close_pairs
 from termkin.operators.nearest import NeighborIndex, nearest_except, ranked_lists
 from termkin.operators.postings import restrict
@@ -63,8 +63,10 @@ def _pick_greedily(shortlists: DataFrame, wanting: DataFrame, too_close: DataFra
     rivals = shortlists.selectExpr("query_id", "doc_id AS rival", "rank AS rival_rank").unionByName(
         wanting.selectExpr("query_id", "query_id AS rival", "0L AS rival_rank")
     )
+    # Only documents that are close to any other need to be paired up.
     blockers = (
-        shortlists.join(rivals, "query_id")
+        sieve(shortlists, too_close, ["doc_id"])
+        .join(sieve(rivals, too_close, ["rival"]), "query_id")
         .where("rival_rank < rank")
         .join(too_close, ["doc_id", "rival"])
         .groupBy("query_id", "rank")

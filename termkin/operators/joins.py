@@ -30,6 +30,9 @@ _LEFT, _RIGHT = "_left_part", "_right_part"
 # A smaller tile would cost more in copies than it saves in time.
 _LEAST_TILE_ROWS = 32
 
+# A sieve is a table of at most this many words of 64 bits.
+_SIEVE_WORDS = 2**18
+
 
 def lookup_join(
     facts: DataFrame,
@@ -85,6 +88,19 @@ def split_by_frequency(table: DataFrame, frequency: str, limit: int) -> tuple[Da
     return table.where(level > cut), table.where(level <= cut)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys are among the wanted ones, and some others, without shuffling any.
+
+    The wanted keys are hashed into a bounded set of bits. Past some millions, most rows pass.
+    """
+    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    word = F.pmod(F.shiftright(digest, 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, 64).cast("int"))
+    bits = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bits), is_set, "semi")
+
+
 def attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of an aggregate with one row per `by`, or one row in all, computed now."""
     if by:

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termkin.functions.scores import TIE_WIDTH, best_first
-from termkin.operators.joins import fanout_join, lookup_join
+from termkin.operators.joins import fanout_join, lookup_join, sieve
 from termkin.operators.matching import describe, match
 from termkin.operators.postings import restrict, with_prefixes
-from termkin.operators.sizing import fits_broadcast, is_small, setting
+from termkin.operators.sizing import fits_broadcast, is_small, setting, source_bytes
 from termkin.operators.windows import top_k, with_rank, with_totals
 from termkin.sources.scratch import materialize, materialize_result, write_table
 
@@ -33,6 +33,9 @@ _STORED = ("postings", "entries", "proven_weights")
 # Every wave shuffles the documents again, so beyond this many the waves grow instead.
 _MOST_WAVES = 8
 
+# Queries are few if the documents are this many times their size.
+_FEW = 8
+
 
 @dataclass(frozen=True)
 class NeighborIndex:
@@ -115,6 +118,9 @@ def nearest_except(
     `weights_per_wave`, and each wave frees its disk before the next. That changes no result.
     """
     is_common = _is_common(docs)
+    # A few queries need not rank and shuffle all of a large index.
+    is_few = not is_small(docs) and source_bytes(queries) * _FEW < source_bytes(docs)
+    touched = materialize(sieve(docs, queries, ["term"])) if is_few else docs
 
     def shelf(place: str) -> str:
         # Shelves grow eightfold, so a query meets few tied documents beyond those it needs.
@@ -131,13 +137,13 @@ def nearest_except(
         .join(lost, ["query_id", "term"], "left")
         .selectExpr("*", f"{k} + coalesce(count, 0) + coalesce(n_long, 0) AS depth")
     )
-    weights = docs.where(f"cf >= {k}").selectExpr("term", "doc_id", "weight AS proven")
+    weights = touched.where(f"cf >= {k}").selectExpr("term", "doc_id", "weight AS proven")
     heaviest = with_rank(weights, ["term"], ["-proven", "doc_id"], "depth").where(f"depth >= {k}")
     proven = lookup_join(depths, heaviest.drop("doc_id"), ["term", "depth"], "left")
     shelves = f"explode(sequence(0, {shelf('depth')})) AS shelf"
 
-    common = with_rank(docs.where(is_common), _TIED, ["doc_id"], "place")
-    entries = docs.where(f"NOT {is_common}").unionByName(common, allowMissingColumns=True)
+    common = with_rank(touched.where(is_common), _TIED, ["doc_id"], "place")
+    entries = touched.where(f"NOT {is_common}").unionByName(common, allowMissingColumns=True)
     entries = entries.selectExpr("*", f"{shelf('place')} AS shelf")
     waves, outline = _waves(queries, docs, weights_per_wave), describe(docs, ())
     if waves:

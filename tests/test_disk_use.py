@@ -146,3 +146,15 @@ def test_a_document_is_not_shuffled_once_for_each_center(spark, either_route):
     assigned, shuffles = run_recorded(lambda: clusters.assign_clusters(vectors, centers))
     assert assigned == [("a", 2, 0.8), ("b", 0, -1.0)]
     assert not any({"doc_id", "cluster_id"} <= keys for _, keys in shuffles)
+
+
+def test_a_few_queries_rank_only_the_postings_of_their_terms(spark):
+    texts = made_up_texts(3000, 500, 6)
+    docs, vectors = index_corpus(corpus_of(spark, texts)), defined_vectors(texts)
+    queries = materialize(docs.where("doc_id = 'd0001'").coalesce(1))
+    excluded = table_of(spark, [("d0001", "d0001")], "query_id string, doc_id string")
+    with patch.object(nearest, "with_rank", wraps=nearest.with_rank) as ranking:
+        with session_settings(spark, {"spark.termkin.smallInputBytes": "0"}):
+            lists = rows_of(nearest.nearest_except(queries, docs, excluded, 3))
+    assert lists == defined_lists({"d0001": vectors["d0001"]}, vectors, 3)
+    assert max(call.args[0].count() for call in ranking.call_args_list) < docs.count() / 10
