@@ -158,3 +158,31 @@ def test_a_few_queries_rank_only_the_postings_of_their_terms(spark):
             lists = rows_of(nearest.nearest_except(queries, docs, excluded, 3))
     assert lists == defined_lists({"d0001": vectors["d0001"]}, vectors, 3)
     assert max(call.args[0].count() for call in ranking.call_args_list) < docs.count() / 10
+
+
+def test_terms_are_counted_in_place_unless_an_id_repeats(spark):
+    texts = [("a", " x  y x "), ("b", ""), ("c", "  "), ("d", "y"), ("e", None)]
+    for rows in (texts, [*texts, ("a", "x z")]):
+        expected = term_frequencies(corpus_of(spark, rows))
+        with session_settings(spark, AS_IF_HUGE):
+            found = term_frequencies(corpus_of(spark, rows))
+            assert (found.dtypes, rows_of(found)) == (expected.dtypes, rows_of(expected))
+            assert ("Exchange" in plan_of(found)) == (rows is not texts)
+
+
+@pytest.fixture(scope="module")
+def documents_dir(spark, tmp_path_factory):
+    rows = [{"doc_id": n, "text": text} for n, (_, text) in enumerate(TEXTS)]
+    return write_tables(tmp_path_factory.mktemp("documents"), documents=rows)
+
+
+def assert_counts_stay_in_place(spark, job: Callable, folder: str) -> None:
+    expected = rows_of(job(spark, folder))
+    with session_settings(spark, AS_IF_HUGE):
+        found, shuffles = run_recorded(lambda: job(spark, folder))
+    assert found == expected != []
+    assert not any({"doc_id", "term"} <= keys for _, keys in shuffles)
+
+
+def test_keywords_need_no_shuffle_of_all_term_counts(spark, documents_dir):
+    assert_counts_stay_in_place(spark, documents.document_keywords, documents_dir)
