@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termkin.operators.joins import fanout_join, lookup_join
+from termkin.operators.joins import fanout_join, lookup_join, sieve
 from termkin.operators.pairs import score_pairs
 from termkin.operators.postings import MAX_PREFIX
 from termkin.operators.windows import top_k, with_totals
@@ -34,6 +34,10 @@ def weighted_score_estimates(
     short = vectors.where(f"n_terms <= {long_above}").drop("n_terms")
     asked = materialize(lookup_join(wanted, short, ["doc_id"]))
     known = materialize(lookup_join(scores, short, ["doc_id"]))
+    # A term links two of a reader's books only if it is on both sides, and most are not.
+    in_both = materialize(asked.select(*_TASTE).intersect(known.select(*_TASTE)))
+    asked, known = (materialize(sieve(side, in_both, _TASTE)) for side in (asked, known))
+    asked, known = (materialize(lookup_join(side, in_both, _TASTE)) for side in (asked, known))
     parts = [
         wanted,
         _sums_by_term(asked, known),
@@ -107,10 +111,8 @@ def _double_counts(asked: DataFrame, known: DataFrame) -> DataFrame:
     Books meet on two terms at once, which hardly any do by chance.
     """
     asked, known = asked.where("bit = 0"), known.where("bit = 0")
-    in_both = materialize(asked.select(*_TASTE).intersect(known.select(*_TASTE)))
     asked, known = (
-        lookup_join(side, in_both, _TASTE)
-        .groupBy(*_READ, "flags")
+        side.groupBy(*_READ, "flags")
         .agg(F.sort_array(F.collect_list("term")).alias("terms"))
         .selectExpr("*", "posexplode(terms) AS (place, term)")
         .selectExpr(*_READ, "flags", "term", "explode(slice(terms, 1, place)) AS earlier")

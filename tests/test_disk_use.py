@@ -186,3 +186,13 @@ def assert_counts_stay_in_place(spark, job: Callable, folder: str) -> None:
 
 def test_keywords_need_no_shuffle_of_all_term_counts(spark, documents_dir):
     assert_counts_stay_in_place(spark, documents.document_keywords, documents_dir)
+
+
+def test_score_estimates_carry_on_with_only_the_terms_on_both_sides(spark):
+    vectors = vectorize(corpus_of(spark, [("a", "x y"), ("b", "x z"), ("c", "y z")]))
+    wanted = table_of(spark, [(1, "a")], "reader_id long, doc_id string")
+    scores = table_of(spark, [(1, "b", 7)], "reader_id long, doc_id string, score int")
+    with patch.object(ratings, "_neighbors_by_term", wraps=ratings._neighbors_by_term) as step:
+        found = rows_of(ratings.weighted_score_estimates(wanted, scores, vectors))
+    assert found == [(1, "a", 1, 7.0)]
+    assert [rows_of(side.select("term")) for side in step.call_args.args] == [[("x",)]] * 2
