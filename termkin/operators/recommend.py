@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termkin.functions.scores import best_first, millionths
 from termkin.functions.text import Tokenizer, on_spaces
-from termkin.operators.joins import attach_totals, lookup_join
+from termkin.operators.joins import attach_totals, vocabulary_join
 from termkin.operators.tfidf import inverse_frequency, term_counts, tokens
 from termkin.operators.windows import top_k, with_rank
 from termkin.sources.scratch import materialize
@@ -53,7 +53,7 @@ def similarities_to(
     context = [*by, "query_id", "n_docs"]
     counts = term_counts(corpus, tokenizer, context)
     sums = (
-        lookup_join(counts, vocabulary, [*by, "term"], "left", fact_rows="cf")
+        vocabulary_join(counts, vocabulary, [*by, "term"], "cf", "left")
         .groupBy(*context, "doc_id")
         .agg(
             F.expr("sum(idf * idf * n * query_n) AS dot"),

@@ -196,3 +196,7 @@ def test_score_estimates_carry_on_with_only_the_terms_on_both_sides(spark):
         found = rows_of(ratings.weighted_score_estimates(wanted, scores, vectors))
     assert found == [(1, "a", 1, 7.0)]
     assert [rows_of(side.select("term")) for side in step.call_args.args] == [[("x",)]] * 2
+
+
+def test_one_list_needs_no_shuffle_of_all_term_counts(spark, documents_dir):
+    assert_counts_stay_in_place(spark, jobs.document_recommendations, documents_dir)
