@@ -200,3 +200,7 @@ def test_score_estimates_carry_on_with_only_the_terms_on_both_sides(spark):
 
 def test_one_list_needs_no_shuffle_of_all_term_counts(spark, documents_dir):
     assert_counts_stay_in_place(spark, jobs.document_recommendations, documents_dir)
+
+
+def test_idf_variants_need_no_shuffle_of_all_term_counts(spark, documents_dir):
+    assert_counts_stay_in_place(spark, documents.idf_variant_comparison, documents_dir)
