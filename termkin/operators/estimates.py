@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from termkin.functions.hashing import hash_bucket
 from termkin.functions.text import Tokenizer, on_spaces
-from termkin.operators.joins import lookup_join
+from termkin.operators.joins import lookup_join, split_by_frequency
 from termkin.operators.pairs import score_pairs
+from termkin.operators.sizing import MAX_HOT_KEYS, setting, spread
 from termkin.operators.tfidf import tokens
+from termkin.session import session_settings
 from termkin.sources.scratch import materialize
 
+# Rows that were sorted while narrow are then aggregated as they stream by, and not sorted again.
+_AGGREGATE_IN_ORDER = {
+    "spark.sql.execution.useObjectHashAggregateExec": "false",
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.EliminateSorts",
+}
+
 
 def frequent_terms(
     corpus: DataFrame, one_in: int = 1000, tokenizer: Tokenizer = on_spaces
@@ -37,6 +45,9 @@ def neighbor_counts(vectors: DataFrame, precision: int = 11) -> DataFrame:
 
     Every term gets a HyperLogLog sketch of its documents, and a document unites those of its
     terms. The standard error is 1.04 / sqrt(2 ** precision); small counts are exact.
+
+    The commonest terms have the largest sketches and the most documents. Their sketches are
+    broadcast and added last, so that no copy of them is shuffled or sorted.
     """
     terms = materialize(vectors.select("doc_id", "term"))
     sketches = terms.groupBy("term").agg(
@@ -44,15 +55,25 @@ def neighbor_counts(vectors: DataFrame, precision: int = 11) -> DataFrame:
         F.count("*").alias("n_docs"),
     )
     sketches = materialize(sketches.where("n_docs > 1"))
+    limit = min(setting(terms, "broadcastTerms"), MAX_HOT_KEYS)
+    common, rare = split_by_frequency(sketches, "n_docs", limit)
+    of_common, others = (
+        terms.join(F.broadcast(common.select("term")), "term", how) for how in ("semi", "anti")
+    )
+    of_rare = lookup_join(others, rare, ["term"], fact_rows="n_docs").select("doc_id", "sketch")
     united = (
-        lookup_join(terms, sketches, ["term"], fact_rows="n_docs")
+        spread(of_common.unionByName(of_rare, allowMissingColumns=True), "doc_id")
+        .sortWithinPartitions("doc_id")
+        .join(F.broadcast(common.selectExpr("term", "sketch AS common")), "term", "left")
+        .selectExpr("doc_id", "coalesce(sketch, common) AS sketch")
         .groupBy("doc_id")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
     # A sketch that was never merged estimates from its order of insertion; merging it with
     # itself leaves only the registers, which are the same in every run.
     estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
-    return united.select("doc_id", (estimate - 1).alias("n_neighbors"))
+    with session_settings(terms.sparkSession, _AGGREGATE_IN_ORDER):
+        return materialize(united.select("doc_id", (estimate - 1).alias("n_neighbors")))
 
 
 def similarity_quantiles(

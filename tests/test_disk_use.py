@@ -204,3 +204,11 @@ def test_one_list_needs_no_shuffle_of_all_term_counts(spark, documents_dir):
 
 def test_idf_variants_need_no_shuffle_of_all_term_counts(spark, documents_dir):
     assert_counts_stay_in_place(spark, documents.idf_variant_comparison, documents_dir)
+
+
+def test_united_sketches_are_not_shuffled(spark, either_route):
+    vectors = vectorize(corpus_of(spark, TEXTS))
+    counts, shuffles = run_recorded(lambda: estimates.neighbor_counts(vectors))
+    pairs = defined_pairs(VECTORS)
+    assert counts == [(doc, sum(doc in pair for pair in pairs)) for doc in sorted(VECTORS)]
+    assert not any({"doc_id", "buf"} <= columns for columns, _ in shuffles)
