@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from termkin.functions.scores import TIE_WIDTH, best_first
 from termkin.operators.joins import fanout_join, lookup_join, sieve
 from termkin.operators.matching import describe, match
-from termkin.operators.postings import restrict, with_prefixes
+from termkin.operators.postings import pick, with_prefixes
 from termkin.operators.sizing import fits_broadcast, is_small, setting, source_bytes
 from termkin.operators.windows import top_k, with_rank, with_totals
 from termkin.sources.scratch import materialize, materialize_result, write_table
@@ -35,6 +35,7 @@ _MOST_WAVES = 8
 
 # Queries are few if the documents are this many times their size.
 _FEW = 8
+_REACH_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ class NeighborIndex:
         """Lists of other documents for all indexed documents, or for the distinct doc_ids given."""
         if ids is None:
             return self.search(self.postings)
-        return self.search(materialize(restrict(self.postings, ids)), skip_own_id=True)
+        return self.search(materialize(pick(self.postings, ids)), skip_own_id=True)
 
     def search(self, queries: DataFrame, skip_own_id: bool = False) -> DataFrame:
         """Lists for the postings of any queries, weighted by the same idf table as the index."""
@@ -90,6 +91,9 @@ class NeighborIndex:
         if not is_small(entries) and fits_broadcast(queries):
             # A small batch of queries need not shuffle all of a large index.
             entries = entries.join(F.broadcast(queries.select(*term).distinct()), term, "semi")
+        elif not is_small(entries) and source_bytes(queries) * _FEW < source_bytes(self.postings):
+            probes = materialize(probes.where("reach >= floor"))
+            entries = _within_reach(entries, probes, term)
         allowed = "query_id != doc_id" if skip_own_id else "true"
         scores = match(
             probes, entries, queries, self.postings, by, allowed=allowed, outline=self.outline
@@ -227,6 +231,15 @@ def _waves(queries: DataFrame, docs: DataFrame, size: int) -> list[tuple[DataFra
     return [(rows, n_parts, part) for rows, n_parts in kinds for part in range(n_parts)]
 
 
+def _within_reach(entries: DataFrame, probes: DataFrame, term: Sequence[str]) -> DataFrame:
+    """The entries with the reach that some probe of their term needs, and a few others."""
+    least = F.expr(f"int((min(greatest(floor, 0) / reach) - 1e-6) * {_REACH_STEPS}) AS least")
+    wanted = probes.groupBy(*term).agg(least)
+    wanted = wanted.selectExpr(*term, f"explode(sequence(least, {_REACH_STEPS})) AS step")
+    stepped = entries.selectExpr("*", f"int(least(reach, 1) * {_REACH_STEPS}) AS step")
+    return sieve(stepped, wanted, [*term, "step"]).drop("step")
+
+
 def _is_common(postings: DataFrame) -> str:
     """Which terms are frequent enough that thinning out their ties is worth a shuffle."""
     return f"(cf > {math.isqrt(setting(postings, 'hotJoinRows'))})"

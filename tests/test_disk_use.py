@@ -212,3 +212,15 @@ def test_united_sketches_are_not_shuffled(spark, either_route):
     pairs = defined_pairs(VECTORS)
     assert counts == [(doc, sum(doc in pair for pair in pairs)) for doc in sorted(VECTORS)]
     assert not any({"doc_id", "buf"} <= columns for columns, _ in shuffles)
+
+
+def test_a_batch_too_large_to_broadcast_meets_only_the_entries_it_can_reach(spark):
+    texts = made_up_texts(3000, 500, 6)
+    postings, vectors = index_corpus(corpus_of(spark, texts)), defined_vectors(texts)
+    asked = {doc_id: vectors[doc_id] for doc_id in ("d0001", "d0002", "d2000")}
+    ids = table_of(spark, [(doc_id,) for doc_id in asked], "doc_id string")
+    with patch.object(nearest, "match", wraps=nearest.match) as match:
+        with session_settings(spark, AS_IF_HUGE):
+            lists = rows_of(nearest.NeighborIndex.build(postings, 4).neighbors(ids))
+    assert lists == defined_lists(asked, vectors, 4)
+    assert match.call_args.args[1].count() < postings.count() / 10
