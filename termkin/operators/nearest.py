@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from termkin.functions.scores import TIE_WIDTH, best_first
 from termkin.operators.joins import fanout_join, lookup_join, sieve
 from termkin.operators.matching import describe, match
-from termkin.operators.postings import pick, with_prefixes
+from termkin.operators.postings import pick, with_prefixes, without_prefixes
 from termkin.operators.sizing import fits_broadcast, is_small, setting, source_bytes
 from termkin.operators.windows import top_k, with_rank, with_totals
 from termkin.sources.scratch import materialize, materialize_result, write_table
@@ -262,8 +262,12 @@ def _probes(queries: DataFrame, proven: DataFrame, by: Sequence[str] = ()) -> Da
         F.expr("count(*) AS n_probes"),
     )
     probes = queries.withColumnRenamed("doc_id", "query_id")
-    probes = lookup_join(probes, materialize(bounds), keys, fact_rows="n_probes")
-    if "terms" in queries.columns:
+    bounds = materialize(bounds)
+    if not by and not fits_broadcast(bounds):
+        # The join brings each query's postings together, so its prefixes need not travel.
+        probes = without_prefixes(probes)
+    probes = lookup_join(probes, bounds, keys, fact_rows="n_probes")
+    if "terms" in probes.columns:
         return probes
     return with_prefixes(probes, "query_id", by, "reach >= floor")
 

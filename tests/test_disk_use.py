@@ -224,3 +224,10 @@ def test_a_batch_too_large_to_broadcast_meets_only_the_entries_it_can_reach(spar
             lists = rows_of(nearest.NeighborIndex.build(postings, 4).neighbors(ids))
     assert lists == defined_lists(asked, vectors, 4)
     assert match.call_args.args[1].count() < postings.count() / 10
+
+
+def test_prefixes_are_not_shuffled_to_meet_their_floors(spark, as_if_huge):
+    index = nearest.NeighborIndex.build(index_corpus(corpus_of(spark, TEXTS)), 3)
+    lists, shuffles = run_recorded(index.neighbors)
+    assert lists == defined_lists(VECTORS, VECTORS, 3)
+    assert not any("weights" in columns and "query_id" in keys for columns, keys in shuffles)
