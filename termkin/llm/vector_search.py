@@ -4,6 +4,7 @@ The index is a table with a row for each substring of each code (see `binary_cod
 into the buckets within its radius, and these probes are joined to that table, so it meets only the
 codes in those buckets. Vectors are fetched just for the codes that lie within the radius.
 Queries few enough to broadcast probe the codes where these lie instead, and meet the same ones.
+So do stored blocks of queries, once a radius is so wide that the join would not be selective.
 
 Scores are exact; only the choice of candidates is approximate. Vectors that do not cluster have
 distant neighbors, and the radius that reaches those takes in a large share of all codes.
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from statistics import NormalDist
 
 import numpy as np
@@ -26,6 +27,7 @@ from termkin.llm.binary_codes import LocalTables, Rotations, Substrings
 from termkin.llm.ragged import Ragged
 from termkin.llm.tables import one_row_per_id
 from termkin.llm.texts import share, structs
+from termkin.operators.blocks import map_block_pairs, store_blocks
 from termkin.operators.joins import fanout_join, lookup_join
 from termkin.operators.sizing import fits_broadcast, spread
 from termkin.operators.windows import top_k
@@ -37,6 +39,12 @@ _RADII = (0.2, 0.33, 0.39, 0.45, 1.0)
 
 _PROBES_PER_BATCH = 2**18
 _SCORES_PER_BATCH = 2**22
+_VALUES_PER_BLOCK = 2**20
+
+# A join pays for a row per query and code that meet, which is worth it below this share of codes.
+_SELECTIVE_SHARE = 1 / 64
+
+_SCORED = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -93,11 +101,16 @@ class HashIndex:
         n_bits = self.rotations.n_bits
         asking = self.coded(queries).withColumns({"done": F.lit(-1), "needed": F.lit(n_bits)})
         best = asking.selectExpr("query_id", "0L AS vec_id", "0D AS score", "0L AS rank").limit(0)
-        if fits_broadcast(asking):
-            score = self._score_in_place
-        else:
-            score = partial(self._score_by_joins, postings=materialize(self.postings()))
+        is_few = fits_broadcast(asking)
+        postings = cache(lambda: materialize(self.postings()))
+        blocks = cache(lambda: _in_blocks(self.rows, "vec_id"))
         for limit in (round(part * n_bits) for part in _RADII):
+            if is_few:
+                score = self._score_in_place
+            elif self._share_met(limit) < _SELECTIVE_SHARE:
+                score = partial(self._score_by_joins, postings=postings())
+            else:
+                score = partial(self._score_in_blocks, rows=blocks())
             asking = asking.withColumn("radius", F.least("needed", F.lit(limit)))
             best = advance(best, partial(self._improved, score=score, queries=asking))
             reach = _radius_for(F.col("score"), n_bits, confidence).alias("reach")
@@ -162,10 +175,36 @@ class HashIndex:
         """The lists after ranking, by their vectors, the codes that one more pass reaches."""
         return self._ranked(best.drop("rank").union(score(queries)))
 
+    def _share_met(self, radius: int) -> float:
+        """How many codes a query's probes meet for each code there is, if codes spread evenly."""
+        substrings = self.substrings
+        probes, *_ = substrings.probes(np.zeros((1, substrings.n_words), int), np.array([radius]))
+        return len(probes) * len(substrings.masks) / substrings.n_buckets
+
     def _score_in_place(self, queries: DataFrame) -> DataFrame:
         """Each query's best matches in each batch of the rows, which are not shuffled."""
-        shared, k = share(queries.sparkSession, queries.toArrow()), self.k
-        words = _words(self.rotations.n_bits)
+        shared, probe = share(queries.sparkSession, queries.toArrow()), self._prober()
+
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from probe(shared.value, batch)
+
+        return self.rows.mapInArrow(score, _SCORED).where("query_id != vec_id")
+
+    def _score_in_blocks(self, queries: DataFrame, rows: DataFrame) -> DataFrame:
+        """Each query's best matches in each stored block of the rows, for any number of queries."""
+        probe = self._prober()
+
+        def score(asked: pa.Table, block: pa.Table) -> Iterator[pa.RecordBatch]:
+            for batch in block.to_batches():
+                yield from probe(asked, batch)
+
+        scored = map_block_pairs(_in_blocks(queries, "query_id"), rows, score, _SCORED)
+        return scored.where("query_id != vec_id")
+
+    def _prober(self) -> Callable[[pa.Table, pa.RecordBatch], Iterator[pa.RecordBatch]]:
+        """The function by which a task probes a batch of rows for coded queries."""
+        words, k = _words(self.rotations.n_bits), self.k
 
         def best_in(rows: pa.RecordBatch, asked: pa.Table) -> pa.RecordBatch:
             ids, norms = rows["vec_id"].to_numpy(), rows["norm"].to_numpy()
@@ -183,13 +222,11 @@ class HashIndex:
             columns = [np.concatenate(column) for column in zip(*found, strict=True)]
             return pa.record_batch(columns, names=["query_id", "vec_id", "score"])
 
-        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for width in np.intersect1d(batch["width"], shared.value["width"]):
-                    yield best_in(_of_width(batch, width), _of_width(shared.value, width))
+        def probe(asked: pa.Table, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for width in np.intersect1d(rows["width"], asked["width"]):
+                yield best_in(_of_width(rows, width), _of_width(asked, width))
 
-        scored = self.rows.mapInArrow(score, "query_id long, vec_id long, score double")
-        return scored.where("query_id != vec_id")
+        return probe
 
     def _score_by_joins(self, queries: DataFrame, postings: DataFrame) -> DataFrame:
         """All matches of any number of queries."""
@@ -235,6 +272,12 @@ def _prepared(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(rows.where((norm > 0) & (norm < math.inf)), "vec_id", "vector")
 
 
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    n_blocks = math.ceil((rows.agg(F.sum("width")).first()[0] or 1) / _VALUES_PER_BLOCK)
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(key), n_blocks))
+    return store_blocks(dealt, lambda block: block)
+
+
 def _words(n_bits: int) -> list[str]:
     return [f"word{n}" for n in range(n_bits // 64)]
 

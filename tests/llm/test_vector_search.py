@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -76,6 +77,17 @@ def test_recall_among_clusters_with_a_hot_vector(spark):
     assert rows_of(twins) == [(1, 0), (2, 3), (3, 9), (4, 12), (5, 15)]
 
 
+def test_wide_radii_make_no_row_per_candidate_and_find_what_the_join_does(spark):
+    vectors = vectors_of(spark, enumerate(clustered(300).tolist()))
+    index, queries = HashIndex.build(vectors), vectors.where("vec_id < 60")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch.object(HashIndex, "within", side_effect=AssertionError):
+            with patch("termkin.llm.vector_search._VALUES_PER_BLOCK", 96 * 50):
+                in_blocks = rows_of(index.search(queries))
+        with patch.object(HashIndex, "_share_met", return_value=0):
+            assert rows_of(index.search(queries)) == in_blocks != []
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     usable = [(1, [1, 0]), (2, [-1, 0]), (3, [0, 2]), (4, [0, -1])]
     broken = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
