@@ -122,7 +122,7 @@ def test_few_pairs_come_along_with_the_lists_however_many_blocks_there_are(spark
 
 
 def test_the_ids_of_a_stored_graph_take_under_half_a_byte_a_pair(spark, tmp_path):
-    books = [{"isbn": isbn, "title": title} for isbn, title in made_up_texts(3000, 3, 1)]
+    books = [{"isbn": isbn, "title": title} for isbn, title in made_up_texts(3000, 20, 3)]
     folder, output = write_tables(tmp_path / "in", books=books), tmp_path / "out"
     n_pairs = title_graph.title_similarity_pairs(spark, folder, str(output)).count()
     footers = [pq.read_metadata(path) for path in output.rglob("*.parquet")]
