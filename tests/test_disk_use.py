@@ -21,7 +21,15 @@ from termkin.session import session_settings
 from termkin.sources.scratch import materialize
 from termkin.sources.store import Store
 from tests.definitions import defined_lists, defined_pairs, defined_vectors
-from tests.support import AS_IF_HUGE, corpus_of, plan_of, rows_of, table_of, write_tables
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_table,
+    corpus_of,
+    plan_of,
+    rows_of,
+    table_of,
+    write_tables,
+)
 
 
 def made_up_texts(n_texts: int, n_terms: int, length: int) -> list[tuple[str, str]]:
@@ -231,3 +239,20 @@ def test_prefixes_are_not_shuffled_to_meet_their_floors(spark, as_if_huge):
     lists, shuffles = run_recorded(index.neighbors)
     assert lists == defined_lists(VECTORS, VECTORS, 3)
     assert not any("weights" in columns and "query_id" in keys for columns, keys in shuffles)
+
+
+def test_a_lookup_stores_every_pair_in_a_fraction_of_the_bytes(spark, tmp_path):
+    chance, offers, orders = random.Random(3), [], []
+    for n in range(1500):
+        tags = ",".join(["usual", *(f"t{int(3000 * chance.random() ** 1.5)}" for _ in range(8))])
+        offers.append({"customer_id": "c", "id": n, "vendor_tag_name": tags if n else "odd"})
+        orders.append({"customer_id": "c", "vendor_id": n})
+    folder = write_tables(tmp_path / "in", candidates=offers, delivery_orders=orders)
+    plain, own = tmp_path / "plain", tmp_path / "own"
+    expected = vendors.tag_similarity_pairs(spark, folder, str(plain))
+    listed = vendors.recommend_from_stored_pairs(spark, folder, str(own), "7")
+    assert rows_of(listed) == rows_of(jobs.look_up_pairs(spark, str(plain), "7")) != []
+    sizes = [sum(path.stat().st_size for path in out.rglob("*.parquet")) for out in (own, plain)]
+    assert sizes[0] < sizes[1] / 3
+    edges = adjacency.Adjacency.of(Store(spark, str(own))).edges().where("query_id < doc_id")
+    assert_same_table(edges.drop("bucket").toDF(*expected.columns).toArrow(), expected.toArrow())
