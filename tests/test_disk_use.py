@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
 from termkin.models import clusters, semantic, topics
-from termkin.operators import adjacency, estimates, long_texts, nearest, ratings
+from termkin.operators import adjacency, corpus, estimates, long_texts, nearest, ratings
 from termkin.operators.postings import index_corpus, to_postings
 from termkin.operators.tfidf import term_frequencies, vectorize
 from termkin.plans import documents, jobs, stages, title_graph, vendors
@@ -256,3 +256,13 @@ def test_a_lookup_stores_every_pair_in_a_fraction_of_the_bytes(spark, tmp_path):
     assert sizes[0] < sizes[1] / 3
     edges = adjacency.Adjacency.of(Store(spark, str(own))).edges().where("query_id < doc_id")
     assert_same_table(edges.drop("bucket").toDF(*expected.columns).toArrow(), expected.toArrow())
+
+
+def test_offers_that_nobody_took_are_dropped_before_the_join(spark, as_if_huge):
+    rows = [(f"c{n % 20}", n, f"tag{n}") for n in range(500)]
+    offers = table_of(spark, rows, "customer_id string, vendor_id long, vendor_tag_name string")
+    rows = [("c3", 23), ("c3", 23), ("c4", 23), (None, 5), ("c5", None)]
+    orders = table_of(spark, rows, "customer_id string, vendor_id long")
+    with patch.object(corpus, "lookup_join", wraps=corpus.lookup_join) as join:
+        assert rows_of(corpus.ordered_vendors(offers, orders)) == [("23", "tag23")]
+    assert join.call_args.args[0].count() < 10
