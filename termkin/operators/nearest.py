@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from termkin.functions.scores import TIE_WIDTH, best_first
+from termkin.functions.term_bits import TERM_BITS, may_hold_term, term_bits
 from termkin.operators.joins import fanout_join, lookup_join, sieve
 from termkin.operators.matching import describe, match
 from termkin.operators.postings import pick, with_prefixes, without_prefixes
-from termkin.operators.sizing import fits_broadcast, is_small, setting, source_bytes
+from termkin.operators.sizing import fits_broadcast, is_small, setting, source_bytes, spread
 from termkin.operators.windows import top_k, with_rank, with_totals
 from termkin.sources.scratch import materialize, materialize_result, write_table
 
@@ -187,23 +188,29 @@ def nearest_within(
     Both inputs hold distinct rows. A group of up to `short_list` members is scored outright, at
     a bounded cost per query. Larger groups go through an index of their own.
     """
-    members = materialize(with_totals(members, by, n_members=F.count("*")))
     asked = queries.withColumnRenamed("query_id", "doc_id")
     weights = postings.select("doc_id", "term", "weight")
+    query_terms = materialize(
+        lookup_join(asked, weights, ["doc_id"]).selectExpr(
+            *by, "doc_id AS query_id", "term", "weight AS q_weight"
+        )
+    )
+    # Members learn which terms their group asks for, and bring only those to the join.
+    both = members.unionByName(query_terms.select(*by, "term"), allowMissingColumns=True)
+    both = with_totals(both, by, n_members=F.count("doc_id"), **term_bits())
+    members = materialize(both.where("doc_id IS NOT NULL").drop("term"))
 
     few = lookup_join(members.where(f"n_members <= {short_list}"), weights, ["doc_id"])
-    query_terms = lookup_join(asked, weights, ["doc_id"]).selectExpr(
-        *by, "doc_id AS query_id", "term", "weight AS q_weight"
-    )
-    scores = (
+    few = few.where(may_hold_term()).select(*by, *weights.columns)
+    products = (
         lookup_join(query_terms, few, [*by, "term"])
         .where("query_id != doc_id")
-        .groupBy(*by, "query_id", "doc_id")
-        .agg(F.expr("sum(q_weight * weight) AS similarity"))
+        .selectExpr(*by, "query_id", "doc_id", "q_weight * weight AS product")
     )
-    lists = ranked_lists(scores, k, by)
+    scores = spread(products, *by, "query_id").groupBy(*by, "query_id", "doc_id")
+    lists = ranked_lists(scores.agg(F.sum("product").alias("similarity")), k, by)
 
-    many = members.where(f"n_members > {short_list}").drop("n_members")
+    many = members.where(f"n_members > {short_list}").drop("n_members", *TERM_BITS)
     if many.isEmpty():
         return lists
     asked = lookup_join(asked, many.select(*by).distinct(), by)

@@ -266,3 +266,15 @@ def test_offers_that_nobody_took_are_dropped_before_the_join(spark, as_if_huge):
     with patch.object(corpus, "lookup_join", wraps=corpus.lookup_join) as join:
         assert rows_of(corpus.ordered_vendors(offers, orders)) == [("23", "tag23")]
     assert join.call_args.args[0].count() < 10
+
+
+def test_members_bring_only_the_terms_that_their_group_asks_for(spark, either_route):
+    texts = made_up_texts(200, 300, 5)
+    postings, vectors = index_corpus(corpus_of(spark, texts)), defined_vectors(texts)
+    members = table_of(spark, [(g, d) for g in (1, 2) for d in vectors], "g int, doc_id string")
+    asked = table_of(spark, [(1, "d0001"), (3, "d0002")], "g int, query_id string")
+    with patch.object(nearest, "lookup_join", wraps=nearest.lookup_join) as join:
+        lists = rows_of(nearest.nearest_within(asked, members, postings, ["g"], 3))
+    assert lists == [(1, *row) for row in defined_lists({"d0001": vectors["d0001"]}, vectors, 3)]
+    [brought] = [call.args[1] for call in join.call_args_list if call.args[2] == ["g", "term"]]
+    assert 0 < brought.count() < postings.count() / 10
