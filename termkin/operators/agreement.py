@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termkin.functions.term_bits import TERM_BITS, may_hold_term, term_bits
 from termkin.operators.corpus import distinct_keys
 from termkin.operators.joins import fanout_join, lookup_join
 from termkin.sources.scratch import materialize
@@ -16,22 +17,35 @@ def compare_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     `facts` are rows (doc_id, kind, value); nulls and repeats among them count for nothing. `agrees`
     tells whether the ends share a value. The values of the end with fewer are looked up at the
     other, so a bestseller's readers are not read for every book that it is paired with.
+    Most pairs need no lookup: their least values are equal, or their values hash to different bits.
     """
-    facts = materialize(distinct_keys(facts, "doc_id", "kind", "value"))
-    sizes = materialize(facts.groupBy("doc_id", "kind").count())
-    with_query = lookup_join(pairs, sizes.toDF("query_id", "kind", "query_count"), ["query_id"])
+    facts = distinct_keys(facts, "doc_id", "kind", "value")
+    facts = materialize(facts.withColumnRenamed("value", "term"))
+    summary = {"count": F.count("*"), "least": F.min("term"), **term_bits()}
+    sizes = facts.groupBy("doc_id", "kind").agg(*(v.alias(name) for name, v in summary.items()))
+    sizes = materialize(sizes)
+    of_query = sizes.toDF("query_id", "kind", *(f"query_{name}" for name in summary))
+    with_query = lookup_join(pairs, of_query, ["query_id"])
     pair = [*pairs.columns, "kind"]
     comparable = materialize(
         lookup_join(with_query, sizes, ["doc_id", "kind"]).selectExpr(
             *pair,
-            "if(query_count < count, query_id, doc_id) AS lesser",
-            "if(query_count < count, doc_id, query_id) AS greater",
+            "query_count < count AS is_lesser",
+            "query_least = least AS agrees",
+            *(f"{name} & query_{name} AS {name}" for name in TERM_BITS),
         )
     )
+    is_open = ~F.col("agrees") & F.expr(" AND ".join(f"{name} != 0" for name in TERM_BITS))
+    likely = comparable.where(is_open).selectExpr(
+        *pair, *TERM_BITS, "if(is_lesser, query_id, doc_id) AS lesser"
+    )
     agreeing = (
-        fanout_join(comparable, facts.withColumnRenamed("doc_id", "lesser"), ["lesser", "kind"])
-        .join(facts.withColumnRenamed("doc_id", "greater"), ["greater", "kind", "value"], "semi")
+        fanout_join(likely, facts.withColumnRenamed("doc_id", "lesser"), ["lesser", "kind"])
+        .where(may_hold_term())
+        .selectExpr(*pair, "term", "if(lesser = query_id, doc_id, query_id) AS greater")
+        .join(facts.withColumnRenamed("doc_id", "greater"), ["greater", "kind", "term"], "semi")
         .selectExpr(*pair, "true AS agrees")
     )
-    votes = agreeing.union(comparable.selectExpr(*pair, "false"))
-    return votes.groupBy(*pair).agg(F.bool_or("agrees").alias("agrees"))
+    votes = agreeing.union(likely.selectExpr(*pair, "false"))
+    checked = votes.groupBy(*pair).agg(F.bool_or("agrees").alias("agrees"))
+    return checked.union(comparable.where(~is_open).select(*pair, "agrees"))

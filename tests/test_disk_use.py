@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
 from termkin.models import clusters, semantic, topics
-from termkin.operators import adjacency, corpus, estimates, long_texts, nearest, ratings
+from termkin.operators import adjacency, agreement, corpus, estimates, long_texts, nearest, ratings
 from termkin.operators.postings import index_corpus, to_postings
 from termkin.operators.tfidf import term_frequencies, vectorize
 from termkin.plans import documents, jobs, stages, title_graph, vendors
@@ -278,3 +278,14 @@ def test_members_bring_only_the_terms_that_their_group_asks_for(spark, either_ro
     assert lists == [(1, *row) for row in defined_lists({"d0001": vectors["d0001"]}, vectors, 3)]
     [brought] = [call.args[1] for call in join.call_args_list if call.args[2] == ["g", "term"]]
     assert 0 < brought.count() < postings.count() / 10
+
+
+def test_facts_are_looked_up_only_for_pairs_that_may_share_one(spark, either_route):
+    rows = [(n, "reader", value) for n in range(100) for value in (f"own{n}", f"r{n // 2}", None)]
+    facts = table_of(spark, rows * 2, "doc_id int, kind string, value string")
+    rows = [(a, b) for a in range(101) for b in range(max(0, a - 10), a)]
+    pairs = table_of(spark, rows, "query_id int, doc_id int")
+    with patch.object(agreement, "fanout_join", wraps=agreement.fanout_join) as join:
+        found = rows_of(agreement.compare_facts(pairs, facts))
+    assert found == [(a, b, "reader", a // 2 == b // 2) for a, b in rows if a < 100]
+    assert join.call_args.args[0].count() < len(rows) / 5
