@@ -14,6 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termkin.functions.term_bits import term_bits
 from termkin.functions.text import on_commas
 from termkin.operators.corpus import PAIR
 from termkin.operators.joins import lookup_join
@@ -75,10 +76,12 @@ def describe_offers(offers: DataFrame, tried: DataFrame, tags: DataFrame, day: s
         F.count("*").alias("vendor_offers"), F.count_if(is_before(day)).alias("vendor_customers")
     )
     untried = lookup_join(offers.where(~is_before(day)), customers, ["customer_id"])
-    tastes = unit_vectors(sum_vectors(history, tags, "customer_id"))
-    fits = score_pairs(
-        untried.selectExpr("vendor_id AS query_id", "customer_id AS doc_id"), tags, tastes
-    ).selectExpr("doc_id AS customer_id", "query_id AS vendor_id", "similarity")
+    tastes = materialize(unit_vectors(sum_vectors(history, tags, "customer_id").drop("cf")))
+    liked = tastes.groupBy("doc_id").agg(*(bits.alias(name) for name, bits in term_bits().items()))
+    pairs = offers.where(~is_before(day)).select(*PAIR).toDF("doc_id", "query_id")
+    fits = score_pairs(lookup_join(pairs, liked, ["doc_id"]), tags, tastes).selectExpr(
+        "doc_id AS customer_id", "query_id AS vendor_id", "similarity"
+    )
     return (
         lookup_join(untried, vendors, ["vendor_id"])
         .join(fits, PAIR, "left")

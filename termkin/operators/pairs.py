@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termkin.functions.term_bits import TERM_BITS, may_hold_term
 from termkin.operators.joins import fanout_join, lookup_join
 from termkin.operators.sizing import task_count
 from termkin.operators.tiles import pairs_in_tiles
@@ -81,9 +82,12 @@ def term_contributions(pairs: DataFrame, queries: DataFrame, docs: DataFrame) ->
     """For given rows with a query_id and a doc_id, each shared `term` and its `contribution`.
 
     The query's terms are looked up in the document, so the shorter vectors should be the queries.
+    Rows may bring the TERM_BITS of their document, which spare most lookups and are then dropped.
     """
     query_terms = queries.selectExpr("doc_id AS query_id", "term", "weight AS q_weight")
     terms = lookup_join(pairs, query_terms, ["query_id"])
+    if set(TERM_BITS) <= set(pairs.columns):
+        pairs, terms = pairs.drop(*TERM_BITS), terms.where(may_hold_term()).drop(*TERM_BITS)
     shared = lookup_join(terms, docs.select("doc_id", "term", "weight"), ["doc_id", "term"])
     return shared.selectExpr(*pairs.columns, "term", "q_weight * weight AS contribution")
 
@@ -92,7 +96,7 @@ def score_pairs(pairs: DataFrame, queries: DataFrame, docs: DataFrame) -> DataFr
     """Add `similarity` and `n_shared` to distinct pairs, keeping those that share a term."""
     return (
         term_contributions(pairs, queries, docs)
-        .groupBy(*pairs.columns)
+        .groupBy(*pairs.drop(*TERM_BITS).columns)
         .agg(F.sum("contribution").alias("similarity"), F.count("*").alias("n_shared"))
     )
 

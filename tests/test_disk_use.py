@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Callable
+from datetime import datetime
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -12,8 +13,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
-from termkin.models import clusters, semantic, topics
+from termkin.models import clusters, propensity, semantic, topics
 from termkin.operators import adjacency, agreement, corpus, estimates, long_texts, nearest, ratings
+from termkin.operators.joins import lookup_join
 from termkin.operators.postings import index_corpus, to_postings
 from termkin.operators.tfidf import term_frequencies, vectorize
 from termkin.plans import documents, jobs, stages, title_graph, vendors
@@ -289,3 +291,16 @@ def test_facts_are_looked_up_only_for_pairs_that_may_share_one(spark, either_rou
         found = rows_of(agreement.compare_facts(pairs, facts))
     assert found == [(a, b, "reader", a // 2 == b // 2) for a, b in rows if a < 100]
     assert join.call_args.args[0].count() < len(rows) / 5
+
+
+def test_only_tags_that_a_customer_may_like_are_looked_up(spark, tmp_path):
+    tags = [f"own{n},more{n},twin{n // 2}" for n in range(200)]
+    offers = [{"customer_id": "c", "id": n, "vendor_tag_name": t} for n, t in enumerate(tags)]
+    orders = [{"customer_id": "c", "vendor_id": 0, "created_at": datetime(2024, 1, 5)}]
+    folder = write_tables(tmp_path, candidates=offers, delivery_orders=orders)
+    with patch("termkin.operators.pairs.lookup_join", wraps=lookup_join) as join:
+        described = propensity.describe_offers(*propensity._inputs(spark, folder), "2024-06-01")
+    vectors = defined_vectors([(n, text.replace(",", " ")) for n, text in enumerate(tags)])
+    expected = [(other, score) for first, other, score in defined_pairs(vectors) if first == 0]
+    assert rows_of(described.where("taste != 0").select("vendor_id", "taste")) == expected != []
+    assert described.count() == 199 and join.call_args.args[0].count() < 20
