@@ -18,14 +18,16 @@ _STEPS_PER_WRITE = 5
 
 def exposure(nodes: DataFrame, lists: DataFrame) -> DataFrame:
     """Per node: its `list_size`, the `n_lists` it is on, `n_mutual` of them, its `best_rank`."""
-    # Every list entry is seen from both of its ends, so one grouping finds the mutual ones.
-    ends = lists.selectExpr(
-        """stack(2, query_id, doc_id, true, bigint(NULL), doc_id, query_id, false, rank)
-           AS (node, other, lists_other, rank)"""
+    # Both directions of a pair meet in one row, which is then seen from both of its ends.
+    pairs = lists.groupBy(
+        F.least("query_id", "doc_id").alias("low"), F.greatest("query_id", "doc_id").alias("high")
+    ).agg(
+        F.expr("min(rank) FILTER (WHERE query_id < doc_id) AS up"),
+        F.expr("min(rank) FILTER (WHERE query_id > doc_id) AS down"),
     )
+    ends = "stack(2, low, up IS NOT NULL, down, high, down IS NOT NULL, up)"
     return (
-        ends.groupBy("node", "other")
-        .agg(F.bool_or("lists_other").alias("lists_other"), F.min("rank").alias("rank"))
+        pairs.selectExpr(f"{ends} AS (node, lists_other, rank)")
         .unionByName(nodes, allowMissingColumns=True)
         .groupBy("node")
         .agg(

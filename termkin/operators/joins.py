@@ -93,12 +93,13 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The wanted keys are hashed into a bounded set of bits. Past some millions, most rows pass.
     """
-    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    word = F.pmod(F.shiftright(digest, 6), _SIEVE_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, 64).cast("int"))
-    bits = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bits), is_set, "semi")
+    return rows.join(*_sieve_bits(wanted, keys), "semi")
+
+
+def mark_wanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """All rows, with a column that tells whether they pass the `sieve`."""
+    marked = rows.join(*_sieve_bits(wanted, keys), "left")
+    return marked.select(*rows.columns, F.col("_word").isNotNull().alias(name))
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -160,6 +161,15 @@ def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         placed.unpersist()
 
 
+def _sieve_bits(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A table of bits to broadcast, and the condition on which a wanted key meets one row of it."""
+    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    word = F.pmod(F.shiftright(digest, 6), _SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, 64).cast("int"))
+    bits = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return F.broadcast(bits), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+
 def _measured(rows: DataFrame) -> DataFrame:
     """Store rows that may be large: their size is then known, and reading them twice is cheap."""
     return rows if fits_broadcast(rows) else as_scan(rows)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from termkin.functions.scores import TIE_WIDTH, best_first
 from termkin.functions.term_bits import TERM_BITS, may_hold_term, term_bits
-from termkin.operators.joins import fanout_join, lookup_join, sieve
+from termkin.operators.joins import fanout_join, lookup_join, mark_wanted, sieve
 from termkin.operators.matching import describe, match
 from termkin.operators.postings import pick, with_prefixes, without_prefixes
 from termkin.operators.sizing import fits_broadcast, is_small, setting, source_bytes, spread
@@ -53,9 +53,9 @@ class NeighborIndex:
     def build(cls, postings: DataFrame, k: int = 10, by: Sequence[str] = ()) -> NeighborIndex:
         """Prepare for lists of k; one place is spare because a query may be in the index."""
         depth = k + 1
-        is_common = _is_common(postings)
-        untied = top_k(postings.where(is_common), [*by, *_TIED], [F.asc("doc_id")], depth)
-        entries = postings.where(f"NOT {is_common}").unionByName(untied.drop("rank"))
+        marked = _with_crowding(postings, depth, by)
+        untied = top_k(marked.where("is_crowded"), [*by, *_TIED], [F.asc("doc_id")], depth)
+        entries = marked.where("NOT is_crowded").unionByName(untied.drop("rank"))
         weights = postings.where(f"cf >= {depth}").selectExpr(*by, "term", "weight AS proven")
         heaviest = top_k(weights, [*by, "term"], [F.desc("proven")], depth)
         return cls(postings, entries, heaviest.where(f"rank = {depth}").drop("rank"), k, by)
@@ -147,9 +147,10 @@ def nearest_except(
     proven = lookup_join(depths, heaviest.drop("doc_id"), ["term", "depth"], "left")
     shelves = f"explode(sequence(0, {shelf('depth')})) AS shelf"
 
-    common = with_rank(touched.where(is_common), _TIED, ["doc_id"], "place")
-    entries = touched.where(f"NOT {is_common}").unionByName(common, allowMissingColumns=True)
-    entries = entries.selectExpr("*", f"{shelf('place')} AS shelf")
+    marked = _with_crowding(touched, k)
+    crowded = with_rank(marked.where("is_crowded"), _TIED, ["doc_id"], "place")
+    entries = marked.where("NOT is_crowded").selectExpr("*", "1L AS place").unionByName(crowded)
+    entries = entries.selectExpr("*", f"{shelf('place')} AS shelf").drop("signature")
     waves, outline = _waves(queries, docs, weights_per_wave), describe(docs, ())
     if waves:
         proven, entries = materialize(proven.drop("term")), materialize(entries)
@@ -252,6 +253,20 @@ def _is_common(postings: DataFrame) -> str:
     return f"(cf > {math.isqrt(setting(postings, 'hotJoinRows'))})"
 
 
+def _with_crowding(postings: DataFrame, depth: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add `is_crowded`, which holds at least where more than `depth` of a common term's rows tie.
+
+    Few do, so a large index counts its ties by a hash before it shuffles any posting to rank them.
+    """
+    is_common = _is_common(postings)
+    if is_small(postings):
+        return postings.selectExpr("*", f"{is_common} AS is_crowded")
+    hashed = postings.withColumn("tie", F.hash(*by, *_TIED))
+    crowds = hashed.where(is_common).groupBy("tie").count().where(f"count > {depth}")
+    marked = mark_wanted(hashed, crowds, ["tie"], "is_crowded")
+    return marked.withColumn("is_crowded", F.expr(f"is_crowded AND {is_common}")).drop("tie")
+
+
 def _query_terms(queries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return queries.selectExpr(*by, "doc_id AS query_id", "term", "weight")
 

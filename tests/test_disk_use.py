@@ -304,3 +304,13 @@ def test_only_tags_that_a_customer_may_like_are_looked_up(spark, tmp_path):
     expected = [(other, score) for first, other, score in defined_pairs(vectors) if first == 0]
     assert rows_of(described.where("taste != 0").select("vendor_id", "taste")) == expected != []
     assert described.count() == 199 and join.call_args.args[0].count() < 20
+
+
+def test_only_postings_with_many_ties_are_shuffled_to_be_thinned_out(spark, as_if_huge):
+    texts = [*TEXTS, *((f"copy{n}", "w1 w2") for n in range(9))]
+    postings, vectors = index_corpus(corpus_of(spark, texts)), defined_vectors(texts)
+    with patch.object(nearest, "top_k", wraps=nearest.top_k) as ranking:
+        index = nearest.NeighborIndex.build(postings, 3)
+    assert ranking.call_args_list[0].args[0].count() == 2 * 9
+    assert index.entries.count() == postings.count() - 2 * 5
+    assert rows_of(index.neighbors()) == defined_lists(vectors, vectors, 3)
