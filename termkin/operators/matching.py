@@ -42,6 +42,9 @@ _WEIGHTS_PER_ROW = 4
 
 _NO_LIMIT = 2**31
 
+# Bounds travel in single precision, widened by this share so that rounding never tightens them.
+_ROUNDING = 2**-23
+
 
 def close_pairs(postings: DataFrame, threshold: float) -> DataFrame:
     """All pairs (id1, id2, similarity) whose cosine, to six decimals, reaches the threshold."""
@@ -82,7 +85,8 @@ def match(
     Probes are postings of `queries`, with query_id for doc_id, and entries are postings of `docs`.
     A probe wants the best `depth` entries of its term that score at least its `floor`. A pair may
     come once for each shared term; its cosine is the greatest of those scores, and no score
-    exceeds its pair's cosine. If `queries` is `docs`, no document matches itself.
+    exceeds its pair's cosine. If `queries` is `docs`, no document matches itself. Postings that
+    are on both sides may say so, as `is_entry` and `is_probe`, and are then shuffled only once.
 
     A `floor_share` below 1 is valid only if `entries` lacks no posting that has the reach needed.
     `outline` is what `describe` says of `docs`, if that is already known.
@@ -126,9 +130,16 @@ def describe(postings: DataFrame, by: Sequence[str]) -> Row:
 
 
 def _in_bands(
-    probes: DataFrame, entries: DataFrame, banded_above: int, floor_share: float = 1.0
+    probes: DataFrame,
+    entries: DataFrame,
+    banded_above: int,
+    floor_share: float = 1.0,
+    kept: str = "false",
 ) -> tuple[DataFrame, DataFrame]:
-    """Give entries a `band`, and copy probes to each band that may hold the reach they `need`."""
+    """Give entries a `band`, and copy probes to each band that may hold the reach they `need`.
+
+    A probe that needs more than any entry has is dropped, unless the SQL condition `kept` holds.
+    """
     bands = f"if(cf > {banded_above}, {_BANDS}, 1)"
 
     def band(reach: str) -> str:
@@ -136,7 +147,7 @@ def _in_bands(
 
     probes = (
         probes.selectExpr("*", f"greatest(floor, 0) * {floor_share}D / reach AS need")
-        .where("need <= 1")
+        .where(f"need <= 1 OR ({kept})")
         .selectExpr("*", f"explode(sequence({band('need')}, {bands} - 1)) AS band")
     )
     return probes, entries.selectExpr("*", f"{band('reach')} AS band")
@@ -147,37 +158,84 @@ def _score_in_cells(
 ) -> DataFrame:
     """Shuffle the postings of short documents by term and score them where they meet."""
     cell_size = _WEIGHTS_PER_ROW * setting(entries, "hotGroupRows")
-    probes, entries = _in_bands(probes, entries, banded_above=cell_size // _WEIGHTS_PER_ROW)
-    keys = [*keys, "band"]
-    both = (*by, f"xxhash64({', '.join(keys)}) AS cell", "position", "terms", "weights")
-    rows = probes.selectExpr(
-        *both, "query_id", "depth", "floor", "need AS reach", "reach / overlap AS gain"
-    ).unionByName(entries.selectExpr(*both, "doc_id", "reach"), allowMissingColumns=True)
+    banded_above = cell_size // _WEIGHTS_PER_ROW
+    both = (
+        *by,
+        f"xxhash64({', '.join(keys)}, band) AS cell",
+        f"float(reach * {1 + _ROUNDING}D) AS reach",
+        # The last term of a prefix is that of its cell.
+        "slice(terms, 1, size(terms) - 1) AS terms",
+        *("weights", "position"),
+    )
+    wants = ("query_id", "overlap", f"float(floor - abs(floor) * {_ROUNDING}D) AS floor")
+    if "is_entry" in probes.columns:
+        is_twofold = f"is_entry AND cf <= {banded_above}"
+        entries = entries.where(f"NOT is_probe OR cf > {banded_above}")
+        own = (f"if({is_twofold}, query_id, NULL) AS doc_id", "if(need <= 1, depth, NULL) AS depth")
+    else:
+        is_twofold, own = "false", ("depth",)
+    probes, entries = _in_bands(probes, entries, banded_above, kept=is_twofold)
+    rows = probes.selectExpr(*both, *wants, *own).unionByName(
+        entries.selectExpr(*both, "doc_id"), allowMissingColumns=True
+    )
     if largest_cell > cell_size:
         rows = _divide_cells(rows, cell_size).select(rows.columns)
-    rows = rows.drop("position")
-    schema = rows.selectExpr(*by, "query_id", "doc_id", "floor AS similarity").schema
-    in_order = spread(rows, "cell").sortWithinPartitions("cell", "doc_id")
-    return in_order.mapInArrow(partial(cell_scoring.score_cells, by=list(by)), schema)
+    in_order = spread(rows.drop("position"), "cell").sortWithinPartitions("cell", "doc_id")
+    roles = (
+        in_order.selectExpr("*", "explode(array(false, true)) AS asks")
+        .where("if(asks, depth IS NOT NULL, doc_id IS NOT NULL)")
+        .selectExpr(
+            *(*by, "cell", "concat(terms, array(0L)) AS terms", "weights", "query_id", "doc_id"),
+            "if(asks, depth, NULL) AS depth",
+            "double(floor) AS floor",
+            "if(asks, greatest(double(floor), 0) / reach, double(reach)) AS reach",
+            "reach / overlap AS gain",
+        )
+    )
+    schema = roles.selectExpr(*by, "query_id", "doc_id", "floor AS similarity").schema
+    return roles.mapInArrow(partial(cell_scoring.score_cells, by=list(by)), schema)
 
 
 def _divide_cells(rows: DataFrame, cell_size: int) -> DataFrame:
-    """Cut cells that hold too many weights into tiles; each probe meets each entry in one."""
-    sizes = rows.groupBy("cell").agg(
-        F.expr(f"ceil(sum(if(depth IS NULL, 0, position)) / {cell_size}) AS probe_parts"),
-        F.expr(f"ceil(sum(if(depth IS NULL, position, 0)) / {cell_size}) AS entry_parts"),
-    )
-    large = sizes.where("probe_parts > 1 OR entry_parts > 1")
-    tile = """if(depth IS NULL, xxhash64(cell, copy, pmod(xxhash64(doc_id), entry_parts)),
-                               xxhash64(cell, pmod(xxhash64(query_id), probe_parts), copy))"""
+    """Cut cells that hold too many weights into tiles; each probe meets each entry in one.
+
+    A row with a `depth` is a probe, and one with a `doc_id` an entry; it may be both. Sizes come
+    from every so many documents, and decide only where rows go.
+    """
+    stride = counting_stride(rows)
+    owner = F.coalesce(F.col("query_id").cast("string"), F.col("doc_id").cast("string"))
+
+    def parts(role: str) -> str:
+        return f"greatest(ceil(sum(if({role} IS NULL, 0, position)) * {stride} / {cell_size}), 1)"
+
+    sizes = rows.where(F.pmod(F.xxhash64(owner), stride) == 0).groupBy("cell")
+    large = sizes.agg(
+        F.expr(f"{parts('depth')} AS probe_parts"), F.expr(f"{parts('doc_id')} AS entry_parts")
+    ).where("probe_parts > 1 OR entry_parts > 1")
+    # Copies below 0 take an entry to each part of the probes, and the others the reverse.
+    first, last = "if(doc_id IS NULL, 0, -probe_parts)", "if(depth IS NULL, 0, entry_parts) - 1"
     return (
         lookup_join(rows, large, ["cell"], "left")
         .fillna(1, ["probe_parts", "entry_parts"])
-        .where("probe_parts > 0 AND entry_parts > 0")
         .selectExpr(
-            "*", "explode(sequence(0L, if(depth IS NULL, probe_parts, entry_parts) - 1)) AS copy"
+            "*",
+            "pmod(xxhash64(query_id), probe_parts) AS own_row",
+            "pmod(xxhash64(doc_id), entry_parts) AS own_column",
+            f"explode(sequence({first}, {last})) AS copy",
+        )
+        .selectExpr(
+            "*",
+            "if(copy < 0, -1 - copy, own_row) AS tile_row",
+            "if(copy < 0, own_column, copy) AS tile_column",
+        )
+        .where("copy >= 0 OR depth IS NULL OR tile_row != own_row")
+        .withColumns(
+            {
+                "cell": F.xxhash64("cell", "tile_row", "tile_column"),
+                "depth": F.expr("if(tile_row = own_row, depth, NULL)"),
+                "doc_id": F.expr("if(tile_column = own_column, doc_id, NULL)"),
+            }
         )
-        .withColumn("cell", F.expr(tile))
     )
 
 

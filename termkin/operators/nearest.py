@@ -48,6 +48,8 @@ class NeighborIndex:
     proven_weights: DataFrame
     k: int
     by: Sequence[str] = ()
+    # The postings with `is_crowded`, which every one of them that is not an entry has set.
+    marked: DataFrame | None = None
 
     @classmethod
     def build(cls, postings: DataFrame, k: int = 10, by: Sequence[str] = ()) -> NeighborIndex:
@@ -58,7 +60,8 @@ class NeighborIndex:
         entries = marked.where("NOT is_crowded").unionByName(untied.drop("rank"))
         weights = postings.where(f"cf >= {depth}").selectExpr(*by, "term", "weight AS proven")
         heaviest = top_k(weights, [*by, "term"], [F.desc("proven")], depth)
-        return cls(postings, entries, heaviest.where(f"rank = {depth}").drop("rank"), k, by)
+        proven = heaviest.where(f"rank = {depth}").drop("rank")
+        return cls(postings, entries, proven, k, by, marked)
 
     @classmethod
     def read(
@@ -70,7 +73,8 @@ class NeighborIndex:
     def write(self, folder: str) -> NeighborIndex:
         """Store the index in an unused folder and return the stored one."""
         folder = f"{folder}/top{self.k}"
-        return replace(self, **{t: write_table(getattr(self, t), f"{folder}/{t}") for t in _STORED})
+        tables = {t: write_table(getattr(self, t), f"{folder}/{t}") for t in _STORED}
+        return replace(self, marked=None, **tables)
 
     @cached_property
     def outline(self) -> Row:
@@ -87,9 +91,14 @@ class NeighborIndex:
         """Lists for the postings of any queries, weighted by the same idf table as the index."""
         by, term = self.by, [*self.by, "term"]
         proven = lookup_join(_query_terms(queries, by), self.proven_weights, term, "left")
-        probes = _probes(queries, proven.selectExpr("*", f"{self.k + 1}L AS depth"), by)
+        asking = queries
+        if queries is self.postings and self.marked is not None:
+            asking = self.marked.selectExpr("*", "NOT is_crowded AS is_entry").drop("is_crowded")
+        probes = _probes(asking, proven.selectExpr("*", f"{self.k + 1}L AS depth"), by)
         entries = self.entries
-        if not is_small(entries) and fits_broadcast(queries):
+        if asking is not queries:
+            entries = entries.selectExpr("*", "NOT is_crowded AS is_probe")
+        elif not is_small(entries) and fits_broadcast(queries):
             # A small batch of queries need not shuffle all of a large index.
             entries = entries.join(F.broadcast(queries.select(*term).distinct()), term, "semi")
         elif not is_small(entries) and source_bytes(queries) * _FEW < source_bytes(self.postings):
@@ -275,7 +284,8 @@ def _probes(queries: DataFrame, proven: DataFrame, by: Sequence[str] = ()) -> Da
     """The queries' postings with the `floor` below which nothing can even tie with the k-th best.
 
     `proven` has for each query term the `depth` to look to, and the weight found at that depth.
-    Queries that were stored without prefixes get them here, but only where they reach the floor.
+    Queries that were stored without prefixes get them here, but only where they reach the floor
+    or serve as entries too.
     """
     keys = [*by, "query_id"]
     bounds = proven.groupBy(*keys).agg(
@@ -291,7 +301,8 @@ def _probes(queries: DataFrame, proven: DataFrame, by: Sequence[str] = ()) -> Da
     probes = lookup_join(probes, bounds, keys, fact_rows="n_probes")
     if "terms" in probes.columns:
         return probes
-    return with_prefixes(probes, "query_id", by, "reach >= floor")
+    wanted = "reach >= floor OR is_entry" if "is_entry" in probes.columns else "reach >= floor"
+    return with_prefixes(probes, "query_id", by, wanted)
 
 
 def _cosines(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
 from termkin.models import clusters, propensity, semantic, topics
-from termkin.operators import adjacency, agreement, corpus, estimates, long_texts, nearest, ratings
+from termkin.operators import (
+    adjacency,
+    agreement,
+    corpus,
+    estimates,
+    long_texts,
+    matching,
+    nearest,
+    ratings,
+)
 from termkin.operators.joins import lookup_join
 from termkin.operators.postings import index_corpus, to_postings
 from termkin.operators.tfidf import term_frequencies, vectorize
@@ -314,3 +323,21 @@ def test_only_postings_with_many_ties_are_shuffled_to_be_thinned_out(spark, as_i
     assert ranking.call_args_list[0].args[0].count() == 2 * 9
     assert index.entries.count() == postings.count() - 2 * 5
     assert rows_of(index.neighbors()) == defined_lists(vectors, vectors, 3)
+
+
+def test_a_posting_that_is_both_probe_and_entry_is_shuffled_once(spark):
+    postings = index_corpus(corpus_of(spark, TEXTS))
+    with patch.object(matching, "spread", wraps=matching.spread) as spread:
+        lists = rows_of(nearest.NeighborIndex.build(postings, 3).neighbors())
+    assert lists == defined_lists(VECTORS, VECTORS, 3)
+    [rows] = [call.args[0] for call in spread.call_args_list if call.args[1:] == ("cell",)]
+    assert rows.count() <= postings.count()
+
+
+@pytest.mark.parametrize("stride", [1, 7])
+def test_such_postings_meet_all_others_in_a_divided_cell(spark, stride):
+    index = nearest.NeighborIndex.build(index_corpus(corpus_of(spark, TEXTS)), 3)
+    with session_settings(spark, {"spark.termkin.hotGroupRows": "30"}):
+        assert index.outline.largest_cell > 30 * matching._WEIGHTS_PER_ROW
+        with patch.object(matching, "counting_stride", return_value=stride):
+            assert rows_of(index.neighbors()) == defined_lists(VECTORS, VECTORS, 3)
