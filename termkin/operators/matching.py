@@ -8,11 +8,13 @@ Anastasiu and Karypis, "L2AP" (2014).
 
 Short documents carry their prefixes along and are scored where they meet. A pair with a long
 document is summed over the terms at which it meets, and completed by looking up the others.
+Of the short ones, the widest are broadcast instead, and get their prefixes after the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark import cloudpickle
@@ -20,10 +22,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from termkin.functions.hashing import hash_bucket
-from termkin.functions.scores import TIE_WIDTH, reaches
+from termkin.functions.scores import TIE_WIDTH, best_first, reaches
 from termkin.operators import cell_scoring
-from termkin.operators.joins import fanout_join, lookup_join
-from termkin.operators.sizing import counting_stride, setting, spread
+from termkin.operators.joins import fanout_join, lookup_join, sieve
+from termkin.operators.postings import broadcast_width, with_prefixes, without_prefixes
+from termkin.operators.sizing import counting_stride, fits_broadcast, is_small, setting, spread
+from termkin.operators.windows import top_k
 from termkin.sources.scratch import materialize
 
 # The scoring function travels with each task, so executors need not have this package installed.
@@ -41,6 +45,7 @@ _UNJOINED_SHARE = 0.9
 _WEIGHTS_PER_ROW = 4
 
 _NO_LIMIT = 2**31
+_PREFIX = ("terms", "weights")
 
 # Bounds travel in single precision, widened by this share so that rounding never tightens them.
 _ROUNDING = 2**-23
@@ -79,6 +84,8 @@ def match(
     allowed: str = "true",
     floor_share: float = 1.0,
     outline: Row | None = None,
+    gather: bool = True,
+    best: int | None = None,
 ) -> DataFrame:
     """Rows (query_id, doc_id, similarity) that include every pair a query wants, at its cosine.
 
@@ -89,7 +96,9 @@ def match(
     are on both sides may say so, as `is_entry` and `is_probe`, and are then shuffled only once.
 
     A `floor_share` below 1 is valid only if `entries` lacks no posting that has the reach needed.
-    `outline` is what `describe` says of `docs`, if that is already known.
+    `outline` is what `describe` says of `docs`, if that is already known. A caller that
+    shuffles the scores anyway turns off `gather`, which brings those of a short query together.
+    If only each query's `best` pairs are wanted, those with long documents are gathered with them.
     """
     if queries is docs:
         allowed = f"query_id != doc_id AND ({allowed})"
@@ -106,12 +115,22 @@ def match(
     if asked.has_short and held.has_long:
         sums.append(sum_in_join(short_probes, entries.where("is_long")))
     scores = [_complete(reduce(DataFrame.unionByName, sums), queries, docs, by)] if sums else []
+    if scores and best:
+        scores = [top_k(scores[0], [*by, "query_id"], best_first(), best).drop("rank")]
     if (asked.has_short and held.has_short) or not scores:
         largest_cell = max(asked.largest_cell, held.largest_cell)
-        in_cells = _score_in_cells(short_probes, short_entries, keys, by, largest_cell)
+        wide = {}
+        if not is_small(queries) or not is_small(docs):
+            wide["query_id"] = _WideVectors.of(queries, by)
+            wide["doc_id"] = wide["query_id"] if queries is docs else _WideVectors.of(docs, by)
+            short_probes = wide["query_id"].strip(short_probes)
+            short_entries = wide["doc_id"].strip(short_entries)
+        in_cells = _score_in_cells(short_probes, short_entries, keys, by, largest_cell, wide)
+        in_cells = in_cells.where(allowed)
         # A short query has few probes, so one task can gather, combine and rank its scores.
-        scores.append(spread(in_cells.where(allowed), *by, "query_id"))
-    return reduce(DataFrame.unionByName, scores)
+        scores.append(spread(in_cells, *by, "query_id") if gather and not best else in_cells)
+    found = reduce(DataFrame.unionByName, scores)
+    return spread(found, *by, "query_id") if best else found
 
 
 def describe(postings: DataFrame, by: Sequence[str]) -> Row:
@@ -129,6 +148,39 @@ def describe(postings: DataFrame, by: Sequence[str]) -> Row:
     ).first()
 
 
+@dataclass(frozen=True)
+class _WideVectors:
+    """The whole vectors of the short documents with at least `width` terms, if there are any."""
+
+    width: int | None
+    vectors: DataFrame | None
+    by: Sequence[str]
+
+    @classmethod
+    def of(cls, postings: DataFrame, by: Sequence[str]) -> _WideVectors:
+        if not (width := broadcast_width(postings)):
+            return cls(None, None, by)
+        wide = without_prefixes(postings).where(f"n_terms >= {width} AND NOT is_long")
+        whole = with_prefixes(wide, "doc_id", by, "position = n_terms")
+        return cls(width, materialize(whole.select(*by, "doc_id", *_PREFIX)), by)
+
+    def strip(self, postings: DataFrame) -> DataFrame:
+        """The postings, with null for the prefixes that `restore` can put back."""
+        if not self.width:
+            return postings
+        is_narrow = F.col("n_terms") < self.width
+        return postings.withColumns({name: F.when(is_narrow, F.col(name)) for name in _PREFIX})
+
+    def restore(self, rows: DataFrame, owner: str) -> DataFrame:
+        """The rows in the same order, with prefixes where the column `owner` names a wide one."""
+        if not self.width:
+            return rows
+        keys, whole = [*self.by, owner], [f"all_{name}" for name in _PREFIX]
+        joined = rows.join(F.broadcast(self.vectors.toDF(*keys, *whole)), keys, "left")
+        prefixes = {c: F.expr(f"coalesce({c}, slice(all_{c}, 1, position))") for c in _PREFIX}
+        return joined.withColumns(prefixes).drop(*whole)
+
+
 def _in_bands(
     probes: DataFrame,
     entries: DataFrame,
@@ -154,7 +206,12 @@ def _in_bands(
 
 
 def _score_in_cells(
-    probes: DataFrame, entries: DataFrame, keys: Sequence[str], by: Sequence[str], largest_cell: int
+    probes: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    largest_cell: int,
+    wide: Mapping[str, _WideVectors],
 ) -> DataFrame:
     """Shuffle the postings of short documents by term and score them where they meet."""
     cell_size = _WEIGHTS_PER_ROW * setting(entries, "hotGroupRows")
@@ -180,17 +237,19 @@ def _score_in_cells(
     )
     if largest_cell > cell_size:
         rows = _divide_cells(rows, cell_size).select(rows.columns)
-    in_order = spread(rows.drop("position"), "cell").sortWithinPartitions("cell", "doc_id")
-    roles = (
-        in_order.selectExpr("*", "explode(array(false, true)) AS asks")
-        .where("if(asks, depth IS NOT NULL, doc_id IS NOT NULL)")
-        .selectExpr(
-            *(*by, "cell", "concat(terms, array(0L)) AS terms", "weights", "query_id", "doc_id"),
-            "if(asks, depth, NULL) AS depth",
-            "double(floor) AS floor",
-            "if(asks, greatest(double(floor), 0) / reach, double(reach)) AS reach",
-            "reach / overlap AS gain",
-        )
+    in_order = spread(rows, "cell").sortWithinPartitions("cell", "doc_id")
+    # This step must come between the sort and the joins, or Spark would drop the sort as idle.
+    roles = in_order.selectExpr("*", "explode(array(false, true)) AS asks")
+    roles = roles.where("if(asks, depth IS NOT NULL, doc_id IS NOT NULL)")
+    for owner, vectors in wide.items():
+        roles = vectors.restore(roles, owner)
+    roles = roles.selectExpr(
+        *(*by, "cell", "query_id", "doc_id", "weights"),
+        "concat(slice(terms, 1, position - 1), array(0L)) AS terms",
+        "if(asks, depth, NULL) AS depth",
+        "double(floor) AS floor",
+        "if(asks, greatest(double(floor), 0) / reach, double(reach)) AS reach",
+        "reach / overlap AS gain",
     )
     schema = roles.selectExpr(*by, "query_id", "doc_id", "floor AS similarity").schema
     return roles.mapInArrow(partial(cell_scoring.score_cells, by=list(by)), schema)
@@ -291,17 +350,22 @@ def _complete(sums: DataFrame, queries: DataFrame, docs: DataFrame, by: Sequence
     entries = side(docs, True)
     if queries is not docs:
         entries = entries.unionByName(side(queries, False))
+
+    def look_up(rows: DataFrame, key: str) -> DataFrame:
+        rows, keys = materialize(rows), [*by, "is_doc", "owner", key]
+        return rows.join(entries if fits_broadcast(rows) else sieve(entries, rows, keys[-3:]), keys)
+
     pair = [*by, "query_id", "doc_id"]
     # Stored, these tables are broadcast when few pairs are left, and the postings stay in place.
     sums = materialize(sums)
     steps = turn_to(sums.where("least(q_left, d_left) > 0"), "d_left <= q_left").selectExpr(
         "*", "explode(sequence(1L, least(q_left, d_left))) AS position"
     )
-    walked = materialize(steps).join(entries, [*by, "is_doc", "owner", "position"])
+    walked = look_up(steps.drop("partial"), "position")
     lookups = turn_to(walked, "d_left > q_left").selectExpr(
         *pair, "is_doc", "owner", "term", "weight AS walked_weight"
     )
-    products = materialize(lookups).join(entries, [*by, "is_doc", "owner", "term"])
+    products = look_up(lookups, "term")
     return (
         sums.select(*pair, "partial")
         .union(products.selectExpr(*pair, "walked_weight * weight"))

@@ -105,9 +105,8 @@ class NeighborIndex:
             probes = materialize(probes.where("reach >= floor"))
             entries = _within_reach(entries, probes, term)
         allowed = "query_id != doc_id" if skip_own_id else "true"
-        scores = match(
-            probes, entries, queries, self.postings, by, allowed=allowed, outline=self.outline
-        )
+        sides = (probes, entries, queries, self.postings)
+        scores = match(*sides, by, allowed=allowed, outline=self.outline, best=self.k)
         return ranked_lists(_cosines(scores, by), self.k, by)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from termkin.functions.text import Tokenizer, on_spaces
 from termkin.operators.joins import lookup_join, sieve
-from termkin.operators.sizing import as_scan, fits_broadcast, spread
+from termkin.operators.sizing import as_scan, fits_broadcast, setting, spread
 from termkin.operators.tfidf import vectorize
 from termkin.operators.windows import (
     Running,
@@ -37,6 +37,9 @@ from termkin.sources.scratch import materialize
 # Prefixes take space in the square of a document's length, so longer documents go without.
 MAX_PREFIX = 1024
 
+# Up to this many terms, a document's prefixes are cheap enough to shuffle.
+_NARROW = 32
+
 _ORDER = ["-cf", "term"]
 _ENTRY_HASH = "xxhash64(term, weight)"
 _SUMMARIES = {
@@ -125,6 +128,18 @@ def with_prefixes(postings: DataFrame, owner: str, by: Sequence[str], wanted: st
     return short.where(wanted).withColumns(prefixes).unionByName(long, allowMissingColumns=True)
 
 
+def broadcast_width(postings: DataFrame) -> int | None:
+    """From how many terms on the short documents' vectors fit one broadcast; None if none do."""
+    wide = postings.where(f"position = 1 AND n_terms > {_NARROW} AND NOT is_long")
+    least, budget = None, setting(postings, "broadcastWeights")
+    for n_terms, n_docs in sorted(wide.groupBy("n_terms").count().collect(), reverse=True):
+        budget -= n_terms * n_docs
+        if budget < 0:
+            break
+        least = n_terms
+    return least
+
+
 def index_corpus(
     corpus: DataFrame,
     tokenizer: Tokenizer = on_spaces,

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.termkin.hotJoinRows": 250_000,
     # Of a vocabulary too large to broadcast, at most this many of the commonest terms still are.
     "spark.termkin.broadcastTerms": 250_000,
+    # A search broadcasts the widest vectors of each side, up to this many weights in all.
+    "spark.termkin.broadcastWeights": 2**22,
 }
 
 # At most this many keys are treated as hot, which bounds the list that is broadcast. They are

@@ -341,3 +341,23 @@ def test_such_postings_meet_all_others_in_a_divided_cell(spark, stride):
         assert index.outline.largest_cell > 30 * matching._WEIGHTS_PER_ROW
         with patch.object(matching, "counting_stride", return_value=stride):
             assert rows_of(index.neighbors()) == defined_lists(VECTORS, VECTORS, 3)
+
+
+def test_long_documents_do_not_send_all_scores_through_further_shuffles(spark):
+    postings = index_corpus(corpus_of(spark, TEXTS), max_prefix=7)
+    lists = nearest.NeighborIndex.build(postings, 3).neighbors()
+    assert plan_of(lists).partition("Union")[0].count("Exchange") == 1
+    assert rows_of(lists) == defined_lists(VECTORS, VECTORS, 3)
+
+
+@pytest.mark.parametrize("budget", [0, 1500, 10_000])
+def test_the_widest_vectors_reach_their_cells_without_prefixes(spark, budget):
+    texts = [*TEXTS, *((f"wide {name}", text) for name, text in made_up_texts(60, 400, 60))]
+    postings, vectors = index_corpus(corpus_of(spark, texts)), defined_vectors(texts)
+    settings = {"spark.termkin.smallInputBytes": "0", "spark.termkin.broadcastWeights": str(budget)}
+    with patch.object(matching, "spread", wraps=matching.spread) as spread:
+        with session_settings(spark, settings):
+            lists = rows_of(nearest.NeighborIndex.build(postings, 3).neighbors())
+    assert lists == defined_lists(vectors, vectors, 3)
+    [rows] = [call.args[0] for call in spread.call_args_list if call.args[1:] == ("cell",)]
+    assert min(budget / 2, 3000) <= rows.where("weights IS NULL").count() <= budget
