@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime
 from unittest.mock import patch
@@ -25,9 +27,9 @@ from termkin.operators import (
     ratings,
 )
 from termkin.operators.joins import lookup_join
-from termkin.operators.postings import index_corpus, to_postings
+from termkin.operators.postings import MAX_PREFIX, index_corpus, to_postings
 from termkin.operators.tfidf import term_frequencies, vectorize
-from termkin.plans import documents, jobs, stages, title_graph, vendors
+from termkin.plans import documents, jobs, readers, stages, title_graph, vendors
 from termkin.session import session_settings
 from termkin.sources.scratch import materialize
 from termkin.sources.store import Store
@@ -361,3 +363,30 @@ def test_the_widest_vectors_reach_their_cells_without_prefixes(spark, budget):
     assert lists == defined_lists(vectors, vectors, 3)
     [rows] = [call.args[0] for call in spread.call_args_list if call.args[1:] == ("cell",)]
     assert min(budget / 2, 3000) <= rows.where("weights IS NULL").count() <= budget
+
+
+def test_the_terms_of_excluded_documents_are_shuffled_once(spark, as_if_huge):
+    docs = index_corpus(corpus_of(spark, TEXTS))
+    barred = {(query, doc) for query, _, doc, _ in defined_lists(VECTORS, VECTORS, 2)}
+    barred |= {(query, query) for query in VECTORS}
+    excluded = table_of(spark, barred, "query_id string, doc_id string")
+    lists, shuffles = run_recorded(lambda: nearest.nearest_except(docs, docs, excluded, 3))
+    assert lists == defined_lists(VECTORS, VECTORS, 3, lambda *pair: pair not in barred)
+    assert sum(keys == {"query_id", "term"} for _, keys in shuffles) == 1
+
+
+def test_a_wide_profile_is_not_joined_to_all_postings_of_a_large_catalog(spark, tmp_path):
+    texts = made_up_texts(40_000, 30_000, 8)
+    vectors, liked, profile = defined_vectors(texts), {isbn for isbn, _ in texts[:135]}, Counter()
+    for isbn in liked:
+        profile.update(vectors[isbn])
+    length = math.hypot(*profile.values())
+    profiles = {1: {term: weight / length for term, weight in profile.items()}}
+    books = [{"isbn": isbn, "title": title} for isbn, title in texts]
+    scores = [{"reader_id": 1, "isbn": isbn, "rating": 9} for isbn in liked]
+    folder = write_tables(tmp_path, books=books, book_ratings=scores)
+    with patch.object(matching, "_sum_in_join", side_effect=AssertionError):
+        with session_settings(spark, {"spark.termkin.smallInputBytes": "0"}):
+            lists = rows_of(readers.reader_book_suggestions(spark, folder))
+    assert len(profile) > MAX_PREFIX
+    assert lists == defined_lists(profiles, vectors, 10, lambda _, isbn: isbn not in liked) != []
