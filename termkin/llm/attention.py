@@ -59,16 +59,23 @@ class Weights(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """A batch of windows: per cell its input's embedding, its target's class, and if it counts.
+    """A batch of windows, with the embedding of each cell's input.
 
-    `priors` holds the bigram probabilities, with a row per class and a column per cell.
+    The last cells of each are predicted. They have their token's place among all tokens, its class,
+    whether it counts, and a column of `priors`: the bigram probabilities of the classes.
     """
 
     inputs: np.ndarray
+    places: np.ndarray
     targets: np.ndarray
     counts: np.ndarray
     priors: np.ndarray
 
+    @property
+    def target_cells(self) -> np.ndarray:
+        """Where the targets lie in a flattened table with the shape of `priors`."""
+        return self.targets.ravel() * self.targets.size + np.arange(self.targets.size)
+
 
 class _Activations(NamedTuple):
     states: np.ndarray
@@ -77,7 +84,7 @@ class _Activations(NamedTuple):
     attention: np.ndarray
     gathered: np.ndarray
     hidden: np.ndarray
-    chances: np.ndarray
+    odds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -103,12 +110,12 @@ class Network:
 
         Every row must finish with the end id, which also stands before a text's first token.
         """
-        weights, chances = _views(self.flat, self.shape), [np.empty(0)]
+        weights, chances = _views(self.flat, self.shape), np.empty(len(ids.values))
         for batch in self.windows(ids, self.shape.stride):
-            cells = np.flatnonzero(batch.counts)
-            predicted = _forward(weights, batch).chances
-            chances.append(predicted.take(batch.targets.take(cells) * batch.counts.size + cells))
-        return np.log10(np.concatenate(chances)) + self.bigrams.log10_shares(ids.values)
+            odds = _forward(weights, batch).odds
+            predicted = odds.take(batch.target_cells) * (1 / odds.sum(axis=0))
+            chances[batch.places[batch.counts]] = predicted[batch.counts.ravel()]
+        return np.log10(chances) + self.bigrams.log10_shares(ids.values)
 
     def train(self, blocks: Iterable[Ragged], rate: float, seed: int) -> tuple[np.ndarray, int]:
         """The weights after one pass of Adam over all tokens of the blocks, and their number."""
@@ -133,30 +140,33 @@ class Network:
         """Windows in which each token counts exactly once: in the first one that holds it.
 
         Cells beyond a text's end hold other tokens, which the causal mask hides from all that
-        count.
+        count. The cells that a window shares with the one before it are read but not predicted.
         """
         context, cell = self.shape.context, np.arange(self.shape.context)
         n_windows = 1 + np.maximum(ids.lengths - context + stride - 1, 0) // stride
         number = ranges(0, n_windows)
         start = np.repeat(ids.offsets[:-1], n_windows) + stride * number
         n_cells = np.minimum(np.repeat(ids.offsets[1:], n_windows) - start, context)
-        is_within = cell < np.arange(context + 1)[:, None]
-        masks = np.vstack([is_within, is_within & (cell >= context - stride)])
-        mask = n_cells + len(is_within) * (number > 0)
+        masks = cell < np.arange(context + 1)[:, None]
 
         earlier = np.roll(ids.values, 1)
         order = shuffle.permutation(len(start)) if shuffle else np.arange(len(start))
+        n_shared = (context - stride) * (number[order] > 0)
         size = max(1, _TOKENS_PER_BATCH // context)
-        for first in range(0, len(order), size):
-            rows = order[first : first + size]
-            places = start[rows, None] + cell
-            inputs = self.bigrams.row_of.take(earlier.take(places, mode="clip"))
-            yield Windows(
-                inputs,
-                self.bigrams.class_of.take(ids.values.take(places, mode="clip")),
-                masks.take(mask[rows], axis=0),
-                self.bigrams.class_after.take(inputs.ravel(), axis=1, mode="clip"),
-            )
+        for skip in sorted({0, context - stride}):
+            alike = order[n_shared == skip]
+            for first in range(0, len(alike), size):
+                rows = alike[first : first + size]
+                places = start[rows, None] + cell
+                inputs = self.bigrams.row_of.take(earlier.take(places, mode="clip"))
+                places = np.ascontiguousarray(places[:, skip:])
+                yield Windows(
+                    inputs,
+                    places,
+                    self.bigrams.class_of.take(ids.values.take(places, mode="clip")),
+                    masks[:, skip:].take(n_cells[rows], axis=0),
+                    self.bigrams.class_after.take(inputs[:, skip:].ravel(), axis=1, mode="clip"),
+                )
 
 
 def gradient(flat: np.ndarray, shape: Shape, batch: Windows) -> np.ndarray:
@@ -164,8 +174,8 @@ def gradient(flat: np.ndarray, shape: Shape, batch: Windows) -> np.ndarray:
     slope = np.zeros_like(flat)
     weights, into = _views(flat, shape), _views(slope, shape)
     states, keys, queries, attention, gathered, hidden, error = _forward(weights, batch)
-    n_cells, width = hidden.shape
-    error.reshape(-1)[batch.targets.ravel() * n_cells + np.arange(n_cells)] -= 1
+    error *= 1 / error.sum(axis=0)
+    error.reshape(-1)[batch.target_cells] -= 1
     error *= (batch.counts.ravel() / batch.counts.sum()).astype(flat.dtype)
     into.output[:] = error @ hidden
     into.bias[:] = _row_sums(error)
@@ -183,29 +193,37 @@ def gradient(flat: np.ndarray, shape: Shape, batch: Windows) -> np.ndarray:
     by_state += _rows(attention.mT @ by_gathered)
     by_state += _rows(by_score.mT @ queries)
     into.position[:] = by_state.reshape(states.shape).sum(axis=0)
-    cells = np.arange(into.token.size).reshape(-1, width).take(batch.inputs, axis=0)
-    np.add.at(into.token.reshape(-1), cells.ravel(), by_state.ravel())
+    _add_rows(into.token, batch.inputs, by_state)
     return slope
 
 
 def _forward(weights: Weights, batch: Windows) -> _Activations:
-    """The `chances` have a row per class and a column per cell, so that sums run along memory."""
+    """The `odds` have a row per class and a column per predicted cell, so sums run along memory."""
     states = weights.token.take(batch.inputs, axis=0)
     states += weights.position
-    keys = _transposed(states)
-    queries = (_rows(states) @ (weights.query * _QUERY_SCALE)).reshape(states.shape)
+    context, n_asked = states.shape[1], batch.targets.shape[1]
+    keys, asking = _transposed(states), np.ascontiguousarray(states[:, -n_asked:])
+    queries = (_rows(asking) @ (weights.query * _QUERY_SCALE)).reshape(asking.shape)
     attention = _exponentiate(queries @ keys)
-    attention *= np.tri(states.shape[1], dtype=states.dtype)
-    attention *= 1 / _row_sums(attention)
+    attention *= np.tri(n_asked, context, context - n_asked, states.dtype)
+    attention *= (1 / _row_sums(attention)).repeat(context, axis=-1)
     gathered = attention @ states
     hidden = _rows(gathered) @ weights.value
-    hidden += _rows(states)
-    chances = weights.output @ hidden.T
-    chances += weights.bias
-    chances = _exponentiate(chances)
-    chances *= batch.priors
-    chances *= 1 / chances.sum(axis=0)
-    return _Activations(states, keys, queries, attention, gathered, hidden, chances)
+    hidden += _rows(asking)
+    odds = weights.output @ hidden.T
+    odds += weights.bias
+    odds = _exponentiate(odds)
+    odds *= batch.priors
+    return _Activations(states, keys, queries, attention, gathered, hidden, odds)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add each row of amounts to a row of the table. A complex number takes two columns at once."""
+    if table.shape[1] % 2 == 0:
+        pair = np.result_type(table, np.complex64)
+        table, amounts = table.view(pair), amounts.view(pair)
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    np.add.at(table.reshape(-1), cells.ravel(), amounts.ravel())
 
 
 def _exponentiate(scores: np.ndarray) -> np.ndarray:

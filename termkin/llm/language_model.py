@@ -29,6 +29,9 @@ from termkin.llm.texts import blockwise, in_blocks, share, split_words, whole_te
 
 _CELLS = "cell long, value double"
 
+# Each distinct word of a block of this size is looked up once.
+_ENCODED_BYTES = 2**23
+
 
 def with_model_ids(docs: DataFrame, subwords: Subwords) -> DataFrame:
     """Add or replace `model_ids`: the text as the model reads it.
@@ -45,7 +48,7 @@ def with_model_ids(docs: DataFrame, subwords: Subwords) -> DataFrame:
         ids = Ragged(ids.values.astype(_id_type(end_id)), ids.offsets)
         return ids.expand(words).append(end_id).to_binary()
 
-    return docs.withColumn("model_ids", blockwise(encode, "binary")(whole_text()))
+    return docs.withColumn("model_ids", blockwise(encode, "binary", _ENCODED_BYTES)(whole_text()))
 
 
 @dataclass(frozen=True)

@@ -127,6 +127,12 @@ def test_each_token_is_scored_once_with_the_context_of_its_window(network):
             assert affected[later] == (place + 1 >= window_start * SHAPE.stride)
 
 
+def test_tokens_where_windows_overlap_are_not_predicted_twice(network):
+    texts = texts_of([1] * 4000, [2] * 7, [])
+    n_predicted = sum(batch.targets.size for batch in network.windows(texts, SHAPE.stride))
+    assert len(texts.values) <= n_predicted < len(texts.values) + len(texts) * SHAPE.context
+
+
 def test_an_untrained_network_is_a_bigram_model_with_absolute_discounting():
     known = np.random.default_rng(0).integers(END - 1, size=(5, 20)).tolist()
     network = untrained_on(texts_of(*known), replace(SHAPE, n_embeddings=16))
