@@ -27,6 +27,7 @@ from termkin.operators import (
     ratings,
 )
 from termkin.operators.joins import lookup_join
+from termkin.operators.pairs import similarity_pairs
 from termkin.operators.postings import MAX_PREFIX, index_corpus, to_postings
 from termkin.operators.tfidf import term_frequencies, vectorize
 from termkin.plans import documents, jobs, readers, stages, title_graph, vendors
@@ -390,3 +391,16 @@ def test_a_wide_profile_is_not_joined_to_all_postings_of_a_large_catalog(spark,
             lists = rows_of(readers.reader_book_suggestions(spark, folder))
     assert len(profile) > MAX_PREFIX
     assert lists == defined_lists(profiles, vectors, 10, lambda _, isbn: isbn not in liked) != []
+
+
+def test_the_shuffle_of_a_graph_follows_its_documents_and_not_its_pairs(spark):
+    def n_parts_sent(n_texts: int) -> int:
+        texts = [(doc, f"the the {text}") for doc, text in made_up_texts(n_texts, 40, 2)]
+        vectors = vectorize(corpus_of(spark, texts))
+        frame = type(vectors)
+        with patch.object(frame, "repartition", autospec=True, side_effect=frame.repartition) as by:
+            pairs = similarity_pairs(vectors, tile_side=2)
+        assert rows_of(pairs) == defined_pairs(defined_vectors(texts))
+        return sum(call.args[0].count() for call in by.call_args_list if "high" in call.args[1:])
+
+    assert 0 < n_parts_sent(512) < 5 * n_parts_sent(128)
