@@ -404,3 +404,31 @@ def test_the_shuffle_of_a_graph_follows_its_documents_and_not_its_pairs(spark):
         return sum(call.args[0].count() for call in by.call_args_list if "high" in call.args[1:])
 
     assert 0 < n_parts_sent(512) < 5 * n_parts_sent(128)
+
+
+def test_equal_scores_of_a_stored_graph_lie_together_and_compress(spark, tmp_path):
+    chance = random.Random(5)
+    texts = [
+        ",".join(["usual", *(f"t{int(3000 * chance.random() ** 1.5)}" for _ in range(8))])
+        for _ in range(1200)
+    ]
+    tags = dict(enumerate(["odd", *texts, *texts]))
+    offers = [{"customer_id": "c", "id": n, "vendor_tag_name": text} for n, text in tags.items()]
+    orders = [{"customer_id": "c", "vendor_id": n} for n in tags]
+    folder = write_tables(tmp_path / "in", candidates=offers, delivery_orders=orders)
+    output = tmp_path / "out"
+    vendors.tag_similarity_pairs(spark, folder, str(output))
+    stored, n_pairs = Store(spark, str(output)).read(), math.comb(2 * len(texts), 2)
+    assert (stored.columns, stored.count()) == (["id1", "id2", "similarity"], n_pairs)
+    assert sum(path.stat().st_size for path in output.rglob("*.parquet")) < 3.5 * n_pairs
+
+
+def test_no_part_of_a_tile_outgrows_its_side_even_among_copies(spark, either_route):
+    texts = TEXTS + [(f"copy{n}", "w1 w2") for n in range(90)]
+    vectors = vectorize(corpus_of(spark, texts))
+    frame = type(vectors)
+    with patch.object(frame, "repartition", autospec=True, side_effect=frame.repartition) as by:
+        pairs = similarity_pairs(vectors, tile_side=3, carried_terms=7)
+    assert rows_of(pairs) == defined_pairs(defined_vectors(texts))
+    [parts] = [call.args[0] for call in by.call_args_list if "entries1" in call.args[0].columns]
+    assert parts.selectExpr("max(size(entries1))").first()[0] == 3
